@@ -1,0 +1,69 @@
+"""Checks that apply to any table: declared column tests, row counts and previews."""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.audits import stack
+
+PREVIEW_ROWS = 10
+
+
+class ColumnTests(NamedTuple):
+    """The columns of one table that must never be null, and those that must never repeat a value."""
+
+    not_null: Sequence[str] = ()
+    unique: Sequence[str] = ()
+
+
+def check_not_null(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, the number of rows in which it is null."""
+    nulls = table.select([F.count_if(F.isnull(name)).alias(name) for name in columns])
+    return nulls.unpivot([], list(columns), "column_name", "failures")
+
+
+def check_unique(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, the number of non-null values that occur more than once."""
+    return stack(
+        table.filter(F.isnotnull(name))
+        .groupBy(name)
+        .agg(F.count("*").alias("_uses"))
+        .agg(F.lit(name).alias("column_name"), F.count_if(F.col("_uses") > 1).alias("failures"))
+        for name in columns
+    )
+
+
+def run_column_tests(tables: Mapping[str, DataFrame], declared: Mapping[str, ColumnTests]) -> DataFrame:
+    """One row per declared test, with its number of failures and whether it passed."""
+    checks = {"not_null": check_not_null, "unique": check_unique}
+    results = stack(
+        checks[test](tables[table], columns).select(
+            F.lit(table).alias("table_name"), "column_name", F.lit(test).alias("test"), "failures"
+        )
+        for table, tests in declared.items()
+        for test, columns in tests._asdict().items()
+        if columns
+    )
+    return results.withColumn("passed", F.col("failures") == 0)
+
+
+def row_as_json() -> Column:
+    """The whole row as a JSON object that keeps its nulls."""
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+
+
+def preview_rows(table: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """Any ``n`` rows of a table, each as a ``json`` object."""
+    return table.limit(n).select(row_as_json().alias("json"))
+
+
+def table_row_counts(tables: Mapping[str, DataFrame], n: int = PREVIEW_ROWS) -> DataFrame:
+    """Per table, its number of rows and a preview of ``n`` of them."""
+    return stack(
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")).withColumn(
+            "preview", preview_rows(table, n).agg(F.collect_list("json")).scalar()
+        )
+        for name, table in tables.items()
+    )
