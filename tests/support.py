@@ -1,16 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import LINE_VALUES, SILVER_SCHEMA
 from tillhouse.sources.tables import small_table
+from tillhouse.sources.warehouse import Warehouse
 
 HEADER = (
     "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,City,State,Postal Code,"
@@ -86,3 +93,37 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after the query has run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as a new session would see it: all of its files and none of its catalog entries."""
+    return Warehouse(warehouse.spark, warehouse.root, prefix=f"again_{uuid.uuid4().hex[:12]}_")
+
+
+@contextmanager
+def stopping_at(table: str, after_writing: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just after, its first write to a warehouse table."""
+    write = Warehouse._write
+
+    def stop(warehouse: Warehouse, name: str, *arguments):
+        if name != table:
+            return write(warehouse, name, *arguments)
+        if after_writing:
+            write(warehouse, name, *arguments)
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(Warehouse, "_write", stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def assert_beats_the_commoner_label(scores: pd.DataFrame) -> None:
+    """The scores are consistent, and right at least five points more often than always guessing one label."""
+    assert scores.probability.between(0, 1).all()
+    assert (scores.prediction == (scores.probability > 0.5)).all()
+    assert (scores.prediction == scores.label).mean() >= scores.label.value_counts(normalize=True).max() + 0.05

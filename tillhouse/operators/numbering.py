@@ -19,7 +19,9 @@ def surrogate_keys(rows: DataFrame, fingerprint: Column, name: str) -> DataFrame
     Ties go by the columns from left to right, nulls first, so the keys depend on nothing but the rows' values.
     """
     digits = min(1 + math.ceil(math.log(shuffle_partitions(rows.sparkSession), 16)), _MAX_PREFIX_DIGITS)
-    bucketed = rows.withColumn("_hash", fingerprint).withColumn("_bucket", F.substring("_hash", 1, digits))
+    # Were the bucket nullable, the join on it would make Spark hash every row of the source just to filter out nulls.
+    bucket = F.coalesce(F.substring("_hash", 1, digits), F.lit(""))
+    bucketed = rows.withColumn("_hash", fingerprint).withColumn("_bucket", bucket)
     return _number_across_buckets(bucketed, ["_hash", *rows.columns], name).select(name, *rows.columns)
 
 
