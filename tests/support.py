@@ -73,22 +73,6 @@ def assert_same_rows(actual: Iterable | DataFrame, expected: Iterable | DataFram
         assert all(_same(*pair, tolerance) for pair in zip(got, wanted, strict=True)), f"{got} instead of {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after the query has run."""
     rows.collect()

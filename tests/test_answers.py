@@ -7,9 +7,10 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 from tillhouse.plans.assistant import answer_questions
 from tillhouse.retrieval.answers import KEY_VARIABLE, MODEL_SETTING, NOT_CONFIGURED, URL_SETTING, ChatEndpoint
+from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
 ENDPOINT = ChatEndpoint("https://chat.invalid/v1/chat/completions", "some-model", retry_pauses=(0, 0))
@@ -47,7 +48,7 @@ def test_lasting_refusals_are_raised(status, attempts):
 
 def test_the_endpoint_comes_from_the_session(spark):
     assert ChatEndpoint.from_session(spark) is None
-    with settings(spark, {URL_SETTING: ENDPOINT.url, MODEL_SETTING: ENDPOINT.model}):
+    with session_settings(spark, {URL_SETTING: ENDPOINT.url, MODEL_SETTING: ENDPOINT.model}):
         assert ChatEndpoint.from_session(spark) == ChatEndpoint(ENDPOINT.url, ENDPOINT.model)
 
 

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from tests.support import NO_BROADCAST, assert_same_rows, run_sql, settings
+from tests.support import NO_BROADCAST, assert_same_rows, run_sql
 from tillhouse.plans.assistant import build_cell_index, read_cell_index
 from tillhouse.queries import assistant, streams
 from tillhouse.queries.assistant_sql import SALE_DOCUMENTS
@@ -17,6 +17,7 @@ from tillhouse.retrieval.chunking import split_text
 from tillhouse.retrieval.documents import rows_to_documents
 from tillhouse.retrieval.encoders import TokenEncoder
 from tillhouse.retrieval.pretrained import PretrainedEncoder
+from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
 INDEX = "doc_id bigint, chunk_no int, embedding array<double>"
@@ -62,7 +63,7 @@ def test_documents_spell_out_nulls_and_leave_text_alone(spark):
 def test_token_embeddings(spark, size_settings):
     weights = {"up": [3.0, 0.0], "down": [-3.0, 0.0], "k": [0.0, 4.0], "24": [1.0, 1.0]}
     texts = ["UP k", "k,up", "up up k", "up down", "unknown", "", None, "éup🛒24", "\N{KELVIN SIGN}", "up_k", "up k"]
-    with settings(spark, size_settings):
+    with session_settings(spark, size_settings):
         encoder = TokenEncoder(small_table(spark, list(weights.items()), "token string, weights array<float>"))
         embedded = encoder.embed(small_table(spark, [(text,) for text in texts * 2], "text string"), "text").collect()
     assert len(embedded) == 2 * len(texts)
@@ -98,7 +99,7 @@ def test_search_breaks_ties_among_many_equal_chunks(spark, monkeypatch, question
     vectors = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).tolist()
     chunks = [(-(n // 2), n % 2, vector) for n, vector in enumerate(vectors)] + [(1, 0, None)]
     questions = [*enumerate(vectors[:10]), (10, None)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         index = small_table(spark, chunks, INDEX).repartition(3)
         hits = search.similarity_top_k(index, small_table(spark, questions, QUESTIONS), 7, questions_per_block)
         assert_same_rows(hits, slow_top_k(chunks, questions, 7))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_beats_the_commoner_label, assert_same_rows, settings, silver_frame
+from tests.support import NO_BROADCAST, assert_beats_the_commoner_label, assert_same_rows, silver_frame
 from tillhouse.ml.features import UNSEEN_CODE, category_codes, encode_categories, profit_feature_frame
 from tillhouse.ml.metrics import classification_report
 from tillhouse.ml.profit_classifier import ProfitModel, boosted_trees, fit_profit_model, logistic_regression
@@ -18,6 +18,7 @@ from tillhouse.ml.splits import random_split
 from tillhouse.ml.training import Boosting
 from tillhouse.queries import classifiers
 from tillhouse.queries.inputs import silver_lines
+from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
 DATED = {"order_date": date(2020, 1, 1), "ship_date": date(2020, 1, 2)}
@@ -28,7 +29,7 @@ FEW_TREES = Boosting(depth=2, trees=3)
 def test_codes_follow_code_points(spark, size_settings):
     values = ["", "B", None, "a", "\N{FULLWIDTH DIGIT ONE}", "\N{SHOPPING TROLLEY}"]
     known = silver_frame(spark, *({"region": value} for value in [*values, "Unknown", "a"]))
-    with settings(spark, size_settings):
+    with session_settings(spark, size_settings):
         codes = category_codes(known, ["region"])
         encoded = encode_categories(known.union(silver_frame(spark, {"region": "new"})), codes, ["region"])
         found = dict(encoded.select("region", "region_code").collect())

@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_same_rows, run_sql, settings, silver_frame
+from tests.support import NO_BROADCAST, assert_same_rows, run_sql, silver_frame
 from tillhouse.operators import reports, sketches
 from tillhouse.operators.star import CUSTOMER, PRODUCT, REGION, Star
 from tillhouse.queries import dashboards
+from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
 FACT = "customer_sk bigint, product_sk bigint, region_sk bigint, order_date date, sales double, profit double"
@@ -26,7 +27,7 @@ def small_star(spark, *fact_rows):
 
 @pytest.mark.parametrize("join_settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffle"])
 def test_the_matrix_has_empty_cells_and_null_axes(spark, join_settings):
-    with settings(spark, join_settings):
+    with session_settings(spark, join_settings):
         matrix = reports.profitability_matrix(small_star(spark, (1, 1, 1, None, 4.0, 1.0), (1, 9, None, None, 0.0, 2.0)))
         assert_same_rows(
             matrix,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import settings
 from tillhouse.functions import dates, money, names, parsing, text
+from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
 
@@ -45,7 +46,7 @@ def outcomes(spark, expression, values, data_type="string"):
 )
 def test_parsers_give_null_for_what_they_cannot_read(spark, ansi, parse, readable, unreadable):
     expected = readable | dict.fromkeys(unreadable)
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert outcomes(spark, parse, expected) == expected
 
 

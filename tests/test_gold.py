@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_same_rows, frame, settings, silver_frame
+from tests.support import NO_BROADCAST, assert_same_rows, frame, silver_frame
 from tillhouse.operators import audits, marts, star
 from tillhouse.operators.table_checks import ColumnTests, run_column_tests, table_row_counts
 from tillhouse.plans.gold import GoldBuild, gold, gold_inventory
 from tillhouse.plans.quality import FINDINGS_TABLE, audit_gold
+from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
 PLACE = {"country": "N", "region": "West", "state": "S", "city": "C"}
@@ -28,7 +29,7 @@ def ambiguous_lines(spark):
 
 @pytest.mark.parametrize("join_settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffle"])
 def test_repeated_natural_keys_multiply_lines_unless_one_is_picked(spark, warehouse, ambiguous_lines, join_settings):
-    with settings(spark, join_settings):
+    with session_settings(spark, join_settings):
         built = GoldBuild(warehouse, ambiguous_lines).star()
         single = star.fact_sales(ambiguous_lines, built.dimensions, one_per_line=True)
         keys = ("row_id", "product_sk", "region_sk")

@@ -5,11 +5,12 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_same_rows, final_plan, largest_partition_share, settings
+from tests.support import NO_BROADCAST, assert_same_rows, final_plan, largest_partition_share
 from tillhouse.functions.text import row_fingerprint
 from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.operators.numbering import number_in_order, surrogate_keys
 from tillhouse.queries import assistant, dashboards, quality, silver
+from tillhouse.session import session_settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 
@@ -19,7 +20,7 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, how):
     third = F.col("id") % 3
     rows = spark.range(0, 30_000, 1, 32).select(F.when(third == 0, 7).when(third == 1, F.col("id") % 900).alias("key"))
     table = spark.range(1_000).select((F.col("id") % 800).alias("key"), F.col("id").alias("value"))
-    with settings(spark, NO_BROADCAST | FIXED_PARTITIONS):
+    with session_settings(spark, NO_BROADCAST | FIXED_PARTITIONS):
         joined, plain = join_lookups(rows, [Lookup(table, ["key"])], how), rows.join(table, "key", how)
         assert "Broadcast" not in final_plan(joined)
         assert_same_rows(joined, plain)
@@ -29,21 +30,21 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, how):
 @pytest.mark.parametrize("partitions", ["1", "8", "300"])
 def test_surrogate_keys_are_the_global_ranks_of_the_fingerprints(spark, partitions):
     in_hash_order = sorted(range(3_000), key=lambda number: hashlib.sha256(str(number).encode()).hexdigest())
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         keyed = surrogate_keys(spark.range(3_000), row_fingerprint(["id"]), "key")
         assert_same_rows(keyed, enumerate(in_hash_order, start=1))
 
 
 def test_keyed_rows_stay_spread_and_are_shuffled_once(spark):
     assert "ReusedExchange" in final_plan(surrogate_keys(spark.range(3_000), row_fingerprint(["id"]), "key"))
-    with settings(spark, FIXED_PARTITIONS):
+    with session_settings(spark, FIXED_PARTITIONS):
         assert largest_partition_share(surrogate_keys(spark.range(30_000), row_fingerprint(["id"]), "key")) < 0.06
 
 
 @pytest.mark.parametrize("size_settings", [{}, NO_BROADCAST | FIXED_PARTITIONS], ids=["small", "large"])
 def test_numbering_in_order_restarts_for_each_group(spark, size_settings):
     rows = spark.range(3_000).withColumn("group", F.col("id") % 3)
-    with settings(spark, size_settings):
+    with session_settings(spark, size_settings):
         numbered = number_in_order(rows, ["id"], "number", within=["group"])
         assert_same_rows(numbered, [(value, value % 3, value // 3 + 1) for value in range(3_000)])
 
@@ -54,7 +55,7 @@ def test_versions_are_cut_to_one_per_task_before_the_shuffle(spark, data_dir):
 
 
 def test_filters_and_columns_reach_the_scans(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         discounts = final_plan(quality.invalid_discounts(spark, data_dir))
         one_year = final_plan(dashboards.region_year_totals(spark, data_dir))
     assert "Or(LessThan(discount,0.0),GreaterThan(discount,1.0))" in discounts

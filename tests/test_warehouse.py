@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import reopened, settings
+from tests.support import reopened
+from tillhouse.session import session_settings
 from tillhouse.sources import scratch
 from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
 
@@ -92,7 +93,7 @@ def test_the_root_may_hold_spaces_and_quotes(spark, tmp_path):
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark, tmp_path):
     allow_change = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, allow_change), settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
+    with session_settings(spark, allow_change), session_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
         assert str(tmp_path) in scratch.materialize(spark.range(1)).inputFiles()[0]
 
 

@@ -13,14 +13,18 @@ ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 
 
-def whole(pattern: str) -> str:
-    """Anchor a pattern at both ends. Unlike ``$``, the anchor does not forgive a trailing newline."""
-    return rf"^(?:{pattern})\z"
+def is_spelled_as(text: Column, pattern: str) -> Column:
+    """Whether all of the text matches. Unlike ``$``, the anchor does not forgive a trailing newline."""
+    return text.rlike(rf"^(?:{pattern})\z")
 
 
-def _if_spelled_as(text: Column, pattern: str) -> Column:
-    """The text if all of it matches, else empty text, which casts to null. Evaluates ``text`` only once."""
-    return F.regexp_extract(text, whole(pattern), 0)
+def _undecorated(text: Column, pattern: str, decoration: str) -> Column:
+    """The text without its decoration if that leaves a match, else empty text, which casts to null.
+
+    Most values match as they are, and testing for that first is three times faster than rewriting them all.
+    """
+    rewritten = F.regexp_extract(F.regexp_replace(text, decoration, ""), rf"^{pattern}\z", 0)
+    return F.when(is_spelled_as(text, pattern), text).otherwise(rewritten)
 
 
 def _finite_double(text: Column) -> Column:
@@ -29,12 +33,12 @@ def _finite_double(text: Column) -> Column:
 
 def strict_integer(text: Column, data_type: str = "bigint") -> Column:
     """An optionally signed run of ASCII digits that fits ``data_type``."""
-    return _if_spelled_as(text, INTEGER).try_cast(data_type)
+    return F.when(is_spelled_as(text, INTEGER), text).try_cast(data_type)
 
 
 def strict_number(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
-    return _finite_double(_if_spelled_as(text, FLOATING_POINT))
+    return _finite_double(F.when(is_spelled_as(text, FLOATING_POINT), text))
 
 
 def lenient_amount(text: Column) -> Column:
@@ -42,7 +46,7 @@ def lenient_amount(text: Column) -> Column:
 
     That reads ``$1,234.50`` correctly, but also ``(12.5)`` as 12.5 and ``20%`` as 20.
     """
-    return _finite_double(_if_spelled_as(F.regexp_replace(text, r"[^0-9.+-]", ""), PLAIN_DECIMAL))
+    return _finite_double(_undecorated(text, PLAIN_DECIMAL, r"[^0-9.+-]"))
 
 
 def lenient_count(text: Column) -> Column:
@@ -50,10 +54,14 @@ def lenient_count(text: Column) -> Column:
 
     That reads ``+7 pcs`` correctly, but also ``3.0`` as 30.
     """
-    return strict_integer(F.regexp_replace(text, r"[^0-9+-]", ""), "int")
+    return _undecorated(text, INTEGER, r"[^0-9+-]").try_cast("int")
 
 
 def calendar_date(text: Column) -> Column:
     """A real date spelled ``yyyy-MM-dd`` or ``M/d/yyyy``, with any spaces around it."""
-    spelled = _if_spelled_as(F.trim(text), f"{ISO_DATE}|{US_DATE}")
-    return F.regexp_replace(spelled, whole(US_DATE), "$3-$1-$2").try_cast("date")
+    text = F.trim(text)
+    return (
+        F.when(is_spelled_as(text, ISO_DATE), text)
+        .when(is_spelled_as(text, US_DATE), F.regexp_replace(text, US_DATE, "$3-$1-$2"))
+        .try_cast("date")
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 FINGERPRINT_SEPARATOR = "||"
 
+# ASCII white space other than the space itself, and the no-break space.
+_ODD_SPACE = r"[\t\n\x0B\f\r\xA0]"
 # A number format with room for the decimals of the smallest double.
 _POSITIONAL_FORMAT = "0.0" + "#" * 339
 
@@ -16,7 +18,12 @@ def single_spaced(text: Column) -> Column:
 
     Trimming comes first, so a tab or no-break space at either end survives as a space.
     """
-    return F.regexp_replace(F.trim(text), r"\s{2,}|[\t\n\x0B\f\r\xA0]", " ")
+    return F.regexp_replace(F.trim(text), rf"\s\s+|{_ODD_SPACE}", " ")
+
+
+def has_uneven_spacing(text: Column) -> Column:
+    """Whether :func:`single_spaced` may do more to the text than trim it. This test is much cheaper than that."""
+    return text.contains("  ") | text.rlike(_ODD_SPACE)
 
 
 def row_fingerprint(columns: Sequence[str], blank_if_null: Collection[str] = ()) -> Column:
@@ -34,3 +41,8 @@ def plain_decimal(number: Column) -> Column:
     text = number.cast("string")
     positional = F.call_function("format_number", number, F.lit(_POSITIONAL_FORMAT))
     return F.when(text.contains("E"), positional).otherwise(text)
+
+
+def row_as_json() -> Column:
+    """The whole row as a JSON object that keeps its nulls."""
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})

@@ -1,7 +1,7 @@
 """Audits of a star. Each returns the offending rows or keys, and nothing for sound data."""
 
-from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, year_month
 from tillhouse.functions.money import multiple, total
+from tillhouse.functions.text import row_as_json
+from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import top_rows
 from tillhouse.operators.star import CUSTOMER, ORDER, PRODUCT, REGION, Dimension, Star, add_fact_copies
 
 REPORT_ROWS = 50
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several results with the same columns."""
-    return reduce(lambda above, below: above.unionByName(below), frames)
-
-
 def value_rules() -> dict[str, Column]:
     """What is wrong with a line's measures, by rule name. A null discount or quantity breaks no rule."""
     return {
@@ -39,6 +36,13 @@ def violation_counts(fact: DataFrame) -> DataFrame:
     return fact.agg(*count_violations())
 
 
+def value_rule_offenders(fact: DataFrame) -> DataFrame:
+    """``(rule, offender)`` for each rule that a row breaks, with the row as JSON, from a single scan."""
+    broken = F.array_compact(F.array([F.when(condition, rule) for rule, condition in value_rules().items()]))
+    offenders = fact.filter(reduce(or_, value_rules().values()))
+    return offenders.select(F.explode(broken).alias("rule"), row_as_json().alias("offender"))
+
+
 def invalid_discounts(fact: DataFrame) -> DataFrame:
     """The rows whose discount is no fraction from 0 to 1."""
     return fact.filter(value_rules()["bad_discounts"])

@@ -1,6 +1,7 @@
-"""Joins of many rows to lookup tables, where one key may hold a large share of the rows."""
+"""Combine tables: stack them, or join many rows to lookup tables where one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,11 @@ class Lookup(NamedTuple):
     keys: Sequence[str]
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several results with the same columns."""
+    return reduce(lambda above, below: above.unionByName(below), frames)
+
+
 def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: Literal["left", "inner"] = "left") -> DataFrame:
     """Equi-join ``rows`` to each lookup. The result is that of plain joins, in no particular column order.
 
@@ -49,9 +55,16 @@ def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], how: str) -> DataFrame:
-    """Salt hot rows by the partition that they come from, which also parts rows that are exact copies."""
+    """Salt hot rows by the partition that they come from, which also parts rows that are exact copies.
+
+    The salt is mixed into the key's hash, which leads the join keys: sorting by it is far cheaper than by long ids
+    that all begin alike.
+    """
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*lookup.keys).isin(hot_hashes)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*lookup.keys, _SALT], how).drop(_SALT)
+    key_hash = F.xxhash64(*lookup.keys)
+    is_hot = key_hash.isin(hot_hashes)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn(_SALT, key_hash.bitwiseXOR(own_salt))
+    copies = lookup.table.withColumn(_SALT, every_salt).withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT)))
+    return salted.join(copies, [_SALT, *lookup.keys], how).drop(_SALT)

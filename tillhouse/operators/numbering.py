@@ -1,6 +1,5 @@
 """Dense numbering of rows in a total order, without sending them all through one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
-# Five hexadecimal digits bound the broadcast table of bucket offsets at about a million rows.
-_MAX_PREFIX_DIGITS = 5
+# Each partition gets a few hundred buckets, so they come out even. The cap bounds the broadcast table of offsets.
+_BITS_PER_PARTITION = 8
+_MAX_BUCKET_BITS = 20
+_HEAD_DIGITS = 15
 
 
 def surrogate_keys(rows: DataFrame, fingerprint: Column, name: str) -> DataFrame:
@@ -18,11 +19,16 @@ def surrogate_keys(rows: DataFrame, fingerprint: Column, name: str) -> DataFrame
 
     Ties go by the columns from left to right, nulls first, so the keys depend on nothing but the rows' values.
     """
-    digits = min(1 + math.ceil(math.log(shuffle_partitions(rows.sparkSession), 16)), _MAX_PREFIX_DIGITS)
-    # Were the bucket nullable, the join on it would make Spark hash every row of the source just to filter out nulls.
-    bucket = F.coalesce(F.substring("_hash", 1, digits), F.lit(""))
-    bucketed = rows.withColumn("_hash", fingerprint).withColumn("_bucket", bucket)
-    return _number_across_buckets(bucketed, ["_hash", *rows.columns], name).select(name, *rows.columns)
+    bits = min(shuffle_partitions(rows.sparkSession).bit_length() + _BITS_PER_PARTITION, _MAX_BUCKET_BITS)
+    # The leading digits, as a number, settle nearly every comparison. Were they nullable, the join on their bucket
+    # would make Spark hash every row of the source once more, just to filter out nulls.
+    head = F.coalesce(F.conv(F.substring("_hash", 1, _HEAD_DIGITS), 16, 10).cast("long"), F.lit(0))
+    bucketed = (
+        rows.withColumn("_hash", fingerprint)
+        .withColumns({"_head": head, "_hash": F.unhex("_hash")})
+        .withColumn("_bucket", F.shiftright("_head", 4 * _HEAD_DIGITS - bits))
+    )
+    return _number_across_buckets(bucketed, ["_head", "_hash", *rows.columns], name).select(name, *rows.columns)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.audits import stack
+from tillhouse.functions.text import row_as_json
+from tillhouse.operators.joins import stack
 
 PREVIEW_ROWS = 10
 
@@ -49,11 +50,6 @@ def run_column_tests(tables: Mapping[str, DataFrame], declared: Mapping[str, Col
     return results.withColumn("passed", F.col("failures") == 0)
 
 
-def row_as_json() -> Column:
-    """The whole row as a JSON object that keeps its nulls."""
-    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-
-
 def preview_rows(table: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` rows of a table, each as a ``json`` object."""
     return table.limit(n).select(row_as_json().alias("json"))

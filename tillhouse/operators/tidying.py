@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DateType, NumericType, StringType
 from tillhouse.functions.names import named, normalize_column_names
 from tillhouse.functions.parsing import calendar_date, strict_integer, strict_number
 from tillhouse.schemas import DELIVERED_TYPES
+from tillhouse.sources.scratch import materialize
 
 UNKNOWN = "Unknown"
 
@@ -66,10 +67,13 @@ def drop_undated_rows(rows: DataFrame) -> DataFrame:
 
 
 def clean_for_training(rows: DataFrame) -> DataFrame:
-    """Distinct, gapless and dated rows. Rows that only become equal by filling or date parsing all stay."""
+    """Distinct, gapless and dated rows. Rows that only become equal by filling or date parsing all stay.
+
+    The distinct rows are stored, so that finding the empty columns does not read the source a second time.
+    """
     return (
-        drop_empty_columns(rows)
-        .distinct()
+        materialize(rows.distinct())
+        .transform(drop_empty_columns)
         .transform(fill_numeric_nulls)
         .transform(fill_text_nulls)
         .transform(coerce_date_columns)

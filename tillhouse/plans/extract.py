@@ -6,7 +6,6 @@ from tillhouse.functions.names import normalize_column_names
 from tillhouse.operators.tidying import clean_for_training, fill_numeric_nulls, fill_text_nulls, parse_plain_numbers
 from tillhouse.schemas import DELIVERED_COLUMNS, DELIVERED_SCHEMA
 from tillhouse.sources.csv_files import csv_header, export_csv, read_csv, read_csv_text
-from tillhouse.sources.scratch import materialize
 
 EXTRACT_ENCODING = "ISO-8859-1"
 
@@ -16,9 +15,9 @@ def _with_column_names(rows: DataFrame) -> DataFrame:
 
 
 def clean_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract's cleaned records under its own headers. The files are parsed only once."""
+    """The extract's cleaned records under its own headers."""
     header = csv_header(spark, folder, EXTRACT_ENCODING) or DELIVERED_COLUMNS
-    return clean_for_training(materialize(parse_plain_numbers(read_csv_text(spark, folder, header, EXTRACT_ENCODING))))
+    return clean_for_training(parse_plain_numbers(read_csv_text(spark, folder, header, EXTRACT_ENCODING)))
 
 
 def export_clean_extract(spark: SparkSession, folder: str, export_folder: str) -> DataFrame:

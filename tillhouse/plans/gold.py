@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import marts, star
-from tillhouse.operators.audits import stack
+from tillhouse.operators.joins import stack
 from tillhouse.operators.star import DIMENSIONS, Dimension, Star
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.threads import map_concurrently

@@ -5,9 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.audits import reconcile_line_counts, repeated_natural_keys, stack, value_rules
+from tillhouse.functions.text import row_as_json
+from tillhouse.operators.audits import reconcile_line_counts, repeated_natural_keys, value_rule_offenders, value_rules
+from tillhouse.operators.joins import stack
 from tillhouse.operators.star import CUSTOMER, ORDER, PRODUCT, REGION
-from tillhouse.operators.table_checks import ColumnTests, row_as_json, run_column_tests
+from tillhouse.operators.table_checks import ColumnTests, run_column_tests
 from tillhouse.plans.gold import gold, read_gold_star
 from tillhouse.sources.warehouse import Warehouse
 
@@ -43,16 +45,17 @@ def run_gold_tests(warehouse: Warehouse, label: str | None = None) -> DataFrame:
 def audit_gold(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Store every audit's offending rows or keys as JSON in ``FINDINGS_TABLE``, and return their number per audit."""
     star = read_gold_star(warehouse)
-    offenders = {
+    bad_keys = {
         "line_count_mismatch": reconcile_line_counts(silver, star.fact, k=None, how="full"),
         "duplicate_product": repeated_natural_keys(star, PRODUCT),
         "duplicate_customer": repeated_natural_keys(star, CUSTOMER),
         "duplicate_order": repeated_natural_keys(star, ORDER),
         "duplicate_geography": repeated_natural_keys(star, REGION),
-    } | {rule: star.fact.filter(broken) for rule, broken in value_rules().items()}
-    findings = warehouse.replace(
-        FINDINGS_TABLE,
-        stack(rows.select(F.lit(audit).alias("audit"), row_as_json().alias("offender")) for audit, rows in offenders.items()),
-    )
-    counts = findings.select([F.count_if(F.col("audit") == audit).alias(audit) for audit in offenders])
-    return counts.unpivot([], list(offenders), "audit", "findings")
+    }
+    offenders = [keys.select(F.lit(audit), row_as_json()) for audit, keys in bad_keys.items()]
+    offenders.append(value_rule_offenders(star.fact))
+    findings = warehouse.replace(FINDINGS_TABLE, stack(rows.toDF("audit", "offender") for rows in offenders))
+
+    audits = [*bad_keys, *value_rules()]
+    counts = findings.select([F.count_if(F.col("audit") == audit).alias(audit) for audit in audits])
+    return counts.unpivot([], audits, "audit", "findings")

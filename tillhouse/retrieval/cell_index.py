@@ -49,18 +49,18 @@ def _best_cells(centroids: DataFrame, count: int, by_distance: bool) -> Column:
     cells = table["cell"].to_numpy()
     if len(cells) <= count:
         return F.lit(cells.tolist()).cast("array<int>")
-    shared_centres = centroids.sparkSession.sparkContext.broadcast(as_matrix(table["centroid"]))
+    shared_centres = centroids.sparkSession.sparkContext.broadcast(as_matrix(table["centroid"]).astype(np.float32))
 
     @F.arrow_udf("array<int>")
     def best_cells(embeddings: pa.Array) -> pa.Array:
         centres = shared_centres.value
         handicap = (centres**2).sum(axis=1) / 2 if by_distance else 0
-        vectors = as_matrix(embeddings.fill_null([0.0] * centres.shape[1]))
-        best = [
-            cells[np.argpartition(handicap - part @ centres.T, count - 1, axis=1)[:, :count]]
-            for part in np.array_split(vectors, math.ceil(len(vectors) / _VECTORS_PER_PRODUCT))
-        ]
-        return pa.FixedSizeListArray.from_arrays(np.concatenate(best).ravel(), count).cast(pa.list_(pa.int32()))
+        vectors = as_matrix(embeddings.fill_null([0.0] * centres.shape[1])).astype(np.float32)
+        best = []
+        for start in range(0, len(vectors), _VECTORS_PER_PRODUCT):
+            costs = handicap - vectors[start : start + _VECTORS_PER_PRODUCT] @ centres.T
+            best.append(costs.argmin(axis=1) if count == 1 else np.argpartition(costs, count, axis=1)[:, :count])
+        return pa.FixedSizeListArray.from_arrays(cells[np.concatenate(best).ravel()], count).cast(pa.list_(pa.int32()))
 
     return best_cells("embedding")
 

@@ -40,6 +40,9 @@ class _Scoreboard:
 
     def candidates(self, chunks: pa.Table) -> Iterator[pa.Table]:
         """Per cell, the chunks that are now among the best of a question that probes it."""
+        # Filtering in Spark instead would make it embed twice an index that is not stored.
+        if chunks["embedding"].null_count:
+            chunks = chunks.filter(chunks["embedding"].is_valid())
         chunks = chunks.sort_by([(name, "ascending") for name in ("cell", *_TIE_ORDER)])
         for cell, first, size in zip(*np.unique(chunks["cell"].to_numpy(), return_index=True, return_counts=True)):
             yield self._score(chunks.slice(first, size), self._probing[self._probed_cells == cell])
@@ -83,16 +86,15 @@ def search_cells(
     Up to one block of questions is broadcast, and the index is searched where it lies. More than that are shuffled
     together with the index into tiles of bounded size.
     """
-    chunks = index.filter(F.isnotnull("embedding"))
     asked = questions.select("question_id", "embedding", "cells").filter(F.isnotnull("embedding"))
-    payload = chunks.drop("embedding", "cell").schema
+    payload = index.drop("embedding", "cell").schema
     schema = StructType([*payload, asked.schema["question_id"]]).add("score", "double").add("grade", "long").toNullable()
 
     block = asked.limit(questions_per_block + 1).toArrow()
     if 0 < len(block) <= questions_per_block:
-        candidates = _search_in_place(chunks, block, k, schema)
+        candidates = _search_in_place(index, block, k, schema)
     else:
-        candidates = _search_in_tiles(chunks, materialize(asked), k, questions_per_block, schema)
+        candidates = _search_in_tiles(index, materialize(asked), k, questions_per_block, schema)
     hits = top_per_group(candidates, ["question_id"], [F.desc("grade"), *_TIE_ORDER], k, "position")
     return hits.select("question_id", "position", *payload.names, "score")
 

@@ -1,4 +1,7 @@
-"""A Spark session for running the jobs on their own."""
+"""The Spark session and its settings."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,3 +12,19 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

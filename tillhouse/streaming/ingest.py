@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import normalize_column_names
 from tillhouse.functions.parsing import strict_integer
 from tillhouse.schemas import BRONZE_TABLE, DELIVERED_COLUMNS
+from tillhouse.session import session_settings
 from tillhouse.sources.csv_files import csv_header, stream_csv_text
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import catching_up
@@ -15,6 +16,14 @@ from tillhouse.streaming.runner import catching_up
 log = logging.getLogger(__name__)
 
 
+def _settings_for_many_small_files(spark: SparkSession) -> dict[str, str]:
+    """By default Spark looks up each file in a task of its own and weighs it as 4 MB, which leaves tasks uneven."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+
+
 def ingest_landing_folder(warehouse: Warehouse, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Append the records of every CSV file that no earlier run has taken, and return the bronze table.
 
@@ -31,7 +40,8 @@ def ingest_landing_folder(warehouse: Warehouse, landing: str, files_per_batch: i
     if stored.columns != records.columns:
         raise ValueError(f"The files in {landing} have the columns {columns}, but bronze has {stored.columns}.")
     identifier = warehouse.identifier(BRONZE_TABLE)
-    catching_up(records, warehouse, BRONZE_TABLE).toTable(identifier, format="parquet").awaitTermination()
+    with session_settings(spark, _settings_for_many_small_files(spark)):
+        catching_up(records, warehouse, BRONZE_TABLE).toTable(identifier, format="parquet").awaitTermination()
 
     spark.catalog.refreshTable(identifier)
     bronze = warehouse.read(BRONZE_TABLE)

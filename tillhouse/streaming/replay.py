@@ -15,9 +15,10 @@ def replay_table(spark: SparkSession, path: str, batches: int = BATCHES) -> Data
     A file stream cannot split a file between batches, so a table with too few files is first copied into more.
     """
     table = spark.read.parquet(path)
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
+    if len(table.inputFiles()) < batches:
+        rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
         path = scratch_folder(spark, "replay")
-        files = batches * max(table.rdd.getNumPartitions(), 1)
-        table.repartition(files).write.parquet(path)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
