@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from tests.support import NO_BROADCAST, assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql
 from tillhouse.plans.assistant import build_cell_index, read_cell_index
 from tillhouse.queries import assistant, streams
 from tillhouse.queries.assistant_sql import SALE_DOCUMENTS
@@ -59,13 +59,13 @@ def test_documents_spell_out_nulls_and_leave_text_alone(spark):
     assert rows_to_documents(rows, "{name} on {day}: {share}%").first() == (1, " {x} %s on None: 0.0004%")
 
 
-@pytest.mark.parametrize("size_settings", [{}, NO_BROADCAST], ids=["broadcast", "join"])
-def test_token_embeddings(spark, size_settings):
+@pytest.mark.parametrize("broadcast_bytes", [1_000, 0], ids=["broadcast", "join"])
+def test_token_embeddings(spark, broadcast_bytes):
     weights = {"up": [3.0, 0.0], "down": [-3.0, 0.0], "k": [0.0, 4.0], "24": [1.0, 1.0]}
     texts = ["UP k", "k,up", "up up k", "up down", "unknown", "", None, "éup🛒24", "\N{KELVIN SIGN}", "up_k", "up k"]
-    with session_settings(spark, size_settings):
-        encoder = TokenEncoder(small_table(spark, list(weights.items()), "token string, weights array<float>"))
-        embedded = encoder.embed(small_table(spark, [(text,) for text in texts * 2], "text string"), "text").collect()
+    tokens = small_table(spark, list(weights.items()), "token string, weights array<float>")
+    rows = small_table(spark, [(text,) for text in texts * 2], "text string")
+    embedded = TokenEncoder(tokens, broadcast_bytes).embed(rows, "text").collect()
     assert len(embedded) == 2 * len(texts)
     for text, embedding in embedded:
         assert embedding == pytest.approx(slow_embedding(text, weights))
@@ -131,7 +131,8 @@ def test_prompts_hold_the_best_chunks_and_the_unchanged_question(spark, data_dir
     for question_id, _, doc_id, chunk_no, _ in expected.hits:
         contexts[question_id].append(expected.texts[doc_id, chunk_no])
     prompts = assistant.build_prompts(spark, data_dir).collect()
-    assert sorted(prompt.question_id for prompt in prompts) == sorted(filter(expected.questions.get, expected.questions))
+    asked = [question_id for question_id, question in expected.questions.items() if question]
+    assert sorted(prompt.question_id for prompt in prompts) == sorted(asked)
     for question_id, hits, context, request in prompts:
         assert (hits, context) == (len(contexts[question_id]), "\n".join(contexts[question_id]))
         system, user = json.loads(request)["messages"]

@@ -51,9 +51,8 @@ def test_every_arrival_is_scored_once_and_accurately(results, data_dir):
 
 def test_the_backtest_fits_its_training_months_and_reports_its_own_errors(results, data_dir):
     months = results[forecasts.sales_forecast_gbt].orderBy("year", "month").toPandas()
-    totals = run_sql(
-        data_dir, f"SELECT year(order_date), month(order_date), sum(sales) FROM ({CLEAN_EXTRACT}) GROUP BY ALL ORDER BY ALL"
-    )
+    per_month = f"SELECT year(order_date), month(order_date), sum(sales) FROM ({CLEAN_EXTRACT}) GROUP BY ALL"
+    totals = sorted(run_sql(data_dir, per_month))
     assert months[["year", "month", "sales"]].to_numpy() == pytest.approx(np.array(totals[:-1]))
     assert list(months.actual) == pytest.approx([sales for *_, sales in totals[1:]])
 

@@ -25,8 +25,11 @@ DATED = {"order_date": date(2020, 1, 1), "ship_date": date(2020, 1, 2)}
 FEW_TREES = Boosting(depth=2, trees=3)
 
 
-@pytest.mark.parametrize("size_settings", [{}, NO_BROADCAST], ids=["few values", "many values"])
-def test_codes_follow_code_points(spark, size_settings):
+@pytest.mark.parametrize(
+    ("inline_codes", "size_settings"), [(100, {}), (2, {}), (2, NO_BROADCAST)], ids=["inline", "broadcast", "shuffle"]
+)
+def test_codes_follow_code_points(spark, monkeypatch, inline_codes, size_settings):
+    monkeypatch.setattr("tillhouse.ml.features.MAX_INLINE_CODES", inline_codes)
     values = ["", "B", None, "a", "\N{FULLWIDTH DIGIT ONE}", "\N{SHOPPING TROLLEY}"]
     known = silver_frame(spark, *({"region": value} for value in [*values, "Unknown", "a"]))
     with session_settings(spark, size_settings):

@@ -12,13 +12,14 @@ from tillhouse.queries import dashboards
 from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
+CUSTOMERS = "customer_sk bigint, customer_id string, customer_name string, segment string"
 FACT = "customer_sk bigint, product_sk bigint, region_sk bigint, order_date date, sales double, profit double"
 
 
 def small_star(spark, *fact_rows):
     customers = [(1, "a", "Zed", "Home"), (2, "a", "Abe", "Trade"), (3, "b", None, "Office"), (4, None, "X", None)]
     dimensions = {
-        CUSTOMER: small_table(spark, customers, "customer_sk bigint, customer_id string, customer_name string, segment string"),
+        CUSTOMER: small_table(spark, customers, CUSTOMERS),
         PRODUCT: small_table(spark, [(1, "Tools"), (2, "Toys")], "product_sk bigint, category string"),
         REGION: small_table(spark, [(1, "West"), (2, "west ")], "region_sk bigint, region string"),
     }
@@ -28,9 +29,9 @@ def small_star(spark, *fact_rows):
 @pytest.mark.parametrize("join_settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffle"])
 def test_the_matrix_has_empty_cells_and_null_axes(spark, join_settings):
     with session_settings(spark, join_settings):
-        matrix = reports.profitability_matrix(small_star(spark, (1, 1, 1, None, 4.0, 1.0), (1, 9, None, None, 0.0, 2.0)))
+        star = small_star(spark, (1, 1, 1, None, 4.0, 1.0), (1, 9, None, None, 0.0, 2.0))
         assert_same_rows(
-            matrix,
+            reports.profitability_matrix(star),
             [
                 ("West", "Tools", 4.0, 1.0, 0.25),
                 ("West", None, None, None, None),
@@ -42,7 +43,10 @@ def test_the_matrix_has_empty_cells_and_null_axes(spark, join_settings):
 
 def test_the_trend_fills_empty_months_with_zeros(spark):
     star = small_star(
-        spark, (1, 1, 1, date(2017, 11, 30), 2.0, None), (1, 1, 1, date(2018, 2, 1), 3.0, 1.0), (1, 1, 1, None, 9.0, 9.0)
+        spark,
+        (1, 1, 1, date(2017, 11, 30), 2.0, None),
+        (1, 1, 1, date(2018, 2, 1), 3.0, 1.0),
+        (1, 1, 1, None, 9.0, 9.0),
     )
     assert_same_rows(
         reports.monthly_trend(star.fact),
@@ -51,7 +55,8 @@ def test_the_trend_fills_empty_months_with_zeros(spark):
 
 
 def test_equal_growth_shares_a_rank_and_a_gap_year_has_none(spark):
-    sales = [(1, 2016, 0.1), (1, 2017, 0.3), (2, 2016, 1.0), (2, 2017, 3.0), (3, 2015, 1.0), (3, 2017, 9.0), (4, 2017, 1.0)]
+    tripling = [(1, 2016, 0.1), (1, 2017, 0.3), (2, 2016, 1.0), (2, 2017, 3.0)]
+    sales = [*tripling, (3, 2015, 1.0), (3, 2017, 9.0), (4, 2017, 1.0)]
     star = small_star(spark, *((customer, 1, 1, date(year, 1, 1), amount, 0.0) for customer, year, amount in sales))
     ranked = reports.segment_yoy_growth(star).filter("year = 2017").select("segment", "growth", "growth_rank")
     assert_same_rows(ranked, [("Home", 2.0, 1), ("Trade", 2.0, 1), ("Office", None, None)])

@@ -54,11 +54,13 @@ def test_the_linear_backtest_is_the_least_squares_fit_of_its_training_months(spa
     features, train = months[["year", "month", "sales"]].to_numpy(), (months.split == "train").to_numpy()
     assert list(months.actual[:-1]) == list(months.sales[1:])
     assert list(train) == sorted(train, reverse=True) and sum(~train) == math.ceil(len(months) / 5)
-    assert list(months.predicted) == pytest.approx(least_squares(features[train], months.actual[train], features), rel=1e-9)
+    expected = least_squares(features[train], months.actual[train], features)
+    assert list(months.predicted) == pytest.approx(expected, rel=1e-9)
 
 
-def test_each_mart_series_has_its_own_least_squares_fit(spark, data_dir):
-    histories = run_sql(
+@pytest.fixture(scope="module")
+def histories(data_dir):
+    return run_sql(
         data_dir,
         """SELECT region, category, sub_category, list([y, m, sales] ORDER BY y, m) FROM (
             SELECT region, category, sub_category, year(order_date) AS y, month(order_date) AS m,
@@ -66,6 +68,20 @@ def test_each_mart_series_has_its_own_least_squares_fit(spark, data_dir):
             FROM silver_lines WHERE order_date IS NOT NULL GROUP BY ALL
         ) GROUP BY ALL""",
     )
+
+
+def test_walking_forward_refits_on_the_earlier_months_only(spark, data_dir, histories):
+    expected = []
+    for *keys, history in histories:
+        months = np.array(history)
+        sales = months[:, 2]
+        if predicted := [least_squares(months[:n], sales[1 : n + 1], months[n]) for n in range(24, len(months) - 1)]:
+            errors = [float(np.sqrt(np.mean((sales[25:] - guess) ** 2))) for guess in (predicted, sales[24:-1])]
+            expected.append((*keys, len(predicted), *errors))
+    assert_same_rows(forecasts.forecast_walk_forward(spark, data_dir), expected, tolerance=1e-8)
+
+
+def test_each_mart_series_has_its_own_least_squares_fit(spark, data_dir, histories):
     expected = []
     for *keys, history in histories:
         months = np.array(history)

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
 from tillhouse.functions import dates, money, names, parsing, text
 from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table

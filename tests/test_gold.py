@@ -19,10 +19,11 @@ PLACE = {"country": "N", "region": "West", "state": "S", "city": "C"}
 @pytest.fixture
 def ambiguous_lines(spark):
     """A product with two names, a place with both a null and an empty postal code, and a line that matches nothing."""
+    shared = PLACE | {"order_id": "o", "product_id": "p"}
     return silver_frame(
         spark,
-        PLACE | {"row_id": 1, "order_id": "o", "product_id": "p", "product_name": "a", "sales": 0.1},
-        PLACE | {"row_id": 2, "order_id": "o", "product_id": "p", "product_name": "b", "postal_code": "", "discount": 2.0},
+        shared | {"row_id": 1, "product_name": "a", "sales": 0.1},
+        shared | {"row_id": 2, "product_name": "b", "postal_code": "", "discount": 2.0},
         {"row_id": None},
     )
 
@@ -46,7 +47,8 @@ def test_rows_with_one_fingerprint_are_keyed_with_nulls_first(spark):
 
 
 def test_the_calendar_spans_order_dates_and_ignores_ship_dates(spark):
-    lines = silver_frame(spark, {"order_date": date(2024, 2, 28), "ship_date": date(2030, 1, 1)}, {"order_date": date(2024, 3, 1)})
+    shipped_late = {"order_date": date(2024, 2, 28), "ship_date": date(2030, 1, 1)}
+    lines = silver_frame(spark, shipped_late, {"order_date": date(2024, 3, 1)})
     assert sorted(day.date.day for day in star.dim_date(lines).collect()) == [1, 28, 29]
 
 
@@ -85,7 +87,11 @@ def test_lifetime_halves_are_rounded_away_from_zero(spark):
     )
     assert_same_rows(
         marts.agg_customer_lifetime(lines).select("customer_id", "orders", "units", "sales", "profit", "margin_pct"),
-        [("cents", 0, None, 1.01, -1.01, -1.0), ("margin", 0, None, 14.0, 0.0, 0.0003), ("free", 0, None, 0.0, 1.0, None)],
+        [
+            ("cents", 0, None, 1.01, -1.01, -1.0),
+            ("margin", 0, None, 14.0, 0.0, 0.0003),
+            ("free", 0, None, 0.0, 1.0, None),
+        ],
     )
 
 

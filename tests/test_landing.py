@@ -1,9 +1,10 @@
 """Ingest, type inference and the full refresh. The files and their defects are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import HEADER, assert_same_rows, reopened, stopping_at
-from tillhouse.operators.profiling import infer_column_types
+from tillhouse.operators.profiling import delivery_report, infer_column_types
 from tillhouse.plans.gold import MONTHLY_MART, STAR_KEYS, gold
 from tillhouse.plans.quality import TEST_RESULTS_TABLE
 from tillhouse.plans.refresh import refresh_warehouse
@@ -101,6 +102,20 @@ def test_types_are_inferred_per_file_and_for_the_folder(spark):
     )
 
 
+def test_the_delivery_report_finds_misshapen_records_and_resent_files(spark):
+    content = b'A,B\n1,"x,y"\n\n2\n3,,\n'
+    files = archive(spark, {"later": content, "earlier": content, "empty": b"", "also empty": b""})
+    assert_same_rows(
+        delivery_report(files.withColumn("landed_at", F.timestamp_seconds(-F.col("file_id")))),
+        [
+            ("earlier", None, 3, 1, 1),
+            ("later", "earlier", 3, 1, 1),
+            ("empty", None, 0, 0, 0),
+            ("also empty", None, 0, 0, 0),
+        ],
+    )
+
+
 def test_a_real_folder_can_be_profiled_and_read_with_inferred_types(spark, tmp_path):
     (tmp_path / "orders.csv").write_text('Quantity,Name\n3,"a ""b"", c"\n')
     profile = infer_column_types(read_folder_as_archive(spark, str(tmp_path)))

@@ -1,4 +1,4 @@
-"""Every job whose result plain SQL can state must agree with that SQL, on the sample tables and on awkward ones."""
+"""Every job whose result plain SQL can state must agree with that SQL on the sample tables."""
 
 import pytest
 
@@ -26,6 +26,7 @@ from tillhouse.queries import (
 
 SQL_OF_JOB = {
     landing.csv_scan_infer: landing_sql.COLUMN_TYPES,
+    landing.landing_file_report: landing_sql.DELIVERIES,
     landing.bronze_ingest: landing_sql.BRONZE_RECORDS,
     landing.bronze_ingest_resume: landing_sql.ROWS_PER_RUN,
     landing.warehouse_refresh: landing_sql.LANDED_MONTHLY_MART,
@@ -50,6 +51,7 @@ SQL_OF_JOB = {
     quality.gold_audit: quality_sql.AUDIT_COUNTS,
     quality.reconcile_line_counts: quality_sql.LARGEST_MULTIPLIED_ORDERS,
     quality.reconcile_mart_totals: quality_sql.MART_AND_FACT_TOTALS,
+    quality.dimension_conflicts: quality_sql.CONFLICTING_IDS,
     quality.duplicate_natural_keys: quality_sql.REPEATED_IDS,
     quality.duplicate_geographies: quality_sql.MOST_REPEATED_PLACES,
     quality.check_relationships: quality_sql.ORPHANED_KEYS,

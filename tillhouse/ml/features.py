@@ -1,20 +1,25 @@
 """Features and label of the profit classifiers."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.operators.numbering import number_in_order
 from tillhouse.operators.tidying import UNKNOWN
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import small_table
 
 NUMERIC_FEATURES = ("sales", "quantity", "discount")
 CATEGORICAL_FEATURES = ("category", "sub_category", "region", "segment", "ship_mode")
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
 UNSEEN_CODE = 2**31 - 1
+# Up to this many codes are written into the query itself; more, as free text can bring, are joined from a table.
+MAX_INLINE_CODES = 300
 
 
 def code_column(feature: str) -> str:
@@ -36,25 +41,45 @@ def _category(feature: str) -> Column:
     return F.coalesce(F.col(feature).cast("string"), F.lit(UNKNOWN))
 
 
-def category_codes(lines: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """``(feature, value, code)``: each feature's values, numbered from 0 in code point order. Null is ``Unknown``.
+def _if_few(table: DataFrame) -> list[Row] | None:
+    rows = table.limit(MAX_INLINE_CODES + 1).collect()
+    return rows if len(rows) <= MAX_INLINE_CODES else None
+
 
-    The codes stay a table, because free text can give a feature any number of values.
-    """
-    values = lines.select([_category(name).alias(name) for name in features]).unpivot([], features, "feature", "value")
-    numbered = number_in_order(materialize(values.distinct()), ["value"], "code", within=["feature"])
-    return numbered.withColumn("code", (F.col("code") - 1).cast("int"))
+def category_codes(lines: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """``(feature, value, code)``: each feature's values, numbered from 0 in code point order. Null is ``Unknown``."""
+    categories = lines.select([_category(name).alias(name) for name in features])
+    values = categories.unpivot([], features, "feature", "value").distinct()
+    if (few := _if_few(values)) is None:
+        numbered = number_in_order(materialize(values), ["value"], "code", within=["feature"])
+        return materialize(numbered.withColumn("code", (F.col("code") - 1).cast("int")))
+    codes = [(*row, code) for _, rows in groupby(sorted(few), itemgetter(0)) for code, row in enumerate(rows)]
+    return small_table(lines.sparkSession, codes, "feature string, value string, code int")
 
 
 def encode_categories(lines: DataFrame, codes: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """Add ``<feature>_code`` for each feature. A value that ``codes`` lacks gets ``UNSEEN_CODE``."""
-    keyed = lines.withColumns({f"_{name}": _category(name) for name in features})
-    lookups = [
-        Lookup(codes.filter(F.col("feature") == name).drop("feature").toDF(f"_{name}", code_column(name)), [f"_{name}"])
-        for name in features
-    ]
-    encoded = [F.coalesce(column, F.lit(UNSEEN_CODE)).alias(column) for column in map(code_column, features)]
-    return join_lookups(keyed, lookups).select(*lines.columns, *encoded)
+    few = _if_few(codes)
+    encoded = _join_codes(lines, codes, features) if few is None else _inline_codes(lines, few, features)
+    code_columns = [code_column(name) for name in features]
+    return encoded.select(*lines.columns, *code_columns).fillna(UNSEEN_CODE, code_columns)
+
+
+def _inline_codes(lines: DataFrame, codes: Sequence[Row], features: Sequence[str]) -> DataFrame:
+    def look_up(feature: str) -> Column:
+        known = {row.value: row.code for row in codes if row.feature == feature}
+        table = F.map_from_arrays(F.lit(list(known)).cast("array<string>"), F.lit(list(known.values())))
+        return F.try_element_at(table, _category(feature)).cast("int")
+
+    return lines.withColumns({code_column(name): look_up(name) for name in features})
+
+
+def _join_codes(lines: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
+    lookups = []
+    for name in features:
+        own_codes = codes.filter(F.col("feature") == name).select("value", "code")
+        lookups.append(Lookup(own_codes.toDF(f"_{name}", code_column(name)), [f"_{name}"]))
+    return join_lookups(lines.withColumns({f"_{name}": _category(name) for name in features}), lookups)
 
 
 def add_profit_features(lines: DataFrame, codes: DataFrame) -> DataFrame:

@@ -7,11 +7,19 @@ native window aggregates.
 from collections.abc import Sequence
 from math import prod
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
-from tillhouse.ml.series import SERIES_FEATURES, TARGET, forecast_training_frame, monthly_sales_series, next_month_target
+from tillhouse.ml.metrics import mean_squared_error
+from tillhouse.ml.series import (
+    SERIES_FEATURES,
+    TARGET,
+    forecast_training_frame,
+    in_time_order,
+    monthly_sales_series,
+    next_month_target,
+)
 from tillhouse.ml.splits import is_test
 
 MIN_EXAMPLES = 24
@@ -25,40 +33,56 @@ def _determinant(matrix: Sequence[Sequence[Column]]) -> Column:
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
-def add_linear_prediction(months: DataFrame, in_fit: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``predicted``: the value of the series' fit, with an intercept, over its rows that meet ``in_fit``.
+def add_linear_prediction(months: DataFrame, in_fit: Column, history: WindowSpec) -> DataFrame:
+    """Add ``predicted``: the value of the fit, with an intercept, over the rows of ``history`` that meet ``in_fit``.
 
-    It is null throughout a series whose fit is not unique.
+    It is null where that fit is not unique.
     """
-    series = Window.partitionBy(*keys)
-    fitted = {name: F.when(in_fit, F.col(name)) for name in (*SERIES_FEATURES, TARGET)}
-    means = {f"mean_{x}": F.avg(values).over(series) for x, values in fitted.items()}
-    covariances = {f"cov_{x}_{y}": F.covar_pop(fitted[x], fitted[y]).over(series) for x in fitted for y in SERIES_FEATURES}
+    known = {name: F.when(in_fit, F.col(name)) for name in (*SERIES_FEATURES, TARGET)}
+    moments = {f"mean_{x}": F.avg(known[x]) for x in known}
+    moments |= {f"cov_{x}_{y}": F.covar_pop(known[x], known[y]) for x in known for y in SERIES_FEATURES}
 
-    def determinant(rows: Sequence[str]) -> Column:
+    def determinant(replaced: str | None = None) -> Column:
+        rows = [TARGET if x == replaced else x for x in SERIES_FEATURES]
         return _determinant([[F.col(f"cov_{x}_{y}") for y in SERIES_FEATURES] for x in rows])
 
     # Cramer's rule: a feature's slope is the determinant with the target in its place, over the features' own.
-    divisor = determinant(SERIES_FEATURES)
-    shift = sum(
-        determinant([TARGET if x == feature else x for x in SERIES_FEATURES]) * (F.col(feature) - F.col(f"mean_{feature}"))
-        for feature in SERIES_FEATURES
-    )
+    divisor = determinant()
+    shift = sum(determinant(x) * (F.col(x) - F.col(f"mean_{x}")) for x in SERIES_FEATURES)
     unique = divisor > _COLLINEAR * prod(F.col(f"cov_{x}_{x}") for x in SERIES_FEATURES)
     predicted = F.when(unique, F.col(f"mean_{TARGET}") + shift / divisor)
-    return months.withColumns(means | covariances).select(*months.columns, predicted.alias("predicted"))
+    fitted = months.withColumns({name: moment.over(history) for name, moment in moments.items()})
+    return fitted.select(*months.columns, predicted.alias("predicted"))
 
 
 def backtest_linear(lines: DataFrame) -> DataFrame:
     """Actual and predicted next-month sales for every month, from a fit on the training months alone."""
-    return add_linear_prediction(forecast_training_frame(lines), ~is_test()).withColumnRenamed(TARGET, "actual")
+    scored = add_linear_prediction(forecast_training_frame(lines), ~is_test(), Window.partitionBy())
+    return scored.withColumnRenamed(TARGET, "actual")
+
+
+def walk_forward_linear(lines: DataFrame, keys: Sequence[str], min_examples: int = MIN_EXAMPLES) -> DataFrame:
+    """Per series, the RMSE that :func:`forecast_linear` would have had if run every month, beside that of no change.
+
+    Each month is predicted from a fit on the months before it alone, so the model is worth using where it does better.
+    """
+    earlier = in_time_order(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    examples = next_month_target(monthly_sales_series(lines, keys), keys).filter(F.isnotnull(TARGET))
+    scored = add_linear_prediction(examples.withColumn("known", F.count("*").over(earlier)), F.lit(True), earlier)
+    forecasts = scored.filter((F.col("known") >= min_examples) & F.isnotnull("predicted"))
+    return forecasts.groupBy(*keys).agg(
+        F.count("*").alias("forecasts"),
+        F.sqrt(mean_squared_error(TARGET, "predicted")).alias("model_rmse"),
+        F.sqrt(mean_squared_error(TARGET, "sales")).alias("no_change_rmse"),
+    )
 
 
 def forecast_linear(lines: DataFrame, keys: Sequence[str], min_examples: int = MIN_EXAMPLES) -> DataFrame:
     """Per series, the forecast for the month after its latest; null for a series with too short a history."""
+    series = Window.partitionBy(*keys)
     months = next_month_target(monthly_sales_series(lines, keys), keys)
-    scored = add_linear_prediction(months, F.isnotnull(TARGET), keys)
-    latest = scored.withColumn("examples", F.count(TARGET).over(Window.partitionBy(*keys))).filter(F.isnull(TARGET))
+    scored = add_linear_prediction(months, F.isnotnull(TARGET), series)
+    latest = scored.withColumn("examples", F.count(TARGET).over(series)).filter(F.isnull(TARGET))
     return latest.select(
         *keys,
         "examples",

@@ -9,13 +9,17 @@ CLASSES = (0, 1)
 _SCORES = ("precision", "recall", "f1")
 
 
+def mean_squared_error(actual: str = "actual", predicted: str = "predicted") -> Column:
+    """Aggregate: the mean squared difference between two columns."""
+    return F.avg((F.col(actual) - F.col(predicted)) ** 2)
+
+
 def regression_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows, R² and RMSE of ``predicted`` against ``actual`` per group. R² is null if the actuals are all equal."""
-    mean_squared_error = F.avg((F.col("actual") - F.col("predicted")) ** 2)
     return scored.groupBy(*keys).agg(
         F.count("*").alias("test_rows"),
-        (1 - F.try_divide(mean_squared_error, F.var_pop("actual"))).alias("r2"),
-        F.sqrt(mean_squared_error).alias("rmse"),
+        (1 - F.try_divide(mean_squared_error(), F.var_pop("actual"))).alias("r2"),
+        F.sqrt(mean_squared_error()).alias("rmse"),
     )
 
 

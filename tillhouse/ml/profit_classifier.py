@@ -45,7 +45,9 @@ def random_forest(trees: int = 40, depth: int = 8, seed: int = SEED) -> Learner:
     """A random forest that takes the category codes as ordered numbers."""
     return [
         VectorAssembler(inputCols=_BINS + _CODES, outputCol="features"),
-        RandomForestClassifier(weightCol=_WEIGHT, numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed),
+        RandomForestClassifier(
+            weightCol=_WEIGHT, numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
+        ),
     ]
 
 

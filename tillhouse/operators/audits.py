@@ -74,6 +74,27 @@ def duplicate_natural_keys(star: Star) -> DataFrame:
     )
 
 
+def dimension_conflicts(silver: DataFrame) -> DataFrame:
+    """For each id that would get several dimension rows: the attributes that disagree, and the fact rows that adds.
+
+    This is the work list for repairing silver. Each id's ``extra_rows`` are counted as if no other id conflicted.
+    """
+
+    def conflicts(dimension: Dimension) -> DataFrame:
+        key, *described = dimension.attributes
+        variants = silver.filter(F.isnotnull(key)).groupBy(*dimension.attributes).agg(F.count("*").alias("lines"))
+        # Inside a struct a null is compared like any other value.
+        disagreeing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in described]
+        ids = variants.groupBy(F.lit(dimension.entity).alias("dim"), F.col(key).alias("natural_key")).agg(
+            F.count("*").alias("variants"),
+            F.concat_ws(",", *disagreeing).alias("conflicting_columns"),
+            (F.sum("lines") * (F.count("*") - 1)).alias("extra_rows"),
+        )
+        return ids.filter(F.col("variants") > 1)
+
+    return stack(map(conflicts, (PRODUCT, CUSTOMER, ORDER)))
+
+
 def duplicate_geographies(star: Star, k: int | None = REPORT_ROWS) -> DataFrame:
     """The ``k`` places that the region dimension repeats most often."""
     return top_rows(repeated_natural_keys(star, REGION), [F.desc("row_count"), *REGION.natural_key], k)
@@ -94,19 +115,15 @@ def check_relationships(star: Star) -> DataFrame:
     return used.join(present, ["foreign_key", "missing_sk"], "left_anti")
 
 
-def _line_count_mismatches(tallies: DataFrame) -> DataFrame:
-    """Add up ``(order_id, cnt_s, cnt_f)`` rows per order and keep the orders whose two counts differ."""
-    orders = tallies.filter(F.isnotnull("order_id")).groupBy("order_id")
-    counts = orders.agg(F.sum("cnt_s").alias("cnt_s"), F.sum("cnt_f").alias("cnt_f"))
-    return counts.filter(F.col("cnt_s") != F.col("cnt_f"))
-
-
 def _tally(rows: DataFrame, in_silver: Column, in_fact: Column) -> DataFrame:
     return rows.select("order_id", in_silver.alias("cnt_s"), in_fact.alias("cnt_f"))
 
 
 def reconcile_line_counts(
-    silver: DataFrame, fact: DataFrame | None = None, k: int | None = REPORT_ROWS, how: Literal["inner", "full"] = "inner"
+    silver: DataFrame,
+    fact: DataFrame | None = None,
+    k: int | None = REPORT_ROWS,
+    how: Literal["inner", "full"] = "inner",
 ) -> DataFrame:
     """The ``k`` largest orders whose number of rows in silver (``cnt_s``) and in the fact (``cnt_f``) differ.
 
@@ -117,7 +134,12 @@ def reconcile_line_counts(
         tallies = _tally(add_fact_copies(silver), F.lit(1), F.col("copies"))
     else:
         tallies = _tally(silver, F.lit(1), F.lit(0)).unionByName(_tally(fact, F.lit(0), F.lit(1)))
-    mismatches = _line_count_mismatches(tallies)
+    mismatches = (
+        tallies.filter(F.isnotnull("order_id"))
+        .groupBy("order_id")
+        .agg(F.sum("cnt_s").alias("cnt_s"), F.sum("cnt_f").alias("cnt_f"))
+        .filter(F.col("cnt_s") != F.col("cnt_f"))
+    )
     if how == "inner":
         mismatches = mismatches.filter(F.least("cnt_s", "cnt_f") > 0)
     return top_rows(mismatches, [F.desc("cnt_f"), "order_id"], k)

@@ -30,8 +30,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: Literal["left", "inner"] = "left") -> DataFrame:
     """Equi-join ``rows`` to each lookup. The result is that of plain joins, in no particular column order.
 
-    A lookup within the session's broadcast threshold is broadcast. Any other is shuffled, with its hot keys spread
-    over many tasks.
+    A lookup within the session's broadcast threshold is left for Spark to broadcast. Any other is shuffled, with its
+    hot keys spread over many tasks.
     """
     small, large = [], []
     for lookup in lookups:
@@ -39,7 +39,7 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: Literal["left"
     for lookup, hot_hashes in zip(large, _hot_key_hashes(rows, large)):
         rows = _salted_join(rows, lookup, hot_hashes, how)
     for table, keys in small:
-        rows = rows.join(F.broadcast(table), list(keys), how)
+        rows = rows.join(table, list(keys), how)
     return rows
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ml import metrics, series
 from tillhouse.ml.boosted_forecast import backtest_boosted
-from tillhouse.ml.linear_forecast import backtest_linear, forecast_linear
+from tillhouse.ml.linear_forecast import backtest_linear, forecast_linear, walk_forward_linear
 from tillhouse.ml.splits import is_test
 from tillhouse.operators.marts import PRODUCT_LINE_BY_REGION
 from tillhouse.plans.extract import training_lines
@@ -53,3 +53,8 @@ def forecast_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_mart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's sales of every region and product line, each from a linear model of its own."""
     return forecast_linear(silver_lines(spark, data_dir), PRODUCT_LINE_BY_REGION)
+
+
+def forecast_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each mart series' linear model would have forecast month after month, against assuming no change."""
+    return walk_forward_linear(silver_lines(spark, data_dir), PRODUCT_LINE_BY_REGION)

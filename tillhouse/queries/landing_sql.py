@@ -41,5 +41,19 @@ COLUMN_TYPES = f"""
     FROM cells LEFT JOIN per_file USING (file_name, position) LEFT JOIN per_folder USING (position)
     WHERE line_no = 1"""
 
+DELIVERIES = f"""
+    WITH records AS (
+        SELECT file_name, len(fields) - first(len(fields)) OVER (PARTITION BY file_name ORDER BY line_no) AS surplus
+        FROM ({_LINES}) QUALIFY line_no > 1
+    ),
+    files AS (
+        SELECT file_name, content, first(file_name) OVER (PARTITION BY content ORDER BY landed_at, file_name) AS origin
+        FROM landing_files
+    )
+    SELECT file_name, if(octet_length(content) > 0 AND origin <> file_name, origin, NULL) AS resent_from,
+        count(surplus) AS records,
+        count(*) FILTER (surplus < 0) AS short_records, count(*) FILTER (surplus > 0) AS long_records
+    FROM files LEFT JOIN records USING (file_name) GROUP BY ALL"""
+
 _CLEAN_RECORDS = winning_lines(f"(SELECT *, NULL::DATE AS load_date FROM ({BRONZE_RECORDS}))")
 LANDED_MONTHLY_MART = monthly_mart(f"({_CLEAN_RECORDS})")

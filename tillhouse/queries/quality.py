@@ -43,6 +43,11 @@ def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_mart_totals(silver_lines(spark, data_dir))
 
 
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids whose attributes disagree between silver lines, with the columns at fault and the fact rows they add."""
+    return audits.dimension_conflicts(silver_lines(spark, data_dir))
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row count and a ten-row preview of the table of each layer."""
     return table_checks.table_row_counts({name: read_table(spark, data_dir, name) for name in LAYER_TABLES})

@@ -63,6 +63,20 @@ MART_AND_FACT_TOTALS = f"""
     FROM ({_PER_MONTH} FROM silver_lines GROUP BY ALL) AS mart
     JOIN ({_PER_MONTH} FROM fact_sales GROUP BY ALL) AS fact ON mart.year_month IS NOT DISTINCT FROM fact.year_month"""
 
+
+def _conflicts(dim: str, *described: str) -> str:
+    disagreeing = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in described)
+    return f"""
+    SELECT '{dim}' AS dim, {dim}_id AS natural_key, count(DISTINCT ({", ".join(described)})) AS variants,
+        concat_ws(',', {disagreeing}) AS conflicting_columns, count(*) * (variants - 1) AS extra_rows
+    FROM silver_lines WHERE {dim}_id IS NOT NULL GROUP BY {dim}_id HAVING variants > 1"""
+
+
+CONFLICTING_IDS = f"""
+    {_conflicts("product", "category", "sub_category", "product_name")}
+    UNION ALL {_conflicts("customer", "customer_name", "segment")}
+    UNION ALL {_conflicts("order", "order_date", "ship_date", "ship_mode", "ship_days")}"""
+
 REPEATED_IDS = " UNION ALL ".join(
     f"SELECT '{dim}' AS dim, {dim}_id AS natural_key, row_count FROM {_repeats(f'star_{dim}', f'{dim}_id')}"
     for dim in ("product", "customer", "order")

@@ -76,5 +76,7 @@ def add_answers(prompts: DataFrame, model: ChatModel | None, parallel_calls: int
     def ask(requests: pa.Array) -> pa.Array:
         return pa.array([reply(request) for request in requests.to_pylist()], _REPLY)
 
-    replies = prompts.repartition(parallel_calls, "question_id").withColumn("reply", ask.asNondeterministic()("request"))
+    # Marked so, the call is never repeated by the optimizer.
+    call = ask.asNondeterministic()("request")
+    replies = prompts.repartition(parallel_calls, "question_id").withColumn("reply", call)
     return replies.select(*prompts.columns, "reply.answer", "reply.error")

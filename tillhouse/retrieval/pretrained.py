@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,11 @@ class PretrainedEncoder:
     load_model: Callable[[], SentenceModel]
     batch_size: int = BATCH_SIZE
 
+    @classmethod
+    def from_onnx(cls, folder: str) -> "PretrainedEncoder":
+        """The encoder for the :class:`OnnxSentenceModel` in a folder."""
+        return cls(partial(OnnxSentenceModel, folder))
+
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``embedding`` of the column ``text``."""
 

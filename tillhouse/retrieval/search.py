@@ -88,7 +88,8 @@ def search_cells(
     """
     asked = questions.select("question_id", "embedding", "cells").filter(F.isnotnull("embedding"))
     payload = index.drop("embedding", "cell").schema
-    schema = StructType([*payload, asked.schema["question_id"]]).add("score", "double").add("grade", "long").toNullable()
+    schema = StructType([*payload, asked.schema["question_id"]]).toNullable()
+    schema = schema.add("score", "double").add("grade", "long")
 
     block = asked.limit(questions_per_block + 1).toArrow()
     if 0 < len(block) <= questions_per_block:

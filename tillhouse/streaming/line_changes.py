@@ -24,7 +24,8 @@ def line_changes(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
         return challengers
 
     contested = bronze.select(F.col("row_id").alias("contested_id")).distinct()
-    history = log.filter(F.col("sign") == 1).join(contested, F.col("row_id").eqNullSafe(F.col("contested_id")), "left_semi")
+    same_id = F.col("row_id").eqNullSafe(F.col("contested_id"))
+    history = log.filter(F.col("sign") == 1).join(contested, same_id, "left_semi")
     holders = first_per_group(history, ["row_id"], [F.desc(VERSION_COLUMN)]).drop(VERSION_COLUMN)
 
     # An id has at most two rows here. In a tie the holder stays, and neither row is logged.
