@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import LINE_VALUES, SILVER_SCHEMA
+from tillhouse.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tillhouse.sources.tables import small_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -23,7 +23,6 @@ HEADER = (
     "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,City,State,Postal Code,"
     "Region,Product ID,Category,Sub-Category,Product Name,Sales,Quantity,Discount,Profit"
 )
-BRONZE_SCHEMA = f"row_id bigint, {', '.join(f'{name} string' for name in LINE_VALUES)}, load_date date"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 

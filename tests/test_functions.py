@@ -105,11 +105,13 @@ def test_total_keeps_amounts_that_are_no_whole_ticks(spark):
 
 
 def test_money_arithmetic_has_no_floating_point_noise(spark):
-    results = spark.range(1).select(
-        money.difference(F.lit(0.3), F.lit(0.1)),
-        money.multiple(F.lit(0.1), F.lit(3)),
-        money.ratio(F.lit(0.3), F.lit(0.1)),
-        money.ratio(F.lit(1.0), F.lit(0.0)),
-        money.ratio(F.lit(1e-9), F.lit(2e-9)),
+    amounts = {"three_dimes": 0.3, "dime": 0.1, "nothing": 0.0, "speck": 1e-9, "two_specks": 2e-9, "thrice": 3}
+    row = spark.range(1).withColumns({name: F.lit(value) for name, value in amounts.items()})
+    results = row.select(
+        money.difference("three_dimes", "dime"),
+        money.multiple("dime", "thrice"),
+        money.ratio("three_dimes", "dime"),
+        money.ratio("dime", "nothing"),
+        money.ratio("speck", "two_specks"),
     )
     assert results.first() == (0.2, 0.3, 3.0, None, 0.5)

@@ -1,11 +1,15 @@
-"""Exact totals of amounts that are stored as doubles.
+"""Exact arithmetic on amounts that are stored as doubles.
 
 Adding doubles gives a result that depends on row order, and casting each one to a decimal makes an aggregation more
 than three times slower. Amounts are therefore counted in *ticks*, whole ten-thousandths, and added as integers. The
 rare amount that is no whole number of ticks, or too large for one, is added in floating point beside them, so
 nothing is rounded away or left out.
+
+The functions take column names. The larger expressions are cached, since building one takes hundreds of JVM calls.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,63 +20,62 @@ _MAX_TICKS = 9e18
 _LOW_BITS = 20
 
 
-def _column(amount: Column | str) -> Column:
-    return F.col(amount) if isinstance(amount, str) else amount
+@cache
+def ticks(amount: str) -> Column:
+    """An amount as a whole number of ticks, or null if that would change it."""
+    nearest = F.rint(F.col(amount) * TICKS_PER_UNIT)
+    return F.when((nearest / TICKS_PER_UNIT == F.col(amount)) & (F.abs(nearest) < _MAX_TICKS), nearest).cast("long")
 
 
-def split_amount(amount: Column | str) -> tuple[Column, Column]:
-    """An amount as ``(ticks, null)`` if that loses nothing, otherwise as ``(null, amount)``."""
-    amount = _column(amount)
-    ticks = F.rint(amount * TICKS_PER_UNIT)
-    lossless = (ticks / TICKS_PER_UNIT == amount) & (F.abs(ticks) < _MAX_TICKS)
-    return F.when(lossless, ticks).cast("long"), F.when(~lossless, amount)
+@cache
+def leftover(amount: str) -> Column:
+    """An amount that has no :func:`ticks`, otherwise null."""
+    return F.when(ticks(amount).isNull(), F.col(amount))
 
 
-def join_amount(ticks: Column, rest: Column) -> Column:
+def join_amount(tick_sum: Column, leftover_sum: Column) -> Column:
     """The amount that a sum of ticks and a sum of leftovers make together; null if both are null."""
-    exact = ticks.cast("double") / TICKS_PER_UNIT
-    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
+    exact = tick_sum.cast("double") / TICKS_PER_UNIT
+    return F.coalesce(exact + F.coalesce(leftover_sum, F.lit(0.0)), leftover_sum)
 
 
-def total(amount: Column | str) -> Column:
+@cache
+def total(amount: str) -> Column:
     """Aggregate: the decimal sum of the non-null amounts as a double, or null if there are none."""
-    ticks, rest = split_amount(amount)
-    high = F.sum(F.shiftright(ticks, _LOW_BITS))
-    low = F.sum(ticks.bitwiseAND(2**_LOW_BITS - 1))
-    return join_amount(high.cast("decimal(20,0)") * 2**_LOW_BITS + low, F.sum(rest))
+    high = F.sum(F.shiftright(ticks(amount), _LOW_BITS))
+    low = F.sum(ticks(amount).bitwiseAND(2**_LOW_BITS - 1))
+    return join_amount(high.cast("decimal(20,0)") * 2**_LOW_BITS + low, F.sum(leftover(amount)))
 
 
-def total_or_zero(amount: Column | str) -> Column:
+def total_or_zero(amount: str) -> Column:
     """Aggregate: like :func:`total`, with null amounts counting as 0."""
     return F.coalesce(total(amount), F.lit(0.0))
 
 
-def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
+def sales_and_profit() -> list[Column]:
+    """Aggregates: the totals of ``sales`` and ``profit``, under the same names."""
+    return [total("sales").alias("sales"), total("profit").alias("profit")]
+
+
+def difference(minuend: str, subtrahend: str) -> Column:
     """One amount minus another, without the noise of subtracting doubles; null if either is null."""
-    in_ticks = F.try_subtract(split_amount(minuend)[0], split_amount(subtrahend)[0])
-    return F.coalesce(in_ticks / TICKS_PER_UNIT, _column(minuend) - _column(subtrahend))
+    in_ticks = F.try_subtract(ticks(minuend), ticks(subtrahend))
+    return F.coalesce(in_ticks / TICKS_PER_UNIT, F.col(minuend) - F.col(subtrahend))
 
 
-def multiple(amount: Column | str, times: Column) -> Column:
+def multiple(amount: str, times: str) -> Column:
     """An amount taken a whole number of times, without the noise of multiplying doubles."""
-    in_ticks = F.try_multiply(split_amount(amount)[0], times)
-    return F.coalesce(in_ticks / TICKS_PER_UNIT, _column(amount) * times)
+    return F.coalesce(F.try_multiply(ticks(amount), times) / TICKS_PER_UNIT, F.col(amount) * F.col(times))
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """One amount over another; null if either is null or the second is 0.
 
     Dividing ticks makes equal fractions give equal doubles, so ties and halves survive for ranking and rounding.
     """
-    in_ticks = F.try_divide(split_amount(numerator)[0], split_amount(denominator)[0])
-    return F.coalesce(in_ticks, F.try_divide(numerator, denominator))
-
-
-def profit_margin(profit: Column | str = "profit", sales: Column | str = "sales") -> Column:
-    """Profit as a fraction of sales."""
-    return ratio(profit, sales)
+    return F.coalesce(F.try_divide(ticks(numerator), ticks(denominator)), F.try_divide(numerator, denominator))
 
 
-def sales_and_profit() -> list[Column]:
-    """Aggregates: the totals of ``sales`` and ``profit``, under the same names."""
-    return [total("sales").alias("sales"), total("profit").alias("profit")]
+def profit_margin() -> Column:
+    """``profit`` as a fraction of ``sales``."""
+    return ratio("profit", "sales")

@@ -1,5 +1,6 @@
 """Features and label of the profit classifiers."""
 
+import json
 from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -68,8 +69,7 @@ def encode_categories(lines: DataFrame, codes: DataFrame, features: Sequence[str
 def _inline_codes(lines: DataFrame, codes: Sequence[Row], features: Sequence[str]) -> DataFrame:
     def look_up(feature: str) -> Column:
         known = {row.value: row.code for row in codes if row.feature == feature}
-        table = F.map_from_arrays(F.lit(list(known)).cast("array<string>"), F.lit(list(known.values())))
-        return F.try_element_at(table, _category(feature)).cast("int")
+        return F.try_element_at(F.from_json(F.lit(json.dumps(known)), "map<string, int>"), _category(feature))
 
     return lines.withColumns({code_column(name): look_up(name) for name in features})
 

@@ -147,12 +147,16 @@ def reconcile_line_counts(
 
 def reconcile_mart_totals(silver: DataFrame) -> DataFrame:
     """Per month, the totals of the mart, which counts a line once, beside those of the fact, which may repeat it."""
-    measures = ("sales", "profit")
-    months = add_fact_copies(silver).groupBy(month_start("order_date").alias("year_month"))
+    amounts = {
+        "mart_sales": F.col("sales"),
+        "mart_profit": F.col("profit"),
+        "fact_sales": multiple("sales", "copies"),
+        "fact_profit": multiple("profit", "copies"),
+    }
+    months = add_fact_copies(silver).withColumns(amounts).groupBy(month_start("order_date").alias("year_month"))
     totals = months.agg(
         F.count("*").alias("silver_rows"),
         F.sum("copies").alias("fact_rows"),
-        *(total(name).alias(f"mart_{name}") for name in measures),
-        *(total(multiple(name, F.col("copies"))).alias(f"fact_{name}") for name in measures),
+        *(total(name).alias(name) for name in amounts),
     )
     return totals.withColumn("year_month", year_month("year_month"))

@@ -16,7 +16,14 @@ from tillhouse.functions.dates import calendar_attributes, month_start, ship_spe
 from tillhouse.functions.text import row_fingerprint
 from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.operators.numbering import surrogate_keys
-from tillhouse.schemas import CUSTOMER_COLUMNS, GEOGRAPHY_COLUMNS
+from tillhouse.schemas import (
+    CUSTOMER_COLUMNS,
+    FACT_LINE_COLUMNS,
+    FOREIGN_KEYS,
+    GEOGRAPHY_COLUMNS,
+    ORDER_COLUMNS,
+    PRODUCT_COLUMNS,
+)
 from tillhouse.sources.scratch import materialize
 from tillhouse.threads import map_concurrently
 
@@ -45,31 +52,14 @@ class Dimension:
 
 
 ORDER = Dimension(
-    "order",
-    attributes=("order_id", "order_date", "ship_date", "ship_mode", "ship_days"),
-    natural_key=("order_id",),
-    blank_if_null=("ship_mode", "ship_days"),
+    "order", (*ORDER_COLUMNS, "ship_days"), natural_key=("order_id",), blank_if_null=("ship_mode", "ship_days")
 )
 CUSTOMER = Dimension("customer", CUSTOMER_COLUMNS, natural_key=("customer_id",), blank_if_null=("segment",))
-PRODUCT = Dimension("product", ("product_id", "category", "sub_category", "product_name"), natural_key=("product_id",))
+PRODUCT = Dimension("product", PRODUCT_COLUMNS, natural_key=("product_id",))
 REGION = Dimension("region", GEOGRAPHY_COLUMNS, natural_key=GEOGRAPHY_COLUMNS, blank_if_null=("postal_code",))
 DIMENSIONS = (ORDER, CUSTOMER, PRODUCT, REGION)
 
 FACT_FINGERPRINT = ("row_id", "order_id", "product_id", "order_date")
-FACT_LINE_COLUMNS = (
-    "row_id",
-    "order_id",
-    "order_date",
-    "order_year",
-    "order_month",
-    "order_ym",
-    "ship_date",
-    "ship_days",
-    "sales",
-    "quantity",
-    "discount",
-    "profit",
-)
 
 # The span of the calendar while no line has an order date.
 DEFAULT_FIRST_DAY = date(2013, 1, 1)
@@ -148,7 +138,7 @@ def lookup_dimension_keys(
 def fact_sales(silver: DataFrame, dimensions: Mapping[Dimension, DataFrame], one_per_line: bool = False) -> DataFrame:
     """The lines with their four foreign keys and a dense key of their own."""
     matched = lookup_dimension_keys(silver, dimensions, one_per_line)
-    rows = matched.select(*(dimension.key for dimension in DIMENSIONS), *FACT_LINE_COLUMNS, "product_id")
+    rows = matched.select(*FOREIGN_KEYS, *FACT_LINE_COLUMNS, "product_id")
     return surrogate_keys(rows, row_fingerprint(FACT_FINGERPRINT), "fact_sk").drop("product_id")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.star import DIMENSIONS, Dimension, Star
 from tillhouse.plans.gold import GoldBuild
 from tillhouse.retrieval.encoders import TokenEncoder
-from tillhouse.schemas import BRONZE_TABLE, SILVER_SCHEMA, SILVER_TABLE
+from tillhouse.schemas import BRONZE_SCHEMA, BRONZE_TABLE, SILVER_SCHEMA, SILVER_TABLE
 from tillhouse.sources.archive import unpack_archive
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_table, table_path
@@ -48,7 +48,7 @@ def unpacked(spark: SparkSession, data_dir: str, archive: str) -> str:
 def warehouse_with_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose bronze table is the data folder's."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.attach(BRONZE_TABLE, table_path(data_dir, "bronze_lines"))
+    warehouse.attach(BRONZE_TABLE, table_path(data_dir, "bronze_lines"), BRONZE_SCHEMA)
     return warehouse
 
 

@@ -49,13 +49,15 @@ def _best_cells(centroids: DataFrame, count: int, by_distance: bool) -> Column:
     cells = table["cell"].to_numpy()
     if len(cells) <= count:
         return F.lit(cells.tolist()).cast("array<int>")
-    shared_centres = centroids.sparkSession.sparkContext.broadcast(as_matrix(table["centroid"]).astype(np.float32))
+    # Single precision is enough to place a chunk. For questions, its noise could send equal ones to different cells.
+    precision = np.float32 if by_distance else np.float64
+    shared_centres = centroids.sparkSession.sparkContext.broadcast(as_matrix(table["centroid"]).astype(precision))
 
     @F.arrow_udf("array<int>")
     def best_cells(embeddings: pa.Array) -> pa.Array:
         centres = shared_centres.value
         handicap = (centres**2).sum(axis=1) / 2 if by_distance else 0
-        vectors = as_matrix(embeddings.fill_null([0.0] * centres.shape[1])).astype(np.float32)
+        vectors = as_matrix(embeddings.fill_null([0.0] * centres.shape[1])).astype(precision)
         best = []
         for start in range(0, len(vectors), _VECTORS_PER_PRODUCT):
             costs = handicap - vectors[start : start + _VECTORS_PER_PRODUCT] @ centres.T

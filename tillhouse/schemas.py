@@ -1,4 +1,6 @@
-"""The columns of an order line in each layer, and the names of the tables that hold the lines."""
+"""The columns of an order line in each layer and of the star, and the names of the tables that hold the lines."""
+
+from collections.abc import Iterable
 
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -36,11 +38,43 @@ DERIVED_TYPES = {
     "ship_days": IntegerType(),
 }
 
-DELIVERED_SCHEMA = StructType([StructField(name, kind) for name, kind in DELIVERED_TYPES.items()])
 DELIVERED_COLUMNS = tuple(DELIVERED_TYPES)
 LINE_VALUES = tuple(name for name in DELIVERED_COLUMNS if name != "row_id")
-SILVER_SCHEMA = StructType([StructField(name, kind) for name, kind in (DELIVERED_TYPES | DERIVED_TYPES).items()])
-SILVER_COLUMNS = tuple(SILVER_SCHEMA.names)
+SILVER_COLUMNS = (*DELIVERED_TYPES, *DERIVED_TYPES)
 
+ORDER_COLUMNS = ("order_id", "order_date", "ship_date", "ship_mode")
 CUSTOMER_COLUMNS = ("customer_id", "customer_name", "segment")
+PRODUCT_COLUMNS = ("product_id", "category", "sub_category", "product_name")
 GEOGRAPHY_COLUMNS = ("country", "region", "state", "city", "postal_code")
+FOREIGN_KEYS = ("order_sk", "customer_sk", "product_sk", "region_sk")
+FACT_LINE_COLUMNS = (
+    "row_id",
+    "order_id",
+    "order_date",
+    "order_year",
+    "order_month",
+    "order_ym",
+    "ship_date",
+    "ship_days",
+    "sales",
+    "quantity",
+    "discount",
+    "profit",
+)
+
+
+def schema_of(columns: Iterable[str]) -> StructType:
+    """The schema of some of a line's columns and of surrogate keys."""
+    types = DELIVERED_TYPES | DERIVED_TYPES
+    return StructType([StructField(name, LongType() if name.endswith("_sk") else types[name]) for name in columns])
+
+
+DELIVERED_SCHEMA = schema_of(DELIVERED_COLUMNS)
+SILVER_SCHEMA = schema_of(SILVER_COLUMNS)
+BRONZE_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        *(StructField(name, StringType()) for name in LINE_VALUES),
+        StructField("load_date", DateType()),
+    ]
+)

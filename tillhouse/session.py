@@ -5,13 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column operation makes building a query much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Cluster sizing is left to ``spark-submit`` and ``settings``."""
-    builder = SparkSession.builder.appName("tillhouse").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
 @contextmanager

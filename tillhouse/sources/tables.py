@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse import schemas
+
+# Reading under a declared schema spares every scan the job that would infer it.
+DECLARED_SCHEMAS = {
+    "bronze_lines": schemas.BRONZE_SCHEMA,
+    "silver_lines": schemas.SILVER_SCHEMA,
+    "star_fact": schemas.schema_of(["fact_sk", *schemas.FOREIGN_KEYS, *schemas.FACT_LINE_COLUMNS]),
+    "star_order": schemas.schema_of(["order_sk", *schemas.ORDER_COLUMNS]),
+    "star_customer": schemas.schema_of(["customer_sk", *schemas.CUSTOMER_COLUMNS]),
+    "star_product": schemas.schema_of(["product_sk", *schemas.PRODUCT_COLUMNS]),
+    "star_region": schemas.schema_of(["region_sk", *schemas.GEOGRAPHY_COLUMNS]),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -15,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.load(table_path(data_dir, name), "parquet", DECLARED_SCHEMAS.get(name))
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.audits import count_violations
 from tillhouse.operators.cleaning import clean_fields
+from tillhouse.session import session_settings
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import catching_up
 
 LOAD_QUALITY_TABLE = "quality.loads"
+# Every batch commits every state partition, and there is too little state to fill those of a large cluster.
+STATE_PARTITIONS = 4
 
 
 def load_quality(bronze: DataFrame) -> DataFrame:
@@ -36,5 +39,7 @@ def stream_load_quality(bronze_stream: DataFrame, warehouse: Warehouse) -> DataF
         warehouse.replace(LOAD_QUALITY_TABLE, all_loads, f"batch-{batch_id}")
 
     writer = catching_up(counts, warehouse, LOAD_QUALITY_TABLE).outputMode("complete")
-    writer.foreachBatch(publish).start().awaitTermination()
+    with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        stream = writer.foreachBatch(publish).start()
+    stream.awaitTermination()
     return warehouse.create_if_absent(LOAD_QUALITY_TABLE, counts.schema)

@@ -7,7 +7,7 @@ twice. Sums are kept in whole ticks beside counts of their values, which lets a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import join_amount, profit_margin, split_amount
+from tillhouse.functions.money import join_amount, leftover, profit_margin, ticks
 from tillhouse.operators.marts import PRODUCT_LINE_BY_REGION
 from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
 from tillhouse.streaming.line_changes import applied_label, applied_through, follow_line_changes
@@ -24,8 +24,7 @@ def _contributions(changes: DataFrame) -> DataFrame:
     """What each logged change adds to, or takes from, its group's running totals."""
     terms = {"units": F.col("quantity").cast("long")}
     for amount in _AMOUNTS:
-        ticks, rest = split_amount(amount)
-        terms |= {f"{amount}_ticks": ticks.cast("decimal(20,0)"), f"{amount}_rest": rest}
+        terms |= {f"{amount}_ticks": ticks(amount).cast("decimal(38,0)"), f"{amount}_rest": leftover(amount)}
     sign = F.col("sign")
     return changes.select(
         F.col("order_ym").alias("year_month"),
