@@ -21,10 +21,19 @@ def test_refresh_audit_train_index_and_ask(spark, data_dir, tmp_path, capsys):
     main(["train", *stored, "--learner", "forest", "--model", str(tmp_path / "model")])
     assert (tmp_path / "model" / "pipeline").is_dir()
 
-    main(["index", *encoded])
-    main(["ask", *encoded, "How did Furniture do?"])
+    main(["index", *encoded, "--clustered"])
+    for search in ([], ["--clustered"]):
+        main(["ask", *encoded, *search, "How did Furniture do?"])
+        shown = capsys.readouterr().out
+        assert NOT_CONFIGURED in shown and "Order O-1 placed on 2026-01-05 in region West" in shown
+
+
+def test_only_suspect_deliveries_are_shown(spark, tmp_path, capsys):
+    (tmp_path / "sound.csv").write_text(f"{HEADER}\n{ORDER}\n")
+    (tmp_path / "cut_off.csv").write_text(f"{HEADER}\n{ORDER[:20]}")
+    main(["deliveries", "--landing", str(tmp_path)])
     shown = capsys.readouterr().out
-    assert NOT_CONFIGURED in shown and "Order O-1 placed on 2026-01-05 in region West" in shown
+    assert "cut_off.csv" in shown and "sound.csv" not in shown
 
 
 def test_a_named_query_takes_typed_parameters(spark, data_dir, tmp_path, capsys):

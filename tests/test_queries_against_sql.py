@@ -1,5 +1,7 @@
 """Every job whose result plain SQL can state must agree with that SQL on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -82,7 +84,15 @@ SQL_OF_JOB = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(spark, data_dir):
+    """All jobs, a few at a time, since one alone leaves most cores idle."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(job, spark.newSession(), data_dir) for job in SQL_OF_JOB}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_sql(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert_same_rows(result.collect(), run_sql(data_dir, SQL_OF_JOB[job], result.columns))
+def test_job_agrees_with_its_sql(running, data_dir, job):
+    result = running[job].result()
+    assert_same_rows(result, run_sql(data_dir, SQL_OF_JOB[job], result.columns))

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import reopened
+from tests.support import reopened, stopping_at
 from tillhouse.session import session_settings
 from tillhouse.sources import scratch
 from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
@@ -35,6 +35,24 @@ def test_a_failed_write_leaves_the_table_whole_and_can_be_repeated(spark, wareho
     assert ids(warehouse.replace("gold.numbers", spark.range(1), "second")) == [0]
 
 
+def test_a_write_that_was_committed_but_never_reached_the_catalog_is_current(spark, warehouse):
+    warehouse.replace("gold.numbers", spark.range(1), "first")
+    with stopping_at("gold.numbers", after_writing=True):
+        warehouse.replace("gold.numbers", spark.range(2), "second")
+    sharing_the_catalog = Warehouse(spark, warehouse.root, warehouse.prefix)
+    assert sharing_the_catalog.label("gold.numbers") == "second"
+    assert ids(sharing_the_catalog.read("gold.numbers")) == [0, 1]
+
+
+def test_a_warehouse_does_not_adopt_the_tables_of_another_folder(spark, warehouse, tmp_path):
+    warehouse.replace("silver.numbers", spark.range(1))
+    warehouse.append("state.log", spark.range(1))
+    other = Warehouse(spark, str(tmp_path), warehouse.prefix)
+    other.append("state.log", spark.range(5, 6))
+    assert ids(other.create_if_absent("silver.numbers", spark.range(1).schema)) == []
+    assert ids(other.read_appended("state.log")) == [5]
+
+
 def test_appended_tables_hold_exactly_the_committed_writes(spark, warehouse):
     warehouse.append("state.log", spark.range(2))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):

@@ -8,7 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.ml.profit_classifier import boosted_trees, logistic_regression, random_forest
-from tillhouse.plans.assistant import RETRIEVAL_TABLE, answer_questions, build_retrieval_table, prepare_prompts
+from tillhouse.operators.profiling import delivery_report
+from tillhouse.plans.assistant import (
+    RETRIEVAL_TABLE,
+    answer_questions,
+    build_cell_index,
+    build_retrieval_table,
+    prepare_prompts,
+    read_cell_index,
+)
 from tillhouse.plans.classification import train_and_save
 from tillhouse.plans.forecasting import publish_forecast
 from tillhouse.plans.gold import gold_inventory, read_gold_star
@@ -21,6 +29,7 @@ from tillhouse.retrieval.pretrained import PretrainedEncoder
 from tillhouse.schemas import SILVER_TABLE
 from tillhouse.session import get_session
 from tillhouse.sources import filesystem
+from tillhouse.sources.archive import read_folder_as_archive
 from tillhouse.sources.tables import small_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -50,6 +59,12 @@ def _encoder(options: argparse.Namespace) -> Encoder:
     return TokenEncoder(spark.read.parquet(options.encoder))
 
 
+def deliveries(options: argparse.Namespace) -> None:
+    """Show the landed files that are resent or hold records of the wrong length."""
+    report = delivery_report(read_folder_as_archive(get_session(), options.landing))
+    report.filter("resent_from IS NOT NULL OR short_records + long_records > 0").show(SHOWN_ROWS, truncate=False)
+
+
 def refresh(options: argparse.Namespace) -> None:
     """Take newly landed CSV files through bronze and silver to tested gold tables."""
     warehouse = _warehouse(options)
@@ -77,14 +92,17 @@ def train(options: argparse.Namespace) -> None:
 def index(options: argparse.Namespace) -> None:
     """Rebuild the assistant's search index from the gold star."""
     warehouse = _warehouse(options)
-    build_retrieval_table(warehouse, read_gold_star(warehouse), _encoder(options))
+    chunks = build_retrieval_table(warehouse, read_gold_star(warehouse), _encoder(options))
+    if options.clustered:
+        build_cell_index(warehouse, chunks)
 
 
 def ask(options: argparse.Namespace) -> None:
     """Answer questions from the search index, and show the context used."""
     warehouse = _warehouse(options)
     asked = small_table(warehouse.spark, list(enumerate(options.questions)), "question_id bigint, question string")
-    prompts = prepare_prompts(warehouse.read(RETRIEVAL_TABLE), _encoder(options).embed(asked, "question"))
+    chunks = read_cell_index(warehouse) if options.clustered else warehouse.read(RETRIEVAL_TABLE)
+    prompts = prepare_prompts(chunks, _encoder(options).embed(asked, "question"))
     for row in sorted(answer_questions(warehouse, prompts, ChatEndpoint.from_session(warehouse.spark)).collect()):
         print(f"{row.question}\n{row.answer or row.error}\n\nContext used:\n{row.context}\n")
 
@@ -113,6 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
     encoded = argparse.ArgumentParser(add_help=False)
     encoded.add_argument("--encoder", required=True, help="folder of an ONNX model, or a table of token weights")
+    encoded.add_argument("--clustered", action="store_true", help="use the approximate index, for very many chunks")
+    landed = argparse.ArgumentParser(add_help=False)
+    landed.add_argument("--landing", required=True, help="folder in which the CSV files land")
 
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -122,7 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(refresh, stored).add_argument("--landing", required=True, help="folder in which the CSV files land")
+    add(deliveries, landed)
+    add(refresh, stored, landed)
     add(audit, stored)
     add(forecast, stored).add_argument("--by", nargs="*", default=[], metavar="COLUMN")
     training = add(train, stored)

@@ -43,9 +43,10 @@ def read_cell_index(warehouse: Warehouse) -> CellIndex:
     return CellIndex(warehouse.read(CENTROIDS_TABLE), warehouse.read(CELL_CHUNKS_TABLE))
 
 
-def prepare_prompts(index: DataFrame, questions: DataFrame) -> DataFrame:
+def prepare_prompts(index: DataFrame | CellIndex, questions: DataFrame) -> DataFrame:
     """Each asked question with its retrieved context and its request. Embed the questions with the index's encoder."""
-    return build_prompts(asked_questions(questions), similarity_top_k(index, questions))
+    hits = index.search(questions) if isinstance(index, CellIndex) else similarity_top_k(index, questions)
+    return build_prompts(asked_questions(questions), hits)
 
 
 def answer_questions(warehouse: Warehouse, prompts: DataFrame, model: ChatModel | None) -> DataFrame:

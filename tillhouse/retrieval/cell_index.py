@@ -34,15 +34,22 @@ def train_centroids(index: DataFrame, seed: int = SEED) -> DataFrame:
     cells = min(max(math.isqrt(chunks), 2), MAX_CELLS)
     vectors = index.select("embedding").dropna()
     sample = vectors.sample(min(1.0, cells * _EXAMPLES_PER_CELL / chunks), seed)
-    examples = training_set(sample) or training_set(vectors)
-    centres = []
-    if examples is not None:
-        kmeans = KMeans(k=cells, initMode="random", maxIter=_CLUSTERING_PASSES, seed=seed)
-        model = kmeans.fit(examples.select(array_to_vector(F.col("embedding")).alias("features")))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+    examples = training_set(sample.distinct())
+    if examples is None:
+        # Hardly any chunk has an embedding, and the sample has missed them all.
+        examples = training_set(vectors.distinct())
+    centres = [] if examples is None else _cluster_centres(examples, cells, seed)
     return small_table(index.sparkSession, list(enumerate(centres)), "cell int, centroid array<double>")
 
 
+def _cluster_centres(distinct_vectors: DataFrame, cells: int, seed: int) -> list[list[float]]:
+    if distinct_vectors.count() <= cells:
+        return [row.embedding for row in distinct_vectors.collect()]
+    kmeans = KMeans(k=cells, initMode="random", maxIter=_CLUSTERING_PASSES, seed=seed)
+    model = kmeans.fit(distinct_vectors.select(array_to_vector(F.col("embedding")).alias("features")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _best_cells(centroids: DataFrame, count: int, by_distance: bool) -> Column:
     """For a non-null ``embedding``, the ``count`` nearest cells, or else those with the highest mean score."""
     table = centroids.toArrow().sort_by("cell")

@@ -42,6 +42,8 @@ class Warehouse:
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.prefix = prefix
+        # A catalog entry that someone else made may be out of date, or belong to a warehouse in another folder.
+        self._attached_paths: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -71,29 +73,28 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A view, or the current version of a table. Later writes do not change the rows of a table already read."""
-        if not self._in_catalog(name):
-            version = self.current(name)
-            self.attach(name, version.path if version else self._initial_folder(name))
+        if version := self.current(name):
+            if self._attached_paths.get(name) != version.path:
+                self.attach(name, version.path)
+        elif name not in self._attached_paths and filesystem.exists(self.spark, self._initial_folder(name)):
+            self.attach(name, self._initial_folder(name))
         return self.spark.table(self.identifier(name))
 
     def attach(self, name: str, path: str, schema: StructType | None = None) -> None:
-        """Make a table show the Parquet files at ``path``, which are neither copied nor ever changed."""
+        """Make a table show the Parquet files at ``path`` until it is replaced. They are never copied or changed."""
         identifier = self.identifier(name)
         schema = (schema or self.spark.read.parquet(path).schema).toNullable()
         path = filesystem.qualified(self.spark, path)
-        if self._in_catalog(name):
-            if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
-                raise ValueError(f"{identifier} exists and is not an external table.")
-            if self.spark.table(identifier).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION ?", [path])
-                return
-            self.spark.sql(f"DROP TABLE {identifier}")
-        self.create_layer(name)
-        self.spark.catalog.createTable(identifier, path, "parquet", schema)
+        if self._catalog_columns(name) == [(field.name, field.dataType.simpleString()) for field in schema]:
+            self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION ?", [path])
+        else:
+            self._make_room(name)
+            self.spark.catalog.createTable(identifier, path, "parquet", schema)
+        self._attached_paths[name] = path
 
     def create_if_absent(self, name: str, schema: StructType) -> DataFrame:
         """Return a table, after creating it empty and with its layer if it does not exist."""
-        if not self._in_catalog(name) and not self.current(name):
+        if name not in self._attached_paths and not self.current(name):
             filesystem.make_folder(self.spark, self._initial_folder(name))
             self.attach(name, self._initial_folder(name), schema)
         return self.read(name)
@@ -103,11 +104,10 @@ class Warehouse:
         self.attach(name, self._write(name, rows, label).path, rows.schema)
         return self.spark.table(self.identifier(name))
 
-    def append(self, name: str, rows: DataFrame, label: str | None = None) -> Version:
+    def append(self, name: str, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to an append-only table, all or none of them. Read such a table with :meth:`read_appended`."""
-        version = self._write(name, rows, label)
+        self._write(name, rows, label)
         self._attach_appended(name, rows.schema)
-        return version
 
     def read_appended(self, name: str) -> DataFrame:
         """All rows of an append-only table, with the number of the write that added each as ``table_version``."""
@@ -126,8 +126,20 @@ class Warehouse:
         if not self.spark.catalog.databaseExists(self.identifier(layer)):
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.identifier(layer)} LOCATION ?", [self.folder(layer)])
 
-    def _in_catalog(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.identifier(name))
+    def _catalog_columns(self, name: str) -> list[tuple[str, str]]:
+        """A catalog table's columns and types; none if it is absent. Refuses one whose files the catalog owns."""
+        identifier = self.identifier(name)
+        if not self.spark.catalog.tableExists(identifier):
+            return []
+        if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
+            raise ValueError(f"{identifier} exists and is not an external table.")
+        return [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE {identifier}").collect()]
+
+    def _make_room(self, name: str) -> None:
+        """Prepare the catalog for a new entry. Dropping an external table leaves its files alone."""
+        if self._catalog_columns(name):
+            self.spark.sql(f"DROP TABLE {self.identifier(name)}")
+        self.create_layer(name)
 
     def _initial_folder(self, name: str) -> str:
         """Where a table lies before its first version. A table that Spark's file sink feeds stays there."""
@@ -155,18 +167,17 @@ class Warehouse:
     def _attach_appended(self, name: str, schema: StructType | None = None) -> None:
         """Give each committed write of an append-only table its partition in the catalog."""
         identifier = self.identifier(name)
-        known = self.spark.sql(f"SHOW PARTITIONS {identifier}").collect() if self._in_catalog(name) else []
-        newest_known = max((int(row.partition.partition("=")[2]) for row in known), default=0)
-        missing = list(takewhile(lambda version: version.number > newest_known, self._committed(name)))
+        newest_attached = self._attached_paths.get(name)
+        missing = list(takewhile(lambda version: version.path != newest_attached, self._committed(name)))
         if not missing:
             return
-        if not known:
+        if newest_attached is None:
             columns = (schema or self.spark.read.parquet(missing[0].path).schema).toNullable().toDDL()
-            self.create_layer(name)
+            self._make_room(name)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {identifier} ({columns}) USING parquet "
-                f"PARTITIONED BY ({VERSION_COLUMN} INT) LOCATION ?",
+                f"CREATE TABLE {identifier} ({columns}) USING parquet PARTITIONED BY ({VERSION_COLUMN} INT) LOCATION ?",
                 [self.folder(name)],
             )
         partitions = " ".join(f"PARTITION ({VERSION_COLUMN} = {version.number}) LOCATION ?" for version in missing)
-        self.spark.sql(f"ALTER TABLE {identifier} ADD {partitions}", [version.path for version in missing])
+        self.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {partitions}", [each.path for each in missing])
+        self._attached_paths[name] = missing[0].path

@@ -44,7 +44,9 @@ def _unfolded(warehouse: Warehouse) -> str:
     return f"{VERSION_COLUMN} > {applied_through(warehouse, SNAPSHOT_TABLE)}"
 
 
-def _publish(warehouse: Warehouse) -> DataFrame:
+def read_streamed_silver(warehouse: Warehouse) -> DataFrame:
+    """Silver as of the last committed batch. This also publishes it under its name, as a new session needs."""
+    warehouse.create_if_absent(SNAPSHOT_TABLE, SILVER_SCHEMA)
     warehouse.read_appended(CHANGES_TABLE)
     return warehouse.publish_view(SILVER_TABLE, _overlay(warehouse, f"{_unfolded(warehouse)} OR row_id IS NULL"))
 
@@ -58,8 +60,8 @@ def _fold(warehouse: Warehouse) -> None:
 def stream_silver_upsert(bronze_stream: DataFrame, warehouse: Warehouse, fold_share: float = FOLD_SHARE) -> DataFrame:
     """Update silver after each batch of bronze lines, and return it.
 
-    To start from existing lines, attach them to the warehouse as ``SNAPSHOT_TABLE`` first. The stream must be the only
-    writer of its warehouse's silver.
+    To start from existing lines, store them as ``SNAPSHOT_TABLE`` once, or attach them as that before every run. The
+    stream must be the only writer of its warehouse's silver.
     """
     warehouse.create_if_absent(SNAPSHOT_TABLE, SILVER_SCHEMA)
 
@@ -67,7 +69,7 @@ def stream_silver_upsert(bronze_stream: DataFrame, warehouse: Warehouse, fold_sh
         waiting = warehouse.read_appended(CHANGES_TABLE).filter(F.expr(_unfolded(warehouse))).count()
         if waiting > fold_share * warehouse.read(SNAPSHOT_TABLE).count():
             _fold(warehouse)
-        _publish(warehouse)
+        read_streamed_silver(warehouse)
 
     follow_line_changes(bronze_stream, warehouse, CHANGES_TABLE, update_silver)
-    return _publish(warehouse)
+    return read_streamed_silver(warehouse)
