@@ -1,9 +1,10 @@
-"""Every job whose result plain SQL can state must agree with that SQL on the sample tables."""
+"""Every job whose result plain SQL can state must agree with that SQL, on the sample tables and on awkward ones."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_same_rows, run_sql
 from tillhouse.queries import (
     assistant,
@@ -84,15 +85,26 @@ SQL_OF_JOB = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def tables(request, data_dir, tmp_path_factory):
+    return data_dir if request.param == "sample" else write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="module")
-def running(spark, data_dir):
+def running(spark, tables):
     """All jobs, a few at a time, since one alone leaves most cores idle."""
+
+    def columns_and_rows(job):
+        result = job(spark.newSession(), tables)
+        return result.columns, result.collect()
+
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {job: pool.submit(job, spark.newSession(), data_dir) for job in SQL_OF_JOB}
+    yield {job: pool.submit(columns_and_rows, job) for job in SQL_OF_JOB}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_sql(running, data_dir, job):
-    result = running[job].result()
-    assert_same_rows(result, run_sql(data_dir, SQL_OF_JOB[job], result.columns))
+def test_job_agrees_with_its_sql(running, tables, job):
+    columns, rows = running[job].result()
+    assert rows
+    assert_same_rows(rows, run_sql(tables, SQL_OF_JOB[job], columns))

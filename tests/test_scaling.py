@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tests.support import NO_BROADCAST, assert_same_rows, final_plan, largest_pa
 from tillhouse.functions.text import row_fingerprint
 from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.operators.numbering import number_in_order, surrogate_keys
+from tillhouse.operators.sizing import spread
 from tillhouse.queries import assistant, dashboards, quality, silver
 from tillhouse.session import session_settings
 
@@ -49,6 +52,16 @@ def test_numbering_in_order_restarts_for_each_group(spark, size_settings):
         assert_same_rows(numbered, [(value, value % 3, value // 3 + 1) for value in range(3_000)])
 
 
+@pytest.mark.parametrize("row_groups", [1, 500])
+def test_only_a_file_that_one_task_would_read_alone_is_spread(spark, tmp_path, row_groups):
+    path = str(tmp_path / "many numbers.parquet")
+    pq.write_table(pa.table({"id": range(200_000)}), path, row_group_size=200_000 // row_groups)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        rows = spark.read.parquet(path)
+        left_alone = row_groups > 1 or spark.sparkContext.defaultParallelism <= 2
+        assert (spread(rows) is rows) == left_alone
+
+
 def test_versions_are_cut_to_one_per_task_before_the_shuffle(spark, data_dir):
     below_the_shuffle = final_plan(silver.latest_per_order_product(spark, data_dir)).partition("Exchange hash")[2]
     assert "WindowGroupLimit" in below_the_shuffle

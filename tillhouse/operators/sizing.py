@@ -1,29 +1,45 @@
-"""Choices that depend on the size of the data or of the cluster."""
+"""Choices that depend on the size of the data or of the cluster. Making them runs no Spark job."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.filesystem import parquet_row_groups
+
+_TOO_SMALL_TO_SPREAD_BYTES = 256 * 1024
+_MAX_FOOTERS_READ = 16
+
+
+def _sql_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    return _sql_settings(spark).numShufflePartitions()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a result's size, taken from the sizes of the files behind it. Runs no job."""
+    """Spark's estimate of a result's size, taken from the sizes of the files behind it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a result is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if they come from too few files to occupy them."""
+    """Before costly per-row work, deal rows out to all cores if their scan would leave most of them idle.
+
+    A scan has no more busy tasks than its files have row groups. Large inputs have plenty and are left as they are.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    files, size = rows.inputFiles(), estimated_bytes(rows)
+    if 2 * len(files) >= cores or size < _TOO_SMALL_TO_SPREAD_BYTES:
         return rows
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows if estimated_bytes(rows) >= cores * split_bytes else rows.repartition(cores)
+    busy_tasks = math.ceil(size / max(_sql_settings(spark).filesOpenCostInBytes(), 1))
+    if 0 < len(files) <= _MAX_FOOTERS_READ and all(file.endswith(".parquet") for file in files):
+        busy_tasks = min(busy_tasks, sum(parquet_row_groups(spark, file) for file in files))
+    return rows if 2 * busy_tasks >= cores else rows.repartition(cores)

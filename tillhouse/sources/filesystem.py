@@ -1,4 +1,7 @@
-"""The few folder operations that Spark has no Python API for. They work on any Hadoop file system."""
+"""The few file operations that Spark has no Python API for. They work on any Hadoop file system."""
+
+from contextlib import closing
+from urllib.parse import unquote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -35,6 +38,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def parquet_row_groups(spark: SparkSession, file_url: str) -> int:
+    """The number of row groups in one of a DataFrame's ``inputFiles()``, read from its footer."""
+    file_system, location = _locate(spark, unquote(file_url))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """For code inside a task, which has no session: the Arrow file system and the path of a qualified folder."""
     scheme, colon, path = folder.partition(":")
