@@ -15,7 +15,7 @@ from tillhouse.queries.assistant_sql import SALE_DOCUMENTS
 from tillhouse.retrieval import search
 from tillhouse.retrieval.chunking import split_text
 from tillhouse.retrieval.documents import rows_to_documents
-from tillhouse.retrieval.encoders import TokenEncoder
+from tillhouse.retrieval.encoders import HashingEncoder, TokenEncoder
 from tillhouse.retrieval.pretrained import PretrainedEncoder
 from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
@@ -71,6 +71,16 @@ def test_token_embeddings(spark, broadcast_bytes):
         assert embedding == pytest.approx(slow_embedding(text, weights))
 
 
+def test_hashed_tokens_score_the_words_that_texts_share(spark):
+    texts = ["West lamps", "east desks", "lamps, LAMPS", "?", None]
+    rows = [(doc_id, 0, text) for doc_id, text in enumerate(texts)]
+    chunks = small_table(spark, rows, "doc_id bigint, chunk_no int, text string")
+    questions = small_table(spark, [(1, "Lamps?")], "question_id bigint, question string")
+    encoder = HashingEncoder()
+    hits = search.similarity_top_k(encoder.embed(chunks, "text"), encoder.embed(questions, "question"))
+    assert_same_rows(hits.select("position", "doc_id", "score"), [(1, 2, 1.0), (2, 0, 0.5**0.5), (3, 1, 0.0)])
+
+
 def test_a_pretrained_model_gets_bounded_batches_and_its_vectors_are_normalised(spark):
     def load_model():
         return lambda texts: np.array([[len(text), len(texts)] for text in texts])
@@ -94,6 +104,7 @@ def test_exact_search_on_the_sample_star(spark, data_dir, expected):
 @pytest.mark.parametrize("questions_per_block", [100, 3], ids=["in place", "in tiles"])
 def test_search_breaks_ties_among_many_equal_chunks(spark, monkeypatch, questions_per_block):
     monkeypatch.setattr(search, "CHUNKS_PER_SHARD", 40)
+    monkeypatch.setattr(search, "_SCORES_PER_PRODUCT", 64)
     directions = np.random.default_rng(4).normal(size=(200, 3))
     directions[::3] = directions[0]
     vectors = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).tolist()

@@ -10,6 +10,8 @@ from tillhouse.operators import audits, marts, star
 from tillhouse.operators.table_checks import ColumnTests, run_column_tests, table_row_counts
 from tillhouse.plans.gold import GoldBuild, gold, gold_inventory
 from tillhouse.plans.quality import FINDINGS_TABLE, audit_gold
+from tillhouse.queries.gold import dim_customer
+from tillhouse.queries.inputs import WAREHOUSE_SETTING
 from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
@@ -61,6 +63,13 @@ def test_a_rebuild_replaces_everything_even_with_nothing(spark, warehouse, ambig
     assert list(sizes.values()) == [(0, None)] * 12
 
 
+def test_a_named_job_replaces_its_table_in_the_standing_warehouse(spark, data_dir, tmp_path):
+    with session_settings(spark, {WAREHOUSE_SETTING: str(tmp_path)}):
+        first, second = dim_customer(spark, data_dir), dim_customer(spark, data_dir)
+    assert_same_rows(spark.table("gold.dim_customer"), first)
+    assert spark.table("gold.dim_customer").inputFiles() == second.inputFiles() != first.inputFiles()
+
+
 def test_the_audit_stores_the_offenders_behind_its_counts(warehouse, ambiguous_lines):
     GoldBuild(warehouse, ambiguous_lines).star()
     counts = {audit: found for audit, found in audit_gold(warehouse, ambiguous_lines).collect() if found}

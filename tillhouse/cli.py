@@ -24,7 +24,7 @@ from tillhouse.plans.quality import audit_gold
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.queries import assistant, classifiers, dashboards, forecasts, gold, landing, quality, silver, streams
 from tillhouse.retrieval.answers import ChatEndpoint
-from tillhouse.retrieval.encoders import Encoder, TokenEncoder
+from tillhouse.retrieval.encoders import Encoder, HashingEncoder, TokenEncoder
 from tillhouse.retrieval.pretrained import PretrainedEncoder
 from tillhouse.schemas import SILVER_TABLE
 from tillhouse.session import get_session
@@ -53,6 +53,8 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _encoder(options: argparse.Namespace) -> Encoder:
+    if not options.encoder:
+        return HashingEncoder()
     spark = get_session()
     if filesystem.exists(spark, f"{options.encoder}/model.onnx"):
         return PretrainedEncoder.from_onnx(filesystem.qualified(spark, options.encoder))
@@ -130,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
     encoded = argparse.ArgumentParser(add_help=False)
-    encoded.add_argument("--encoder", required=True, help="folder of an ONNX model, or a table of token weights")
+    encoded.add_argument("--encoder", help="folder of an ONNX model, or a table of token weights; else word hashing")
     encoded.add_argument("--clustered", action="store_true", help="use the approximate index, for very many chunks")
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--landing", required=True, help="folder in which the CSV files land")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import compress
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,18 +29,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: Literal["left", "inner"] = "left") -> DataFrame:
-    """Equi-join ``rows`` to each lookup. The result is that of plain joins, in no particular column order.
+    """Equi-join ``rows`` to each lookup in turn. The result is that of plain joins, in no particular column order.
 
     A lookup within the session's broadcast threshold is left for Spark to broadcast. Any other is shuffled, with its
     hot keys spread over many tasks.
     """
-    small, large = [], []
-    for lookup in lookups:
-        (small if fits_broadcast(lookup.table) else large).append(lookup)
-    for lookup, hot_hashes in zip(large, _hot_key_hashes(rows, large)):
-        rows = _salted_join(rows, lookup, hot_hashes, how)
-    for table, keys in small:
-        rows = rows.join(table, list(keys), how)
+    is_large = [not fits_broadcast(lookup.table) for lookup in lookups]
+    hot_hashes = iter(_hot_key_hashes(rows, list(compress(lookups, is_large))))
+    for lookup, large in zip(lookups, is_large):
+        if large:
+            rows = _salted_join(rows, lookup, next(hot_hashes), how)
+        else:
+            rows = rows.join(lookup.table, list(lookup.keys), how)
     return rows
 
 

@@ -127,8 +127,9 @@ def lookup_dimension_keys(
     A natural key that stands on several dimension rows repeats its lines, unless ``one_per_line`` picks the lowest.
     """
     lookups = []
-    for dimension, table in dimensions.items():
-        keys = _matchable(table, dimension).select(*dimension.natural_key, dimension.key)
+    # The widest natural keys go first, so that their columns are gone before a larger dimension needs a shuffle.
+    for dimension in (REGION, CUSTOMER, PRODUCT, ORDER):
+        keys = _matchable(dimensions[dimension], dimension).select(*dimension.natural_key, dimension.key)
         if one_per_line:
             keys = keys.groupBy(*dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
         lookups.append(Lookup(keys, dimension.natural_key))

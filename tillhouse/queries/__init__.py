@@ -1,6 +1,8 @@
 """Every job as one call, ``job(spark, data_dir)``, over the Parquet tables of a data folder.
 
-A job that stores tables does so in a new warehouse in the cluster's shared folder, so the calls can run in any order
-and never touch their input. Beside each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL, as a
-second opinion for the tests.
+No job changes its input. Tables that are rebuilt in full replace those of the warehouse that the setting
+``spark.tillhouse.warehouse`` names. Without it, and always for the jobs that ingest, merge or stream, a call stores its
+tables in a new warehouse in the cluster's shared folder.
+
+Beside each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL, as a second opinion for the tests.
 """

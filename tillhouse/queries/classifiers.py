@@ -8,9 +8,8 @@ from tillhouse.ml.profit_classifier import boosted_trees, logistic_regression, r
 from tillhouse.ml.profit_odds import profit_odds
 from tillhouse.plans.classification import evaluate_classifier, fit_on_training_split
 from tillhouse.plans.extract import export_clean_extract, training_lines
-from tillhouse.queries.inputs import silver_lines, unpacked
+from tillhouse.queries.inputs import output_warehouse, silver_lines, unpacked
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.warehouse import Warehouse
 
 SAFE_DISCOUNT = 0.2
 
@@ -50,7 +49,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_classifier_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the training extract as scored by boosted trees that saw four fifths of them."""
-    return evaluate_classifier(Warehouse.scratch(spark), "boosted", _split_extract(spark, data_dir), boosted_trees())
+    return evaluate_classifier(output_warehouse(spark), "boosted", _split_extract(spark, data_dir), boosted_trees())
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +59,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_classifier_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated silver line as scored by a random forest that saw four fifths of them."""
-    return evaluate_classifier(Warehouse.scratch(spark), "forest", _split_silver(spark, data_dir), random_forest())
+    return evaluate_classifier(output_warehouse(spark), "forest", _split_silver(spark, data_dir), random_forest())
 
 
 def profit_classifier_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated silver line as scored by a logistic regression that saw four fifths of them."""
     lines = _split_silver(spark, data_dir)
-    return evaluate_classifier(Warehouse.scratch(spark), "logistic", lines, logistic_regression())
+    return evaluate_classifier(output_warehouse(spark), "logistic", lines, logistic_regression())
 
 
 def profit_driver_odds(spark: SparkSession, data_dir: str) -> DataFrame:

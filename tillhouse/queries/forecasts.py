@@ -9,8 +9,7 @@ from tillhouse.ml.splits import is_test
 from tillhouse.operators.marts import PRODUCT_LINE_BY_REGION
 from tillhouse.plans.extract import training_lines
 from tillhouse.plans.forecasting import publish_forecast, report_backtest
-from tillhouse.queries.inputs import silver_lines, unpacked
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.queries.inputs import output_warehouse, silver_lines, unpacked
 
 REGION_CATEGORY = ("region", "category")
 
@@ -30,24 +29,24 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the boosted forecast on the training extract, with its hold-out R² and RMSE."""
     lines = training_lines(spark, unpacked(spark, data_dir, "extract_files"))
-    return report_backtest(Warehouse.scratch(spark), "boosted_backtest", backtest_boosted(lines))
+    return report_backtest(output_warehouse(spark), "boosted_backtest", backtest_boosted(lines))
 
 
 def sales_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the linear forecast on the silver lines. Its hold-out R² and RMSE are logged."""
     backtest = backtest_linear(silver_lines(spark, data_dir))
-    return report_backtest(Warehouse.scratch(spark), "linear_backtest", backtest).select(backtest.columns)
+    return report_backtest(output_warehouse(spark), "linear_backtest", backtest).select(backtest.columns)
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published boosted forecast of total sales for the month after the latest."""
-    forecast = publish_forecast(Warehouse.scratch(spark), silver_lines(spark, data_dir))
+    forecast = publish_forecast(output_warehouse(spark), silver_lines(spark, data_dir))
     return forecast.select("forecast_month", "last_month", "last_sales", "examples", "forecast_sales")
 
 
 def forecast_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published boosted forecast of next month's sales in each category."""
-    return publish_forecast(Warehouse.scratch(spark), silver_lines(spark, data_dir), ["category"])
+    return publish_forecast(output_warehouse(spark), silver_lines(spark, data_dir), ["category"])
 
 
 def forecast_mart_series(spark: SparkSession, data_dir: str) -> DataFrame:

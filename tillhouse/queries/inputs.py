@@ -1,4 +1,4 @@
-"""The tables of a data folder in the forms in which the jobs take them."""
+"""The tables of a data folder in the forms in which the jobs take them, and the warehouses that the jobs write to."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,8 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.sources.warehouse import Warehouse
 
+WAREHOUSE_SETTING = "spark.tillhouse.warehouse"
+
 
 def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that wait to be merged."""
@@ -59,6 +61,12 @@ def warehouse_with_lines(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def output_warehouse(spark: SparkSession) -> Warehouse:
+    """Where tables go that are rebuilt in full: the standing warehouse that the session names, or else a new one."""
+    root = spark.conf.get(WAREHOUSE_SETTING, None)
+    return Warehouse(spark, root) if root else Warehouse.scratch(spark)
+
+
 def new_gold_build(spark: SparkSession, data_dir: str) -> GoldBuild:
-    """A build of gold from the data folder's silver lines into a new warehouse."""
-    return GoldBuild(Warehouse.scratch(spark), silver_lines(spark, data_dir))
+    """A build of gold from the data folder's silver lines."""
+    return GoldBuild(output_warehouse(spark), silver_lines(spark, data_dir))

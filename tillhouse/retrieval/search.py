@@ -20,9 +20,10 @@ from tillhouse.retrieval.vectors import as_matrix
 from tillhouse.sources.scratch import materialize
 
 TOP_K = 30
-QUESTIONS_PER_BLOCK = 1_000
-CHUNKS_PER_SHARD = 10_000
+QUESTIONS_PER_BLOCK = 20_000
+CHUNKS_PER_SHARD = 50_000
 
+_SCORES_PER_PRODUCT = 2_000_000
 # Scores are compared to nine places, so that rounding noise does not decide between equal chunks.
 _GRADES_PER_UNIT = 1e9
 _TIE_ORDER = ("doc_id", "chunk_no")
@@ -45,7 +46,10 @@ class _Scoreboard:
             chunks = chunks.filter(chunks["embedding"].is_valid())
         chunks = chunks.sort_by([(name, "ascending") for name in ("cell", *_TIE_ORDER)])
         for cell, first, size in zip(*np.unique(chunks["cell"].to_numpy(), return_index=True, return_counts=True)):
-            yield self._score(chunks.slice(first, size), self._probing[self._probed_cells == cell])
+            asking = self._probing[self._probed_cells == cell]
+            at_once = max(_SCORES_PER_PRODUCT // size, 1)
+            for start in range(0, len(asking), at_once):
+                yield self._score(chunks.slice(first, size), asking[start : start + at_once])
 
     def _score(self, chunks: pa.Table, asking: np.ndarray) -> pa.Table:
         scores = self._vectors[asking] @ as_matrix(chunks["embedding"]).T
@@ -139,9 +143,8 @@ def _search_in_tiles(
     nothing = to_arrow_schema(schema).empty_table()
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard or not block:
-            return nothing
-        return next(_Scoreboard(block, k).candidates(shard.drop_columns(["shard", "block"])))
+        found = _Scoreboard(block, k).candidates(shard.drop_columns(["shard", "block"])) if shard and block else []
+        return pa.concat_tables(list(found) or [nothing])
 
     tile = ["cell", "shard", "block"]
     return shards.groupBy(tile).cogroup(blocks.groupBy(tile)).applyInArrow(search_tile, schema)

@@ -5,6 +5,7 @@ Spark has committed it. The folders alone say which version is current, so a new
 without a metastore. Nothing is ever overwritten or deleted.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ VERSION_COLUMN = "table_version"
 _VERSION_FOLDER = re.compile(r"v(\d+)\.([\w-]+)")
 _NO_LABEL = "data"
 
+log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """One write to a table. The label names the input that it was made from, so that a rerun can skip the work."""
@@ -48,7 +51,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+        log.info("storing tables in %s, under the catalog prefix %s", warehouse.root, warehouse.prefix)
+        return warehouse
 
     def identifier(self, name: str) -> str:
         """What SQL calls a table or view of this warehouse."""

@@ -16,22 +16,29 @@ from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
 from tillhouse.streaming.runner import catching_up, no_rows_like
 
 
+def _holders(log: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The current winners of the ids in a batch.
+
+    Ids rise over time, so their range lets the scan skip the log's files from before the oldest corrected line.
+    """
+    lowest, highest = bronze.agg(F.min("row_id"), F.max("row_id")).first()
+    in_range = log.filter((F.col("sign") == 1) & (F.col("row_id").between(lowest, highest) | F.isnull("row_id")))
+    contested = bronze.select(F.col("row_id").alias("contested_id")).distinct()
+    history = in_range.join(contested, F.col("row_id").eqNullSafe(F.col("contested_id")), "left_semi")
+    return first_per_group(history, ["row_id"], [F.desc(VERSION_COLUMN)]).drop(VERSION_COLUMN)
+
+
 def line_changes(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
-    """What a batch of bronze lines adds to the log. Only the log's rows for the batch's ids are shuffled."""
+    """What a batch of bronze lines adds to the log."""
     cleaned = clean_fields(bronze)
     challengers = add_derived_columns(latest_per_row_id(cleaned)).withColumn("sign", F.lit(1))
     if log is None:
         return challengers
 
-    contested = bronze.select(F.col("row_id").alias("contested_id")).distinct()
-    same_id = F.col("row_id").eqNullSafe(F.col("contested_id"))
-    history = log.filter(F.col("sign") == 1).join(contested, same_id, "left_semi")
-    holders = first_per_group(history, ["row_id"], [F.desc(VERSION_COLUMN)]).drop(VERSION_COLUMN)
-
     # An id has at most two rows here. In a tie the holder stays, and neither row is logged.
     contest = Window.partitionBy("row_id").orderBy(*version_order(cleaned), "sign")
     return (
-        challengers.unionByName(holders.withColumn("sign", F.lit(-1)))
+        challengers.unionByName(_holders(log, bronze).withColumn("sign", F.lit(-1)))
         .withColumn("winning_sign", F.first("sign").over(contest))
         .filter(F.col("winning_sign") == 1)
         .drop("winning_sign")

@@ -7,7 +7,6 @@ snapshot they are folded into it, so the cost of writing stays in proportion to
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.schemas import SILVER_COLUMNS, SILVER_SCHEMA, SILVER_TABLE
 from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
@@ -51,10 +50,13 @@ def read_streamed_silver(warehouse: Warehouse) -> DataFrame:
     return warehouse.publish_view(SILVER_TABLE, _overlay(warehouse, f"{_unfolded(warehouse)} OR row_id IS NULL"))
 
 
-def _fold(warehouse: Warehouse) -> None:
-    """The stream's line without an id stays out: in the snapshot, a better one could no longer find and replace it."""
+def _fold(warehouse: Warehouse) -> DataFrame:
+    """Merge the waiting changes into the snapshot, and return it.
+
+    The stream's line without an id stays out: in the snapshot, a better one could no longer find and replace it.
+    """
     merged = warehouse.spark.sql(_overlay(warehouse, f"{_unfolded(warehouse)} AND row_id IS NOT NULL"))
-    warehouse.replace(SNAPSHOT_TABLE, merged, applied_label(warehouse.current(CHANGES_TABLE).number))
+    return warehouse.replace(SNAPSHOT_TABLE, merged, applied_label(warehouse.current(CHANGES_TABLE).number))
 
 
 def stream_silver_upsert(bronze_stream: DataFrame, warehouse: Warehouse, fold_share: float = FOLD_SHARE) -> DataFrame:
@@ -63,12 +65,13 @@ def stream_silver_upsert(bronze_stream: DataFrame, warehouse: Warehouse, fold_sh
     To start from existing lines, store them as ``SNAPSHOT_TABLE`` once, or attach them as that before every run. The
     stream must be the only writer of its warehouse's silver.
     """
-    warehouse.create_if_absent(SNAPSHOT_TABLE, SILVER_SCHEMA)
+    snapshot_rows = warehouse.create_if_absent(SNAPSHOT_TABLE, SILVER_SCHEMA).count()
 
     def update_silver() -> None:
-        waiting = warehouse.read_appended(CHANGES_TABLE).filter(F.expr(_unfolded(warehouse))).count()
-        if waiting > fold_share * warehouse.read(SNAPSHOT_TABLE).count():
-            _fold(warehouse)
+        nonlocal snapshot_rows
+        waiting = warehouse.read_appended(CHANGES_TABLE).filter(_unfolded(warehouse)).count()
+        if waiting > fold_share * snapshot_rows:
+            snapshot_rows = _fold(warehouse).count()
         read_streamed_silver(warehouse)
 
     follow_line_changes(bronze_stream, warehouse, CHANGES_TABLE, update_silver)
