@@ -18,6 +18,7 @@ from tillhouse.retrieval.documents import rows_to_documents
 from tillhouse.retrieval.encoders import HashingEncoder, TokenEncoder
 from tillhouse.retrieval.pretrained import PretrainedEncoder
 from tillhouse.session import session_settings
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import small_table
 
 INDEX = "doc_id bigint, chunk_no int, embedding array<double>"
@@ -124,7 +125,7 @@ def test_small_and_empty_indexes_give_what_they_have(spark, warehouse):
     assert search.similarity_top_k(index, questions.limit(0)).isEmpty()
     build_cell_index(warehouse, index)
     assert_same_rows(read_cell_index(warehouse).search(questions), everything)
-    assert build_cell_index(warehouse, index.limit(0)).search(questions).isEmpty()
+    assert build_cell_index(warehouse, materialize(index.limit(0))).search(questions).isEmpty()
 
 
 def test_approximate_search_finds_nearly_all_of_the_best_with_true_scores(spark, data_dir, expected):

@@ -16,6 +16,7 @@ from tillhouse.ml.profit_classifier import ProfitModel, boosted_trees, fit_profi
 from tillhouse.ml.profit_odds import PENALTY, profit_odds
 from tillhouse.ml.splits import random_split
 from tillhouse.ml.training import Boosting
+from tillhouse.plans.classification import evaluate_classifier, fit_on_training_split
 from tillhouse.queries import classifiers
 from tillhouse.queries.inputs import silver_lines
 from tillhouse.session import session_settings
@@ -96,6 +97,13 @@ def test_a_model_that_saw_one_label_predicts_it_and_credits_no_feature(spark):
     assert [row.importance for row in model.feature_importance().collect()] == [0.0] * 8
 
 
+def test_no_lines_give_no_scores_and_no_model(spark, warehouse):
+    nothing = random_split(silver_frame(spark), ["row_id"])
+    assert evaluate_classifier(warehouse, "empty", nothing, logistic_regression()).isEmpty()
+    with pytest.raises(ValueError, match="no lines"):
+        fit_on_training_split(nothing, logistic_regression())
+
+
 def penalised_gradient(lines: pd.DataFrame, odds: dict[str, float]) -> np.ndarray:
     used = lines.dropna(subset=["profit", "region", "ship_days"]).query("0 <= discount <= 1")
     terms = {"intercept": 1.0, "discount": used.discount * 10, "ship_days": used.ship_days, "region": used.region}

@@ -9,6 +9,7 @@ from tillhouse.ml.metrics import classification_report
 from tillhouse.ml.profit_classifier import Learner, ProfitModel, fit_profit_model
 from tillhouse.ml.splits import is_test
 from tillhouse.operators.sizing import spread
+from tillhouse.sources.tables import small_table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,11 +20,18 @@ def fit_on_training_split(split_lines: DataFrame, learner: Learner) -> ProfitMod
     return fit_profit_model(split_lines.filter(~is_test()), category_codes(split_lines), learner)
 
 
-def evaluate_classifier(warehouse: Warehouse, name: str, split_lines: DataFrame, learner: Learner) -> DataFrame:
-    """Fit, store and return the scores of all lines as ``ml.<name>``, and store and log ``ml.<name>_report``."""
+def _fit_and_score(split_lines: DataFrame, learner: Learner) -> DataFrame:
+    if split_lines.isEmpty():
+        schema = "row_id bigint, label int, split string, probability double, prediction int"
+        return small_table(split_lines.sparkSession, [], schema)
     model = fit_on_training_split(split_lines, learner)
     scored = model.score(spread(split_lines.select("row_id", "split", "profit", *FEATURES)))
-    scores = warehouse.replace(f"ml.{name}", scored.select("row_id", "label", "split", "probability", "prediction"))
+    return scored.select("row_id", "label", "split", "probability", "prediction")
+
+
+def evaluate_classifier(warehouse: Warehouse, name: str, split_lines: DataFrame, learner: Learner) -> DataFrame:
+    """Fit, store and return the scores of all lines as ``ml.<name>``, and store and log ``ml.<name>_report``."""
+    scores = warehouse.replace(f"ml.{name}", _fit_and_score(split_lines, learner))
     report = warehouse.replace(f"ml.{name}_report", classification_report(scores.filter(is_test())))
     for entry in report.collect():
         log.info("%s on the hold-out: %s", name, entry.asDict())

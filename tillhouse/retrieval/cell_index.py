@@ -76,7 +76,8 @@ def _best_cells(centroids: DataFrame, count: int, by_distance: bool) -> Column:
 
 def cluster_by_cell(index: DataFrame, centroids: DataFrame) -> DataFrame:
     """The embedded chunks with their ``cell``, arranged so that a scan can skip the cells that nobody probes."""
-    placed = index.dropna(subset=["embedding"]).withColumn("cell", _best_cells(centroids, 1, by_distance=True)[0])
+    nearest = F.get(_best_cells(centroids, 1, by_distance=True), 0)
+    placed = index.dropna(subset=["embedding"]).withColumn("cell", nearest)
     return placed.hint("rebalance", "cell").sortWithinPartitions("cell")
 
 
