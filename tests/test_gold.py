@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import NO_BROADCAST, assert_same_rows, frame, silver_frame
 from tillhouse.operators import audits, marts, star
-from tillhouse.operators.table_checks import ColumnTests, run_column_tests, table_row_counts
+from tillhouse.operators.validation import ColumnTests, run_column_tests, table_row_counts
 from tillhouse.plans.gold import GoldBuild, gold, gold_inventory
 from tillhouse.plans.quality import FINDINGS_TABLE, audit_gold
 from tillhouse.queries.gold import dim_customer

@@ -9,7 +9,7 @@ from tillhouse.functions.text import row_as_json
 from tillhouse.operators.audits import reconcile_line_counts, repeated_natural_keys, value_rule_offenders, value_rules
 from tillhouse.operators.joins import stack
 from tillhouse.operators.star import CUSTOMER, ORDER, PRODUCT, REGION
-from tillhouse.operators.table_checks import ColumnTests, run_column_tests
+from tillhouse.operators.validation import ColumnTests, run_column_tests
 from tillhouse.plans.gold import gold, read_gold_star
 from tillhouse.sources.warehouse import Warehouse
 

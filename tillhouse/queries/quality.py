@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import audits, table_checks
+from tillhouse.operators import audits, validation
 from tillhouse.operators.star import CUSTOMER, ORDER, PRODUCT, REGION
 from tillhouse.plans.quality import audit_gold, run_gold_tests
 from tillhouse.queries.inputs import new_gold_build, published_fact, published_star, silver_lines
@@ -40,7 +40,7 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row count and a ten-row preview of the table of each layer."""
-    return table_checks.table_row_counts({name: read_table(spark, data_dir, name) for name in DECLARED_SCHEMAS})
+    return validation.table_row_counts({name: read_table(spark, data_dir, name) for name in DECLARED_SCHEMAS})
 
 
 def duplicate_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
