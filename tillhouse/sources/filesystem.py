@@ -7,26 +7,27 @@ import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same place on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
@@ -34,13 +35,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def parquet_row_groups(spark: SparkSession, file_url: str) -> int:
     """The number of row groups in one of a DataFrame's ``inputFiles()``, read from its footer."""
-    file_system, location = _locate(spark, unquote(file_url))
+    file_system, location = locate(spark, unquote(file_url))
     parquet = spark._jvm.org.apache.parquet.hadoop
     file = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
     with closing(parquet.ParquetFileReader.open(file)) as reader:

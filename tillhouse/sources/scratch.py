@@ -2,12 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import session_settings
+from tillhouse.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 @cache
 def _single_machine_root() -> str:
@@ -34,6 +43,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result outlives lost executors, is the same for every reader, and has a known size for join planning.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Store]:
+    """Give a block a function like :func:`materialize` whose tables are removed when the block ends.
+
+    Each step's shuffle files go as soon as its table is written, so a long job holds only one step's at a time.
+    """
+    folder = scratch_folder(spark, "steps")
+    try:
+        with session_settings(spark, _DROP_FINISHED_SHUFFLES):
+            yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
