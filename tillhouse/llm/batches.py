@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _ROWS_PER_OUTPUT_BATCH = 4096
 
 Columns = dict[str, Sequence | np.ndarray | pa.Array]

@@ -8,7 +8,6 @@ language model of the corpus gives each spelling one, and the Viterbi algorithm
 import math
 import re
 import unicodedata
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from string import ascii_lowercase
@@ -52,7 +51,8 @@ _FIRST_REPEAT = 5.0
 _FURTHER_REPEAT = 0.3
 
 _ORDER = 5
-_BUCKETS = 1 << 21
+_BUCKET_BITS = 21
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _BACKOFF_WEIGHT = 8.0
 _UNSEEN_LETTER = 1 / 64
 _BEAM_WIDTH = 15.0
@@ -62,17 +62,28 @@ _MOST_REMEMBERED = 300_000
 # Three or more single characters with space between them are one token. So is any other run without space.
 _SINGLE = r"[\w@$!|+€*]"
 _TOKEN = re.compile(rf"{_SINGLE}(?:[ \t]+{_SINGLE}(?=[.,;:!?)\"']*(?!\S))){{2,}}\S*|\S+")
-_PLAIN_WORD = re.compile(r"[\"'\[]*([^\W\d_]+)[.,;:?)\]\"']*")
+_PLAIN_WORD = re.compile(r"[\"'\[]*([^\W\d_]+)[.,;:?)\]\"']*(?:(\W)\2\2+)?")
 _HAS_LETTER = re.compile(r"[^\W\d_]")
 _DOUBLED = re.compile(r"(.)\1")
 _TRIPLED = re.compile(r"(.)\1\1")
 
 
-def _fold(token: str) -> str:
-    """A token without accents, invisible characters and variant forms such as full-width letters."""
-    if token.isascii():
-        return token
-    parts = unicodedata.normalize("NFKD", token).lower()
+class _Memo(dict):
+    """Remembers a function's results, and forgets them all when they become too many."""
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: object) -> object:
+        if len(self) >= _MOST_REMEMBERED:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
+
+
+def _bare_form(code_point: int) -> str:
+    """A character without its accents and variant form, such as full width; nothing if it is invisible."""
+    parts = unicodedata.normalize("NFKD", chr(code_point)).lower()
     return "".join(part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"))
 
 
@@ -82,55 +93,50 @@ def count_character_ngrams(documents: DataFrame) -> np.ndarray:
     Runs are hashed into a table of fixed size, so the model is 8 MB for any corpus and any script.
     """
 
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Counter()
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, table = Counter(), np.zeros(1 << _BUCKET_BITS)
         for batch in text_slices(batches):
             for text in batch["text"].to_pylist():
                 tokens.update(text.lower().split())
             if len(tokens) > _MOST_REMEMBERED:
-                yield _plain_words(tokens)
+                _add_runs(table, tokens)
                 tokens.clear()
-        yield _plain_words(tokens)
-
-    words = documents.select(text_or_empty().alias("text")).mapInArrow(count_words, "word string, count long")
-    padded = words.groupBy(F.concat(F.lit(_BREAK), "word", F.lit(_BREAK)).alias("word")).agg(F.sum("count").alias("count"))
-    ends = padded.withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word"))))
-    runs = ends.withColumn("size", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(_ORDER)))))
-    bucket = F.crc32(F.substring("word", F.col("end") - F.col("size") + 1, F.col("size"))) % _BUCKETS
-    counted = runs.groupBy(bucket.cast("int").alias("bucket")).agg(F.sum("count").cast("float").alias("count")).toArrow()
-    table = np.zeros(_BUCKETS, np.float32)
-    table[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
-    return table
-
-
-def _plain_words(tokens: Counter) -> pa.RecordBatch:
-    """The counts of the tokens that show no sign of disguise."""
-    words, counts = [], []
-    for token, count in tokens.items():
-        if (plain := _PLAIN_WORD.fullmatch(_fold(token))) and not _TRIPLED.search(plain[1]):
-            words.append(plain[1])
-            counts.append(count)
-    return pa.record_batch({"word": pa.array(words, pa.string()), "count": pa.array(counts, pa.int64())})
-
+        _add_runs(table, tokens)
+        buckets = np.flatnonzero(table)
+        yield pa.record_batch({"bucket": buckets.astype(np.int32), "count": table[buckets]})
 
-class _Memo(dict):
-    """Remembers a function's results, and forgets them all when they become too many."""
+    partial = documents.select(text_or_empty().alias("text")).mapInArrow(count, "bucket int, count double")
+    counted = partial.groupBy("bucket").agg(F.sum("count").cast("float").alias("count")).toArrow()
+    model = np.zeros(1 << _BUCKET_BITS, np.float32)
+    model[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    return model
 
-    def __init__(self, compute: Callable[[str], object]) -> None:
-        self._compute = compute
 
-    def __missing__(self, key: str) -> object:
-        if len(self) >= _MOST_REMEMBERED:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
+def _add_runs(table: np.ndarray, tokens: Counter) -> None:
+    """Count the runs in the tokens that show no sign of disguise. A break may only begin or end a run."""
+    bare, words, counts = _Memo(_bare_form), [], []
+    for token, count in tokens.items():
+        plain = _PLAIN_WORD.fullmatch(token if token.isascii() else token.translate(bare))
+        if plain and not _TRIPLED.search(plain[1]):
+            words.append(plain[1] + _BREAK)
+            counts.append(count)
+    characters = np.frombuffer((_BREAK + "".join(words)).encode("utf-32-le"), "<u4")
+    weights = np.repeat([0.0, *counts], [1, *map(len, words)])
+    hashes = np.zeros(len(characters), np.uint64)
+    for size in range(1, _ORDER + 1):
+        hashes = (hashes + characters) * np.uint64(_ODD_MULTIPLIER)
+        np.add.at(table, hashes >> np.uint64(64 - _BUCKET_BITS), weights)
+        open_ended = (size == 1) | ((weights[:-1] > 0) & (characters[:-1] != ord(_BREAK)))
+        hashes, characters, weights = hashes[:-1], characters[1:], weights[1:] * open_ended
 
 
 class Restorer:
     """Decodes texts under the language model of :func:`count_character_ngrams`."""
 
     def __init__(self, ngram_counts: np.ndarray) -> None:
-        self._counts = memoryview(ngram_counts)
+        self._table = memoryview(ngram_counts)
+        self._bare = _Memo(_bare_form)
+        self._counts = _Memo(self._count)
         self._costs = _Memo(self._cost)
         self._readings = _Memo(self._decode)
 
@@ -139,20 +145,33 @@ class Restorer:
         return _BREAK.join(filter(None, map(self._readings.__getitem__, _TOKEN.findall(text.lower()))))
 
     def _count(self, run: str) -> float:
-        return self._counts[zlib.crc32(run.encode()) % _BUCKETS]
+        hashed = 0
+        for character in run:
+            hashed = (hashed + ord(character)) * _ODD_MULTIPLIER % (1 << 64)
+        return self._table[hashed >> 64 - _BUCKET_BITS]
+
+    def _doubles_are_usual(self, word: str) -> bool:
+        """Whether the corpus doubles each doubled letter here too often for a repeat to be the likelier reading."""
+        padded = _BREAK + word + _BREAK
+        for double in _DOUBLED.finditer(padded):
+            run = padded[double.start() - 1 : double.end() + 2]
+            if self._counts[run] < self._counts[run[0] + run[2:]] * math.exp(-_FIRST_REPEAT):
+                return False
+        return True
 
     def _cost(self, run: str) -> float:
         """The negative log-probability of a run's last character after the others, smoothed by shorter runs."""
         if len(run) == 1:
             return -math.log(_UNSEEN_LETTER)
-        context = self._count(run[:-1])
-        smoothed = min(self._count(run), context) + _BACKOFF_WEIGHT * math.exp(-self._costs[run[1:]])
+        context = self._counts[run[:-1]]
+        smoothed = min(self._counts[run], context) + _BACKOFF_WEIGHT * math.exp(-self._costs[run[1:]])
         return -math.log(smoothed / (context + _BACKOFF_WEIGHT))
 
     def _decode(self, token: str) -> str:
         """The cheapest path through a token's lattice. A state is the last characters of the word being spelled."""
-        token = _fold(token)
-        if (plain := _PLAIN_WORD.fullmatch(token)) and not _DOUBLED.search(plain[1]):
+        token = token if token.isascii() else token.translate(self._bare)
+        plain = _PLAIN_WORD.fullmatch(token)
+        if plain and not _TRIPLED.search(plain[1]) and self._doubles_are_usual(plain[1]):
             return plain[1]
         if not _HAS_LETTER.search(token):
             return ""
@@ -185,7 +204,7 @@ class Restorer:
 def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, and then for the token's end, what it may have been and at what cost."""
     before = earlier = ""
-    for character in token:
+    for character, following in zip(token, token[1:] + _BREAK):
         if character.isalpha():
             readings = [(character, 0.0)]
         elif character in LOOK_ALIKES:
@@ -193,7 +212,7 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
             readings.append((_BREAK, _PUNCTUATION if character in "!(|" or character == before else _STRAY_SIGN))
         else:
             readings = [("", _FILLER), (_BREAK, _PUNCTUATION)]
-            if character == "*" and before != "*":
+            if character == "*" and before.isalnum() and following.isalnum():
                 readings += [(letter, _MASKED_LETTER) for letter in ascii_lowercase]
         if character == before or character in LOOK_ALIKES.get(before, "") or before in [*LOOK_ALIKES.get(character, "")]:
             readings.append(("", _FURTHER_REPEAT if before == earlier else _FIRST_REPEAT))

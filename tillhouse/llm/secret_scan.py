@@ -64,18 +64,17 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(round(max(-_MOST_EVIDENCE, min(ratio, _MOST_EVIDENCE)), 3) for ratio in ratios))
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 2000) -> DataFrame:
-    """Training samples ``(token, is_random)`` for a corpus that has none, from at most ``max_documents`` of its texts.
+def labelled_samples(documents: DataFrame, max_documents: int = 500, max_words: int = 4000) -> DataFrame:
+    """Training samples ``(token, is_random)`` for a corpus that has none.
 
-    Ordinary samples are its distinct words, alone and joined in the usual styles of identifiers and paths. Random
-    samples are digests of those words in the encodings that keys come in.
+    They are made from a uniform sample of at most ``max_words`` words of at most ``max_documents`` texts. Ordinary
+    samples are those words, alone and joined to the next in the usual styles of identifiers and paths. Random samples
+    are their digests in the encodings that keys come in.
     """
-    sampled = bounded_sample(documents.select("text"), max_documents)
-    found = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{1,23}\b"), 0)
-    in_pairs = bind(found, lambda words: F.transform(words, lambda word, at: F.array(word, F.get(words, at + 1))))
-    pairs = sampled.select(F.explode(in_pairs).alias("pair"))
-    words = pairs.groupBy(F.col("pair")[0].alias("word")).agg(F.min_by("pair", F.xxhash64("pair")).alias("pair"))
-    word, following = F.col("word"), F.col("pair")[1]
+    found = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{1,23} [a-z]{2,24}\b"), 0)
+    phrases = bounded_sample(documents.select("text"), max_documents).select(F.explode(found).alias("phrase"))
+    words = phrases.distinct().orderBy(F.xxhash64("phrase")).limit(max_words)
+    word, following = (F.substring_index("phrase", " ", side) for side in (1, -1))
     number = (F.crc32(word) % F.lit([10, 100, 3000])[F.length(word) % 3]).cast("string")
     ordinary = [
         word,
@@ -85,13 +84,12 @@ def labelled_samples(documents: DataFrame, max_documents: int = 2000) -> DataFra
         F.concat_ws("-", word, following, number),
         F.concat_ws("/", F.concat(word, number), following),
     ]
-    digest = F.sha2(word, 256)
+    digest = F.sha2("phrase", 256)
     encoded = F.base64(F.unhex(F.left(digest, F.lit(48))))
     random = [encoded, F.translate(encoded, "+/", "-_"), F.upper(encoded), F.lower(encoded), F.right(digest, F.lit(16))]
     labelled = [(token, False) for token in ordinary] + [(token, True) for token in random]
-    return words.select(
-        F.inline(F.array(*(F.struct(token.alias("token"), F.lit(label).alias("is_random")) for token, label in labelled)))
-    )
+    samples = F.array(*(F.struct(token.alias("token"), F.lit(label).alias("is_random")) for token, label in labelled))
+    return words.select(F.inline(samples))
 
 
 def find_secrets(

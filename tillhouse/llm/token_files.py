@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm import seekable
 from tillhouse.llm.frames import totals_before
-from tillhouse.llm.tokens import ID_TYPE, encode_documents
+from tillhouse.llm.tokens import ID_TYPE, batch_encoder
 from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources import filesystem
 from tillhouse.sources.scratch import intermediates
@@ -44,11 +44,16 @@ def write_token_files(
     folder = filesystem.qualified(spark, folder)
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    ordered = documents.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_partition, folder=folder, id_bytes=2 if largest_id < 1 << 16 else 4, file_tokens=file_tokens, level=level)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    encode = batch_encoder(spark, tokenizer_file, end_id)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_partition(encode(batches), folder, 2 if largest_id < 1 << 16 else 4, file_tokens, level)
+
     filesystem.make_folder(spark, f"{folder}/frames")
     with intermediates(spark) as keep:
-        encode_documents(ordered, tokenizer_file, end_id).mapInArrow(write, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
+        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered.mapInArrow(write, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
         sizes = keep(_index(spark, folder).groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")))
         totals_before(sizes, {"tokens_before": F.col("n_tokens")}, ["file"], keep).write.parquet(f"{folder}/files")
 

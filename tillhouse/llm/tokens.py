@@ -2,12 +2,14 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import text_slices
@@ -15,7 +17,8 @@ from tillhouse.llm.batches import text_slices
 # In DataFrames a document's ids are one binary value of this type.
 ID_TYPE = np.dtype("<u4")
 
-_MOST_CACHED_WORDS = 500_000
+_MOST_CACHED_BYTES = 48 << 20
+_TEXTS_PER_CALL = 256
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -24,21 +27,29 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``(doc_id, ids)`` for each row ``(doc_id, text)``, in its partition's order: the whole text, then ``end_id``.
+    """``(doc_id, ids)`` for each row ``(doc_id, text)``: the whole text's ids, and then ``end_id``."""
+    encode = batch_encoder(documents.sparkSession, tokenizer_file, end_id)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
-    A null text is encoded as the empty one. The name of a special token in a text is ordinary text. The file is read
-    where the job is submitted and travels with the tasks.
+
+def batch_encoder(
+    spark: SparkSession, tokenizer_file: str, end_id: int
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function with which a task turns batches ``(doc_id, text)`` into batches ``(doc_id, ids)``, in order.
+
+    A null text is encoded as the empty one, and the name of a special token in a text is ordinary text. The file is
+    read where the job is submitted and is broadcast.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _never_merges_across_spaces(json.loads(definition))
+    # A worker keeps a broadcast value from one task to the next, and with it the words that it has encoded.
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or _Encoder(definition, end_id, by_words)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"], end_id)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value["encoder"].encode(batch["text"])})
 
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return encode
 
 
 def _never_merges_across_spaces(definition: dict) -> bool:
@@ -56,14 +67,14 @@ def _never_merges_across_spaces(definition: dict) -> bool:
 class _Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it only once about each distinct word."""
 
-    def __init__(self, definition: str, end_id: int, by_words: bool) -> None:
+    def __init__(self, definition: str, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._by_words = by_words
-        self._known: dict[str, bytes] = {}
+        self._by_words = _never_merges_across_spaces(json.loads(definition))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
@@ -72,28 +83,35 @@ class _Encoder:
         text_starts = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
         starts = _word_starts(np.frombuffer(texts.buffers()[2], np.uint8, text_starts[-1]), text_starts)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2])
-        coded = words.dictionary_encode()
-        ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
+        ids = self._look_up(words)
         cuts = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[np.searchsorted(starts, text_starts)]
         joined = ids.buffers()[2].to_pybytes()
         return [joined[start:stop] + self._end for start, stop in zip(cuts.tolist(), cuts[1:].tolist())]
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _MOST_CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._ask(new)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        known = len(self._words) if self._words.nbytes + self._ids.nbytes < _MOST_CACHED_BYTES else 0
+        # A dictionary lists values in order of appearance, so the known words keep their places.
+        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        new = self._ask(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], pa.array(new, pa.large_binary())])
+        return self._ids.take(coded.indices[known:])
 
     def _ask(self, texts: list[str]) -> Iterator[bytes]:
-        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, ID_TYPE).tobytes()
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
 
 
 def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Where UTF-8 data can be cut without changing its tokens: between texts, and at a space beside visible ASCII."""
+    """Where UTF-8 data can be cut without changing its tokens.
+
+    That is between texts, before a space that has visible ASCII beside it, and where ASCII letters end in other ASCII.
+    """
     visible = (data > 0x20) & (data < 0x7F)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cut[text_starts] = True
     return np.flatnonzero(cut)
