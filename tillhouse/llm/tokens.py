@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -18,7 +19,10 @@ from tillhouse.llm.batches import text_slices
 ID_TYPE = np.dtype("<u4")
 
 _MOST_CACHED_BYTES = 48 << 20
-_TEXTS_PER_CALL = 256
+# Byte-level BPE spells a visible Latin-1 byte as itself, and the other bytes as the code points from 256 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -72,6 +76,7 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._end = np.array([end_id], ID_TYPE).tobytes()
         self._by_words = _never_merges_across_spaces(json.loads(definition))
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
@@ -79,7 +84,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
         if not self._by_words:
-            return [ids + self._end for ids in self._ask(texts.to_pylist())]
+            return [self._ask(text) + self._end for text in texts.to_pylist()]
         text_starts = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
         starts = _word_starts(np.frombuffer(texts.buffers()[2], np.uint8, text_starts[-1]), text_starts)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2])
@@ -92,15 +97,17 @@ class _Encoder:
         known = len(self._words) if self._words.nbytes + self._ids.nbytes < _MOST_CACHED_BYTES else 0
         # A dictionary lists values in order of appearance, so the known words keep their places.
         coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        new = self._ask(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], pa.array(new, pa.large_binary())])
+        new = pa.array(map(self._ask, coded.dictionary[known:].to_numpy(zero_copy_only=False)), pa.large_binary())
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], new])
         return self._ids.take(coded.indices[known:])
 
-    def _ask(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+    def _ask(self, text: str) -> bytes:
+        """A word of Latin letters needs no splitting, and is encoded three times as fast by the model alone."""
+        if self._by_words and _LATIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
