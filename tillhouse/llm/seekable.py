@@ -6,7 +6,7 @@ decompresses the whole file to the bare little-endian ids.
 """
 
 import os
-import struct
+from struct import calcsize, iter_unpack, pack, unpack
 from typing import BinaryIO
 
 import numpy as np
@@ -18,11 +18,11 @@ _SKIPPABLE_MAGIC = 0x184D2A50
 _SEEK_TABLE_MAGIC = 0x184D2A5E
 _FOOTER_MAGIC = 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
-_SKIPPABLE_HEADER = struct.Struct("<II")
-_ENTRY = struct.Struct("<III")
-_FOOTER = struct.Struct("<IBI")
+_SKIPPABLE_HEADER = "<II"
+_ENTRY = "<III"
+_FOOTER = "<IBI"
 
-_DOCUMENT = struct.Struct("<?q")
+_DOCUMENT = "<?q"
 
 
 class CorruptFileError(ValueError):
@@ -34,7 +34,7 @@ def _checksum(plain: bytes) -> int:
 
 
 def _skippable(magic: int, content: bytes) -> bytes:
-    return _SKIPPABLE_HEADER.pack(magic, len(content)) + content
+    return pack(_SKIPPABLE_HEADER, magic, len(content)) + content
 
 
 class Writer:
@@ -51,17 +51,17 @@ class Writer:
         """Write one document as the next frame."""
         plain = ids.astype(self._id_type).tobytes()
         self._write(self._compressor.compress(plain), plain)
-        self._contents += _DOCUMENT.pack(doc_id is not None, doc_id or 0)
+        self._contents += pack(_DOCUMENT, doc_id is not None, doc_id or 0)
 
     def finish(self) -> None:
         """Write the list of documents and the seek table."""
         self._write(_skippable(_SKIPPABLE_MAGIC, self._contents), b"")
-        footer = _FOOTER.pack(len(self._table) // _ENTRY.size, _HAS_CHECKSUMS, _FOOTER_MAGIC)
+        footer = pack(_FOOTER, len(self._table) // calcsize(_ENTRY), _HAS_CHECKSUMS, _FOOTER_MAGIC)
         self._stream.write(_skippable(_SEEK_TABLE_MAGIC, self._table + footer))
 
     def _write(self, frame: bytes, plain: bytes) -> None:
         self._stream.write(frame)
-        self._table += _ENTRY.pack(len(frame), len(plain), _checksum(plain))
+        self._table += pack(_ENTRY, len(frame), len(plain), _checksum(plain))
 
 
 class Reader:
@@ -74,18 +74,18 @@ class Reader:
         self._stream = stream
         self._decompressor = zstandard.ZstdDecompressor()
         size = stream.seek(0, os.SEEK_END)
-        frames, flags, magic = _FOOTER.unpack(self._read(size - _FOOTER.size, _FOOTER.size))
+        frames, flags, magic = unpack(_FOOTER, self._read(size - calcsize(_FOOTER), calcsize(_FOOTER)))
         if (flags, magic) != (_HAS_CHECKSUMS, _FOOTER_MAGIC) or not frames:
             raise CorruptFileError("The file does not end in a seek table with checksums.")
-        table_start = size - _FOOTER.size - frames * _ENTRY.size
-        table = np.frombuffer(self._read(table_start, frames * _ENTRY.size), "<u4").reshape(frames, 3).astype(np.int64)
+        table_start = size - calcsize(_FOOTER) - frames * calcsize(_ENTRY)
+        table = np.frombuffer(self._read(table_start, frames * calcsize(_ENTRY)), "<u4").reshape(frames, 3).astype(np.int64)
         self._sizes, plain_sizes, self._checksums = table.T
         self._places = np.cumsum(self._sizes) - self._sizes
-        if self._sizes.sum() != table_start - _SKIPPABLE_HEADER.size:
+        if self._sizes.sum() != table_start - calcsize(_SKIPPABLE_HEADER):
             raise CorruptFileError("The seek table does not add up to the file's size.")
-        contents = self._read(self._places[-1], self._sizes[-1])[_SKIPPABLE_HEADER.size :]
+        contents = self._read(self._places[-1], self._sizes[-1])[calcsize(_SKIPPABLE_HEADER) :]
         self._id_type = np.dtype(f"<u{contents[0]}")
-        self.doc_ids = [doc_id if named else None for named, doc_id in _DOCUMENT.iter_unpack(contents[1:])]
+        self.doc_ids = [doc_id if named else None for named, doc_id in iter_unpack(_DOCUMENT, contents[1:])]
         self.starts = (np.cumsum(plain_sizes) - plain_sizes) // self._id_type.itemsize
 
     def ids(self, frame: int) -> np.ndarray:
