@@ -104,6 +104,23 @@ def test_total_keeps_amounts_that_are_no_whole_ticks(spark):
     assert totals == {"cancels": 0.0, "tiny": 1.000000001, "huge": 1e300, "unknown": None}
 
 
+def test_amounts_with_many_decimals_or_digits_are_summed_exactly(spark):
+    draw = random.Random(5)
+    groups = [["0.00001", "0.00002", "-0.00003"], ["100.12345", "5"], ["2e15", "0.00001", "-2e15"], ["9e18"] * 20]
+    groups.append([f"{draw.randint(-(10**14), 10**14)}e-{draw.randint(3, 18)}" for _ in range(2_000)])
+    rows = [(number, float(amount)) for number, group in enumerate(groups) for amount in group]
+    totals = small_table(spark, rows, "key int, amount double").groupBy("key").agg(money.total("amount"))
+    assert [total for _, total in sorted(totals.collect())] == [float(sum(map(Decimal, group))) for group in groups]
+
+
+def test_doubles_are_written_with_their_fewest_digits(spark):
+    draw = random.Random(6)
+    numbers = [2e23, 2.82879384806159e17, -1e7, 1.7e308, 3e-300]
+    numbers += [float(f"{draw.randint(-(10**15), 10**15)}e{draw.randint(-40, 20)}") for _ in range(300)]
+    expected = {number: np.format_float_positional(number, trim="0") for number in numbers}
+    assert outcomes(spark, text.plain_decimal, numbers, "double") == expected
+
+
 def test_money_arithmetic_has_no_floating_point_noise(spark):
     amounts = {"three_dimes": 0.3, "dime": 0.1, "nothing": 0.0, "speck": 1e-9, "two_specks": 2e-9, "thrice": 3}
     row = spark.range(1).withColumns({name: F.lit(value) for name, value in amounts.items()})

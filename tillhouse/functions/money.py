@@ -2,12 +2,13 @@
 
 Adding doubles gives a result that depends on row order, and casting each one to a decimal makes an aggregation more
 than three times slower. Amounts are therefore counted in *ticks*, whole ten-thousandths, and added as integers. The
-rare amount that is no whole number of ticks, or too large for one, is added in floating point beside them, so
-nothing is rounded away or left out.
+rare amount that is no whole number of ticks, or too large for one, is added as a wide decimal beside them. Only a total
+that no such decimal can hold, of 1e19 or with more than 18 places, is made in floating point. Nothing is left out.
 
 The functions take column names. The larger expressions are cached, since building one takes hundreds of JVM calls.
 """
 
+from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import Column
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 TICKS_PER_UNIT = 10_000.0
 
 _MAX_TICKS = 9e18
+_TICK = Decimal("0.0001")
+# One digit short of the widest decimal, so that Spark adds two of them without giving up a place.
+_WIDE = "decimal(37,18)"
 # Ticks are summed as a high and a low part, which leaves room in 64 bits for 2**43 rows in one group.
 _LOW_BITS = 20
 
@@ -33,10 +37,14 @@ def leftover(amount: str) -> Column:
     return F.when(ticks(amount).isNull(), F.col(amount))
 
 
-def join_amount(tick_sum: Column, leftover_sum: Column) -> Column:
-    """The amount that a sum of ticks and a sum of leftovers make together; null if both are null."""
-    exact = tick_sum.cast("double") / TICKS_PER_UNIT
-    return F.coalesce(exact + F.coalesce(leftover_sum, F.lit(0.0)), leftover_sum)
+def total_of_parts(tick_sum: Column, odd_amount: Column) -> Column:
+    """Aggregate: the amount that an aggregated sum of ticks and the rows' leftovers make; null if there are neither."""
+    wide = odd_amount.try_cast(_WIDE)
+    exact = (tick_sum * F.lit(_TICK)).try_cast(_WIDE) + F.try_sum(wide).try_cast(_WIDE)
+    all_held = F.bool_and(F.when(odd_amount.isNotNull(), wide.cast("double").eqNullSafe(odd_amount)))
+    whole, odd_sum = tick_sum.cast("double") / TICKS_PER_UNIT, F.sum(odd_amount)
+    only_odd = F.when(tick_sum.isNull(), F.try_sum(wide))
+    return F.coalesce(F.when(all_held, F.coalesce(exact, only_odd).cast("double")), whole + odd_sum, whole, odd_sum)
 
 
 @cache
@@ -44,7 +52,7 @@ def total(amount: str) -> Column:
     """Aggregate: the decimal sum of the non-null amounts as a double, or null if there are none."""
     high = F.sum(F.shiftright(ticks(amount), _LOW_BITS))
     low = F.sum(ticks(amount).bitwiseAND(2**_LOW_BITS - 1))
-    return join_amount(high.cast("decimal(20,0)") * 2**_LOW_BITS + low, F.sum(leftover(amount)))
+    return total_of_parts(high.cast("decimal(20,0)") * 2**_LOW_BITS + low, leftover(amount))
 
 
 def total_or_zero(amount: str) -> Column:

@@ -9,8 +9,8 @@ FINGERPRINT_SEPARATOR = "||"
 
 # ASCII white space other than the space itself, and the no-break space.
 _ODD_SPACE = r"[\t\n\x0B\f\r\xA0]"
-# A number format with room for the decimals of the smallest double.
-_POSITIONAL_FORMAT = "0.0" + "#" * 339
+# More zeros than any double has between its digits and the decimal point.
+_ZEROS = "0" * 330
 
 
 def single_spaced(text: Column) -> Column:
@@ -37,10 +37,16 @@ def row_fingerprint(columns: Sequence[str], blank_if_null: Collection[str] = ())
 
 
 def plain_decimal(number: Column) -> Column:
-    """A double as people write it: ``12.0`` and ``0.0004``, never ``4.0E-4``."""
+    """A double in its shortest form as people write it: ``12.0`` and ``0.0004``, never ``4.0E-4``."""
     text = number.cast("string")
-    positional = F.call_function("format_number", number, F.lit(_POSITIONAL_FORMAT))
-    return F.when(text.contains("E"), positional).otherwise(text)
+    shortest = F.format_string("%.16e", F.abs(number))
+    for places in (15, 14):
+        rounded = F.format_string(f"%.{places}e", F.abs(number))
+        shortest = F.when(rounded.cast("double") == F.abs(number), rounded).otherwise(shortest)
+    digits = F.regexp_replace(shortest, r"(\d)\.(\d+)e.*", f"{_ZEROS}$1$2\\{_ZEROS}")
+    point = F.substring_index(shortest, "e", -1).cast("int") + len(_ZEROS) + 2
+    positional = F.regexp_extract(F.overlay(digits, F.lit("."), point, 0), r"^0*(\d+\.\d(?:\d*[1-9])?)", 1)
+    return F.when(text.contains("E"), F.concat(F.when(number < 0, "-").otherwise(""), positional)).otherwise(text)
 
 
 def row_as_json() -> Column:
