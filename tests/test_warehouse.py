@@ -1,5 +1,6 @@
 """Stored tables and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import reopened, stopping_at
 from tillhouse.session import session_settings
 from tillhouse.sources import scratch
-from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 def ids(rows):
@@ -50,7 +51,7 @@ def test_a_warehouse_does_not_adopt_the_tables_of_another_folder(spark, warehous
     other = Warehouse(spark, str(tmp_path), warehouse.prefix)
     other.append("state.log", spark.range(5, 6))
     assert ids(other.create_if_absent("silver.numbers", spark.range(1).schema)) == []
-    assert ids(other.read_appended("state.log")) == [5]
+    assert ids(other.read("state.log")) == [5]
 
 
 def test_appended_tables_hold_exactly_the_committed_writes(spark, warehouse):
@@ -59,11 +60,29 @@ def test_appended_tables_hold_exactly_the_committed_writes(spark, warehouse):
         warehouse.append("state.log", failing_rows(spark))
     warehouse.append("state.log", spark.range(5, 6))
     for seen_by in (warehouse, reopened(warehouse)):
-        assert sorted(seen_by.read_appended("state.log").select("id", VERSION_COLUMN).collect()) == [
-            (0, 1),
-            (1, 1),
-            (5, 3),
-        ]
+        assert ids(seen_by.read("state.log")) == ids(spark.table(seen_by.identifier("state.log"))) == [0, 1, 5]
+
+
+def test_parts_are_replaced_one_by_one_and_only_unused_folders_are_superseded(spark, warehouse):
+    def in_parts(*numbers):
+        return spark.range(100).filter(F.col("id").isin(*numbers)).withColumn("part", F.floor(F.col("id") / 10))
+
+    warehouse.replace("state.tens", spark.range(1), "first")
+    warehouse.replace_parts("state.tens", in_parts(1, 11, 21), whole=True)
+    warehouse.replace_parts("state.tens", in_parts(12, 32))
+    for seen_by in (warehouse, reopened(warehouse)):
+        assert ids(seen_by.read("state.tens")) == ids(spark.table(seen_by.identifier("state.tens"))) == [1, 12, 21, 32]
+    unused = [folder.partition("/tens/")[2] for folder in warehouse.superseded("state.tens")]
+    assert unused == ["v000002.data/part=1", "v000001.first"]
+    assert len(warehouse.superseded("state.tens", keep_label="first")) == 1 and warehouse.tables() == ["state.tens"]
+
+
+def test_intermediate_tables_go_with_their_block_and_results_stay(spark):
+    with scratch.intermediates(spark) as keep:
+        step = keep(spark.range(3).repartition(1))
+        result, file = scratch.materialize(step), Path(step.inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and ids(result) == [0, 1, 2]
 
 
 def test_a_view_follows_its_table(spark, warehouse):
@@ -106,7 +125,7 @@ def test_the_root_may_hold_spaces_and_quotes(spark, tmp_path):
         warehouse.replace("gold.numbers", spark.range(rows))
         warehouse.append("state.log", spark.range(rows))
     assert ids(warehouse.read("gold.numbers")) == [0, 1]
-    assert ids(warehouse.read_appended("state.log")) == [0, 0, 1]
+    assert ids(warehouse.read("state.log")) == [0, 0, 1]
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark, tmp_path):

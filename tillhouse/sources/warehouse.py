@@ -2,14 +2,16 @@
 
 Every write goes to a new folder, ``<root>/<layer>/<table>/v<number>.<label>``, and the catalog is pointed at it once
 Spark has committed it. The folders alone say which version is current, so a new session finds the tables again even
-without a metastore. Nothing is ever overwritten or deleted.
+without a metastore. Nothing is ever overwritten or deleted; :meth:`Warehouse.superseded` lists what may be.
+
+A table can consist of named *parts*, which the catalog knows as its partitions. A write whose folder name ends in
+``.<part>`` replaces only the parts that it holds, and the others stay where earlier writes left them.
 """
 
 import logging
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,11 @@ from pyspark.sql.types import StructType
 from tillhouse.sources import filesystem
 from tillhouse.sources.scratch import scratch_folder
 
-VERSION_COLUMN = "table_version"
+PART_COLUMN = "part"
+# The name of the only part of a table that was written whole.
+WHOLE = "all"
 
-_VERSION_FOLDER = re.compile(r"v(\d+)\.([\w-]+)")
+_VERSION_FOLDER = re.compile(r"v(\d+)\.([\w-]+)(?:\.([\w-]+))?")
 _NO_LABEL = "data"
 
 log = logging.getLogger(__name__)
@@ -31,6 +35,7 @@ class Version(NamedTuple):
 
     number: int
     label: str
+    part: str | None
     path: str
 
 
@@ -46,7 +51,10 @@ class Warehouse:
         self.root = filesystem.qualified(spark, root)
         self.prefix = prefix
         # A catalog entry that someone else made may be out of date, or belong to a warehouse in another folder.
-        self._attached_paths: dict[str, str] = {}
+        self._attached: dict[str, dict[str, str]] = {}
+        # A committed write never changes, so its entries and schema are looked up once.
+        self._entries: dict[str, list[str]] = {}
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -76,15 +84,54 @@ class Warehouse:
         version = self.current(name)
         return version.label if version else None
 
+    def version(self, name: str, label: str) -> Version | None:
+        """The newest committed version of a table that carries the label, if there is one."""
+        return next((version for version in self._committed(name) if version.label == label), None)
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The folder of each part of a table as it stands."""
+        folders = {}
+        for version in self._committed(name):
+            folders = self._parts_of(version) | folders
+            if version.part is None:
+                break
+        return folders
+
+    def superseded(self, name: str, keep_label: str | None = None) -> list[str]:
+        """The folders that neither the table as it stands nor its version with ``keep_label`` needs.
+
+        They may be removed once the jobs that began to read them have ended.
+        """
+        current, needed, folders = self.current(name), set(self.parts(name).values()), []
+        for version in self._versions(name):
+            if current and version.number < current.number and version.label != keep_label:
+                own = set(self._parts_of(version).values())
+                folders += sorted(own - needed) if own & needed else [version.path]
+        return folders
+
+    def tables(self) -> list[str]:
+        """The names of all tables that have a committed version."""
+        layers = filesystem.list_names(self.spark, self.root)
+        names = (f"{layer}.{table}" for layer in layers for table in filesystem.list_names(self.spark, self.folder(layer)))
+        return sorted(filter(self.current, names))
+
     def read(self, name: str) -> DataFrame:
-        """A view, or the current version of a table. Later writes do not change the rows of a table already read."""
-        if version := self.current(name):
-            if self._attached_paths.get(name) != version.path:
-                self.attach(name, version.path)
-        elif name not in self._attached_paths and filesystem.exists(self.spark, self._initial_folder(name)):
+        """A view, or a table as it stands. Later writes do not change the rows of a table already read."""
+        parts = self.parts(name)
+        if parts.keys() - {WHOLE}:
+            schema = self._schema(self.current(name), *parts.values())
+            self._attach_parts(name, parts, schema)
+            return self.spark.read.schema(schema).parquet(*parts.values())
+        if parts and self._attached.get(name) != parts:
+            self.publish(name, self.current(name))
+        elif name not in self._attached and filesystem.exists(self.spark, self._initial_folder(name)):
             self.attach(name, self._initial_folder(name))
         return self.spark.table(self.identifier(name))
 
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of one write, whatever the catalog shows."""
+        return self.spark.read.schema(self._schema(version, version.path)).parquet(version.path)
+
     def attach(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Make a table show the Parquet files at ``path`` until it is replaced. They are never copied or changed."""
         identifier = self.identifier(name)
@@ -95,29 +142,37 @@ class Warehouse:
         else:
             self._make_room(name)
             self.spark.catalog.createTable(identifier, path, "parquet", schema)
-        self._attached_paths[name] = path
+        self._attached[name] = {WHOLE: path}
 
     def create_if_absent(self, name: str, schema: StructType) -> DataFrame:
         """Return a table, after creating it empty and with its layer if it does not exist."""
-        if name not in self._attached_paths and not self.current(name):
+        if name not in self._attached and not self.current(name):
             filesystem.make_folder(self.spark, self._initial_folder(name))
             self.attach(name, self._initial_folder(name), schema)
         return self.read(name)
 
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table and return it as stored. They may be derived from that table."""
-        self.attach(name, self._write(name, rows, label).path, rows.schema)
+        self.publish(name, self.stage(name, rows, label))
         return self.spark.table(self.identifier(name))
 
-    def append(self, name: str, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows to an append-only table, all or none of them. Read such a table with :meth:`read_appended`."""
-        self._write(name, rows, label)
-        self._attach_appended(name, rows.schema)
+    def stage(self, name: str, rows: DataFrame, label: str | None = None) -> Version:
+        """Write the next whole version of a table, but leave the catalog as it is."""
+        return self._write(name, rows, label)
 
-    def read_appended(self, name: str) -> DataFrame:
-        """All rows of an append-only table, with the number of the write that added each as ``table_version``."""
-        self._attach_appended(name)
-        return self.spark.table(self.identifier(name))
+    def publish(self, name: str, version: Version) -> None:
+        """Point the catalog at a version that was written whole."""
+        self.attach(name, version.path, self._schema(version, version.path))
+
+    def append(self, name: str, rows: DataFrame, label: str | None = None, part: str | None = None) -> DataFrame:
+        """Add rows to a table, all or none of them, and return it. If they name a ``part``, they replace that part."""
+        self._write(name, rows, label, part or uuid.uuid4().hex)
+        return self.read(name)
+
+    def replace_parts(self, name: str, rows: DataFrame, label: str | None = None, whole: bool = False) -> DataFrame:
+        """Replace at once the parts that the rows name in their column ``part``, or the whole table, and return it."""
+        self._write(name, rows, label, None if whole else "some", True)
+        return self.read(name)
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view and return it."""
@@ -154,35 +209,60 @@ class Warehouse:
         """Every write that was begun, newest first."""
         folder = self.folder(name)
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, folder)))
-        return sorted((Version(int(found[1]), found[2], f"{folder}/{found[0]}") for found in matches), reverse=True)
+        return sorted((Version(int(found[1]), found[2], found[3], f"{folder}/{found[0]}") for found in matches))[::-1]
 
     def _committed(self, name: str) -> Iterator[Version]:
-        return (found for found in self._versions(name) if filesystem.exists(self.spark, f"{found.path}/_SUCCESS"))
-
-    def _write(self, name: str, rows: DataFrame, label: str | None) -> Version:
+        return filter(self._committed_entries, self._versions(name))
+
+    def _committed_entries(self, version: Version) -> list[str]:
+        """The names in a write's folder; none unless it was committed."""
+        if not self._entries.get(version.path):
+            entries = filesystem.list_names(self.spark, version.path)
+            self._entries[version.path] = entries if "_SUCCESS" in entries else []
+        return self._entries[version.path]
+
+    def _parts_of(self, version: Version) -> dict[str, str]:
+        entries, prefix = self._committed_entries(version), f"{PART_COLUMN}="
+        if any(entry.endswith(".parquet") for entry in entries):
+            return {version.part or WHOLE: version.path}
+        return {entry.removeprefix(prefix): f"{version.path}/{entry}" for entry in entries if entry.startswith(prefix)}
+
+    def _schema(self, version: Version, *folders: str) -> StructType:
+        """A table's schema as of a version, read from its folders unless it is known."""
+        if version.path not in self._schemas:
+            self._schemas[version.path] = self.spark.read.parquet(*folders).schema
+        return self._schemas[version.path]
+
+    def _write(
+        self, name: str, rows: DataFrame, label: str | None, part: str | None = None, partitioned: bool = False
+    ) -> Version:
         number = 1 + max((version.number for version in self._versions(name)), default=0)
         label = label or _NO_LABEL
-        folder_name = f"v{number:06d}.{label}"
-        if not _VERSION_FOLDER.fullmatch(folder_name):
-            raise ValueError(f"A label holds only letters, digits, underscores and hyphens: {label!r}")
-        version = Version(number, label, f"{self.folder(name)}/{folder_name}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version.path)
+        found = _VERSION_FOLDER.fullmatch(f"v{number:06d}.{label}" + (f".{part}" if part else ""))
+        if not found or found[2] != label:
+            raise ValueError(f"Labels and parts hold only letters, digits, underscores and hyphens: {label}, {part}")
+        version = Version(number, label, part, f"{self.folder(name)}/{found[0]}")
+        writer = rows.write.partitionBy(PART_COLUMN) if partitioned else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version.path)
+        self._schemas[version.path] = (rows.drop(PART_COLUMN) if partitioned else rows).schema.toNullable()
         return version
 
-    def _attach_appended(self, name: str, schema: StructType | None = None) -> None:
-        """Give each committed write of an append-only table its partition in the catalog."""
-        identifier = self.identifier(name)
-        newest_attached = self._attached_paths.get(name)
-        missing = list(takewhile(lambda version: version.path != newest_attached, self._committed(name)))
-        if not missing:
-            return
-        if newest_attached is None:
-            columns = (schema or self.spark.read.parquet(missing[0].path).schema).toNullable().toDDL()
+    def _attach_parts(self, name: str, parts: dict[str, str], schema: StructType) -> None:
+        """Give each part its partition in the catalog."""
+        identifier, attached = self.identifier(name), self._attached.get(name, {})
+        if attached.keys() <= {WHOLE} or attached.keys() - parts.keys():
             self._make_room(name)
             self.spark.sql(
-                f"CREATE TABLE {identifier} ({columns}) USING parquet PARTITIONED BY ({VERSION_COLUMN} INT) LOCATION ?",
+                f"CREATE TABLE {identifier} ({schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({PART_COLUMN} STRING) LOCATION ?",
                 [self.folder(name)],
             )
-        partitions = " ".join(f"PARTITION ({VERSION_COLUMN} = {version.number}) LOCATION ?" for version in missing)
-        self.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {partitions}", [each.path for each in missing])
-        self._attached_paths[name] = missing[0].path
+            attached = {}
+        if new := [part for part in parts if part not in attached]:
+            partitions = " ".join(f"PARTITION ({PART_COLUMN} = '{part}') LOCATION ?" for part in new)
+            self.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {partitions}", [parts[part] for part in new])
+        for part in attached:
+            if attached[part] != parts[part]:
+                move = f"ALTER TABLE {identifier} PARTITION ({PART_COLUMN} = '{part}') SET LOCATION ?"
+                self.spark.sql(move, [parts[part]])
+        self._attached[name] = parts

@@ -1,8 +1,8 @@
-"""Turn a stream of bronze lines into a stored log of changes to the winning version of each line.
+"""Turn a stream of bronze lines into changes to the winning version of each line.
 
-A line's first version is logged with ``sign`` +1. When a better one arrives, it is logged with +1 and the one that it
-displaces with -1; a version that loses is not logged at all. The log is the stream's whole state. It needs no
-watermark, and recording a batch again changes nothing, because none of its rows can beat what is already there.
+A line's first version is a change with ``sign`` +1. When a better one arrives, it gets +1 and the one that it displaces
+-1; a version that loses is no change. The stream's whole state is a table of the current winners, partitioned by id, of
+which a batch reads and rewrites only the ranges that it touches. No watermark is needed.
 """
 
 from collections.abc import Callable
@@ -11,61 +11,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import add_derived_columns, clean_fields, latest_per_row_id, version_order
-from tillhouse.operators.ranking import first_per_group
-from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
+from tillhouse.operators.merge import merge_upsert
+from tillhouse.sources.id_ranges import open_ranges
+from tillhouse.sources.scratch import intermediates
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import catching_up, no_rows_like
 
 
-def _holders(log: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The current winners of the ids in a batch.
-
-    Ids rise over time, so their range lets the scan skip the log's files from before the oldest corrected line.
-    """
-    lowest, highest = bronze.agg(F.min("row_id"), F.max("row_id")).first()
-    in_range = log.filter((F.col("sign") == 1) & (F.col("row_id").between(lowest, highest) | F.isnull("row_id")))
-    contested = bronze.select(F.col("row_id").alias("contested_id")).distinct()
-    history = in_range.join(contested, F.col("row_id").eqNullSafe(F.col("contested_id")), "left_semi")
-    return first_per_group(history, ["row_id"], [F.desc(VERSION_COLUMN)]).drop(VERSION_COLUMN)
-
-
-def line_changes(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
-    """What a batch of bronze lines adds to the log."""
-    cleaned = clean_fields(bronze)
-    challengers = add_derived_columns(latest_per_row_id(cleaned)).withColumn("sign", F.lit(1))
-    if log is None:
-        return challengers
-
-    # An id has at most two rows here. In a tie the holder stays, and neither row is logged.
-    contest = Window.partitionBy("row_id").orderBy(*version_order(cleaned), "sign")
+def line_changes(challengers: DataFrame, winners: DataFrame) -> DataFrame:
+    """The changes that a batch's best versions make to the winners so far."""
+    contested = challengers.select(F.col("row_id").alias("contested_id"))
+    holders = winners.join(contested, F.col("row_id").eqNullSafe(F.col("contested_id")), "left_semi")
+    # An id has at most two rows here. In a tie the holder stays, and neither row is a change.
+    contest = Window.partitionBy("row_id").orderBy(*version_order(challengers), "sign")
     return (
-        challengers.unionByName(_holders(log, bronze).withColumn("sign", F.lit(-1)))
+        challengers.withColumn("sign", F.lit(1))
+        .unionByName(holders.withColumn("sign", F.lit(-1)))
         .withColumn("winning_sign", F.first("sign").over(contest))
         .filter(F.col("winning_sign") == 1)
         .drop("winning_sign")
     )
 
 
-def follow_line_changes(
-    bronze_stream: DataFrame, warehouse: Warehouse, log_table: str, apply_changes: Callable[[], None]
-) -> None:
-    """Log the changes of each batch in ``log_table``, and call ``apply_changes`` after each."""
-
-    def record(batch: DataFrame, _batch_id: int | None = None) -> None:
-        log = warehouse.read_appended(log_table) if warehouse.current(log_table) else None
-        warehouse.append(log_table, line_changes(batch, log))
-        apply_changes()
-
-    catching_up(bronze_stream, warehouse, log_table).foreachBatch(record).start().awaitTermination()
-    if not warehouse.current(log_table):
-        record(no_rows_like(bronze_stream))
+def with_sign(changes: DataFrame, sign: int) -> DataFrame:
+    """The lines that changes add (+1) or take away (-1)."""
+    return changes.filter(F.col("sign") == sign).drop("sign")
 
 
-def applied_label(log_version: int) -> str:
-    """The label of a table version that reflects the log up to this write."""
-    return f"changes-{log_version}"
+def follow_line_changes(
+    bronze_stream: DataFrame, warehouse: Warehouse, winners_table: str, apply_changes: Callable[[DataFrame, str], None]
+) -> None:
+    """Call ``apply_changes`` with each batch's changes and label, and then record its winners.
 
+    A batch that is repeated after a stop comes with the same label, by which ``apply_changes`` must skip what it has
+    already written. Until the winners are recorded it also comes with the same changes.
+    """
 
-def applied_through(warehouse: Warehouse, table: str) -> int:
-    """The last write to the log that a table reflects; 0 if it reflects none."""
-    kind, _, number = (warehouse.label(table) or "").partition("-")
-    return int(number) if kind == "changes" else 0
+    def record(batch: DataFrame, batch_id: int | str) -> None:
+        label = f"batch-{batch_id}"
+        with intermediates(batch.sparkSession) as keep:
+            challengers = keep(add_derived_columns(latest_per_row_id(clean_fields(batch))))
+            ranges = open_ranges(warehouse, winners_table, challengers.schema, challengers)
+            changes = keep(line_changes(challengers, ranges.rows))
+            apply_changes(changes, label)
+            ranges.rewrite(merge_upsert(ranges.rows, with_sign(changes, 1), ["row_id"], nulls_match=True), label)
+
+    catching_up(bronze_stream, warehouse, winners_table).foreachBatch(record).start().awaitTermination()
+    if not warehouse.current(winners_table):
+        record(no_rows_like(bronze_stream), "none")

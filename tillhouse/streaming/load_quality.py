@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.audits import count_violations
-from tillhouse.operators.cleaning import clean_fields
+from tillhouse.operators.cleaning import clean_fields, with_load_date
 from tillhouse.session import session_settings
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import catching_up
@@ -17,7 +17,7 @@ STATE_PARTITIONS = 4
 def load_quality(bronze: DataFrame) -> DataFrame:
     """Per ``load_date``, its rows and how many of them lack an id or a date or break a value rule. Repeats count."""
     return (
-        clean_fields(bronze)
+        clean_fields(with_load_date(bronze))
         .groupBy("load_date")
         .agg(
             F.count("*").alias("row_count"),

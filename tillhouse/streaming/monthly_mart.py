@@ -1,34 +1,36 @@
 """Keep the monthly mart current from a stream in which corrections replace earlier lines.
 
 Each batch adds its winning versions to running totals and takes the displaced ones out, so no line is ever totalled
-twice. Sums are kept in whole ticks beside counts of their values, which lets a displaced version vanish without trace.
+twice. Sums are kept in whole ticks beside counts of their values. The rare line with an amount that is no whole number
+of ticks keeps a row of its own among the totals. Either way, a displaced version vanishes without trace.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import join_amount, leftover, profit_margin, ticks
+from tillhouse.functions.money import leftover, profit_margin, ticks, total_of_parts
 from tillhouse.operators.marts import PRODUCT_LINE_BY_REGION
-from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
-from tillhouse.streaming.line_changes import applied_label, applied_through, follow_line_changes
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.line_changes import follow_line_changes
 
 MART_TABLE = "gold.agg_monthly_region_product"
-CHANGES_TABLE = "state.monthly_mart_changes"
+WINNERS_TABLE = "state.monthly_mart_winners"
 TOTALS_TABLE = "state.monthly_mart_totals"
 
 _GROUP = ("year_month", *PRODUCT_LINE_BY_REGION)
 _AMOUNTS = ("sales", "profit")
+_TOTALS_KEY = (*_GROUP, "odd_line")
 
 
 def _contributions(changes: DataFrame) -> DataFrame:
-    """What each logged change adds to, or takes from, its group's running totals."""
-    terms = {"units": F.col("quantity").cast("long")}
-    for amount in _AMOUNTS:
-        terms |= {f"{amount}_ticks": ticks(amount).cast("decimal(38,0)"), f"{amount}_rest": leftover(amount)}
+    """What each change adds to, or takes from, its group's running totals."""
+    terms = {"units": F.col("quantity").cast("long")} | {name: ticks(name).cast("decimal(38,0)") for name in _AMOUNTS}
+    leftovers = [leftover(name).alias(name) for name in _AMOUNTS]
     sign = F.col("sign")
     return changes.select(
         F.col("order_ym").alias("year_month"),
         *PRODUCT_LINE_BY_REGION,
+        F.when(F.coalesce(*leftovers).isNotNull(), F.struct("row_id", *leftovers)).alias("odd_line"),
         sign.alias("lines"),
         *((sign * term).alias(name) for name, term in terms.items()),
         *(F.when(term.isNotNull(), sign).alias(f"{name}_values") for name, term in terms.items()),
@@ -36,29 +38,29 @@ def _contributions(changes: DataFrame) -> DataFrame:
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in contributions.columns if name not in _GROUP]
-    return contributions.groupBy(*_GROUP).agg(*sums).filter(F.col("lines") > 0)
+    sums = [F.sum(name).alias(name) for name in contributions.columns if name not in _TOTALS_KEY]
+    return contributions.groupBy(*_TOTALS_KEY).agg(*sums).filter(F.col("lines") > 0)
 
 
 def _as_mart(totals: DataFrame) -> DataFrame:
-    def live(term: str) -> Column:
-        return F.when(F.col(f"{term}_values") > 0, F.col(term))
+    def live_sum(term: str) -> Column:
+        return F.sum(F.when(F.col(f"{term}_values") > 0, F.col(term)))
 
-    amounts = [join_amount(live(f"{amount}_ticks"), live(f"{amount}_rest")).alias(amount) for amount in _AMOUNTS]
-    return totals.select(*_GROUP, *amounts, live("units").alias("units")).withColumn("margin_pct", profit_margin())
+    amounts = [total_of_parts(live_sum(name), F.col("odd_line")[name]).alias(name) for name in _AMOUNTS]
+    mart = totals.groupBy(*_GROUP).agg(*amounts, live_sum("units").alias("units"))
+    return mart.withColumn("margin_pct", profit_margin())
 
 
 def stream_monthly_mart(bronze_stream: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update the stored mart after each batch of bronze lines, and return it."""
 
-    def update_mart() -> None:
-        label = applied_label(warehouse.current(CHANGES_TABLE).number)
-        applied = applied_through(warehouse, TOTALS_TABLE)
-        terms = _contributions(warehouse.read_appended(CHANGES_TABLE).filter(F.col(VERSION_COLUMN) > applied))
-        if applied:
-            terms = terms.unionByName(warehouse.read(TOTALS_TABLE))
-        totals = warehouse.replace(TOTALS_TABLE, _add_up(terms), label)
-        warehouse.replace(MART_TABLE, _as_mart(totals), label)
+    def update_mart(changes: DataFrame, label: str) -> None:
+        if warehouse.label(TOTALS_TABLE) != label:
+            terms = _contributions(changes)
+            if warehouse.current(TOTALS_TABLE):
+                terms = terms.unionByName(warehouse.read(TOTALS_TABLE))
+            warehouse.replace(TOTALS_TABLE, _add_up(terms), label)
+        warehouse.replace(MART_TABLE, _as_mart(warehouse.read(TOTALS_TABLE)), label)
 
-    follow_line_changes(bronze_stream, warehouse, CHANGES_TABLE, update_mart)
+    follow_line_changes(bronze_stream, warehouse, WINNERS_TABLE, update_mart)
     return warehouse.read(MART_TABLE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources.tables import small_table
-from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 def catching_up(stream: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
@@ -24,13 +24,13 @@ def append_each_batch(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if warehouse.label(table) != label:
+        if not warehouse.version(table, label):
             warehouse.append(table, transform(batch), label)
 
     catching_up(stream, warehouse, table).foreachBatch(append).start().awaitTermination()
     if not warehouse.current(table):
         warehouse.append(table, transform(no_rows_like(stream)))
-    return warehouse.read_appended(table).drop(VERSION_COLUMN)
+    return warehouse.read(table)
 
 
 def no_rows_like(stream: DataFrame) -> DataFrame:

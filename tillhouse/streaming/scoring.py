@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.ml.profit_classifier import ProfitModel
-from tillhouse.operators.cleaning import clean_fields
+from tillhouse.operators.cleaning import clean_fields, with_load_date
 from tillhouse.operators.sizing import spread
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import append_each_batch
@@ -16,7 +16,7 @@ def stream_profit_scoring(bronze_stream: DataFrame, warehouse: Warehouse, model_
     model = ProfitModel.load(warehouse.spark, model_folder)
 
     def score(batch: DataFrame) -> DataFrame:
-        scored = model.score(clean_fields(spread(batch)))
+        scored = model.score(clean_fields(spread(with_load_date(batch))))
         return scored.select("row_id", "load_date", "label", "probability", "prediction")
 
     return append_each_batch(bronze_stream, warehouse, SCORED_ARRIVALS_TABLE, score)

@@ -1,78 +1,32 @@
-"""Keep silver current from a stream of bronze lines, with the outcome of the batch merge.
-
-Rewriting a large Parquet table for every small batch would cost far more than the batch itself. Streamed silver is
-therefore stored in two parts, a snapshot and the changes since, and ``silver.sales_lines`` shows the one overlaid with
-the other. Each batch is visible there as soon as its changes are committed. Once they have grown to a set share of the
-snapshot they are folded into it, so the cost of writing stays in proportion to the stream.
-"""
+"""Keep the stored silver table current from a stream of bronze lines, with the outcome of the batch merge."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.schemas import SILVER_COLUMNS, SILVER_SCHEMA, SILVER_TABLE
-from tillhouse.sources.warehouse import VERSION_COLUMN, Warehouse
-from tillhouse.streaming.line_changes import applied_label, applied_through, follow_line_changes
-
-SNAPSHOT_TABLE = "silver.sales_lines_snapshot"
-CHANGES_TABLE = "silver.sales_lines_changes"
-FOLD_SHARE = 0.3
-
-_OVERLAY = """
-WITH winners AS (
-    SELECT {columns} FROM (
-        SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY {version} DESC) AS age
-        FROM {changes} WHERE sign = 1 AND ({selection})
-    ) WHERE age = 1
-)
-SELECT {columns} FROM {snapshot} LEFT ANTI JOIN winners USING (row_id)
-UNION ALL
-SELECT {columns} FROM winners
-"""
-
-
-def _overlay(warehouse: Warehouse, selection: str) -> str:
-    return _OVERLAY.format(
-        columns=", ".join(SILVER_COLUMNS),
-        version=VERSION_COLUMN,
-        changes=warehouse.identifier(CHANGES_TABLE),
-        snapshot=warehouse.identifier(SNAPSHOT_TABLE),
-        selection=selection,
-    )
-
-
-def _unfolded(warehouse: Warehouse) -> str:
-    return f"{VERSION_COLUMN} > {applied_through(warehouse, SNAPSHOT_TABLE)}"
+from tillhouse.operators.merge import merge_upsert
+from tillhouse.schemas import SILVER_SCHEMA, SILVER_TABLE
+from tillhouse.sources.id_ranges import open_ranges
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.line_changes import follow_line_changes, with_sign
 
+WINNERS_TABLE = "state.silver_winners"
 
-def read_streamed_silver(warehouse: Warehouse) -> DataFrame:
-    """Silver as of the last committed batch. This also publishes it under its name, as a new session needs."""
-    warehouse.create_if_absent(SNAPSHOT_TABLE, SILVER_SCHEMA)
-    warehouse.read_appended(CHANGES_TABLE)
-    return warehouse.publish_view(SILVER_TABLE, _overlay(warehouse, f"{_unfolded(warehouse)} OR row_id IS NULL"))
 
+def stream_silver_upsert(bronze_stream: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge each batch into the id ranges of silver that it changes, and return silver.
 
-def _fold(warehouse: Warehouse) -> DataFrame:
-    """Merge the waiting changes into the snapshot, and return it.
-
-    The stream's line without an id stays out: in the snapshot, a better one could no longer find and replace it.
-    """
-    merged = warehouse.spark.sql(_overlay(warehouse, f"{_unfolded(warehouse)} AND row_id IS NOT NULL"))
-    return warehouse.replace(SNAPSHOT_TABLE, merged, applied_label(warehouse.current(CHANGES_TABLE).number))
-
-
-def stream_silver_upsert(bronze_stream: DataFrame, warehouse: Warehouse, fold_share: float = FOLD_SHARE) -> DataFrame:
-    """Update silver after each batch of bronze lines, and return it.
-
-    To start from existing lines, store them as ``SNAPSHOT_TABLE`` once, or attach them as that before every run. The
-    stream must be the only writer of its warehouse's silver.
+    This is the table that the batch job merges into, so the two can take turns; they must not run at the same time.
     """
-    snapshot_rows = warehouse.create_if_absent(SNAPSHOT_TABLE, SILVER_SCHEMA).count()
-
-    def update_silver() -> None:
-        nonlocal snapshot_rows
-        waiting = warehouse.read_appended(CHANGES_TABLE).filter(_unfolded(warehouse)).count()
-        if waiting > fold_share * snapshot_rows:
-            snapshot_rows = _fold(warehouse).count()
-        read_streamed_silver(warehouse)
 
-    follow_line_changes(bronze_stream, warehouse, CHANGES_TABLE, update_silver)
-    return read_streamed_silver(warehouse)
+    def update_silver(changes: DataFrame, label: str) -> None:
+        if warehouse.version(SILVER_TABLE, label):
+            return
+        gained, lost = (with_sign(changes, sign).to(SILVER_SCHEMA) for sign in (1, -1))
+        ranges = open_ranges(warehouse, SILVER_TABLE, SILVER_SCHEMA, gained)
+        # No key tells the stream's line without an id from the others, so it is taken out by its values.
+        unnamed = ranges.rows.filter(F.isnull("row_id")).exceptAll(lost.filter(F.isnull("row_id")))
+        merged = merge_upsert(ranges.rows.filter(F.isnotnull("row_id")), gained, ["row_id"])
+        ranges.rewrite(merged.unionByName(unnamed), label)
+
+    follow_line_changes(bronze_stream, warehouse, WINNERS_TABLE, update_silver)
+    return warehouse.read(SILVER_TABLE)
