@@ -5,10 +5,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_same_rows, frame, silver_frame
+from tests.support import NO_BROADCAST, assert_same_rows, frame, reopened, silver_frame, stopping_at
 from tillhouse.operators import audits, marts, star
 from tillhouse.operators.validation import ColumnTests, run_column_tests, table_row_counts
-from tillhouse.plans.gold import GoldBuild, gold, gold_inventory
+from tillhouse.plans.gold import GoldBuild, gold, gold_inventory, read_gold_star
 from tillhouse.plans.quality import FINDINGS_TABLE, audit_gold
 from tillhouse.queries.gold import dim_customer
 from tillhouse.queries.inputs import WAREHOUSE_SETTING
@@ -63,6 +63,20 @@ def test_a_rebuild_replaces_everything_even_with_nothing(spark, warehouse, ambig
     assert list(sizes.values()) == [(0, None)] * 12
 
 
+def test_a_build_that_stops_before_its_fact_leaves_the_earlier_star_standing(spark, warehouse):
+    lines = [{"row_id": number, "customer_id": str(number)} for number in range(30)]
+    GoldBuild(warehouse, silver_frame(spark, *lines[:10])).everything()
+    with stopping_at(gold("fact_sales")):
+        GoldBuild(warehouse, silver_frame(spark, *lines)).everything()
+    standing = read_gold_star(reopened(warehouse))
+    pairs = [(standing.fact, standing.dimensions[star.CUSTOMER])]
+    for prefix in ("", "v_"):
+        pairs.append([spark.table(warehouse.identifier(gold(prefix + name))) for name in ("fact_sales", "dim_customer")])
+    for fact, customers in pairs:
+        joined = fact.join(customers, "customer_sk").select("row_id", "customer_id")
+        assert_same_rows(joined, [(number, str(number)) for number in range(10)])
+
+
 def test_a_named_job_replaces_its_table_in_the_standing_warehouse(spark, data_dir, tmp_path):
     with session_settings(spark, {WAREHOUSE_SETTING: str(tmp_path)}):
         first, second = dim_customer(spark, data_dir), dim_customer(spark, data_dir)

@@ -1,7 +1,13 @@
-"""The gold job: rebuild the star, the marts and the serving views from silver."""
+"""The gold job: rebuild the star, the marts and the serving views from silver.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+Every build renumbers the keys, so a dimension fits only the fact of its own build. All tables of a build therefore
+carry one label, and the fact is written last: its label says which build stands, and readers take the rest by it.
+"""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -20,6 +26,7 @@ STAR_KEYS = {dimension.table: dimension.key for dimension in DIMENSIONS} | {
 }
 MONTHLY_MART = "agg_monthly_region_product"
 LIFETIME_MART = "agg_customer_lifetime"
+GOLD_TABLES = (*STAR_KEYS, MONTHLY_MART, LIFETIME_MART)
 
 
 def gold(name: str) -> str:
@@ -36,10 +43,10 @@ class GoldBuild:
 
     warehouse: Warehouse
     silver: DataFrame
-    label: str | None = None
+    label: str = field(default_factory=lambda: f"build-{uuid.uuid4().hex}")
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        """One of the four entity dimensions."""
+        """One of the four entity dimensions by itself. The standing star and its views keep their own."""
         return self._store(dimension.table, lambda: star.build_dimension(self.silver, dimension))
 
     def calendar(self) -> DataFrame:
@@ -48,9 +55,7 @@ class GoldBuild:
 
     def star(self, one_per_line: bool = False) -> Star:
         """The four entity dimensions, and then the fact from their stored keys."""
-        dimensions = dict(zip(DIMENSIONS, map_concurrently(self.warehouse.spark, self.dimension, DIMENSIONS)))
-        fact = self._store("fact_sales", lambda: star.fact_sales(self.silver, dimensions, one_per_line))
-        return Star(fact, dimensions)
+        return self._commit_star([], one_per_line)
 
     def monthly_mart(self) -> DataFrame:
         """The mart by month, region and product line."""
@@ -62,27 +67,58 @@ class GoldBuild:
 
     def star_and_calendar(self) -> None:
         """The six keyed tables."""
-        self._side_by_side([self.star, self.calendar])
+        self._commit_star([self.calendar])
 
     def everything(self) -> None:
         """All eight tables, and then the six views."""
-        self._side_by_side([self.star, self.calendar, self.monthly_mart, self.lifetime_mart])
-        for table in STAR_KEYS:
-            self.warehouse.publish_view(gold(f"v_{table}"), f"SELECT * FROM {self.warehouse.identifier(gold(table))}")
+        self._commit_star([self.calendar, self.monthly_mart, self.lifetime_mart])
+        map_concurrently(self.warehouse.spark, self._serve, STAR_KEYS)
+
+    def _commit_star(self, beside: list[Callable[[], DataFrame]], one_per_line: bool = False) -> Star:
+        """Write the dimensions and the tables ``beside`` them, then the fact, and only then show the star."""
+        steps = [partial(self._stage, each.table, partial(star.build_dimension, self.silver, each)) for each in DIMENSIONS]
+        dimensions = dict(zip(DIMENSIONS, map_concurrently(self.warehouse.spark, call, steps + beside)))
+        fact = self._stage("fact_sales", lambda: star.fact_sales(self.silver, dimensions, one_per_line))
+        for table in [*(dimension.table for dimension in DIMENSIONS), "fact_sales"]:
+            self.warehouse.publish(gold(table), self.warehouse.version(gold(table), self.label))
+        return Star(fact, dimensions)
 
-    def _side_by_side(self, steps: Sequence[Callable[[], object]]) -> None:
-        map_concurrently(self.warehouse.spark, call, steps)
+    def _serve(self, table: str) -> None:
+        folder = self.warehouse.version(gold(table), self.label).path.replace("`", "``")
+        self.warehouse.publish_view(gold(f"v_{table}"), f"SELECT * FROM parquet.`{folder}`")
+
+    def _stage(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        version = self.warehouse.version(gold(table), self.label)
+        return self.warehouse.read_version(version or self.warehouse.stage(gold(table), build(), self.label))
 
     def _store(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if self.label and self.warehouse.label(gold(table)) == self.label:
+        if self.warehouse.label(gold(table)) == self.label:
             return self.warehouse.read(gold(table))
         return self.warehouse.replace(gold(table), build(), self.label)
 
 
+def standing_build(warehouse: Warehouse) -> str | None:
+    """The label of the last build that got as far as its fact."""
+    return warehouse.label(gold("fact_sales"))
+
+
+def read_gold(warehouse: Warehouse, *tables: str) -> dict[str, DataFrame]:
+    """Tables of the build that stands, even while another is under way or after one has stopped."""
+    label = standing_build(warehouse)
+    versions = {table: warehouse.version(gold(table), label) for table in tables}
+    if missing := [table for table, version in versions.items() if not version]:
+        raise LookupError(f"{warehouse.root} has no finished gold build with {', '.join(missing)}.")
+    return {table: warehouse.read_version(version) for table, version in versions.items()}
+
+
+def as_star(tables: dict[str, DataFrame]) -> Star:
+    """The star among the tables of one build."""
+    return Star(tables["fact_sales"], {dimension: tables[dimension.table] for dimension in DIMENSIONS})
+
+
 def read_gold_star(warehouse: Warehouse) -> Star:
-    """The stored star."""
-    dimensions = {dimension: warehouse.read(gold(dimension.table)) for dimension in DIMENSIONS}
-    return Star(warehouse.read(gold("fact_sales")), dimensions)
+    """The star of the build that stands."""
+    return as_star(read_gold(warehouse, "fact_sales", *(dimension.table for dimension in DIMENSIONS)))
 
 
 def gold_inventory(warehouse: Warehouse) -> DataFrame:
@@ -92,8 +128,9 @@ def gold_inventory(warehouse: Warehouse) -> DataFrame:
         *((mart, "table", F.lit(None).cast("long")) for mart in (MONTHLY_MART, LIFETIME_MART)),
         *((f"v_{table}", "view", F.col(key)) for table, key in STAR_KEYS.items()),
     ]
+    tables = read_gold(warehouse, *GOLD_TABLES)
     return stack(
-        warehouse.read(gold(name)).agg(
+        (tables[name] if kind == "table" else warehouse.read(gold(name))).agg(
             F.lit(name).alias("object_name"),
             F.lit(kind).alias("kind"),
             F.count("*").alias("row_count"),

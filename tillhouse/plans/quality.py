@@ -10,7 +10,7 @@ from tillhouse.operators.audits import reconcile_line_counts, repeated_natural_k
 from tillhouse.operators.joins import stack
 from tillhouse.operators.star import CUSTOMER, ORDER, PRODUCT, REGION
 from tillhouse.operators.validation import ColumnTests, run_column_tests
-from tillhouse.plans.gold import gold, read_gold_star
+from tillhouse.plans.gold import read_gold, read_gold_star
 from tillhouse.sources.warehouse import Warehouse
 
 TEST_RESULTS_TABLE = "quality.schema_tests"
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 def run_gold_tests(warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Evaluate ``GOLD_TESTS``, store the results and warn of each failing test."""
-    tables = {table: warehouse.read(gold(table)) for table in GOLD_TESTS}
+    tables = read_gold(warehouse, *GOLD_TESTS)
     results = warehouse.replace(TEST_RESULTS_TABLE, run_column_tests(tables, GOLD_TESTS), label)
     outcomes = results.collect()
     log.info("%d of %d schema tests passed", sum(outcome.passed for outcome in outcomes), len(outcomes))
