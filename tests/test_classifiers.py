@@ -90,6 +90,13 @@ def test_a_saved_model_scores_nulls_and_unseen_categories_as_before(spark, tmp_p
     assert_same_rows(scored, model.score(arrivals))
 
 
+def test_losses_in_only_the_largest_sales_are_found(spark):
+    lines = silver_frame(spark, *({"sales": 1.003**n, "profit": 4939.5 - n} for n in range(5_000)))
+    scored = fit_profit_model(lines, category_codes(lines), boosted_trees(FEW_TREES)).score(lines)
+    outcomes = {(label, found): n for label, found, n in scored.groupBy("label", "prediction").count().collect()}
+    assert outcomes[0, 0] >= 50 and outcomes.get((1, 0), 0) <= 10
+
+
 def test_a_model_that_saw_one_label_predicts_it_and_credits_no_feature(spark):
     lines = silver_frame(spark, {"sales": 1.0}, {"sales": 2.0})
     model = fit_profit_model(lines, category_codes(lines), boosted_trees(FEW_TREES))

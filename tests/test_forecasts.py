@@ -116,6 +116,14 @@ def test_boosted_forecasts_of_very_short_series(spark, warehouse):
     assert warehouse.read("gold.forecast_by_category").isEmpty()
 
 
+def test_the_boosted_forecast_continues_each_seasonal_series(spark, warehouse):
+    season = [10.0, 80.0, 30.0, 120.0, 50.0, 20.0, 110.0, 40.0, 90.0, 60.0, 100.0, 70.0]
+    series = monthly(season * 3 + season[:3], category="a") + monthly(season * 3 + season[:5], category="b")
+    published = publish_forecast(warehouse, silver_frame(spark, *series), ["category"], Boosting(depth=6, trees=4))
+    found = {row.category: (row.forecast_month, row.forecast_sales) for row in published.collect()}
+    assert found == {"a": ("2023-04", pytest.approx(120, abs=3)), "b": ("2023-06", pytest.approx(20, abs=3))}
+
+
 def test_a_boosted_backtest_without_training_months_predicts_nothing(spark, warehouse):
     backtest = backtest_boosted(silver_frame(spark, *monthly([1.0, 2.0])), FEW_TREES)
     assert report_backtest(warehouse, "short", backtest).collect() == [(2020, 1, 1.0, 2.0, "test", 0, None, None, None)]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -24,46 +25,56 @@ from tillhouse.sources.scratch import materialize
 FORECAST_BOOSTING = Boosting(depth=5)
 
 
-def add_boosted_prediction(months: DataFrame, in_fit: Column, features: Sequence[str], boosting: Boosting) -> DataFrame:
-    """Add ``predicted`` from one model that is fitted on the rows that meet ``in_fit``; null if there are none."""
+def add_boosted_prediction(
+    months: DataFrame, in_fit: Column, features: Sequence[str], boosting: Boosting, model_folder: str | None = None
+) -> DataFrame:
+    """Add ``predicted`` from one model that is fitted on the rows that meet ``in_fit``; null if there are none.
+
+    Given a new ``model_folder``, the model is saved there and the predictions are those of the saved model.
+    """
     examples = training_set(months.filter(in_fit))
     if examples is None:
         return months.withColumn("predicted", F.lit(None).cast("double"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regressor = GBTRegressor(labelCol=TARGET, predictionCol="predicted", **boosting.spark_parameters())
-    return regressor.fit(assembler.transform(examples)).transform(assembler.transform(months)).drop("features")
+    model = Pipeline(stages=[assembler, regressor]).fit(examples)
+    if model_folder:
+        model.save(model_folder)
+        model = PipelineModel.load(model_folder)
+    return model.transform(months).drop("features")
 
 
-def backtest_boosted(lines: DataFrame, boosting: Boosting = FORECAST_BOOSTING) -> DataFrame:
+def backtest_boosted(
+    lines: DataFrame, boosting: Boosting = FORECAST_BOOSTING, model_folder: str | None = None
+) -> DataFrame:
     """Actual and predicted next-month sales for every month, from a fit on the training months alone.
 
     ``time_index`` counts the months of each split from 0, as the axis of a chart.
     """
     months = materialize(forecast_training_frame(lines))
     indexed = months.withColumn("time_index", F.row_number().over(in_time_order("split")) - 1)
-    return add_boosted_prediction(indexed, ~is_test(), SERIES_FEATURES, boosting).withColumnRenamed(TARGET, "actual")
+    scored = add_boosted_prediction(indexed, ~is_test(), SERIES_FEATURES, boosting, model_folder)
+    return scored.withColumnRenamed(TARGET, "actual")
 
 
-def forecast_boosted(lines: DataFrame, keys: Sequence[str] = (), boosting: Boosting = FORECAST_BOOSTING) -> DataFrame:
-    """Per series, the forecast for the month after its latest; null for a series of a single month.
+def forecast_boosted(
+    lines: DataFrame, keys: Sequence[str] = (), boosting: Boosting = FORECAST_BOOSTING, model_folder: str | None = None
+) -> DataFrame:
+    """Per series, the model's forecast for the month after its latest; null for a series of a single month.
 
-    One model serves all series and is told their keys. Its trees can add up to a figure unlike any that they have
-    seen, so forecasts are held within the range of the past targets, widened by half on either side.
+    One model serves all series and is told their keys.
     """
     months = materialize(next_month_target(monthly_sales_series(lines, keys), keys))
-    lowest, highest = (F.lit(bound).cast("double") for bound in months.agg(F.min(TARGET), F.max(TARGET)).first())
-    slack = (highest - lowest) / 2
-    plausible = F.least(F.greatest("predicted", lowest - slack), highest + slack)
-
     if keys:
         months = encode_categories(months, category_codes(months, keys), keys)
     counted = months.withColumn("examples", F.count(TARGET).over(Window.partitionBy(*keys)))
-    scored = add_boosted_prediction(counted, F.isnotnull(TARGET), [*SERIES_FEATURES, *map(code_column, keys)], boosting)
+    features = [*SERIES_FEATURES, *map(code_column, keys)]
+    scored = add_boosted_prediction(counted, F.isnotnull(TARGET), features, boosting, model_folder)
     return scored.filter(F.isnull(TARGET)).select(
         *keys,
         month_label("year", "month").alias("last_month"),
         month_label("year", "month", months_later=1).alias("forecast_month"),
         F.col("sales").alias("last_sales"),
         "examples",
-        F.when(F.col("examples") > 0, plausible).alias("forecast_sales"),
+        F.when(F.col("examples") > 0, F.col("predicted")).alias("forecast_sales"),
     )

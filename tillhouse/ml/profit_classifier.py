@@ -1,16 +1,11 @@
-"""Classifiers that tell profitable lines from the others.
-
-Numeric features are cut at their quantiles, and lines that then look alike are counted into one weighted example.
-The lines are read a few times only; the hundreds of passes of a fit go over the examples, whose number levels off
-however many lines there are.
-"""
+"""Classifiers that tell profitable lines from the others, fitted with Spark ML on one example per line."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +16,13 @@ from tillhouse.ml.training import Boosting, training_set
 from tillhouse.sources.tables import small_table
 
 CLASSIFIER_BOOSTING = Boosting(depth=6)
-# Quantities and discounts take few values, so fine quantiles keep them apart at no cost.
-QUANTILES = {"sales": 32, "quantity": 64, "discount": 200}
 
 Learner = Sequence[Estimator | Transformer]
 
-_BINS = [f"{name}_bin" for name in NUMERIC_FEATURES]
 _CODES = [code_column(name) for name in CATEGORICAL_FEATURES]
-_WEIGHT = "lines"
+_RAW_FEATURES = [*NUMERIC_FEATURES, *_CODES]
+# Smooth and rising, but so flat far out that absurd values cannot pull a linear model.
+_SQUASHED = {"sales": "asinh", "quantity": "asinh", "discount": "tanh"}
 # Says that there are two classes even when the examples show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -36,28 +30,28 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def boosted_trees(boosting: Boosting = CLASSIFIER_BOOSTING) -> Learner:
     """Gradient-boosted trees that take the category codes as ordered numbers."""
     return [
-        VectorAssembler(inputCols=_BINS + _CODES, outputCol="features"),
-        GBTClassifier(weightCol=_WEIGHT, **boosting.spark_parameters()),
+        VectorAssembler(inputCols=_RAW_FEATURES, outputCol="features"),
+        GBTClassifier(**boosting.spark_parameters()),
     ]
 
 
-def random_forest(trees: int = 40, depth: int = 8, seed: int = SEED) -> Learner:
+def random_forest(trees: int = 40, depth: int = 8, seed: int = SEED, bins: int = Boosting.bins) -> Learner:
     """A random forest that takes the category codes as ordered numbers."""
     return [
-        VectorAssembler(inputCols=_BINS + _CODES, outputCol="features"),
-        RandomForestClassifier(
-            weightCol=_WEIGHT, numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
-        ),
+        VectorAssembler(inputCols=_RAW_FEATURES, outputCol="features"),
+        RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, featureSubsetStrategy="0.5", seed=seed),
     ]
 
 
 def logistic_regression(penalty: float = 0.001) -> Learner:
-    """Logistic regression on unordered categories and on quantile ranks, which outliers cannot pull."""
+    """Logistic regression on unordered categories and on smoothly squashed numbers."""
+    squashed = ", ".join(f"{function}({name}) AS {name}_squashed" for name, function in _SQUASHED.items())
     indicators = [f"{name}_indicators" for name in CATEGORICAL_FEATURES]
     return [
+        SQLTransformer(statement=f"SELECT *, {squashed} FROM __THIS__"),
         OneHotEncoder(inputCols=_CODES, outputCols=indicators, handleInvalid="keep"),
-        VectorAssembler(inputCols=_BINS + indicators, outputCol="features"),
-        LogisticRegression(weightCol=_WEIGHT, regParam=penalty),
+        VectorAssembler(inputCols=[f"{name}_squashed" for name in _SQUASHED] + indicators, outputCol="features"),
+        LogisticRegression(regParam=penalty),
     ]
 
 
@@ -94,20 +88,7 @@ class ProfitModel:
 
 def fit_profit_model(lines: DataFrame, codes: DataFrame, learner: Learner) -> ProfitModel:
     """Fit a classifier on all of ``lines``. Raises ``ValueError`` if there are none."""
-    if lines.isEmpty():
+    examples = training_set(add_profit_features(lines, codes).select(*_RAW_FEATURES, "label"))
+    if examples is None:
         raise ValueError("There are no lines to train on.")
-    encoded = add_profit_features(lines, codes)
-    bins = QuantileDiscretizer(
-        inputCols=list(NUMERIC_FEATURES),
-        outputCols=_BINS,
-        numBucketsArray=[QUANTILES[name] for name in NUMERIC_FEATURES],
-    ).fit(lines.fillna(0, NUMERIC_FEATURES))
-    # The cast drops the metadata that would make trees take the bins as unordered categories.
-    ordered_bins = [F.col(name).cast("int").alias(name) for name in _BINS]
-    examples = (
-        bins.transform(encoded)
-        .groupBy(*ordered_bins, *_CODES, "label")
-        .agg(F.count("*").cast("double").alias(_WEIGHT))
-    )
-    fitted = Pipeline(stages=list(learner)).fit(training_set(examples).withMetadata("label", _TWO_CLASSES))
-    return ProfitModel(codes, PipelineModel([bins, *fitted.stages]))
+    return ProfitModel(codes, Pipeline(stages=list(learner)).fit(examples.withMetadata("label", _TWO_CLASSES)))

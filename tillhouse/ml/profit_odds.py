@@ -2,39 +2,29 @@
 
 The figures are read as findings, so the fit runs to convergence. With an intercept beside an indicator for every
 region the loss is nearly flat in one direction, where quasi-Newton solvers stall. Newton's method is not troubled by
-that and needs fewer than ten passes, each one aggregation over the counted combinations of the features.
+that and needs fewer than ten passes, each one aggregation over the counted combinations of the features. The
+regions' weights stay in a table, since free text can make them many; only a system in the shared terms is collected.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.ml.features import profit_label
 from tillhouse.operators.joins import Lookup, join_lookups
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Store, intermediates, materialize
 from tillhouse.sources.tables import small_table
 
 PENALTY = 0.0005
 TOLERANCE = 1e-7
 MAX_PASSES = 100
 
-# The terms that all lines share. In a vector of weights they come first, followed by one term per region.
+# The terms that all lines share. Each region adds one of its own.
 _SHARED_TERMS = ("intercept", "discount", "ship_days")
-_SHARED = len(_SHARED_TERMS)
+_SHARED = range(len(_SHARED_TERMS))
 _RESULT = "term string, odds_ratio double"
 
 
-class _Derivatives(NamedTuple):
-    """The mean loss and, for each region's lines, their share of its gradient and Hessian in the shared terms."""
-
-    loss: float
-    gradients: np.ndarray
-    hessians: np.ndarray
-
-
 def profit_odds(silver: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """``(term, odds_ratio)`` of a logistic model with an L2 ``penalty`` on all weights but the intercept.
 
@@ -43,69 +33,67 @@ def profit_odds(silver: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """
     usable = silver.dropna(subset=["profit", "region", "ship_days"]).filter(F.col("discount").between(0, 1))
     features = [(F.col("discount") * 10).alias("discount"), "ship_days", "region"]
-    examples = materialize(usable.groupBy(*features, profit_label().alias("label")).agg(F.count("*").alias("lines")))
-
-    lines, profitable = examples.agg(F.sum("lines"), F.sum(F.col("lines") * F.col("label"))).first()
-    if not profitable or profitable == lines:
-        return small_table(silver.sparkSession, [], _RESULT)
-
-    regions = sorted(row.region for row in examples.select("region").distinct().collect())
-    start = np.zeros(_SHARED + len(regions))
-    start[0] = np.log(profitable / (lines - profitable))
-    weights = _minimise(_differentiator(examples, regions, lines), start, penalty)
-    terms = [*_SHARED_TERMS, *(f"region={region}" for region in regions)]
-    return small_table(silver.sparkSession, list(zip(terms, np.exp(weights))), _RESULT)
-
-
-def _differentiator(examples: DataFrame, regions: Sequence[str], lines: int) -> Callable[[np.ndarray], _Derivatives]:
-    """A function that makes one pass. The weights enter as a table, so every pass reuses the same generated code."""
+    spark = silver.sparkSession
+    with intermediates(spark) as keep:
+        examples = keep(usable.groupBy(*features, profit_label().alias("label")).agg(F.count("*").alias("lines")))
+        lines, profitable = examples.agg(F.sum("lines"), F.sum(F.col("lines") * F.col("label"))).first()
+        if not profitable or profitable == lines:
+            return small_table(spark, [], _RESULT)
+        start = np.array([np.log(profitable / (lines - profitable)), 0, 0])
+        shared, regions = _minimise(examples.withColumn("share", F.col("lines") / lines), start, penalty, keep)
+        region_odds = regions.select(F.concat(F.lit("region="), "region"), F.exp("weight"))
+        return materialize(small_table(spark, list(zip(_SHARED_TERMS, np.exp(shared))), _RESULT).union(region_odds))
+
+
+def _region_derivatives(examples: DataFrame, shared: np.ndarray, regions: DataFrame, penalty: float) -> DataFrame:
+    """Per region: its part of the loss, of the shared terms' gradient and Hessian, and its own slope and curvature."""
     terms = [F.lit(1.0), F.col("discount"), F.col("ship_days")]
-    logit = sum(F.col("weights")[index] * term for index, term in enumerate(terms))
-    chance, share = 1 / (1 + F.exp(-logit)), F.col("lines") / lines
+    logit = F.col("weight") + sum(float(weight) * term for weight, term in zip(shared, terms))
+    chance, share = 1 / (1 + F.exp(-logit)), F.col("share")
     loss = share * (F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit))) - F.col("label") * logit)
     slope, curvature = share * (chance - F.col("label")), share * chance * (1 - chance)
-    sums = [
-        F.sum(loss).alias("loss"),
+    weighted = join_lookups(examples, [Lookup(regions, ["region"])], "inner")
+    return weighted.groupBy("region", "weight").agg(
+        (F.sum(loss) + penalty * F.col("weight") ** 2).alias("loss"),
+        (F.sum(slope) + 2 * penalty * F.col("weight")).alias("slope"),
+        (F.sum(curvature) + 2 * penalty).alias("curvature"),
         F.array([F.sum(slope * term) for term in terms]).alias("gradient"),
         F.array([F.array([F.sum(curvature * row * column) for column in terms]) for row in terms]).alias("hessian"),
-    ]
-
-    def differentiate(weights: np.ndarray) -> _Derivatives:
-        intercept, *slopes = weights[:_SHARED]
-        per_region = [(region, [intercept + own, *slopes]) for region, own in zip(regions, weights[_SHARED:])]
-        model = small_table(examples.sparkSession, per_region, "region string, weights array<double>")
-        totals = join_lookups(examples, [Lookup(model, ["region"])], "inner").groupBy("region").agg(*sums)
-        _, losses, gradients, hessians = zip(*sorted(totals.collect()))
-        return _Derivatives(sum(losses), np.array(gradients), np.array(hessians))
+    )
 
-    return differentiate
 
+def _coupling(term: int) -> Column:
+    """How far a region's best weight falls when a shared weight rises by one."""
+    return F.col("hessian")[0][term] / F.col("curvature")
 
-def _newton_step(at: _Derivatives, weights: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    """No line has two regions, so their block of the Hessian is diagonal and is eliminated first."""
-    shared_gradient = at.gradients.sum(axis=0) + (ridge * weights)[:_SHARED]
-    region_gradient = at.gradients[:, 0] + (ridge * weights)[_SHARED:]
-    coupling = at.hessians[:, 0]
-    diagonal = coupling[:, 0] + ridge[_SHARED:]
 
-    reduced = at.hessians.sum(axis=0) + np.diag(ridge[:_SHARED]) - coupling.T @ (coupling / diagonal[:, None])
-    shared_step = np.linalg.solve(reduced, shared_gradient - coupling.T @ (region_gradient / diagonal))
-    return -np.concatenate([shared_step, (region_gradient - coupling @ shared_step) / diagonal])
+def _reduced_system(derivatives: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss, gradient and Hessian with the regions eliminated. No line has two, so their own block is diagonal."""
+    hessian = F.col("hessian")
+    gradient = [F.sum(F.col("gradient")[row] - _coupling(row) * F.col("slope")) for row in _SHARED]
+    rows = [[F.sum(hessian[row][at] - _coupling(row) * hessian[0][at]) for at in _SHARED] for row in _SHARED]
+    found = derivatives.agg(F.sum("loss"), F.array(gradient), F.array([F.array(row) for row in rows])).first()
+    return found[0], np.array(found[1]), np.array(found[2])
 
 
-def _minimise(differentiate: Callable[[np.ndarray], _Derivatives], weights: np.ndarray, penalty: float) -> np.ndarray:
-    """Take Newton steps from ``weights``, halving any that would raise the penalised loss."""
-    ridge = np.full(len(weights), 2 * penalty)
-    ridge[0] = 0
-    step, lowest = np.zeros_like(weights), np.inf
+def _minimise(examples: DataFrame, shared: np.ndarray, penalty: float, keep: Store) -> tuple[np.ndarray, DataFrame]:
+    """The shared weights and ``(region, weight)`` by Newton steps, halving any that would raise the penalised loss."""
+    ridge = np.array([0, 2 * penalty, 2 * penalty])
+    regions = keep(examples.select("region").distinct().withColumns({"weight": F.lit(0.0), "step": F.lit(0.0)}))
+    step, length, lowest = np.zeros_like(shared), 1.0, np.inf
     for _ in range(MAX_PASSES):
-        trial = weights + step
-        derivatives = differentiate(trial)
-        loss = derivatives.loss + ridge @ trial**2 / 2
+        trial = shared + length * step
+        moved = regions.select("region", (F.col("weight") + length * F.col("step")).alias("weight"))
+        if lowest < np.inf and np.abs(step).max() < TOLERANCE and regions.filter(F.abs("step") >= TOLERANCE).isEmpty():
+            return trial, moved
+        derivatives = keep(_region_derivatives(examples, trial, moved, penalty))
+        loss, gradient, hessian = _reduced_system(derivatives)
+        loss += ridge @ trial**2 / 2
         if loss > lowest and not np.isclose(loss, lowest, rtol=1e-12, atol=0):
-            step /= 2
+            length /= 2
             continue
-        weights, lowest, step = trial, loss, _newton_step(derivatives, trial, ridge)
-        if np.abs(step).max() < TOLERANCE:
-            return weights + step
+        shared, length, lowest = trial, 1.0, loss
+        step = -np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * shared)
+        following = sum(_coupling(term) * float(step[term]) for term in _SHARED)
+        regions = derivatives.withColumn("step", -F.col("slope") / F.col("curvature") - following)
     raise ArithmeticError(f"The odds model did not converge in {MAX_PASSES} passes.")

@@ -3,13 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.ml.features import FEATURES, category_codes
+from tillhouse.ml.features import FEATURES, category_codes, profit_label
 from tillhouse.ml.metrics import classification_report
 from tillhouse.ml.profit_classifier import Learner, ProfitModel, fit_profit_model
 from tillhouse.ml.splits import is_test
 from tillhouse.operators.sizing import spread
-from tillhouse.sources.tables import small_table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,18 +21,28 @@ def fit_on_training_split(split_lines: DataFrame, learner: Learner) -> ProfitMod
     return fit_profit_model(split_lines.filter(~is_test()), category_codes(split_lines), learner)
 
 
-def _fit_and_score(split_lines: DataFrame, learner: Learner) -> DataFrame:
-    if split_lines.isEmpty():
-        schema = "row_id bigint, label int, split string, probability double, prediction int"
-        return small_table(split_lines.sparkSession, [], schema)
-    model = fit_on_training_split(split_lines, learner)
-    scored = model.score(spread(split_lines.select("row_id", "split", "profit", *FEATURES)))
-    return scored.select("row_id", "label", "split", "probability", "prediction")
-
-
-def evaluate_classifier(warehouse: Warehouse, name: str, split_lines: DataFrame, learner: Learner) -> DataFrame:
-    """Fit, store and return the scores of all lines as ``ml.<name>``, and store and log ``ml.<name>_report``."""
-    scores = warehouse.replace(f"ml.{name}", _fit_and_score(split_lines, learner))
+def _fit_and_score(split_lines: DataFrame, learner: Learner, model_folder: str | None) -> DataFrame:
+    """The lines are read once, into a narrow stored table from which they are encoded, fitted on and scored."""
+    lines = materialize(spread(split_lines.select("row_id", "split", "profit", *FEATURES)))
+    if lines.filter(~is_test()).isEmpty():
+        unscored = {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
+        return lines.select("row_id", profit_label().alias("label"), "split").withColumns(unscored)
+    model = fit_on_training_split(lines, learner)
+    if model_folder:
+        model.save(model_folder)
+        model = ProfitModel.load(lines.sparkSession, model_folder)
+    return model.score(lines).select("row_id", "label", "split", "probability", "prediction")
+
+
+def evaluate_classifier(
+    warehouse: Warehouse, name: str, split_lines: DataFrame, learner: Learner, model_folder: str | None = None
+) -> DataFrame:
+    """Fit, store and return the scores of all lines as ``ml.<name>``, and store and log ``ml.<name>_report``.
+
+    Given a new ``model_folder``, the model is saved there and the scores are those of the saved model. Without
+    training rows the scores are null.
+    """
+    scores = warehouse.replace(f"ml.{name}", _fit_and_score(split_lines, learner, model_folder))
     report = warehouse.replace(f"ml.{name}_report", classification_report(scores.filter(is_test())))
     for entry in report.collect():
         log.info("%s on the hold-out: %s", name, entry.asDict())
