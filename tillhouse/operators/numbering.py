@@ -41,13 +41,13 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str, within: Se
 
 
 def _number_across_buckets(rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number rows inside each ``_bucket``, a bounded set of ranges of the order, and add the earlier buckets' sizes.
-
-    Sizes are taken from the numbered rows, so that Spark reuses their shuffle instead of computing the input twice.
-    """
+    """Number rows inside each ``_bucket``, a bounded set of ranges of the order, and add the earlier buckets' sizes."""
     bucket = [*within, "_bucket"]
-    local = rows.withColumn(name, F.row_number().over(Window.partitionBy(*bucket).orderBy(*order)))
-    sizes = local.groupBy(*bucket).agg(F.max(name).alias("_size"))
+    dealt = rows.repartition(*bucket)
+    local = dealt.withColumn(name, F.row_number().over(Window.partitionBy(*bucket).orderBy(*order)))
+    # This holds for every row. By naming all columns it lets the count reuse the shuffle instead of computing it anew.
+    any_row = F.hash(*dealt.columns) <= 2**31 - 1
+    sizes = dealt.groupBy(*bucket).agg(F.count_if(any_row).alias("_size"))
     running = F.sum("_size").over(Window.partitionBy(*within).orderBy("_bucket"))
     offsets = sizes.select(*bucket, (running - F.col("_size")).alias("_offset"))
     return local.join(F.broadcast(offsets), bucket).withColumn(name, F.col("_offset") + F.col(name))

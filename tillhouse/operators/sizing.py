@@ -24,6 +24,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files lie behind a result. Their names, which can be millions, stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a result is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
@@ -36,10 +41,11 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files, size = rows.inputFiles(), estimated_bytes(rows)
-    if 2 * len(files) >= cores or size < _TOO_SMALL_TO_SPREAD_BYTES:
+    size = estimated_bytes(rows)
+    if size < _TOO_SMALL_TO_SPREAD_BYTES or 2 * (count := file_count(rows)) >= cores:
         return rows
     busy_tasks = math.ceil(size / max(_sql_settings(spark).filesOpenCostInBytes(), 1))
-    if 0 < len(files) <= _MAX_FOOTERS_READ and all(file.endswith(".parquet") for file in files):
+    files = rows.inputFiles() if count <= _MAX_FOOTERS_READ else []
+    if files and all(file.endswith(".parquet") for file in files):
         busy_tasks = min(busy_tasks, sum(parquet_row_groups(spark, file) for file in files))
     return rows if 2 * busy_tasks >= cores else rows.repartition(cores)

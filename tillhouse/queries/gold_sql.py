@@ -9,7 +9,8 @@ def _dense_key(hashed: str, ties: str) -> str:
 
 
 def _dimension(key: str, columns: str, *blank_if_null: str) -> str:
-    hashed = ", ".join(f"concat({name})" if name in blank_if_null else name for name in columns.split(", "))
+    names = columns.split(", ")
+    hashed = ", ".join(f"coalesce({name}::VARCHAR, '')" if name in blank_if_null else name for name in names)
     return f"SELECT {_dense_key(hashed, columns)} AS {key}, {columns} FROM silver_lines GROUP BY {columns}"
 
 
@@ -18,8 +19,9 @@ PRODUCTS = _dimension("product_sk", "product_id, category, sub_category, product
 PLACES = _dimension("region_sk", "country, region, state, city, postal_code", "postal_code")
 
 ORDERS = f"""
-    SELECT *, coalesce(['0-2 days', '3-5 days', '6+ days'][1 + (ship_days > 2)::INT + (ship_days > 5)::INT], 'Unknown')
-        AS ship_speed_bucket
+    SELECT *, CASE
+        WHEN ship_days > 5 THEN '6+ days' WHEN ship_days > 2 THEN '3-5 days' WHEN ship_days <= 2 THEN '0-2 days'
+        ELSE 'Unknown' END AS ship_speed_bucket
     FROM ({_dimension("order_sk", "order_id, order_date, ship_date, ship_mode, ship_days", "ship_mode", "ship_days")})
 """
 
@@ -38,11 +40,11 @@ CALENDAR = f"""
 _FOREIGN_KEYS = "order_sk, customer_sk, product_sk, region_sk"
 _MATCHES = f"""
     SELECT lines.*, {_FOREIGN_KEYS}
-    FROM (SELECT *, concat(postal_code) AS postal_text, row_number() OVER () AS line_no FROM silver_lines) AS lines
+    FROM (SELECT *, coalesce(postal_code, '') AS postal_text, row_number() OVER () AS line_no FROM silver_lines) AS lines
     LEFT JOIN (SELECT order_id, order_sk FROM ({ORDERS})) USING (order_id)
     LEFT JOIN (SELECT customer_id, customer_sk FROM ({CUSTOMERS})) USING (customer_id)
     LEFT JOIN (SELECT product_id, product_sk FROM ({PRODUCTS})) USING (product_id)
-    LEFT JOIN (SELECT *, concat(postal_code) AS postal_text FROM ({PLACES}))
+    LEFT JOIN (SELECT *, coalesce(postal_code, '') AS postal_text FROM ({PLACES}))
         USING (country, region, state, city, postal_text)"""
 
 

@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import session_settings
-from tillhouse.sources.filesystem import locate
+from tillhouse.sources.filesystem import locate, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,18 +18,28 @@ _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 Store = Callable[[DataFrame], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 @cache
 def _single_machine_root() -> str:
     return "file:" + tempfile.mkdtemp(prefix="tillhouse-")
 
 
+@cache
+def _warn_of_local_root(root: str) -> None:
+    log.warning("%s is on the local file system. Results will be lost unless every executor mounts it.", root)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    on_cluster = spark.sparkContext.master.partition("[")[0] != "local"
     if root:
+        if on_cluster and qualified(spark, root).startswith("file:"):
+            _warn_of_local_root(root)
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if on_cluster:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return _single_machine_root()
 

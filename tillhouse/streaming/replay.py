@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.sizing import file_count
 from tillhouse.sources.scratch import scratch_folder
 
 BATCHES = 3
@@ -15,10 +16,10 @@ def replay_table(spark: SparkSession, path: str, batches: int = BATCHES) -> Data
     A file stream cannot split a file between batches, so a table with too few files is first copied into more.
     """
     table = spark.read.parquet(path)
-    if len(table.inputFiles()) < batches:
+    if file_count(table) < batches:
         rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
         path = scratch_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    files_per_batch = math.ceil(file_count(table) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
