@@ -78,6 +78,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a query's file scans deliver, before any filter that they could not apply themselves."""
+    rows.collect()
+    pending, scanned = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName().startswith("Scan"):
+            scanned += node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+    return scanned
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as a new session would see it: all of its files and none of its catalog entries."""
     return Warehouse(warehouse.spark, warehouse.root, prefix=f"again_{uuid.uuid4().hex[:12]}_")

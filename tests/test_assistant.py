@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_scanned, run_sql
 from tillhouse.plans.assistant import build_cell_index, read_cell_index
 from tillhouse.queries import assistant, streams
 from tillhouse.queries.assistant_sql import SALE_DOCUMENTS
@@ -138,6 +138,13 @@ def test_approximate_search_finds_nearly_all_of_the_best_with_true_scores(spark,
     assert np.mean([hit.score >= weakest[hit.question_id] - 1e-6 for hit in hits]) >= 0.95
 
 
+def test_one_question_reads_a_small_share_of_the_clustered_index(spark, warehouse):
+    vectors = np.random.default_rng(1).normal(size=(30_000, 6))
+    index = materialize(small_table(spark, [(number, 0, vector) for number, vector in enumerate(vectors.tolist())], INDEX))
+    hits = build_cell_index(warehouse, index).search(small_table(spark, [(1, vectors[0].tolist())], QUESTIONS))
+    assert 0 < rows_scanned(hits) < 0.25 * len(vectors)
+
+
 def test_prompts_hold_the_best_chunks_and_the_unchanged_question(spark, data_dir, expected):
     contexts = defaultdict(list)
     for question_id, _, doc_id, chunk_no, _ in expected.hits:

@@ -1,9 +1,18 @@
 """The command line from landed files to an answered question. The orders and the question are made up."""
 
+from dataclasses import replace
+
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import HEADER
 from tillhouse.cli import main
+from tillhouse.plans.gold import read_gold_star
+from tillhouse.queries.inputs import token_encoder
 from tillhouse.retrieval.answers import NOT_CONFIGURED
 from tillhouse.sources.tables import table_path
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.retrieval import stream_retrieval_refresh
 
 ORDER = "1,O-1,1/5/2026,1/7/2026,Ground,C-1,Ann,Household,N,C,S,1,West,P-1,Furniture,Lighting,Lamp,$9.50,2,0,1"
 
@@ -21,12 +30,30 @@ def test_refresh_audit_train_index_and_ask(spark, data_dir, tmp_path, capsys):
     main(["train", *stored, "--learner", "forest", "--model", str(tmp_path / "model")])
     assert (tmp_path / "model" / "pipeline").is_dir()
 
-    main(["index", *encoded, "--clustered"])
+    main(["report", *stored, "--year", "2026"])
+    assert spark.sql("SELECT sales FROM cli_reports.region_year_totals").collect() == [(9.5,)]
+
+    main(["index", *encoded])
+    main(["index", *encoded, "--reuse", "--clustered"])
+    capsys.readouterr()
+    main(["superseded", *stored])
+    assert capsys.readouterr().out.split() == [f"file:{tmp_path}/warehouse/assistant/chunks/v000001.data"]
     for search in ([], ["--clustered"]):
         main(["ask", *encoded, *search, "How did Furniture do?"])
         shown = capsys.readouterr().out
         assert NOT_CONFIGURED in shown and "Order O-1 placed on 2026-01-05 in region West" in shown
 
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "cli_")
+    star = read_gold_star(warehouse)
+    star.fact.withColumns({"fact_sk": F.lit(2).cast("long"), "order_id": F.lit("O-2")}).write.parquet(f"{tmp_path}/new")
+    arriving = spark.readStream.schema(star.fact.schema).parquet(f"{tmp_path}/new")
+    stream_retrieval_refresh(replace(star, fact=arriving), warehouse, token_encoder(spark, data_dir))
+    main(["ask", *encoded, "How did Furniture do?"])
+    shown = capsys.readouterr().out
+    assert "Order O-1 placed" in shown and "Order O-2 placed" in shown
+    with pytest.raises(LookupError, match="build it again"):
+        main(["ask", *encoded, "--clustered", "How did Furniture do?"])
+
 
 def test_only_suspect_deliveries_are_shown(spark, tmp_path, capsys):
     (tmp_path / "sound.csv").write_text(f"{HEADER}\n{ORDER}\n")

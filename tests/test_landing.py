@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import HEADER, assert_same_rows, reopened, stopping_at
-from tillhouse.operators.profiling import delivery_report, infer_column_types
+from tillhouse.operators.profiling import delivery_report, file_shapes, infer_column_types
 from tillhouse.plans.gold import MONTHLY_MART, STAR_KEYS, gold
 from tillhouse.plans.quality import TEST_RESULTS_TABLE
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.schemas import BRONZE_TABLE, DELIVERED_COLUMNS, SILVER_TABLE
-from tillhouse.sources.archive import read_folder_as_archive, unpack_archive
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.session import session_settings
+from tillhouse.sources.archive import unpack_archive
+from tillhouse.sources.csv_files import csv_lines, read_csv
 from tillhouse.sources.tables import small_table
 from tillhouse.streaming.ingest import ingest_landing_folder
 
@@ -20,6 +21,12 @@ def archive(spark, files):
     return small_table(spark, rows, "file_id bigint, file_name string, content binary")
 
 
+def landed(folder, files):
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def order_file(*lines):
     records = [f"{row_id},O,{day},,,C,,,,,,,West,P,Tools,Saws,,{sales},1,0,1" for row_id, day, sales in lines]
     return "\n".join([HEADER, *records])
@@ -79,7 +86,7 @@ def test_files_with_other_columns_than_bronze_are_refused(warehouse, tmp_path):
         ingest_landing_folder(warehouse, str(tmp_path))
 
 
-def test_types_are_inferred_per_file_and_for_the_folder(spark):
+def test_types_are_inferred_per_file_and_for_the_folder(spark, tmp_path):
     files = {
         "narrow": b'Row ID,"Net, ""EUR""",Day,Note\r\n1,"5",2024-02-29,\r\n\r\n-2,+6\r\n',
         "wide": b"Row ID,Net,Day,Note\n3000000000,1.e3,2023-02-29, 7,surplus\n1,99999999999999999999,,\n",
@@ -87,7 +94,7 @@ def test_types_are_inferred_per_file_and_for_the_folder(spark):
         "empty": b"",
     }
     assert_same_rows(
-        infer_column_types(archive(spark, files)),
+        infer_column_types(spark, landed(tmp_path, files)),
         [
             ("narrow", 1, "row_id", "int", "bigint", 2),
             ("narrow", 2, 'net,_"eur"', "int", "double", 2),
@@ -102,11 +109,12 @@ def test_types_are_inferred_per_file_and_for_the_folder(spark):
     )
 
 
-def test_the_delivery_report_finds_misshapen_records_and_resent_files(spark):
+def test_the_delivery_report_finds_misshapen_records_and_resent_files(spark, tmp_path):
     content = b'A,B\n1,"x,y"\n\n2\n3,,\n'
-    files = archive(spark, {"later": content, "earlier": content, "empty": b"", "also empty": b""})
+    contents = {"later": content, "earlier": content, "empty": b"", "also empty": b""}
+    files, shapes = archive(spark, contents), file_shapes(spark, landed(tmp_path, contents))
     assert_same_rows(
-        delivery_report(files.withColumn("landed_at", F.timestamp_seconds(-F.col("file_id")))),
+        delivery_report(files.withColumn("landed_at", F.timestamp_seconds(-F.col("file_id"))), shapes),
         [
             ("earlier", None, 3, 1, 1),
             ("later", "earlier", 3, 1, 1),
@@ -116,9 +124,21 @@ def test_the_delivery_report_finds_misshapen_records_and_resent_files(spark):
     )
 
 
+def test_ingest_and_profiling_agree_on_blank_lines_and_broken_quotes_in_a_split_file(spark, warehouse, tmp_path):
+    records = b'1,"open,x\r\n2,"a"b,c\r\n3,a"b,"c,d"\r\n \r\n4,"",,,,,,\r\n'
+    folder = landed(tmp_path, {"odd.csv": b"\r\n\nRow ID,Name,Note\r\n" + records * 500})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert csv_lines(spark, folder).select(F.spark_partition_id()).distinct().count() > 4
+        bronze = ingest_landing_folder(warehouse, folder)
+        filled = dict(infer_column_types(spark, folder).select("column_name", "filled").collect())
+        shape = file_shapes(spark, folder).first()
+    assert filled == bronze.select([F.count(name).alias(name) for name in bronze.columns]).first().asDict()
+    assert (shape.records, shape.short_records, shape.long_records) == (bronze.count(), 500, 500)
+
+
 def test_a_real_folder_can_be_profiled_and_read_with_inferred_types(spark, tmp_path):
     (tmp_path / "orders.csv").write_text('Quantity,Name\n3,"a ""b"", c"\n')
-    profile = infer_column_types(read_folder_as_archive(spark, str(tmp_path)))
+    profile = infer_column_types(spark, str(tmp_path))
     assert_same_rows(profile.select("file_name", "file_type"), [("orders.csv", "int"), ("orders.csv", "string")])
     assert read_csv(spark, str(tmp_path)).collect() == [(3, 'a "b", c')]
 

@@ -8,20 +8,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.ml.profit_classifier import boosted_trees, logistic_regression, random_forest
-from tillhouse.operators.profiling import delivery_report
+from tillhouse.operators.profiling import delivery_report, file_shapes, landed_files
 from tillhouse.plans.assistant import (
+    CATEGORY_FORECASTS_TABLE,
     RETRIEVAL_TABLE,
     answer_questions,
     build_cell_index,
     build_retrieval_table,
+    index_forecasts,
     prepare_prompts,
     read_cell_index,
+    refresh_retrieval_table,
 )
 from tillhouse.plans.classification import train_and_save
 from tillhouse.plans.forecasting import publish_forecast
-from tillhouse.plans.gold import gold_inventory, read_gold_star
+from tillhouse.plans.gold import gold_inventory, read_gold_star, standing_build
 from tillhouse.plans.quality import audit_gold
 from tillhouse.plans.refresh import refresh_warehouse
+from tillhouse.plans.release import MODELS_TABLE, release_models
+from tillhouse.plans.reporting import StandardQuestions, publish_reports
 from tillhouse.queries import assistant, classifiers, dashboards, forecasts, gold, landing, quality, silver, streams
 from tillhouse.retrieval.answers import ChatEndpoint
 from tillhouse.retrieval.encoders import Encoder, HashingEncoder, TokenEncoder
@@ -29,7 +34,6 @@ from tillhouse.retrieval.pretrained import PretrainedEncoder
 from tillhouse.schemas import SILVER_TABLE
 from tillhouse.session import get_session
 from tillhouse.sources import filesystem
-from tillhouse.sources.archive import read_folder_as_archive
 from tillhouse.sources.tables import small_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -63,8 +67,9 @@ def _encoder(options: argparse.Namespace) -> Encoder:
 
 def deliveries(options: argparse.Namespace) -> None:
     """Show the landed files that are resent or hold records of the wrong length."""
-    report = delivery_report(read_folder_as_archive(get_session(), options.landing))
-    report.filter("resent_from IS NOT NULL OR short_records + long_records > 0").show(SHOWN_ROWS, truncate=False)
+    spark = get_session()
+    files = delivery_report(landed_files(spark, options.landing), file_shapes(spark, options.landing))
+    files.filter("resent_from IS NOT NULL OR short_records + long_records > 0").show(SHOWN_ROWS, truncate=False)
 
 
 def refresh(options: argparse.Namespace) -> None:
@@ -80,6 +85,28 @@ def audit(options: argparse.Namespace) -> None:
     audit_gold(warehouse, warehouse.read(SILVER_TABLE)).show(truncate=False)
 
 
+def report(options: argparse.Namespace) -> None:
+    """Store and show the dashboard pages, the standard answers and previews of the gold tables."""
+    for name, rows in publish_reports(_warehouse(options), StandardQuestions(options.year, options.region)).items():
+        print(name)
+        rows.show(SHOWN_ROWS)
+
+
+def superseded(options: argparse.Namespace) -> None:
+    """List the folders of old table versions, which may be removed once no running job reads them."""
+    warehouse = _warehouse(options)
+    for table in warehouse.tables():
+        for folder in warehouse.superseded(table, standing_build(warehouse)):
+            print(folder)
+
+
+def release(options: argparse.Namespace) -> None:
+    """Train, test and save both models, publish the forecast, and show the hold-out metrics."""
+    warehouse = _warehouse(options)
+    release_models(warehouse, warehouse.read(SILVER_TABLE), LEARNERS[options.learner]())
+    warehouse.read(MODELS_TABLE).show(truncate=False)
+
+
 def forecast(options: argparse.Namespace) -> None:
     """Publish next month's sales forecast, in total or by some columns."""
     warehouse = _warehouse(options)
@@ -92,9 +119,12 @@ def train(options: argparse.Namespace) -> None:
 
 
 def index(options: argparse.Namespace) -> None:
-    """Rebuild the assistant's search index from the gold star."""
-    warehouse = _warehouse(options)
-    chunks = build_retrieval_table(warehouse, read_gold_star(warehouse), _encoder(options))
+    """Rebuild the assistant's search index from the gold star and any published forecasts by category."""
+    warehouse, encoder = _warehouse(options), _encoder(options)
+    build = refresh_retrieval_table if options.reuse else build_retrieval_table
+    chunks = build(warehouse, read_gold_star(warehouse), encoder)
+    if warehouse.current(CATEGORY_FORECASTS_TABLE):
+        chunks = index_forecasts(warehouse, encoder)
     if options.clustered:
         build_cell_index(warehouse, chunks)
 
@@ -134,6 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     encoded = argparse.ArgumentParser(add_help=False)
     encoded.add_argument("--encoder", help="folder of an ONNX model, or a table of token weights; else word hashing")
     encoded.add_argument("--clustered", action="store_true", help="use the approximate index, for very many chunks")
+    learned = argparse.ArgumentParser(add_help=False)
+    learned.add_argument("--learner", choices=LEARNERS, default="boosted")
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--landing", required=True, help="folder in which the CSV files land")
 
@@ -149,10 +181,13 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, stored, landed)
     add(audit, stored)
     add(forecast, stored).add_argument("--by", nargs="*", default=[], metavar="COLUMN")
-    training = add(train, stored)
-    training.add_argument("--learner", choices=LEARNERS, default="boosted")
-    training.add_argument("--model", required=True, help="new folder for the model")
-    add(index, stored, encoded)
+    add(train, stored, learned).add_argument("--model", required=True, help="new folder for the model")
+    add(release, stored, learned)
+    reporting = add(report, stored)
+    reporting.add_argument("--year", type=int, required=True, help="year whose totals are reported")
+    reporting.add_argument("--region", default=StandardQuestions.region, help="region whose totals are reported")
+    add(superseded, stored)
+    add(index, stored, encoded).add_argument("--reuse", action="store_true", help="embed only texts that are new")
     add(ask, stored, encoded).add_argument("questions", nargs="+")
     querying = add(query)
     querying.add_argument("name", choices=named_queries(), metavar="name")

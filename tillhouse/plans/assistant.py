@@ -6,40 +6,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.star import Star
+from tillhouse.plans.forecasting import forecast_table
+from tillhouse.plans.gold import GoldBuild, read_gold_star
+from tillhouse.plans.silver import silver_state, upsert_silver
 from tillhouse.retrieval.answers import ChatModel, add_answers
-from tillhouse.retrieval.cell_index import CellIndex, cluster_by_cell, train_centroids
+from tillhouse.retrieval.cell_index import SHORT_PAGES, CellIndex, Clustering, cluster_by_cell, train_centroids
 from tillhouse.retrieval.encoders import Encoder
-from tillhouse.retrieval.indexing import embed_sales
+from tillhouse.retrieval.indexing import embed_forecasts, embed_new_texts, embed_sales, sales_chunks
 from tillhouse.retrieval.prompts import asked_questions, build_prompts
 from tillhouse.retrieval.search import similarity_top_k
+from tillhouse.session import session_settings
+from tillhouse.sources.scratch import intermediates
 from tillhouse.sources.warehouse import Warehouse
 
 RETRIEVAL_TABLE = "assistant.chunks"
 CELL_CHUNKS_TABLE = "assistant.cell_chunks"
 CENTROIDS_TABLE = "assistant.centroids"
 ANSWERS_TABLE = "assistant.answers"
+CATEGORY_FORECASTS_TABLE = forecast_table(["category"])
+
+_FORECAST_PART = "forecasts"
 
 log = logging.getLogger(__name__)
 
 
 def build_retrieval_table(warehouse: Warehouse, star: Star, encoder: Encoder) -> DataFrame:
     """Replace the stored chunks and vectors with those of the star's sales, and return them."""
-    index = warehouse.replace(RETRIEVAL_TABLE, embed_sales(star, encoder))
+    return _replace_index(warehouse, embed_sales(star, encoder))
+
+
+def refresh_assistant(warehouse: Warehouse, encoder: Encoder) -> DataFrame:
+    """The daily run: merge bronze into silver, rebuild gold, and bring the standing search index in line with it."""
+    silver = upsert_silver(warehouse)
+    GoldBuild(warehouse, silver, silver_state(warehouse)).everything()
+    return refresh_retrieval_table(warehouse, read_gold_star(warehouse), encoder)
+
+
+def refresh_retrieval_table(warehouse: Warehouse, star: Star, encoder: Encoder) -> DataFrame:
+    """Like :func:`build_retrieval_table`, but embeds only the texts that the standing index lacks, and keeps forecasts.
+
+    A rebuild of gold renumbers the keys, so chunks are matched by their text. The encoder must be the index's own.
+    """
+    had_forecasts = _FORECAST_PART in warehouse.parts(RETRIEVAL_TABLE)
+    with intermediates(warehouse.spark) as keep:
+        chunks = embed_new_texts(sales_chunks(star), warehouse.read(RETRIEVAL_TABLE), encoder, keep)
+        log.info("reusing the embeddings of %d chunks", chunks.filter("reused").count())
+        index = _replace_index(warehouse, chunks.drop("reused"))
+    return index_forecasts(warehouse, encoder) if had_forecasts else index
+
+
+def _replace_index(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    index = warehouse.replace(RETRIEVAL_TABLE, sales)
     documents, chunks = index.agg(F.count_if(F.col("chunk_no") == 0), F.count("*")).first()
     log.info("indexed %d documents as %d chunks", documents, chunks)
     return index
 
 
-def build_cell_index(warehouse: Warehouse, index: DataFrame) -> CellIndex:
+def index_forecasts(warehouse: Warehouse, encoder: Encoder) -> DataFrame:
+    """Put the published forecasts by category into the search index, in place of any earlier ones, and return it."""
+    chunks = embed_forecasts(warehouse.read(CATEGORY_FORECASTS_TABLE), encoder)
+    return warehouse.append(RETRIEVAL_TABLE, chunks, part=_FORECAST_PART)
+
+
+def _index_state(warehouse: Warehouse) -> str:
+    version = warehouse.current(RETRIEVAL_TABLE)
+    return f"chunks-{version.number if version else 0}"
+
+
+def build_cell_index(warehouse: Warehouse, index: DataFrame, clustering: Clustering = Clustering()) -> CellIndex:
     """Store a retrieval table again, clustered for approximate search."""
-    centroids = train_centroids(index)
-    chunks = warehouse.replace(CELL_CHUNKS_TABLE, cluster_by_cell(index, centroids))
+    centroids, label = train_centroids(index, clustering), _index_state(warehouse)
+    clustered = cluster_by_cell(index, centroids)
+    with session_settings(warehouse.spark, SHORT_PAGES):
+        chunks = warehouse.replace(CELL_CHUNKS_TABLE, clustered, label)
     in_use = centroids.join(chunks.select("cell").distinct(), "cell", "left_semi")
-    return CellIndex(warehouse.replace(CENTROIDS_TABLE, in_use), chunks)
+    return CellIndex(warehouse.replace(CENTROIDS_TABLE, in_use, label), chunks)
 
 
 def read_cell_index(warehouse: Warehouse) -> CellIndex:
-    """The index that :func:`build_cell_index` stored."""
+    """The index that :func:`build_cell_index` stored. Raises ``LookupError`` if the chunks have changed since."""
+    if {warehouse.label(CENTROIDS_TABLE), warehouse.label(CELL_CHUNKS_TABLE)} != {_index_state(warehouse)}:
+        raise LookupError(f"The clustered index is missing or older than {RETRIEVAL_TABLE}; build it again.")
     return CellIndex(warehouse.read(CENTROIDS_TABLE), warehouse.read(CELL_CHUNKS_TABLE))
 
 

@@ -8,7 +8,9 @@ from tillhouse.ml.profit_classifier import boosted_trees, logistic_regression, r
 from tillhouse.ml.profit_odds import profit_odds
 from tillhouse.plans.classification import evaluate_classifier, fit_on_training_split
 from tillhouse.plans.extract import export_clean_extract, training_lines
+from tillhouse.plans.release import release_models
 from tillhouse.queries.inputs import output_warehouse, silver_lines, unpacked
+from tillhouse.schemas import EXTRACT_SCHEMA
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 SAFE_DISCOUNT = 0.2
@@ -18,7 +20,7 @@ def _split_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids repeat in the extract, so the draw goes by the whole record."""
     lines = training_lines(spark, unpacked(spark, data_dir, "extract_files"))
     split = splits.random_split(lines, lines.columns)
-    return materialize(split.select("row_id", "split", "profit", *features.FEATURES))
+    return split.select("row_id", "split", "profit", *features.FEATURES)
 
 
 def _split_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +28,9 @@ def _split_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training extract without repeats, gaps and undated rows, exported as CSV and read back."""
-    return export_clean_extract(spark, unpacked(spark, data_dir, "extract_files"), scratch_folder(spark, "export"))
+    """The training extract without repeats, gaps and undated rows, as exported; columns dropped as empty are null."""
+    exported = export_clean_extract(spark, unpacked(spark, data_dir, "extract_files"), scratch_folder(spark, "export"))
+    return exported.to(EXTRACT_SCHEMA)
 
 
 def profit_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def profit_classifier_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the boosted classifier."""
-    return fit_on_training_split(_split_extract(spark, data_dir), boosted_trees()).feature_importance()
+    return fit_on_training_split(materialize(_split_extract(spark, data_dir)), boosted_trees()).feature_importance()
 
 
 def profit_classifier_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,11 @@ def profit_classifier_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_classifier(output_warehouse(spark), "logistic", lines, logistic_regression())
 
 
+def model_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, test and save the classifier and the forecaster, and list what they predict with their hold-out metrics."""
+    return release_models(output_warehouse(spark), silver_lines(spark, data_dir), boosted_trees())
+
+
 def profit_driver_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what factor discount, shipping days and each region change the odds of a profit."""
     return profit_odds(silver_lines(spark, data_dir))

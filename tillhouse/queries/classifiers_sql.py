@@ -23,7 +23,11 @@ CLEAN_EXTRACT = f"""
         SELECT DISTINCT {_TYPED_FIELDS}, fields[22] AS remarks
         FROM ({csv_lines("extract_files", _LATIN_1_TEXT)}) WHERE line_no > 1
     )
-    FROM (SELECT {", ".join(f"{_filled(name)} AS {name}" for name in DELIVERED_COLUMNS)} FROM records)
+    FROM (
+        SELECT {", ".join(f"{_filled(name)} AS {name}" for name in DELIVERED_COLUMNS)},
+            CASE WHEN count(remarks) OVER () > 0 THEN {_filled("remarks")} END AS remarks
+        FROM records
+    )
     WHERE order_date IS NOT NULL AND ship_date IS NOT NULL"""
 
 _CODES = ", ".join(

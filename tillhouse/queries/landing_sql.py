@@ -55,5 +55,5 @@ DELIVERIES = f"""
         count(*) FILTER (surplus < 0) AS short_records, count(*) FILTER (surplus > 0) AS long_records
     FROM files LEFT JOIN records USING (file_name) GROUP BY ALL"""
 
-_CLEAN_RECORDS = winning_lines(f"(SELECT *, NULL::DATE AS load_date FROM ({BRONZE_RECORDS}))")
-LANDED_MONTHLY_MART = monthly_mart(f"({_CLEAN_RECORDS})")
+LANDED_LINES = winning_lines(f"(SELECT *, NULL::DATE AS load_date FROM ({BRONZE_RECORDS}))")
+LANDED_MONTHLY_MART = monthly_mart(f"({LANDED_LINES})")

@@ -17,35 +17,47 @@ from tillhouse.ml.splits import SEED
 from tillhouse.ml.training import training_set
 from tillhouse.retrieval.search import TOP_K, search_cells
 from tillhouse.retrieval.vectors import as_matrix
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import small_table
 
-# This also bounds the centroids, which are broadcast.
-MAX_CELLS = 4_096
 MIN_PROBES = 32
+# Parquet can skip pages, and these are about as long as a cell.
+SHORT_PAGES = {"parquet.page.row.count.limit": "100"}
 
-_EXAMPLES_PER_CELL = 50
-_CLUSTERING_PASSES = 5
-_VECTORS_PER_PRODUCT = 1_000
+_SCORES_PER_PRODUCT = 4_000_000
 
 
-def train_centroids(index: DataFrame, seed: int = SEED) -> DataFrame:
-    """``(cell, centroid)`` for about the square root of the number of chunks, by k-means on a sample of them."""
-    chunks = max(index.count(), 1)
-    cells = min(max(math.isqrt(chunks), 2), MAX_CELLS)
+@dataclass(frozen=True)
+class Clustering:
+    """How an index is cut into cells.
+
+    There are ``cell_factor`` times the square root of the number of chunks, or as many as fit ``broadcast_bytes`` of
+    centroids. They are fitted by ``passes`` of k-means on about ``examples_per_cell`` chunks each; all are indexed.
+    """
+
+    cell_factor: float = 3.0
+    examples_per_cell: int = 20
+    passes: int = 5
+    broadcast_bytes: int = 256 * 2**20
+    seed: int = SEED
+
+
+def train_centroids(index: DataFrame, clustering: Clustering = Clustering()) -> DataFrame:
+    """``(cell, centroid)`` for the cells of an index."""
+    chunks, width = index.agg(F.count("embedding"), F.max(F.array_size("embedding"))).first()
+    most_cells = clustering.broadcast_bytes // (8 * (width or 1))
+    cells = max(min(round(clustering.cell_factor * math.sqrt(chunks)), most_cells), 2)
     vectors = index.select("embedding").dropna()
-    sample = vectors.sample(min(1.0, cells * _EXAMPLES_PER_CELL / chunks), seed)
+    sample = vectors.sample(min(1.0, cells * clustering.examples_per_cell / max(chunks, 1)), clustering.seed)
     examples = training_set(sample.distinct())
-    if examples is None:
-        # Hardly any chunk has an embedding, and the sample has missed them all.
-        examples = training_set(vectors.distinct())
-    centres = [] if examples is None else _cluster_centres(examples, cells, seed)
+    centres = [] if examples is None else _cluster_centres(examples, cells, clustering)
     return small_table(index.sparkSession, list(enumerate(centres)), "cell int, centroid array<double>")
 
 
-def _cluster_centres(distinct_vectors: DataFrame, cells: int, seed: int) -> list[list[float]]:
+def _cluster_centres(distinct_vectors: DataFrame, cells: int, clustering: Clustering) -> list[list[float]]:
     if distinct_vectors.count() <= cells:
         return [row.embedding for row in distinct_vectors.collect()]
-    kmeans = KMeans(k=cells, initMode="random", maxIter=_CLUSTERING_PASSES, seed=seed)
+    kmeans = KMeans(k=cells, initMode="random", maxIter=clustering.passes, seed=clustering.seed)
     model = kmeans.fit(distinct_vectors.select(array_to_vector(F.col("embedding")).alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
@@ -65,9 +77,9 @@ def _best_cells(centroids: DataFrame, count: int, by_distance: bool) -> Column:
         centres = shared_centres.value
         handicap = (centres**2).sum(axis=1) / 2 if by_distance else 0
         vectors = as_matrix(embeddings.fill_null([0.0] * centres.shape[1])).astype(precision)
-        best = []
-        for start in range(0, len(vectors), _VECTORS_PER_PRODUCT):
-            costs = handicap - vectors[start : start + _VECTORS_PER_PRODUCT] @ centres.T
+        best, at_once = [], max(_SCORES_PER_PRODUCT // len(centres), 1)
+        for start in range(0, len(vectors), at_once):
+            costs = handicap - vectors[start : start + at_once] @ centres.T
             best.append(costs.argmin(axis=1) if count == 1 else np.argpartition(costs, count, axis=1)[:, :count])
         return pa.FixedSizeListArray.from_arrays(cells[np.concatenate(best).ravel()], count).cast(pa.list_(pa.int32()))
 
@@ -75,10 +87,10 @@ def _best_cells(centroids: DataFrame, count: int, by_distance: bool) -> Column:
 
 
 def cluster_by_cell(index: DataFrame, centroids: DataFrame) -> DataFrame:
-    """The embedded chunks with their ``cell``, arranged so that a scan can skip the cells that nobody probes."""
+    """The embedded chunks with their ``cell``, in cell order, so that a scan skips the files and pages that nobody probes."""
     nearest = F.get(_best_cells(centroids, 1, by_distance=True), 0)
     placed = index.dropna(subset=["embedding"]).withColumn("cell", nearest)
-    return placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+    return materialize(placed).repartitionByRange("cell").sortWithinPartitions("cell")
 
 
 @dataclass(frozen=True)
@@ -90,7 +102,7 @@ class CellIndex:
 
     def search(self, questions: DataFrame, k: int = TOP_K, probes: int | None = None) -> DataFrame:
         """Nearly the ``k`` best chunks per question, with their true scores. More ``probes`` find more of the best."""
-        probes = probes or max(MIN_PROBES, 2 * math.isqrt(self.centroids.count()))
+        probes = probes or max(MIN_PROBES, math.isqrt(2 * self.centroids.count()))
         # No cell is empty, so k cells always hold k chunks.
         probing = questions.withColumn("cells", _best_cells(self.centroids, max(probes, k), by_distance=False))
         return search_cells(self.chunks, probing, k)

@@ -44,7 +44,7 @@ class _Scoreboard:
         # Filtering in Spark instead would make it embed twice an index that is not stored.
         if chunks["embedding"].null_count:
             chunks = chunks.filter(chunks["embedding"].is_valid())
-        chunks = chunks.sort_by([(name, "ascending") for name in ("cell", *_TIE_ORDER)])
+        chunks = chunks.sort_by([(name, "ascending") for name in ("cell", *_TIE_ORDER)], null_placement="at_start")
         for cell, first, size in zip(*np.unique(chunks["cell"].to_numpy(), return_index=True, return_counts=True)):
             asking = self._probing[self._probed_cells == cell]
             at_once = max(_SCORES_PER_PRODUCT // size, 1)

@@ -70,6 +70,7 @@ def schema_of(columns: Iterable[str]) -> StructType:
 
 
 DELIVERED_SCHEMA = schema_of(DELIVERED_COLUMNS)
+EXTRACT_SCHEMA = StructType([*DELIVERED_SCHEMA, StructField("remarks", StringType())])
 SILVER_SCHEMA = schema_of(SILVER_COLUMNS)
 BRONZE_SCHEMA = StructType(
     [

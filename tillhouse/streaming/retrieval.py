@@ -5,16 +5,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.star import Star
+from tillhouse.plans.assistant import RETRIEVAL_TABLE
 from tillhouse.retrieval.encoders import Encoder
 from tillhouse.retrieval.indexing import embed_sales
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import append_each_batch
 
-STREAMED_RETRIEVAL_TABLE = "assistant.streamed_chunks"
-
 
 def stream_retrieval_refresh(star: Star, warehouse: Warehouse, encoder: Encoder) -> DataFrame:
-    """For a star whose fact is a stream, embed and append only each batch's rows, and return the whole index."""
+    """For a star whose fact is a stream, embed each batch's rows, add them to the search index, and return that."""
     return append_each_batch(
-        star.fact, warehouse, STREAMED_RETRIEVAL_TABLE, lambda batch: embed_sales(replace(star, fact=batch), encoder)
+        star.fact, warehouse, RETRIEVAL_TABLE, lambda batch: embed_sales(replace(star, fact=batch), encoder)
     )
