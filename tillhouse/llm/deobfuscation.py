@@ -47,7 +47,7 @@ _MASKED_LETTER = 4.0
 _STRAY_SIGN = 8.0
 _PUNCTUATION = 2.0
 _FILLER = 1.0
-_FIRST_REPEAT = 5.0
+_STRAY_ACCENT = _FIRST_REPEAT = 5.0
 _FURTHER_REPEAT = 0.3
 
 _ORDER = 5
@@ -64,7 +64,7 @@ _SINGLE = r"[\w@$!|+€*]"
 _TOKEN = re.compile(rf"{_SINGLE}(?:[ \t]+{_SINGLE}(?=[.,;:!?)\"']*(?!\S))){{2,}}\S*|\S+")
 _PLAIN_WORD = re.compile(r"[\"'\[]*([^\W\d_]+)[.,;:?)\]\"']*(?:(\W)\2\2+)?")
 _HAS_LETTER = re.compile(r"[^\W\d_]")
-_DOUBLED = re.compile(r"(.)\1")
+_DOUBLED_OR_ACCENTED = re.compile(r"(.)\1|[À-ɏ]")
 _TRIPLED = re.compile(r"(.)\1\1")
 
 
@@ -81,12 +81,16 @@ class _Memo(dict):
         return value
 
 
-def _bare_form(code_point: int) -> str:
-    """A character without its accents and variant form, such as full width; nothing if it is invisible."""
-    parts = unicodedata.normalize("NFKD", chr(code_point)).lower()
+def _usual_form(code_point: int) -> str:
+    """A character in place of a variant of it, such as the full-width one; nothing if it is invisible or a mark."""
+    parts = unicodedata.normalize("NFKC", chr(code_point)).lower()
     return "".join(part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"))
 
 
+def _unaccented(letter: str) -> str:
+    return unicodedata.normalize("NFD", letter)[0] if letter <= "ɏ" else letter
+
+
 def count_character_ngrams(documents: DataFrame) -> np.ndarray:
     """The language model: how often each run of up to five characters occurs in the plain words of every ``text``.
 
@@ -114,9 +118,9 @@ def count_character_ngrams(documents: DataFrame) -> np.ndarray:
 
 def _add_runs(table: np.ndarray, tokens: Counter) -> None:
     """Count the runs in the tokens that show no sign of disguise. A break may only begin or end a run."""
-    bare, words, counts = _Memo(_bare_form), [], []
+    forms, words, counts = _Memo(_usual_form), [], []
     for token, count in tokens.items():
-        plain = _PLAIN_WORD.fullmatch(token if token.isascii() else token.translate(bare))
+        plain = _PLAIN_WORD.fullmatch(token if token.isascii() else token.translate(forms))
         if plain and not _TRIPLED.search(plain[1]):
             words.append(plain[1] + _BREAK)
             counts.append(count)
@@ -135,7 +139,7 @@ class Restorer:
 
     def __init__(self, ngram_counts: np.ndarray) -> None:
         self._table = memoryview(ngram_counts)
-        self._bare = _Memo(_bare_form)
+        self._forms = _Memo(_usual_form)
         self._counts = _Memo(self._count)
         self._costs = _Memo(self._cost)
         self._readings = _Memo(self._decode)
@@ -150,12 +154,13 @@ class Restorer:
             hashed = (hashed + ord(character)) * _ODD_MULTIPLIER % (1 << 64)
         return self._table[hashed >> 64 - _BUCKET_BITS]
 
-    def _doubles_are_usual(self, word: str) -> bool:
-        """Whether the corpus doubles each doubled letter here too often for a repeat to be the likelier reading."""
+    def _is_usual(self, word: str) -> bool:
+        """Whether the corpus has each of a word's doubled letters and accents too often for it to be a disguise."""
         padded = _BREAK + word + _BREAK
-        for double in _DOUBLED.finditer(padded):
-            run = padded[double.start() - 1 : double.end() + 2]
-            if self._counts[run] < self._counts[run[0] + run[2:]] * math.exp(-_FIRST_REPEAT):
+        for found in _DOUBLED_OR_ACCENTED.finditer(padded):
+            before, after = padded[found.start() - 1], padded[found.end() : found.end() + 2]
+            plainer = self._counts[before + (found[1] or _unaccented(found[0])) + after]
+            if self._counts[before + found[0] + after] < plainer * math.exp(-_FIRST_REPEAT):
                 return False
         return True
 
@@ -169,9 +174,9 @@ class Restorer:
 
     def _decode(self, token: str) -> str:
         """The cheapest path through a token's lattice. A state is the last characters of the word being spelled."""
-        token = token if token.isascii() else token.translate(self._bare)
+        token = token if token.isascii() else token.translate(self._forms)
         plain = _PLAIN_WORD.fullmatch(token)
-        if plain and not _TRIPLED.search(plain[1]) and self._doubles_are_usual(plain[1]):
+        if plain and not _TRIPLED.search(plain[1]) and self._is_usual(plain[1]):
             return plain[1]
         if not _HAS_LETTER.search(token):
             return ""
@@ -194,7 +199,8 @@ class Restorer:
                     following, longer = state, spelled
                 else:
                     cost += self._costs[state + letter]
-                    following, longer = _BREAK if letter == _BREAK else (state + letter)[1 - _ORDER :], (spelled, letter)
+                    following = _BREAK if letter == _BREAK else (state + letter)[1 - _ORDER :]
+                    longer = spelled, letter
                 if following not in extended or cost < extended[following][0]:
                     extended[following] = cost, longer
                     best = min(best, cost)
@@ -207,6 +213,8 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
     for character, following in zip(token, token[1:] + _BREAK):
         if character.isalpha():
             readings = [(character, 0.0)]
+            if (bare := _unaccented(character)) != character:
+                readings.append((bare, _STRAY_ACCENT))
         elif character in LOOK_ALIKES:
             readings = [(letter, _SUBSTITUTION) for letter in LOOK_ALIKES[character]]
             readings.append((_BREAK, _PUNCTUATION if character in "!(|" or character == before else _STRAY_SIGN))
@@ -214,7 +222,7 @@ def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
             readings = [("", _FILLER), (_BREAK, _PUNCTUATION)]
             if character == "*" and before.isalnum() and following.isalnum():
                 readings += [(letter, _MASKED_LETTER) for letter in ascii_lowercase]
-        if character == before or character in LOOK_ALIKES.get(before, "") or before in [*LOOK_ALIKES.get(character, "")]:
+        if {character, *LOOK_ALIKES.get(character, "")} & {before, *LOOK_ALIKES.get(before, "")}:
             readings.append(("", _FURTHER_REPEAT if before == earlier else _FIRST_REPEAT))
         yield readings
         if not character.isspace():

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import text_slices
@@ -20,12 +20,12 @@ from tillhouse.llm.columns import text_or_empty
 from tillhouse.llm.deobfuscation import Restorer, count_character_ngrams
 from tillhouse.llm.frames import bounded_sample
 from tillhouse.operators.sizing import spread
-from tillhouse.sources.scratch import intermediates
+from tillhouse.sources.scratch import Store, intermediates
 from tillhouse.sources.tables import small_table
 
 _FITTING_PASSES = 50
 # Each term is taken to have been harmless this often beyond what was seen, so no term is ever certain.
-_DOUBT = 0.1
+_DOUBT = 0.5
 # The leak starts from one toxic document in ten, which is also every score when there are no labels.
 _PRIOR_TOXIC, _PRIOR_DOCUMENTS = 0.2, 2.0
 
@@ -99,8 +99,8 @@ def _verdict(model: ToxicityModel) -> Column:
     return judge(text_or_empty())
 
 
-def _telling_words(uses: DataFrame, base_rate: float, max_terms: int, keep) -> list[str]:
-    """The words whose texts are mostly toxic, by a likelihood ratio that chance would give to hardly one of all words."""
+def _telling_words(uses: DataFrame, base_rate: float, max_terms: int, keep: Store) -> list[str]:
+    """The words whose texts are mostly toxic, more surely than chance would make any word that is as frequent."""
     counts = keep(uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts")))
     toxic, texts = F.col("toxic"), F.col("texts")
 
@@ -108,7 +108,11 @@ def _telling_words(uses: DataFrame, base_rate: float, max_terms: int, keep) -> l
         return F.when(count > 0, count * F.ln(count / texts / expected_rate)).otherwise(0.0)
 
     evidence = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
-    telling = counts.where((toxic / texts > (1 + base_rate) / 2) & (evidence >= math.log(1 + counts.count())))
+    # One row for each number of texts, of which there are no more than examples.
+    spectrum = counts.groupBy("texts").count()
+    rivals = spectrum.select("texts", F.sum("count").over(Window.orderBy(F.desc("texts"))).alias("rivals"))
+    mostly_toxic = counts.where(toxic / texts > (1 + base_rate) / 2).join(F.broadcast(rivals), "texts")
+    telling = mostly_toxic.where(evidence > F.log1p("rivals"))
     return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(max_terms).collect()]
 
 
