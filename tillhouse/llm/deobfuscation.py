@@ -57,7 +57,7 @@ _BACKOFF_WEIGHT = 8.0
 _UNSEEN_LETTER = 1 / 64
 _BEAM_WIDTH = 15.0
 _BREAK = " "
-_MOST_REMEMBERED = 300_000
+_MOST_REMEMBERED = 500_000
 
 # Three or more single characters with space between them are one token. So is any other run without space.
 _SINGLE = r"[\w@$!|+€*]"
@@ -91,6 +91,11 @@ def _unaccented(letter: str) -> str:
     return unicodedata.normalize("NFD", letter)[0] if letter <= "ɏ" else letter
 
 
+def _lowered(text: str) -> str:
+    """Lower case without the commonest punctuation, which leaves far fewer distinct tokens to look at."""
+    return text.lower().replace(", ", " ").replace(". ", " ").replace(".\n", "\n")
+
+
 def count_character_ngrams(documents: DataFrame) -> np.ndarray:
     """The language model: how often each run of up to five characters occurs in the plain words of every ``text``.
 
@@ -101,7 +106,7 @@ def count_character_ngrams(documents: DataFrame) -> np.ndarray:
         tokens, table = Counter(), np.zeros(1 << _BUCKET_BITS)
         for batch in text_slices(batches):
             for text in batch["text"].to_pylist():
-                tokens.update(text.lower().split())
+                tokens.update(_lowered(text).split())
             if len(tokens) > _MOST_REMEMBERED:
                 _add_runs(table, tokens)
                 tokens.clear()
@@ -146,7 +151,7 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The likeliest lower-case words behind a whole text, separated by spaces."""
-        return _BREAK.join(filter(None, map(self._readings.__getitem__, _TOKEN.findall(text.lower()))))
+        return _BREAK.join(filter(None, map(self._readings.__getitem__, _TOKEN.findall(_lowered(text)))))
 
     def _count(self, run: str) -> float:
         hashed = 0
