@@ -23,7 +23,7 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines within two edits of an earlier one, and the documents that lose all theirs; recount ``n_chars``."""
+    """Drop the lines within two edits of an earlier one, and documents that lose all; recount ``n_chars``."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind
+from tillhouse.functions.arrays import bind
 
 # The band and one carry bit must fit a signed 64-bit word.
 LARGEST_BOUND = 30
@@ -57,7 +57,8 @@ def _bit_parallel(pattern: Column, text: Column, bound: int) -> Column:
     surplus = F.size(pattern) - F.size(text)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.struct(rises.cast("long").alias("rises"), falls.cast("long").alias("falls"), distance.alias("distance"))
+        words = rises.cast("long").alias("rises"), falls.cast("long").alias("falls")
+        return F.struct(*words, distance.alias("distance"))
 
     def matches(column: Column) -> Column:
         same = (F.get(pattern, column + bit - bound).eqNullSafe(F.get(text, column)) for bit in range(2 * bound + 1))

@@ -45,9 +45,8 @@ def embedding_duplicates(
         raise ValueError("threshold must lie strictly between 0 and 1.")
     comparable = has_direction(F.col("embedding")) & F.col("label").isNotNull()
     group = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string"))
-    rows = embeddings.select(
-        "vec_id", "embedding", group.alias("group"), F.when(comparable, fingerprint(group, "embedding")).alias("fingerprint")
-    )
+    identity = F.when(comparable, fingerprint(group, "embedding"))
+    rows = embeddings.select("vec_id", "embedding", group.alias("group"), identity.alias("fingerprint"))
     usable = rows.where(F.col("fingerprint").isNotNull())
     with intermediates(embeddings.sparkSession) as keep:
         distinct = usable.groupBy("fingerprint", "group").agg(

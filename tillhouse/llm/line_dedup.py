@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind, document_key, fingerprint
+from tillhouse.functions.arrays import bind
+from tillhouse.llm.columns import document_key, fingerprint
 from tillhouse.llm.edit_distance import banded_distance, bigram_parity, may_be_within
 from tillhouse.llm.frames import beside_decisions, deal_to_tiles, unwrap
 from tillhouse.operators.sizing import spread
@@ -88,7 +89,7 @@ def _trimmed(line: Column | str) -> Column:
 
 
 def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Where each distinct line, and every blank one, first stands: ``(doc, number, length, keys)`` and an id ``line``."""
+    """``(doc, number, length, keys)`` where each distinct or blank line first stands, under an id ``line``."""
     lines = texts.select("doc", F.posexplode(_split("text")).alias("number", "text"))
     lines = lines.withColumn("text", _trimmed("text")).withColumn("length", F.length("text"))
     identity = F.when(F.col("length") > 0, fingerprint("text")).otherwise(fingerprint("doc", "number"))

@@ -92,8 +92,9 @@ def _decide(documents: DataFrame, mixture: Mixture, quality: Column | None) -> D
         F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("size"),
         F.greatest(weight, F.lit(_LEAST_QUALITY)).alias("weight"),
     )
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc"), 64 - _UNIFORM_BITS) + 0.5) / 2**_UNIFORM_BITS
-    drawn = {"pool": F.struct("doc.source"), "words": F.col("size") * F.col("rows"), "key": -F.ln(uniform) / F.col("weight")}
+    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc"), 64 - _UNIFORM_BITS)
+    exponential = -F.ln((random_bits + 0.5) / 2**_UNIFORM_BITS)
+    drawn = {"pool": F.struct("doc.source"), "words": F.expr("size * rows"), "key": exponential / F.col("weight")}
     with intermediates(documents.sparkSession) as keep:
         draws = keep(measured.groupBy(*measured.columns).agg(F.count("*").alias("rows")).withColumns(drawn))
         sources = keep(draws.groupBy("pool").agg(F.sum("words").alias("source_size")))

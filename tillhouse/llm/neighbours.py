@@ -103,9 +103,10 @@ def _tune_probes(
     if not len(pairs):
         return 1
     query, neighbour = (as_matrix(pairs[side].combine_chunks(), len(hashes.centre)) for side in ("query", "embedding"))
+    homes = [hashes.probes(neighbour, table, 1) for table in range(hashes.tables)]
     tried = 16
     while True:
-        met = [hashes.probes(query, table, tried) == hashes.probes(neighbour, table, 1) for table in range(hashes.tables)]
+        met = [hashes.probes(query, table, tried) == own_cells for table, own_cells in enumerate(homes)]
         recall = np.logical_or.accumulate(np.any(met, axis=0), axis=1).mean(axis=0)
         if recall[-1] >= min(search.target_recall, 1):
             return 1 + int(np.argmax(recall >= min(search.target_recall, 1)))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind
+from tillhouse.functions.arrays import bind
 from tillhouse.llm.frames import totals_before
 from tillhouse.llm.packing_plan import Pack, plan_packs
 from tillhouse.llm.tokens import ID_TYPE, encode_documents
@@ -60,20 +60,21 @@ def fill_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
 
     A sequence is padded to the window unless its length is already a power of two.
     """
-    parts = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    parts = pieces.groupBy("sequence_id").agg(in_order.alias("parts"))
     used = F.aggregate("parts.length", F.lit(0).cast("long"), lambda total, length: total + length)
     padded = F.when(F.bit_count(used) == 1, used).otherwise(window).cast("int")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    pad = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))
-    return parts.select("sequence_id", F.rpad(ids, padded * ID_TYPE.itemsize, pad).alias("ids"), F.col("parts.length").alias("lengths"))
+    filled = F.rpad(ids, padded * ID_TYPE.itemsize, F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little")))
+    return parts.select("sequence_id", filled.alias("ids"), F.col("parts.length").alias("lengths"))
 
 
 def _cut(encoded: DataFrame, window: int) -> DataFrame:
     """Each document's pieces, under a unique number ``piece``."""
     size = ID_TYPE.itemsize
     counted = encoded.withColumn("doc_tokens", (F.octet_length("ids") / size).cast("long"))
-    starts = F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(window))
-    parts = bind(F.col("ids"), lambda ids: F.transform(starts, lambda at: F.substring(ids, at * size + 1, window * size)))
+    first_bytes = F.sequence(F.lit(1), F.octet_length("ids"), F.lit(window * size))
+    parts = bind(F.col("ids"), lambda ids: F.transform(first_bytes, lambda at: F.substring(ids, at, window * size)))
     return counted.select("doc_id", "doc_tokens", F.posexplode(parts).alias("part", "ids")).select(
         F.monotonically_increasing_id().alias("piece"),
         "doc_id",

@@ -7,12 +7,14 @@ words and identifiers. Both are trained from labelled samples. Training and scan
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind, constant_array, running_sums, text_or_empty
+from tillhouse.functions.arrays import bind, constant_array
+from tillhouse.llm.columns import running_sums, text_or_empty
 from tillhouse.llm.frames import bounded_sample
 
 _ASSIGNED_TO = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -129,7 +131,7 @@ def _is_new(span: Column, before: Column) -> Column:
     return (span["rank"] < len(PATTERNS)) | ~span["end"].eqNullSafe(before["end"])
 
 
-def _at_least(characters: int):
+def _at_least(characters: int) -> Callable[[Column], Column]:
     return lambda span: span["end"] - span["start"] >= characters
 
 
@@ -152,4 +154,8 @@ def _matches(text: Column, pattern: str, rank: int) -> Column:
 def _transitions(token: Column) -> Column:
     """The number of each step from one state to the next along a token."""
     states = F.transform(F.array_remove(F.split(token, ""), ""), lambda character: F.instr(F.lit(_ALPHABET), character))
-    return bind(states, lambda path: F.transform(path, lambda to, at: F.coalesce(F.get(path, at - 1), F.lit(0)) * _STATES + to))
+
+    def steps(path: Column) -> Column:
+        return F.transform(path, lambda state, at: F.coalesce(F.get(path, at - 1), F.lit(0)) * _STATES + state)
+
+    return bind(states, steps)

@@ -78,8 +78,8 @@ class Reader:
         if (flags, magic) != (_HAS_CHECKSUMS, _FOOTER_MAGIC) or not frames:
             raise CorruptFileError("The file does not end in a seek table with checksums.")
         table_start = size - calcsize(_FOOTER) - frames * calcsize(_ENTRY)
-        table = np.frombuffer(self._read(table_start, frames * calcsize(_ENTRY)), "<u4").reshape(frames, 3).astype(np.int64)
-        self._sizes, plain_sizes, self._checksums = table.T
+        table = np.frombuffer(self._read(table_start, frames * calcsize(_ENTRY)), "<u4").reshape(frames, 3)
+        self._sizes, plain_sizes, self._checksums = table.T.astype(np.int64)
         self._places = np.cumsum(self._sizes) - self._sizes
         if self._sizes.sum() != table_start - calcsize(_SKIPPABLE_HEADER):
             raise CorruptFileError("The seek table does not add up to the file's size.")

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind, constant_array, text_or_empty
+from tillhouse.functions.arrays import constant_array, count_at_most
+from tillhouse.llm.columns import text_or_empty
 from tillhouse.llm.frames import unwrap
 from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import intermediates
@@ -61,7 +62,7 @@ def shard_documents(documents: DataFrame, shards: int, tolerance: float = 0.01)
         starts = _find_boundaries(keys, shards, tasks_per_shard, tolerance)
     first_slots = [start.rows_below - starts[n - n % tasks_per_shard].rows_below for n, start in enumerate(starts)]
     keyed = documents.select(F.struct("*").alias("row"), _sort_key().alias("key"))
-    dealt = keyed.withColumn("task", _count_at_most([start.first for start in starts[1:]], F.col("key")))
+    dealt = keyed.withColumn("task", _bin_number([start.first for start in starts[1:]]))
     place = F.row_number().over(Window.partitionBy("task").orderBy("key")) - 1
     placed = dealt.repartitionById(len(starts), F.col("task")).withColumn("place", place)
     slot = constant_array(first_slots, "long")[F.col("task")] + F.col("place")
@@ -75,23 +76,19 @@ def write_shards(documents: DataFrame, folder: str, shards: int, tolerance: floa
 
 def _sort_key() -> Column:
     unsigned_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).bitwiseXOR(F.lit(-(2**63)))
-    return F.concat(*(F.lpad(F.hex(half), _KEY_DIGITS // 2, "0") for half in (F.xxhash64(text_or_empty()), unsigned_id)))
+    halves = F.xxhash64(text_or_empty()), unsigned_id
+    return F.concat(*(F.lpad(F.hex(half), _KEY_DIGITS // 2, "0") for half in halves))
 
 
-def _count_at_most(probes: Sequence[int], key: Column) -> Column:
-    """How many of the sorted probes are at most the key, by binary search."""
-    known = constant_array((f"{probe:0{_KEY_DIGITS}X}" for probe in probes if probe < 16**_KEY_DIGITS), "string")
-    steps = F.lit([1 << bit for bit in range(len(probes).bit_length(), -1, -1)])
-
-    def search(own: Column) -> Column:
-        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(known, n + step - 1) <= own, n + step).otherwise(n))
-
-    return bind(key, search)
+def _bin_number(probes: Sequence[int]) -> Column:
+    """How many of the sorted probes are at most the row's ``key``."""
+    spelled = [f"{probe:0{_KEY_DIGITS}X}" for probe in probes if probe < 16**_KEY_DIGITS]
+    return count_at_most(spelled, "string", F.col("key"))
 
 
 def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Bin]:
     """The occupied bins between the probes, followed by an empty one above all keys."""
-    binned = keys.groupBy(_count_at_most(probes, F.col("key")).alias("bin"))
+    binned = keys.groupBy(_bin_number(probes).alias("bin"))
     counted = binned.agg(F.min("key"), F.max("key"), F.sum("bytes"), F.count("*")).collect()
     bins, bytes_below, rows_below = [], 0, 0
     for _, first, last, size, rows in sorted(counted):

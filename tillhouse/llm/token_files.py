@@ -99,9 +99,8 @@ def _write_partition(
                 if total >= file_tokens or len(sizes) >= _MOST_DOCUMENTS_PER_FILE:
                     break
             writer.finish()
-        yield pa.record_batch(
-            {"doc_id": pa.array(doc_ids, pa.int64()), "file": [name] * len(sizes), "frame": range(len(sizes)), "n_tokens": sizes}
-        )
+        places = {"file": [name] * len(sizes), "frame": range(len(sizes))}
+        yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), **places, "n_tokens": sizes})
 
 
 def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -104,7 +104,8 @@ class _Encoder:
     def _ask(self, text: str) -> bytes:
         """A word of Latin letters needs no splitting, and is encoded three times as fast by the model alone."""
         if self._by_words and _LATIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._model.tokenize(text.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+            spelled = text.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
