@@ -20,6 +20,7 @@ from tillhouse.llm.columns import fingerprint
 from tillhouse.llm.frames import totals_before
 from tillhouse.llm.links import TALLY_SCHEMA, summarize_links, tally_links
 from tillhouse.llm.vectors import as_matrix, has_direction, principal_axes, unit_rows, usual_width
+from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.sources.scratch import Store, intermediates, materialize
 
 _PARTS_PER_INTERVAL = 8
@@ -55,7 +56,8 @@ def embedding_duplicates(
         nodes = keep(distinct.withColumn("node", F.monotonically_increasing_id()))
         tallies = _grid_order_join(nodes, threshold, grid_axes, block_rows, keep)
         summary = materialize(summarize_links(nodes, tallies, keep))
-    linked = usable.join(summary, "fingerprint").select("vec_id", "n_links", F.col("leader").alias("component_id"))
+    looked_up = join_lookups(usable, [Lookup(summary, ["fingerprint"])], "inner")
+    linked = looked_up.select("vec_id", "n_links", F.col("leader").alias("component_id"))
     alone = rows.where(F.col("fingerprint").isNull()).select("vec_id", F.lit(0).cast("long"), "vec_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

@@ -25,6 +25,7 @@ from tillhouse.llm.batches import Columns, map_groups, text_slices
 from tillhouse.llm.columns import document_key, text_or_empty
 from tillhouse.llm.frames import beside_decisions, deal_to_tiles, unwrap
 from tillhouse.llm.links import TALLY_SCHEMA, summarize_links, tally_links
+from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.operators.sizing import spread
 from tillhouse.sources.scratch import Store, intermediates, materialize
 
@@ -93,7 +94,7 @@ def _classes(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         nodes = keep(distinct.withColumn("node", F.monotonically_increasing_id()))
         survivors = keep(_prune(_candidate_tiles(nodes, join, keep), join))
         summary = keep(summarize_links(nodes, _verify(survivors, nodes, texts, join, keep), keep))
-        linked = worded.join(summary, "fingerprint").select("doc", "leader", "n_links")
+        linked = join_lookups(worded, [Lookup(summary, ["fingerprint"])], "inner").select("doc", "leader", "n_links")
         return materialize(linked.union(signed.where("shingles = 0").select("doc", "doc", F.lit(0))))
 
 

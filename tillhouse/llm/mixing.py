@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import document_key, text_or_empty
 from tillhouse.llm.frames import beside_decisions, totals_before, unwrap
+from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.operators.sizing import spread
 from tillhouse.sources.scratch import Store, intermediates, materialize
 
@@ -103,7 +104,7 @@ def _decide(documents: DataFrame, mixture: Mixture, quality: Column | None) -> D
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         rest = F.col("target") - epochs * F.col("source_size")
         copies = epochs + (F.col("earlier") + F.col("words") / 2 < rest).cast("long")
-        decided = ranked.join(targets, "pool")
+        decided = join_lookups(keep(ranked), [Lookup(targets, ["pool"])], "inner")
         return materialize(decided.select("doc", "rows", "size", "source_size", "target", copies.alias("copies")))
 
 
