@@ -76,7 +76,8 @@ class GoldBuild:
 
     def _commit_star(self, beside: list[Callable[[], DataFrame]], one_per_line: bool = False) -> Star:
         """Write the dimensions and the tables ``beside`` them, then the fact, and only then show the star."""
-        steps = [partial(self._stage, each.table, partial(star.build_dimension, self.silver, each)) for each in DIMENSIONS]
+        builds = {each.table: partial(star.build_dimension, self.silver, each) for each in DIMENSIONS}
+        steps = [partial(self._stage, table, build) for table, build in builds.items()]
         dimensions = dict(zip(DIMENSIONS, map_concurrently(self.warehouse.spark, call, steps + beside)))
         fact = self._stage("fact_sales", lambda: star.fact_sales(self.silver, dimensions, one_per_line))
         for table in [*(dimension.table for dimension in DIMENSIONS), "fact_sales"]:

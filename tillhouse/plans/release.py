@@ -1,6 +1,7 @@
 """The release job: train, test and save both models, and publish the forecast together with its hold-out error."""
 
 import uuid
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -36,9 +37,10 @@ def release_models(
     spark = warehouse.spark
     folder = f"{warehouse.folder('ml.models')}/{uuid.uuid4().hex}"
     lines = random_split(trainable_lines(silver), ["row_id"])
+    backtest_months = partial(backtest_boosted, silver, boosting, f"{folder}/forecast")
     fits = [
         lambda: evaluate_classifier(warehouse, "profit_scores", lines, learner, f"{folder}/profit"),
-        lambda: report_backtest(warehouse, "forecast_backtest", backtest_boosted(silver, boosting, f"{folder}/forecast")),
+        lambda: report_backtest(warehouse, "forecast_backtest", backtest_months()),
         lambda: forecast_boosted(silver, (), boosting, f"{folder}/next_month"),
     ]
     scores, backtest, forecast = map_concurrently(spark, call, fits)
@@ -47,7 +49,8 @@ def release_models(
     r2, rmse = backtest.select("test_r2", "test_rmse").first() or (None, None)
     errors = {"test_r2": F.lit(r2).cast("double"), "test_rmse": F.lit(rmse).cast("double")}
     forecast = warehouse.replace(forecast_table(), forecast.withColumns(errors))
-    models = [("profit", f"{folder}/profit", tested.first()[0], None, None), ("forecast", f"{folder}/forecast", None, r2, rmse)]
+    metrics = {"profit": (tested.first()[0], None, None), "forecast": (None, r2, rmse)}
+    models = [(model, f"{folder}/{model}", *figures) for model, figures in metrics.items()]
     schema = "model string, folder string, accuracy double, r2 double, rmse double"
     released = warehouse.replace(MODELS_TABLE, small_table(spark, models, schema))
 

@@ -72,7 +72,7 @@ def profit_classifier_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, test and save the classifier and the forecaster, and list what they predict with their hold-out metrics."""
+    """Train, test and save the classifier and the forecaster, and list their predictions and hold-out metrics."""
     return release_models(output_warehouse(spark), silver_lines(spark, data_dir), boosted_trees())
 
 

@@ -40,7 +40,9 @@ CALENDAR = f"""
 _FOREIGN_KEYS = "order_sk, customer_sk, product_sk, region_sk"
 _MATCHES = f"""
     SELECT lines.*, {_FOREIGN_KEYS}
-    FROM (SELECT *, coalesce(postal_code, '') AS postal_text, row_number() OVER () AS line_no FROM silver_lines) AS lines
+    FROM (
+        SELECT *, coalesce(postal_code, '') AS postal_text, row_number() OVER () AS line_no FROM silver_lines
+    ) AS lines
     LEFT JOIN (SELECT order_id, order_sk FROM ({ORDERS})) USING (order_id)
     LEFT JOIN (SELECT customer_id, customer_sk FROM ({CUSTOMERS})) USING (customer_id)
     LEFT JOIN (SELECT product_id, product_sk FROM ({PRODUCTS})) USING (product_id)

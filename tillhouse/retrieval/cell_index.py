@@ -87,7 +87,7 @@ def _best_cells(centroids: DataFrame, count: int, by_distance: bool) -> Column:
 
 
 def cluster_by_cell(index: DataFrame, centroids: DataFrame) -> DataFrame:
-    """The embedded chunks with their ``cell``, in cell order, so that a scan skips the files and pages that nobody probes."""
+    """The embedded chunks in order of their ``cell``, so that a scan skips the files and pages that nobody probes."""
     nearest = F.get(_best_cells(centroids, 1, by_distance=True), 0)
     placed = index.dropna(subset=["embedding"]).withColumn("cell", nearest)
     return materialize(placed).repartitionByRange("cell").sortWithinPartitions("cell")

@@ -59,7 +59,8 @@ class OpenRanges:
         if not pieces:
             return []
         steps = 4 * max(pieces.values())
-        quantiles = F.percentile_approx("row_id", constant_array((n / steps for n in range(steps)), "double"), 10 * steps)
+        shares = constant_array((step / steps for step in range(steps)), "double")
+        quantiles = F.percentile_approx("row_id", shares, 10 * steps)
         found = ids.where(F.col("start").isin(*pieces)).dropna().groupBy("start").agg(quantiles).collect()
         cuts = [(marks[n * steps // pieces[start]], marks[0]) for start, marks in found for n in range(pieces[start])]
         return [cut for cut, lowest in cuts if cut > lowest]

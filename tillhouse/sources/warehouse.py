@@ -12,6 +12,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,8 +112,8 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of all tables that have a committed version."""
-        layers = filesystem.list_names(self.spark, self.root)
-        names = (f"{layer}.{table}" for layer in layers for table in filesystem.list_names(self.spark, self.folder(layer)))
+        entries = partial(filesystem.list_names, self.spark)
+        names = (f"{layer}.{table}" for layer in entries(self.root) for table in entries(self.folder(layer)))
         return sorted(filter(self.current, names))
 
     def read(self, name: str) -> DataFrame:
