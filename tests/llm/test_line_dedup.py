@@ -69,7 +69,7 @@ def test_exactly_the_lines_close_to_an_earlier_one_go(spark, join):
     lines = [mistyped(line, chance.randint(0, 5), chance) for line in [*originals, "a" * 20] for _ in range(22)]
     chance.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(["Header", *lines[start : start + 7], "", " Header\r"]) for start in range(0, 308, 7))]
-    rows = [*enumerate(texts), (None, f"{lines[0]}\nonly in the last")]
+    rows = [*enumerate([*texts, "Header\none"]), (None, f"{lines[0]}\nonly in the last")]
     expected = list(brute_force(rows, join))
     documents = table(spark, [*reversed(rows), rows[9]]).withColumn("n_lines", F.lit("stale"))
     found = dedup_lines(documents, join)

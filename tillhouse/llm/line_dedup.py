@@ -77,6 +77,8 @@ def _clean(documents: DataFrame, join: LineJoin) -> DataFrame:
         decisions = materialize(judged.groupBy("doc").agg(kept.alias("kept"), F.count("similar").alias("similar")))
     cleaned = bind(_split("row.text"), lambda lines: F.array_join(F.transform("kept", lambda at: lines[at]), "\n"))
     decided = beside_decisions(documents, document_key(), decisions, "left")
+    # A document that only repeats earlier lines has no decision.
+    decided = decided.withColumns({"kept": F.coalesce("kept", F.array()), "similar": F.coalesce("similar", F.lit(0))})
     return decided.withColumn("cleaned", F.when(F.isnotnull("row.text"), cleaned))
 
 
