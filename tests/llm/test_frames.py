@@ -23,7 +23,9 @@ def test_running_totals_of_a_hot_group_are_made_by_many_tasks(spark):
         return stored[-1]
 
     frame = small_table(spark, rows, "name string, n long, amount long")
-    found = totals_before(frame, {"before": F.col("amount")}, ["n"], keep, within=["name"]).collect()
+    # Left to itself, Spark would merge the ranges of so few rows into one.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = totals_before(frame, {"before": F.col("amount")}, ["n"], keep, within=["name"]).collect()
     totals = Counter()
     for row in sorted(found, key=lambda row: row.n):
         assert row.before == totals[row.name]
