@@ -24,6 +24,7 @@ QUESTIONS_PER_BLOCK = 20_000
 CHUNKS_PER_SHARD = 50_000
 
 _SCORES_PER_PRODUCT = 2_000_000
+_MOST_CELL_RANGES = 200
 # Scores are compared to nine places, so that rounding noise does not decide between equal chunks.
 _GRADES_PER_UNIT = 1e9
 _TIE_ORDER = ("doc_id", "chunk_no")
@@ -113,8 +114,18 @@ def _search_in_place(chunks: DataFrame, block: pa.Table, k: int, schema: StructT
             for found in scoreboard.candidates(pa.Table.from_batches([batch])):
                 yield from found.to_batches()
 
-    probed = pc.unique(pc.list_flatten(block["cells"])).to_pylist()
-    return chunks.filter(F.col("cell").isin(probed)).mapInArrow(scan, schema)
+    probed = np.unique(pc.list_flatten(block["cells"]).to_numpy())
+    return chunks.filter(_in_cell_ranges(probed)).mapInArrow(scan, schema)
+
+
+def _in_cell_ranges(cells: np.ndarray) -> Column:
+    """A test that all the sorted cells pass. Parquet skips pages by ranges of values, but not by a long list."""
+    if not len(cells):
+        return F.lit(False)
+    gaps = np.diff(cells)
+    widest = np.argsort(-gaps)[: min(np.count_nonzero(gaps > 1), _MOST_CELL_RANGES - 1)]
+    runs = np.split(cells, np.sort(widest) + 1)
+    return F.expr(" OR ".join(f"cell BETWEEN {run[0]} AND {run[-1]}" for run in runs))
 
 
 def _search_in_tiles(
