@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, prose, table
+from tillhouse.llm import line_dedup
 from tillhouse.llm.edit_distance import banded_distance, bigram_parity, may_be_within
 from tillhouse.llm.line_dedup import LineJoin, dedup_lines, drop_repeated_lines
 from tillhouse.sources.tables import small_table
@@ -54,7 +57,8 @@ def brute_force(rows, join):
 def test_the_banded_distance_is_levenshtein_and_the_filter_loses_nothing(spark, bound):
     chance = random.Random(bound)
     texts = ["".join(chance.choices("ab😀", k=chance.choice([0, 1, 3, 8, 20, 90]))) for _ in range(1500)]
-    pairs = small_table(spark, [(text, mistyped(text, chance.randint(0, 8), chance)) for text in texts], "a string, b string")
+    rows = [(text, mistyped(text, chance.randint(0, 8), chance)) for text in texts]
+    pairs = small_table(spark, rows, "a string, b string")
     a, b = F.col("a"), F.col("b")
     passes = may_be_within(bigram_parity(a), bigram_parity(b), bound)
     for found, true, passed in pairs.select(banded_distance(a, b, bound), F.levenshtein(a, b), passes).collect():
@@ -68,7 +72,7 @@ def test_exactly_the_lines_close_to_an_earlier_one_go(spark, join):
     originals = [prose(length, 40)[:length] for length in (7, 9, 10, 11, 15, 16, 17, 31, 32, 33, 64, 65, 127)]
     lines = [mistyped(line, chance.randint(0, 5), chance) for line in [*originals, "a" * 20] for _ in range(22)]
     chance.shuffle(lines)
-    texts = [*ODD_TEXTS, *("\n".join(["Header", *lines[start : start + 7], "", " Header\r"]) for start in range(0, 308, 7))]
+    texts = [*ODD_TEXTS, *("\n".join(["Header", *lines[at : at + 7], "", " Header\r"]) for at in range(0, 308, 7))]
     rows = [*enumerate([*texts, "Header\none"]), (None, f"{lines[0]}\nonly in the last")]
     expected = list(brute_force(rows, join))
     documents = table(spark, [*reversed(rows), rows[9]]).withColumn("n_lines", F.lit("stale"))
@@ -78,6 +82,25 @@ def test_exactly_the_lines_close_to_an_earlier_one_go(spark, join):
     assert Counter(map(tuple, results)) == Counter([*expected, expected[9]])
 
 
+def test_a_crowd_of_lines_from_one_template_is_split_and_few_of_its_pairs_are_verified(spark, monkeypatch):
+    chance, verified = random.Random(9), []
+    numbers = [chance.randrange(10 ** chance.choice([3, 4, 4, 9])) for _ in range(3000)]
+    rows = [(doc_id, f"You are visitor number {number} to this page 😀") for doc_id, number in enumerate(numbers)]
+    documents = small_table(spark, rows, "doc_id long, text string")
+    verify = line_dedup._verify
+
+    def counting(pairs, *arguments):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verify", counting)
+    kept = drop_repeated_lines(documents, LineJoin(slice_lines=100)).collect()
+    visits = pa.table({"id": range(len(numbers)), "number": [str(number) for number in numbers]})
+    firsts = "FROM v AS a ANTI JOIN v AS b ON b.id < a.id AND levenshtein(a.number, b.number) <= 2 SELECT id"
+    assert sorted(row[:1] for row in kept) == sorted(duckdb.from_arrow(visits).query("v", firsts).fetchall())
+    assert sum(verified) < 20 * len(rows)
+
+
 def test_long_lines_are_compared_whole_and_emptied_documents_go(spark):
     line = prose(1, 8000)
     rows = [(1, line), (2, f"x{line[:-1]}\n"), (3, line + "end"), (4, None), (5, ""), (6, line + "\nnew")]

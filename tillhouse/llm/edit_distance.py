@@ -11,11 +11,22 @@ from tillhouse.functions.arrays import bind
 LARGEST_BOUND = 30
 
 
+def characters(text: Column) -> Column:
+    """A text's code points as an array."""
+    return F.array_remove(F.split(text, ""), "")
+
+
+def shared_start(one: Column, other: Column) -> Column:
+    """The number of leading elements that two arrays have in common."""
+    same = F.zip_with(one, other, lambda element, against: element.eqNullSafe(against))
+    return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+
 def bigram_parity(text: Column) -> Column:
     """64 bits that flip with each pair of adjacent characters. One edit changes at most four of them."""
 
-    def parity(characters: Column) -> Column:
-        hashes = F.transform(characters, lambda character, index: F.hash(character, F.get(characters, index + 1)))
+    def parity(letters: Column) -> Column:
+        hashes = F.transform(letters, lambda letter, index: F.hash(letter, F.get(letters, index + 1)))
         zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
         return F.aggregate(hashes, zero, lambda bits, bit: bits.bitwiseXOR(F.call_function("shiftleft", one, bit)))
 
@@ -31,19 +42,18 @@ def banded_distance(text: Column, other: Column, bound: int) -> Column:
     """The Levenshtein distance of two texts in code points, or ``bound + 1`` if it is larger than ``bound``."""
     if not 0 <= bound <= LARGEST_BOUND:
         raise ValueError(f"The bound on edits must lie between 0 and {LARGEST_BOUND}.")
-    pair = F.struct(*(F.array_remove(F.split(side, ""), "").alias(name) for side, name in ((text, "a"), (other, "b"))))
+    pair = F.struct(characters(text).alias("a"), characters(other).alias("b"))
     middles = bind(bind(pair, _reversed_after_shared_start), _reversed_after_shared_start)
     return F.least(bind(middles, lambda both: _bit_parallel(both["a"], both["b"], bound)), F.lit(bound + 1))
 
 
 def _reversed_after_shared_start(pair: Column) -> Column:
     """Two arrays without the start that they share, and reversed. Neither step changes their distance."""
-    same = F.array_append(F.zip_with(pair["a"], pair["b"], lambda one, other: one.eqNullSafe(other)), False)
 
     def rests(start: Column) -> Column:
         return F.struct(*(F.reverse(F.slice(pair[side], start, F.size(pair[side]))).alias(side) for side in "ab"))
 
-    return bind(F.array_position(same, False).cast("int"), rests)
+    return bind(shared_start(pair["a"], pair["b"]) + 1, rests)
 
 
 def _bit_parallel(pattern: Column, text: Column, bound: int) -> Column:

@@ -4,8 +4,13 @@ This follows Pass-Join (Li et al., 2011). If a line is cut into ``k + 1`` segmen
 intact and move it only a little. Lines are indexed by length and segment, and each line probes that index with the few
 substrings that could be such a segment of a line as long or slightly shorter. The pairs found are verified by banded
 bit-parallel edit distance. Only hashes are shuffled until a line has a candidate, and everything runs in the JVM.
+
+Lines made from one template share a segment by the million. Such a bucket is not compared pair by pair: what its lines
+have in common is cut out, and the rest is partitioned and indexed again. And since one earlier match is enough to
+remove a line, only its likeliest candidates are verified at first.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,14 +18,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arrays import bind
 from tillhouse.llm.columns import document_key, fingerprint
-from tillhouse.llm.edit_distance import banded_distance, bigram_parity, may_be_within
+from tillhouse.llm.edit_distance import banded_distance, bigram_parity, characters, may_be_within, shared_start
 from tillhouse.llm.frames import beside_decisions, deal_to_tiles, unwrap
+from tillhouse.operators.joins import stack
 from tillhouse.operators.sizing import spread
 from tillhouse.sources.scratch import Store, intermediates, materialize
 
 _EDGE_SPACE = " \t\r"
 # Lengths that agree in this many leading bits are cut at the same places, so one probe serves several lengths.
 _LENGTH_BITS = 4
+_FIRST_TRIES = 8
+_BUCKET = ["key", "length"]
 
 
 @dataclass(frozen=True)
@@ -28,7 +36,7 @@ class LineJoin:
     """The settings of the join.
 
     Lines match if they are within ``max_edits``. Those shorter than ``min_length`` must be equal, since a few edits
-    turn any short line into any other. Lines that share a segment are compared in tiles of ``slice_lines`` squared.
+    turn any short line into any other. A bucket of the index is split if it has over ``slice_lines`` lines.
     """
 
     max_edits: int = 2
@@ -70,9 +78,9 @@ def _clean(documents: DataFrame, join: LineJoin) -> DataFrame:
         lines = keep(_first_occurrences(spread(texts), join.max_edits, join.min_length))
         entries = _entries_with_candidates(lines, join.max_edits, keep)
         suspects = keep(_fetch_texts(lines.join(entries, "line", "left_semi"), texts))
-        pairs = keep(_candidate_pairs(entries, suspects, join.max_edits, join.slice_lines))
-        similar = _later_of_close_pairs(pairs, suspects, join.max_edits).withColumn("similar", F.lit(True))
-        judged = lines.select("line", "doc", "number").join(keep(similar), "line", "left")
+        entries = _split_crowded_buckets(entries, suspects, join, keep)
+        similar = _close_to_earlier(entries, suspects, join, keep).withColumn("similar", F.lit(True))
+        judged = lines.select("line", "doc", "number").join(similar, "line", "left")
         kept = F.sort_array(F.collect_list(F.when(F.col("similar").isNull(), F.col("number"))))
         decisions = materialize(judged.groupBy("doc").agg(kept.alias("kept"), F.count("similar").alias("similar")))
     cleaned = bind(_split("row.text"), lambda lines: F.array_join(F.transform("kept", lambda at: lines[at]), "\n"))
@@ -103,15 +111,18 @@ def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> Dat
     return firsts.select("doc", "number", "length", "keys", F.monotonically_increasing_id().alias("line"))
 
 
-def _probes(max_edits: int) -> list[tuple[int, int]]:
-    """The ``(segment, shift)`` pairs to look at, the unshifted segments first.
+def _substrings(text: Column, length: Column, size: Column, max_edits: int) -> Iterator[tuple[Column, Column]]:
+    """The hash and position of each substring that may be a close line's segment. The text's own segments come first.
 
     Some intact segment has no more edits before it than segments, and likewise after it. So a segment that is placed
     from the nearer end of the line has moved by at most the number of segments between it and that end.
     """
     reaches = [min(segment, max_edits - segment) for segment in range(max_edits + 1)]
-    pairs = [(segment, shift) for segment, reach in enumerate(reaches) for shift in range(-reach, reach + 1)]
-    return sorted(pairs, key=lambda pair: pair[1] != 0)
+    moves = [(segment, shift) for segment, reach in enumerate(reaches) for shift in range(-reach, reach + 1)]
+    for segment, shift in sorted(moves, key=lambda move: move[1] != 0):
+        before = size * segment if 2 * segment <= max_edits else length - size * (max_edits + 1 - segment)
+        position = before + shift + 1
+        yield F.xxhash64(F.lit(segment), F.substring(text, position, size)), position
 
 
 def _length_class(length: Column) -> Column:
@@ -124,12 +135,7 @@ def _substring_keys(text: Column, length: Column, max_edits: int, min_length: in
 
     def keys(length_class: Column) -> Column:
         size = F.floor(length_class / (max_edits + 1)).cast("int")
-
-        def key(segment: int, shift: int) -> Column:
-            start = size * segment if 2 * segment <= max_edits else length - size * (max_edits + 1 - segment)
-            return F.xxhash64(length_class, F.lit(segment), F.substring(text, start + shift + 1, size))
-
-        return F.array(*(key(segment, shift) for segment, shift in _probes(max_edits)))
+        return F.array(*(F.xxhash64(length_class, key) for key, _ in _substrings(text, length, size, max_edits)))
 
     parts, longer_class = [], F.lit(0)
     for missing in range(max_edits + 1):
@@ -154,7 +160,7 @@ def _entries_with_candidates(lines: DataFrame, max_edits: int, keep: Store) -> D
         "line",
         (F.col("indexed") & (F.col("missing") == 0)).alias("indexed"),
     )
-    return keep(_in_shared_buckets(by_length, ["key", "length"], keep))
+    return keep(_in_shared_buckets(by_length, _BUCKET, keep))
 
 
 def _in_shared_buckets(entries: DataFrame, bucket: list[str], keep: Store) -> DataFrame:
@@ -174,25 +180,82 @@ def _fetch_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return once.withColumn("parity", bigram_parity(F.col("text")))
 
 
-def _candidate_pairs(entries: DataFrame, suspects: DataFrame, max_edits: int, slice_lines: int) -> DataFrame:
-    """The distinct pairs ``(line, other)`` that meet in the index and whose characters do not rule them out."""
-    entries = entries.join(suspects.select("line", "parity"), "line")
-    segment_slice = ("segment_slice", F.ceil(F.col("segments") / slice_lines))
-    probe_slice = ("probe_slice", F.ceil(F.col("probes") / slice_lines))
-    tile = ["key", "length", "segment_slice", "probe_slice"]
-    index = deal_to_tiles(entries.where("indexed"), "line", segment_slice, probe_slice).select(
-        *tile, F.col("line").alias("other"), F.col("parity").alias("other_parity")
+def _split_crowded_buckets(entries: DataFrame, suspects: DataFrame, join: LineJoin, keep: Store) -> DataFrame:
+    """Replace crowded buckets by smaller ones in which every close pair still meets, for as long as text is left."""
+    crowded = (F.col("segments") > join.slice_lines) & (F.col("length") > join.max_edits)
+    if entries.where(crowded).isEmpty():
+        return entries
+    settled = [entries.where(~crowded)]
+    pending = keep(entries.where(crowded).join(suspects.select("line", "text"), "line"))
+    while not pending.isEmpty():
+        split = keep(_index_again(_without_shared_ends(pending), join.max_edits))
+        counted = keep(_in_shared_buckets(split, _BUCKET, keep))
+        settled.append(counted.where(~crowded).drop("text"))
+        pending = counted.where(crowded)
+    return stack(settled)
+
+
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Take from ``text`` the start and the end that its whole bucket shares, which changes no distance in it."""
+
+    def shared(text: Column) -> Column:
+        return shared_start(characters(F.min(text)), characters(F.max(text)))
+
+    start = shared(F.col("text"))
+    both = F.least(start + shared(F.reverse("text")), F.min(F.length("text")))
+    measured = entries.join(entries.groupBy(*_BUCKET).agg(start.alias("start"), both.alias("both")), _BUCKET)
+    middle = F.substring("text", F.col("start") + 1, F.length("text") - F.col("both"))
+    return measured.withColumns({"text": middle, "length": F.col("length") - F.col("both")})
+
+
+def _index_again(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Partition each ``text`` inside its bucket. A new entry keeps the text without its own substring."""
+    size = F.floor(F.col("length") / (max_edits + 1)).cast("int")
+    substrings = _substrings(F.col("text"), F.length("text"), size, max_edits)
+    cuts = F.array(*(F.struct(key.alias("key"), position.alias("position")) for key, position in substrings))
+    return entries.select("*", F.posexplode(cuts).alias("place", "cut")).select(
+        F.xxhash64(*_BUCKET, "cut.key").alias("key"),
+        (F.col("length") - size).alias("length"),
+        "line",
+        (F.col("indexed") & (F.col("place") <= max_edits)).alias("indexed"),
+        F.overlay("text", F.lit(""), F.col("cut.position"), size).alias("text"),
     )
-    found = deal_to_tiles(entries, "line", probe_slice, segment_slice).join(index, tile)
-    plausible = (F.col("line") != F.col("other")) & may_be_within(F.col("parity"), F.col("other_parity"), max_edits)
-    pairs = found.where(plausible).select(F.least("line", "other"), F.greatest("line", "other"))
-    return pairs.toDF("line", "other").distinct()
 
 
-def _later_of_close_pairs(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The lines that are within ``max_edits`` of an earlier one."""
-    own = suspects.select("line", "place", "text")
-    both = pairs.join(own, "line").join(own.toDF("other", "other_place", "other_text"), "other")
+def _close_to_earlier(entries: DataFrame, suspects: DataFrame, join: LineJoin, keep: Store) -> DataFrame:
+    """The lines that match an earlier one: by a few likely candidates, or else by any of all their others."""
+    lanes = _candidates(entries, suspects.withColumn("open", F.lit(True)), join).groupBy(
+        "line", F.pmod(F.xxhash64("other"), F.lit(_FIRST_TRIES)).alias("lane")
+    )
+    tried = keep(lanes.agg(F.min_by("other", "unlike").alias("other"), (F.min("other") < F.max("other")).alias("open")))
+    matched = keep(_verify(tried, suspects, join.max_edits))
+    undecided = keep(tried.where("open").join(matched, "line", "left_anti").select("line", "open").distinct())
+    if undecided.isEmpty():
+        return matched
+    others = _candidates(entries, suspects.join(undecided, "line", "left"), join).select("line", "other").distinct()
+    return matched.union(keep(_verify(others, suspects, join.max_edits)))
+
+
+def _candidates(entries: DataFrame, suspects: DataFrame, join: LineJoin) -> DataFrame:
+    """Each ``open`` line with the earlier ``other`` ones that it meets in the index, unless their characters differ."""
+    traits = suspects.select("line", F.struct("place", "line", "parity", "open").alias("probe"))
+    entries = entries.join(traits, "line")
+    segment_slice = ("segment_slice", F.ceil(F.col("segments") / join.slice_lines))
+    probe_slice = ("probe_slice", F.ceil(F.col("probes") / join.slice_lines))
+    tile = [*_BUCKET, "segment_slice", "probe_slice"]
+    index = deal_to_tiles(entries.where("indexed"), "line", segment_slice, probe_slice)
+    probes = deal_to_tiles(entries, "line", probe_slice, segment_slice)
+    met = probes.join(index.select(*tile, F.col("probe").alias("found")), tile)
+    parities = F.col("probe.parity"), F.col("found.parity")
+    later, earlier = F.greatest("probe", "found"), F.least("probe", "found")
+    plausible = met.where(may_be_within(*parities, join.max_edits) & (F.col("probe") != F.col("found")) & later["open"])
+    unlike = F.bit_count(parities[0].bitwiseXOR(parities[1]))
+    return plausible.select(later["line"].alias("line"), earlier["line"].alias("other"), unlike.alias("unlike"))
+
+
+def _verify(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct lines that are within ``max_edits`` of one of their ``other`` lines."""
+    texts = suspects.select("line", "text")
+    both = pairs.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
     close = both.where(banded_distance(F.col("text"), F.col("other_text"), max_edits) <= max_edits)
-    later = F.when(F.col("place") > F.col("other_place"), F.col("line")).otherwise(F.col("other"))
-    return close.select(later.alias("line")).distinct()
+    return close.select("line").distinct()
