@@ -15,7 +15,7 @@ EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 # Names that the operators use for columns of their own.
 CLASHING = "row doc key size weight length rank node start group task fingerprint width kept _range cell".split()
 
-ODD_TEXTS = [None, "", " \t\n", "one", "naïve 😀 你好 мир", "a\r\n\r\nb  c's \n d", "x <|endoftext|> y", "ab" * 9000]
+ODD_TEXTS = [None, "", " \t\n", "one", "naïve 😀 你好\u00a0мир", "a\r\n\r\nb  c's \n d", "x <|endoftext|> y", "ab" * 9000]
 ODD_VECTORS = [None, [], [0.0] * 8, [1.0, None] * 4, [float("nan")] * 8, [float("inf"), 1.0] * 4]
 
 

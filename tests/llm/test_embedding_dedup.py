@@ -16,7 +16,8 @@ def brute_force(rows):
         if label is not None and vector and None not in vector and np.isfinite(vector).all() and any(vector):
             scaled = np.array(vector) / np.abs(vector).max()
             units[place] = (label, len(vector)), scaled / np.linalg.norm(scaled)
-    links = [(a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0] and units[a][1] @ units[b][1] >= 0.98]
+    comparable = [(a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0]]
+    links = [(a, b) for a, b in comparable if units[a][1] @ units[b][1] >= 0.98]
     degrees = Counter(place for link in links for place in link)
     for place, group in components(range(len(rows)), links).items():
         smallest = min((rows[member][0] for member in group if rows[member][0] is not None), default=None)

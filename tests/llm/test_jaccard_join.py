@@ -45,7 +45,8 @@ def test_classes_and_link_counts_are_exact_when_buckets_are_cut_into_tiles(spark
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    documents = table(spark, [(5, text), (5, text), (9, edited(text, 1, 1)), (None, text), (7, None), (8, ""), (6, "own")])
+    copies = [(5, text), (5, text), (9, edited(text, 1, 1)), (None, text)]
+    documents = table(spark, [*copies, (7, None), (8, ""), (6, "own")])
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert sorted(row.doc_id for row in kept.collect()) == [5, 6, 7, 8]
@@ -71,7 +72,8 @@ def test_signature_values_agree_like_independent_draws_at_the_similarity():
     multipliers, errors = minhash.permutations(160, 0), []
     for seed in range(300):
         texts = prose(seed, 200), edited(prose(seed, 200), 5, seed)
-        one, other = (np.frombuffer(minhash.signature(minhash.shingle_set(text, 5), multipliers), "<u2") for text in texts)
+        signatures = (minhash.signature(minhash.shingle_set(text, 5), multipliers) for text in texts)
+        one, other = (np.frombuffer(signature, minhash.SIGNATURE_TYPE) for signature in signatures)
         a, b = map(shingles, texts)
         similarity = len(a & b) / len(a | b)
         errors.append(((one == other).mean() - similarity) / (similarity * (1 - similarity) / 160) ** 0.5)

@@ -28,9 +28,10 @@ def reshared_targets(sizes):
 
 def test_sources_meet_their_targets_in_whole_epochs_and_the_mix_follows_the_plan(spark):
     chance = random.Random(4)
-    sources = ["hot"] * 30 + ["B", "a", "a", "é", "é", "é", "😀", "￿", None, None]
+    sources = ["hot"] * 30 + ["B", "a", "a", "é", "é", "é", "😀", "\uffff", None, None]
     rows = [(n, prose(n, chance.randint(1, 40)), chance.choice(sources)) for n in range(600)]
-    rows += [(1000 + n, text, "a") for n, text in enumerate(ODD_TEXTS)] + [rows[3], (None, "x y", "B"), (7, None, "void")]
+    rows += [(1000 + n, text, "a") for n, text in enumerate(ODD_TEXTS)]
+    rows += [rows[3], (None, "x y", "B"), (7, None, "void")]
     documents, mixture = table(spark, rows, SOURCED), Mixture((5, 2, 1))
     plan = plan_mix(documents, mixture).collect()
     sizes, taken = Counter(), Counter()
@@ -47,7 +48,8 @@ def test_sources_meet_their_targets_in_whole_epochs_and_the_mix_follows_the_plan
 
     mixed = mix_documents(documents.repartition(5), mixture)
     assert mixed.columns == documents.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_the_chance_of_being_drawn_follows_the_quality(spark):

@@ -34,7 +34,8 @@ def test_recall_holds_beyond_the_tuning_queries_with_exact_scores_and_ties(spark
     for query, hits in results.items():
         ids = [hit.vec_id for hit in hits]
         assert len(set(ids)) == 10 and hits == sorted(hits, key=lambda hit: (hit.score, hit.vec_id))
-        assert [hit.score for hit in hits] == pytest.approx(np.linalg.norm(vectors[ids] - vectors[query], axis=1), abs=1e-12)
+        distances = np.linalg.norm(vectors[ids] - vectors[query], axis=1)
+        assert [hit.score for hit in hits] == pytest.approx(distances, abs=1e-12)
         if query >= 1990:
             assert ids == brute_force(vectors, query)
         else:

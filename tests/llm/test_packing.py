@@ -20,7 +20,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_full(spark):
     rows = list(enumerate([*ODD_TEXTS, " a" * 63, *(prose(n, chance.randint(1, 70)) for n in range(300))]))
     rows += [rows[20], (None, "no id")]
     pieces = pack_documents(table(spark, rows), tokenizer_path(TOKENIZER), window=64, end_id=0)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in fill_sequences(pieces, 64, 9).collect()}
+    filled = fill_sequences(pieces, window=64, pad_id=9).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in filled}
     found, used = Counter(), defaultdict(int)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
         assert piece.offset == used[piece.sequence_id]
@@ -28,7 +29,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_full(spark):
         ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
         found[piece.doc_id, piece.start, piece.doc_tokens, tuple(ids)] += 1
     encoded = [(doc_id, token_ids(text, 0)) for doc_id, text in rows]
-    assert found == Counter((n, at, len(ids), tuple(ids[at : at + 64])) for n, ids in encoded for at in range(0, len(ids), 64))
+    cut = [(n, at, len(ids), tuple(ids[at : at + 64])) for n, ids in encoded for at in range(0, len(ids), 64)]
+    assert found == Counter(cut)
     assert sorted(used) == list(range(len(used))) and sum(used.values()) > 0.98 * 64 * len(used)
     for number, length in used.items():
         assert sequences[number][length:] == ([] if length.bit_count() == 1 else [9] * (64 - length))

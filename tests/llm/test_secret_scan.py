@@ -8,6 +8,7 @@ import re
 import string
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, table
@@ -54,7 +55,7 @@ def test_pattern_spans_stay_and_the_model_adds_only_the_bare_key(spark, model):
 def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
     chance = random.Random(3)
     keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 40))) for _ in range(200)]
-    names = sorted({name for module in (F, spark, spark.range(1)) for name in dir(type(module)) + dir(F) if len(name) >= 16})
+    names = [name for name in dir(F) + dir(DataFrame) if len(name) >= 16]
     tokens = small_table(spark, [(token,) for token in keys + names], "token string")
     scores = dict(tokens.select("token", model.score(F.col("token"))).collect())
     assert sum(scores[key] >= 1 for key in keys) >= 0.95 * len(keys)

@@ -20,7 +20,7 @@ def ids_of(row):
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, name):
-    pieces = [*"aZé9' \n\t.ß×你😀 \u0085\u001c­", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+    pieces = [*"aZé9' \n\t.ß×你😀\u00a0\u0085\u001c\u00ad", "  ", "'s", "'ll", " the", "<|endoftext|>"]
     chance = np.random.default_rng(6)
     texts = [*ODD_TEXTS, *("".join(chance.choice(pieces, chance.integers(1, 40))) for _ in range(3000))]
     found = encode_documents(table(spark, enumerate(texts)), tokenizer_path(name), 2).collect()
@@ -32,7 +32,8 @@ def test_documents_come_back_in_id_order_and_any_zstandard_reader_sees_the_same_
     rows += [rows[30], (rows[31][0], "another text"), (None, "no id")]
     write_token_files(table(spark, rows), str(tmp_path), tokenizer_path(TOKENIZER), end_id=2, file_tokens=2000)
     files = sorted((tmp_path / "frames").glob("*.zst"))
-    whole = zstandard.ZstdDecompressor().stream_reader(b"".join(file.read_bytes() for file in files), read_across_frames=True)
+    joined = b"".join(file.read_bytes() for file in files)
+    whole = zstandard.ZstdDecompressor().stream_reader(joined, read_across_frames=True)
     (tmp_path / "frames" / "00000000-000000-lost.zst").write_bytes(b"left by a lost executor")
 
     found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
