@@ -140,7 +140,7 @@ def test_approximate_search_finds_nearly_all_of_the_best_with_true_scores(spark,
 
 def test_one_question_reads_a_small_share_of_the_clustered_index(spark, warehouse):
     vectors = np.random.default_rng(1).normal(size=(30_000, 6))
-    index = materialize(small_table(spark, [(number, 0, vector) for number, vector in enumerate(vectors.tolist())], INDEX))
+    index = materialize(small_table(spark, [(n, 0, vector) for n, vector in enumerate(vectors.tolist())], INDEX))
     hits = build_cell_index(warehouse, index).search(small_table(spark, [(1, vectors[0].tolist())], QUESTIONS))
     assert 0 < rows_scanned(hits) < 0.25 * len(vectors)
 

@@ -81,8 +81,8 @@ def test_the_audit_totals_what_each_question_names(results, data_dir):
     for key, question in run_sql(data_dir, "SELECT question_id, question FROM chat_questions"):
         counted = {}
         for field, phrases in enumerate(values):
-            named = {value: len(words.split()) for value, words in phrases.items() if words.strip() and words in phrase(question)}
-            if named:
+            named = {value: len(words.split()) for value, words in phrases.items() if words in phrase(question)}
+            if any(named.values()):
                 counted[field] = {value for value in named if named[value] == max(named.values())}
         relevant = [sale for sale in sales if counted and all(sale[3][field] in counted[field] for field in counted)]
         found = [sale[1] for sale in relevant if sale[0] in hits[key]]
@@ -96,9 +96,11 @@ def test_the_refreshed_index_is_that_of_the_merged_lines(results, data_dir, tmp_
     earlier = set(chunks_of(star_of("FROM silver_lines", data_dir, tmp_path / "before")).values())
     chunks = chunks_of(star_of(MERGED_LINES, data_dir, tmp_path / "after"))
     index, weights = results[assistant.assistant_daily_refresh], dict(run_sql(data_dir, "FROM encoder_tokens"))
-    assert_same_rows([(*row[:3], row.reused) for row in index], [(*key, text, text in earlier) for key, text in chunks.items()])
+    expected = [(*key, text, text in earlier) for key, text in chunks.items()]
+    assert_same_rows([(*row[:3], row.reused) for row in index], expected)
     assert {row.reused for row in index} == {True, False}
-    np.testing.assert_allclose([row.embedding for row in index], [slow_embedding(row.text, weights) for row in index], atol=1e-9)
+    vectors = [slow_embedding(row.text, weights) for row in index]
+    np.testing.assert_allclose([row.embedding for row in index], vectors, atol=1e-9)
 
 
 def test_forecasts_rank_among_the_sales_by_their_topic(results, data_dir):
@@ -109,10 +111,11 @@ def test_forecasts_rank_among_the_sales_by_their_topic(results, data_dir):
         HAVING count(DISTINCT date_trunc('month', order_date)) > 1 ORDER BY 1 NULLS FIRST""",
     )
     first = -(2**63)
-    topics = {(first, n): f"Forecast of next-month sales for {name} category in {month}" for n, (name, month) in enumerate(series)}
+    wording = "Forecast of next-month sales for {} category in {}"
+    topics = {(first, number): wording.format(*labels) for number, labels in enumerate(series)}
     expected = [
-        (question, position, *((None, None, *series[number]) if doc_id == first else (doc_id, number, None, None)), score)
-        for question, position, doc_id, number, score in best_hits(
+        (question, position, *((None, None, *series[n]) if doc_id == first else (doc_id, n, None, None)), score)
+        for question, position, doc_id, n, score in best_hits(
             data_dir, chunks_of(data_dir) | topics, [(None, assistant.FORECAST_QUESTION)]
         )
     ]
@@ -155,7 +158,7 @@ def test_reports_come_from_the_gold_of_the_landed_files(results, data_dir, tmp_p
 def test_a_release_stores_its_models_with_metrics_that_agree_with_its_test_rows(spark, warehouse):
     days = [date(2020 + number % 30 // 12, 1 + number % 30 % 12, 1) for number in range(300)]
     lines = [
-        {"row_id": n, "order_date": day, "ship_date": day, "sales": n / 2, "discount": n % 7 / 10, "profit": 3.5 - n % 7}
+        {"row_id": n, "order_date": day, "ship_date": day, "sales": n, "discount": n % 7 / 10, "profit": 3.5 - n % 7}
         for n, day in enumerate(days)
     ]
     assert release_models(warehouse, silver_frame(spark), boosted_trees(FEW_TREES), FEW_TREES).isEmpty()

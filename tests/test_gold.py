@@ -71,7 +71,8 @@ def test_a_build_that_stops_before_its_fact_leaves_the_earlier_star_standing(spa
     standing = read_gold_star(reopened(warehouse))
     pairs = [(standing.fact, standing.dimensions[star.CUSTOMER])]
     for prefix in ("", "v_"):
-        pairs.append([spark.table(warehouse.identifier(gold(prefix + name))) for name in ("fact_sales", "dim_customer")])
+        names = (warehouse.identifier(gold(prefix + name)) for name in ("fact_sales", "dim_customer"))
+        pairs.append(tuple(map(spark.table, names)))
     for fact, customers in pairs:
         joined = fact.join(customers, "customer_sk").select("row_id", "customer_id")
         assert_same_rows(joined, [(number, str(number)) for number in range(10)])
