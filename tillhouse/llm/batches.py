@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _TEXT_BYTES_AT_ONCE = 8 << 20
-_ROWS_PER_OUTPUT_BATCH = 4096
+_ROWS_HELD = 20_000
 
 Columns = dict[str, Sequence | np.ndarray | pa.Array]
 
@@ -30,23 +30,26 @@ def map_groups(
     order: Sequence[str],
     work: Callable[[pa.RecordBatch], Columns | None],
     schema: str,
+    combine: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda results: results,
 ) -> DataFrame:
     """Call ``work`` on each group of non-null ``keys``, sorted by ``order``; it gives result columns, or None.
 
     This is ``applyInArrow`` for very many small groups, which here share Arrow batches. Callers bound their size.
+    ``combine`` may shrink the results of several groups together, as often as it is called, before they leave the task.
     """
     output = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, count = [], 0
+        results, added = [], 0
         for columns in filter(None, map(work, _sorted_groups(batches, keys))):
             results.append(pa.RecordBatch.from_pydict(columns, output))
-            count += len(results[-1])
-            if count >= _ROWS_PER_OUTPUT_BATCH:
-                yield pa.concat_batches(results)
-                results, count = [], 0
+            added += len(results[-1])
+            if added >= _ROWS_HELD:
+                results, added = [combine(pa.concat_batches(results))], 0
+                if len(results[0]) >= _ROWS_HELD:
+                    yield results.pop()
         if results:
-            yield pa.concat_batches(results)
+            yield combine(pa.concat_batches(results))
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cross-polytope hashing, with exact reranking.
 
 Every vector is put in one cell of each table, and every query in the cells that it probes. Each cell is searched
-exactly by one task, or by several if it is crowded, and gives only its best rows for each query. The number of cells
+exactly by one task, or by several if it is crowded, and a task gives only its best rows for each query. What the first
+table finds bounds each query's distance, so the other tables report only what is at least as near. The number of cells
 grows with the data. The number of probes is set by measuring recall against brute force on a sample of the queries.
 """
 
@@ -60,8 +61,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: H
         queries = keep(queries)
         hashes = _fit_hashes(vectors, search)
         probes = _tune_probes(vectors, queries, k, hashes, search, keep)
-        indexed, probing = keep(_hash(vectors, hashes, 1)), keep(_hash(queries, hashes, probes))
-        found = keep(_search(_in_cells(indexed), _in_cells(probing), k, search.slice_rows, keep))
+        indexed, probing = _in_cells(keep(_hash(vectors, hashes, 1))), _in_cells(keep(_hash(queries, hashes, probes)))
+        found = keep(_search_tables(indexed, probing, k, search.slice_rows, keep))
         served = found.where(F.col("rank") == k).select("query_id")
         starved = keep(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if not starved.isEmpty():
@@ -138,10 +139,22 @@ def _in_one_cell(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"table": F.lit(0), "cell": F.lit(0)})
 
 
+def _search_tables(indexed: DataFrame, probing: DataFrame, k: int, slice_rows: int, keep: Store) -> DataFrame:
+    """Search the first table, and then the others within the distance of each query's ``k``-th hit so far."""
+    in_first = F.col("table") == 0
+    first = keep(_search(indexed.where(in_first), probing.where(in_first), k, slice_rows, keep))
+    radii = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS radius")
+    bounded = probing.where(~in_first).join(radii, "vec_id", "left")
+    later = _search(indexed.where(~in_first), bounded, k, slice_rows, keep)
+    return _ranked(first.union(later), k)
+
+
 def _search(vectors: DataFrame, queries: DataFrame, k: int, slice_rows: int, keep: Store) -> DataFrame:
-    """Each query's ``k`` nearest among the vectors that share a cell with it."""
-    sides = vectors.withColumn("is_query", F.lit(False)).union(queries.withColumn("is_query", F.lit(True)))
+    """Each query's ``k`` nearest among the vectors that share a cell with it, and lie within its ``radius`` if any."""
     is_query = F.col("is_query")
+    sides = vectors.withColumns({"is_query": F.lit(False), "radius": F.lit(None).cast("double")}).unionByName(
+        queries.withColumn("is_query", F.lit(True)), allowMissingColumns=True
+    )
     counts = sides.groupBy(*_CELL).agg(
         F.ceil(F.count_if(~is_query) / slice_rows).alias("vector_slices"),
         F.ceil(F.count_if(is_query) / slice_rows).alias("query_slices"),
@@ -152,7 +165,12 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, slice_rows: int, kee
         deal_to_tiles(met.where(is_query), "vec_id", query_slice, vector_slice)
     )
     tile, schema = [*_CELL, "vector_slice", "query_slice"], "query_id long, vec_id long, score double"
-    hits = map_groups(tiles.drop("vector_slices", "query_slices"), tile, ["is_query"], partial(_rerank, k=k), schema)
+    rerank, combine = partial(_rerank, k=k), partial(_best_per_query, k=k)
+    hits = map_groups(tiles.drop("vector_slices", "query_slices"), tile, ["is_query"], rerank, schema, combine)
+    return _ranked(hits, k)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     distinct = hits.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -169,11 +187,21 @@ def _rerank(tile: pa.RecordBatch, k: int) -> Columns | None:
     own = ids[split:, None] == ids[:split]
     rough[own] = np.inf
     last = min(k + split - len(np.unique(ids[:split])), split) - 1
-    bound = np.partition(rough, last, axis=1)[:, [last]] + _ROUNDING * squares.max()
-    queries, vectors = np.nonzero((rough <= bound) & ~own)
+    radii = tile["radius"][split:].fill_null(np.inf).to_numpy()
+    bound = np.minimum(np.partition(rough, last, axis=1)[:, last], radii**2) + _ROUNDING * squares.max()
+    queries, vectors = np.nonzero((rough <= bound[:, None]) & ~own)
     queries += split
     chunks = np.array_split(np.arange(len(queries)), 1 + len(queries) // _PAIRS_AT_ONCE)
     scores = np.concatenate([np.linalg.norm(matrix[queries[some]] - matrix[vectors[some]], axis=1) for some in chunks])
     order = np.lexsort((ids[vectors], scores, queries))
     best = order[np.arange(len(order)) - np.searchsorted(queries, queries) <= last]
     return {"query_id": ids[queries[best]], "vec_id": ids[vectors[best]], "score": scores[best]}
+
+
+def _best_per_query(hits: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Each query's ``k`` nearest distinct ids among some hits."""
+    queries, ids, scores = (column.to_numpy() for column in hits.columns)
+    order = np.lexsort((ids, scores, queries))
+    _, firsts = np.unique(np.column_stack([queries, ids])[order], axis=0, return_index=True)
+    order = order[np.sort(firsts)]
+    return hits.take(order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k])
