@@ -8,7 +8,7 @@ grows with the data. The number of probes is set by measuring recall against bru
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,6 +23,7 @@ from tillhouse.llm.vectors import as_matrix, has_direction, usual_width
 from tillhouse.sources.scratch import Store, intermediates, materialize
 
 _CELL = ["width", "table", "cell"]
+_MOST_PROBES = 512
 _PROBES_AT_ONCE = 1 << 18
 _PAIRS_AT_ONCE = 1 << 14
 # Far more than the relative error of a squared distance that is taken from a matrix product.
@@ -34,7 +35,8 @@ class HashSearch:
     """The settings of the index.
 
     Cells hold about ``cell_rows`` vectors, and a task compares at most about ``slice_rows`` queries with as many
-    vectors at once. Probes are added until at most ``tuning_queries`` sampled queries reach ``target_recall``.
+    vectors at once. Probes, and if need be more tables, are added until a sample of at most ``tuning_queries``
+    queries reaches ``target_recall``.
     """
 
     tables: int = 8
@@ -59,8 +61,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: H
     vectors, queries = _usable(vectors), _usable(queries)
     with intermediates(vectors.sparkSession) as keep:
         queries = keep(queries)
-        hashes = _fit_hashes(vectors, search)
-        probes = _tune_probes(vectors, queries, k, hashes, search, keep)
+        hashes, probes = _tune(vectors, queries, k, _fit_hashes(vectors, search), search, keep)
         indexed, probing = _in_cells(keep(_hash(vectors, hashes, 1))), _in_cells(keep(_hash(queries, hashes, probes)))
         found = keep(_search_tables(indexed, probing, k, search.slice_rows, keep))
         served = found.where(F.col("rank") == k).select("query_id")
@@ -92,26 +93,28 @@ def _fit_hashes(vectors: DataFrame, search: HashSearch) -> CrossPolytopeHash:
     return CrossPolytopeHash(centre, search.tables, bits, search.seed)
 
 
-def _tune_probes(
+def _tune(
     vectors: DataFrame, queries: DataFrame, k: int, hashes: CrossPolytopeHash, search: HashSearch, keep: Store
-) -> int:
-    """The fewest probes per table that reach the target share of the sampled queries' true neighbours."""
+) -> tuple[CrossPolytopeHash, int]:
+    """The tables, and the fewest probes in each, that reach the target share of the sampled queries' true neighbours."""
     sample = keep(bounded_sample(queries, search.tuning_queries))
     truth = keep(_search(_in_one_cell(vectors), _in_one_cell(sample), k, search.slice_rows, keep))
     asked = truth.join(sample.selectExpr("vec_id AS query_id", "embedding AS query"), "query_id")
     # At most k rows for each sampled query.
     pairs = vectors.join(F.broadcast(asked), "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
     if not len(pairs):
-        return 1
+        return hashes, 1
     query, neighbour = (as_matrix(pairs[side].combine_chunks(), len(hashes.centre)) for side in ("query", "embedding"))
-    homes = [hashes.probes(neighbour, table, 1) for table in range(hashes.tables)]
-    tried = 16
+    tried, target = 16, min(search.target_recall, 1)
     while True:
-        met = [hashes.probes(query, table, tried) == own_cells for table, own_cells in enumerate(homes)]
+        met = [hashes.probes(query, n, tried) == hashes.probes(neighbour, n, 1) for n in range(hashes.tables)]
         recall = np.logical_or.accumulate(np.any(met, axis=0), axis=1).mean(axis=0)
-        if recall[-1] >= min(search.target_recall, 1):
-            return 1 + int(np.argmax(recall >= min(search.target_recall, 1)))
-        tried *= 2
+        if recall[-1] >= target:
+            return hashes, 1 + int(np.argmax(recall >= target))
+        if tried < _MOST_PROBES:
+            tried *= 2
+        else:
+            hashes = replace(hashes, tables=2 * hashes.tables)
 
 
 def _hash(rows: DataFrame, hashes: CrossPolytopeHash, probes: int) -> DataFrame:
