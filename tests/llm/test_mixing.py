@@ -1,4 +1,4 @@
-"""Mixing against resharing the excess round by round, and the sampling's bias towards quality."""
+"""Mixing against resharing the excess step by step, and the sampling's bias towards quality."""
 
 import random
 import re

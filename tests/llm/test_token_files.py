@@ -27,6 +27,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, name):
     assert [ids_of(row) for row in sorted(found)] == [token_ids(text, 2, name) for text in texts]
 
 
+@pytest.mark.parametrize("texts", [[None], ["", None], [" "]])
+def test_a_batch_with_hardly_any_text_is_encoded(spark, texts):
+    found = encode_documents(table(spark, enumerate(texts)), tokenizer_path(TOKENIZER), 2).collect()
+    assert [ids_of(row) for row in sorted(found)] == [token_ids(text, 2) for text in texts]
+
+
 def test_documents_come_back_in_id_order_and_any_zstandard_reader_sees_the_same_ids(spark, tmp_path):
     rows = [(97 * n % 211 - 50, text) for n, text in enumerate([*ODD_TEXTS, *(prose(n, n) for n in range(150))])]
     rows += [rows[30], (rows[31][0], "another text"), (None, "no id")]

@@ -36,7 +36,7 @@ _BANDS_PER_STEP = 4
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The settings of the join. With these, a pair exactly at the threshold is missed about once in 50,000 times."""
+    """The settings of the join. With these, a pair exactly at the threshold is missed about once in 95,000 times."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -120,8 +120,7 @@ def _sign(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _candidate_tiles(nodes: DataFrame, join: JaccardJoin, keep: Store) -> DataFrame:
     """The nodes that share a band with another, each with its signature in every tile where it is to be compared."""
-    size = join.band_values * minhash.SIGNATURE_TYPE.itemsize
-    buckets = F.array(*(F.xxhash64(F.substring("signature", band * size + 1, size)) for band in range(join.bands)))
+    buckets = minhash.band_buckets(join.bands, join.band_values)
     banded = nodes.select("node", "shingles", F.posexplode(buckets).alias("band", "bucket"))
     slices = F.ceil(F.greatest(F.count("*") / join.slice_documents, F.sum("shingles") / join.slice_shingles))
     counted = banded.groupBy("band", "bucket").agg(F.count("*").alias("nodes"), slices.alias("slices"))

@@ -5,6 +5,8 @@ from itertools import accumulate
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Two bytes of each minimum are enough: unequal minima then agree once in 65,536 times.
 SIGNATURE_TYPE = np.dtype("<u2")
@@ -41,6 +43,12 @@ def signature(shingles: np.ndarray, multipliers: np.ndarray) -> bytes:
     return minima.astype(SIGNATURE_TYPE).tobytes()
 
 
+def band_buckets(bands: int, band_values: int) -> Column:
+    """The hash of each band of the column ``signature``."""
+    size = band_values * SIGNATURE_TYPE.itemsize
+    return F.array(*(F.xxhash64(F.substring("signature", band * size + 1, size)) for band in range(bands)))
+
+
 def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:
     """How many of ``compared`` values must agree for P(similarity >= threshold) to be at least ``tolerance``.
 

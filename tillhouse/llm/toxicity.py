@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm import minhash
 from tillhouse.llm.batches import text_slices
 from tillhouse.llm.columns import text_or_empty
 from tillhouse.llm.deobfuscation import Restorer, count_character_ngrams
@@ -23,9 +24,11 @@ from tillhouse.operators.sizing import spread
 from tillhouse.sources.scratch import Store, intermediates
 from tillhouse.sources.tables import small_table
 
+# Examples that agree on one of these bands of MinHash values are taken for copies of each other.
+_BANDS, _BAND_VALUES, _SHINGLE_WORDS = 16, 2, 5
 _FITTING_PASSES = 50
 # Each term is taken to have been harmless this often beyond what was seen, so no term is ever certain.
-_DOUBT = 0.5
+_DOUBT = 0.3
 # The leak starts from one toxic document in ten, which is also every score when there are no labels.
 _PRIOR_TOXIC, _PRIOR_DOCUMENTS = 0.2, 2.0
 
@@ -46,22 +49,15 @@ def train_toxicity_model(
 
     The language model counts all documents. The classifier is fitted on a uniform sample of at most ``max_examples``
     labels, and keeps at most ``max_terms`` of the words that are significantly more common in toxic texts. Labels with
-    a null are skipped, and a text that is repeated with the same label counts once.
+    a null are skipped, and copies and near copies with the same label count once.
     """
     spark = documents.sparkSession
     texts = spread(documents.select("doc_id", text_or_empty().alias("text")))
     ngram_counts = count_character_ngrams(texts)
     sample = bounded_sample(labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna(), max_examples)
-
-    def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(ngram_counts)
-        for batch in text_slices(batches):
-            words = [" ".join(sorted(set(restorer.restore(text).split()))) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"toxic": batch["toxic"], "words": words})
-
     with intermediates(spark) as keep:
-        restored = texts.join(F.broadcast(sample), "doc_id").mapInArrow(restore, "toxic boolean, words string")
-        examples = keep(restored.distinct().withColumn("example", F.monotonically_increasing_id()))
+        restored = keep(_restored_examples(texts.join(F.broadcast(sample), "doc_id"), ngram_counts))
+        examples = restored.join(F.broadcast(keep(_originals(restored))), "example")
         toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
         uses = examples.select("example", "toxic", F.explode(F.split("words", " ")).alias("word")).where("word != ''")
         terms = _telling_words(uses, (toxic + _PRIOR_TOXIC) / (total + _PRIOR_DOCUMENTS), max_terms, keep)
@@ -99,6 +95,29 @@ def _verdict(model: ToxicityModel) -> Column:
     return judge(text_or_empty())
 
 
+def _restored_examples(labelled: DataFrame, ngram_counts: np.ndarray) -> DataFrame:
+    """Each labelled text's distinct restored ``words`` and its MinHash ``signature``, under a number ``example``."""
+    multipliers = minhash.permutations(_BANDS * _BAND_VALUES, seed=0)
+
+    def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restorer = Restorer(ngram_counts)
+        for batch in text_slices(batches):
+            texts = [restorer.restore(text) for text in batch["text"].to_pylist()]
+            words = [" ".join(set(text.split())) for text in texts]
+            signatures = [minhash.signature(minhash.shingle_set(text, _SHINGLE_WORDS), multipliers) for text in texts]
+            yield pa.record_batch({"toxic": batch["toxic"], "words": words, "signature": signatures})
+
+    restored = labelled.mapInArrow(restore, "toxic boolean, words string, signature binary")
+    return restored.withColumn("example", F.monotonically_increasing_id())
+
+
+def _originals(examples: DataFrame) -> DataFrame:
+    """The examples that come first in all their bands. Copies of a toxic text would make all its words look toxic."""
+    banded = examples.select("*", F.posexplode(minhash.band_buckets(_BANDS, _BAND_VALUES)).alias("band", "bucket"))
+    firsts = banded.groupBy("toxic", "band", "bucket").agg(F.min(F.struct("signature", "example")).alias("first"))
+    return firsts.groupBy("first.example").count().where(F.col("count") == _BANDS).select("example")
+
+
 def _telling_words(uses: DataFrame, base_rate: float, max_terms: int, keep: Store) -> list[str]:
     """The words whose texts are mostly toxic, more surely than chance would make any word that is as frequent."""
     counts = keep(uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts")))
