@@ -5,6 +5,7 @@ letter that it may stand for, a break between words, or nothing. The channel giv
 language model of the corpus gives each spelling one, and the Viterbi algorithm finds the cheapest path.
 """
 
+import heapq
 import math
 import re
 import unicodedata
@@ -55,14 +56,15 @@ _BUCKET_BITS = 21
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _BACKOFF_WEIGHT = 8.0
 _UNSEEN_LETTER = 1 / 64
-_BEAM_WIDTH = 15.0
+# Paths are dropped if they cost this much more than the best, or if this many are cheaper.
+_BEAM_WIDTH, _BEAM_PATHS = 15.0, 32
 _BREAK = " "
 _MOST_REMEMBERED = 500_000
 
 # Three or more single characters with space between them are one token. So is any other run without space.
 _SINGLE = r"[\w@$!|+€*]"
 _TOKEN = re.compile(rf"{_SINGLE}(?:[ \t]+{_SINGLE}(?=[.,;:!?)\"']*(?!\S))){{2,}}\S*|\S+")
-_PLAIN_WORD = re.compile(r"[\"'\[]*([^\W\d_]+)[.,;:?)\]\"']*(?:(\W)\2\2+)?")
+_PLAIN_WORD = re.compile(r"[\"'\[]*([^\W\d_]++)[.,;:?)\]\"']*+(?:(\W)\2\2+)?")
 _HAS_LETTER = re.compile(r"[^\W\d_]")
 _DOUBLED_OR_ACCENTED = re.compile(r"(.)\1|[À-ɏ]")
 _TRIPLED = re.compile(r"(.)\1\1")
@@ -209,7 +211,10 @@ class Restorer:
                 if following not in extended or cost < extended[following][0]:
                     extended[following] = cost, longer
                     best = min(best, cost)
-        return {state: path for state, path in extended.items() if path[0] <= best + _BEAM_WIDTH}
+        close = [(state, path) for state, path in extended.items() if path[0] <= best + _BEAM_WIDTH]
+        if len(close) > _BEAM_PATHS:
+            close = heapq.nsmallest(_BEAM_PATHS, close, key=lambda entry: entry[1][0])
+        return dict(close)
 
 
 def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
