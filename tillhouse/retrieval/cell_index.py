@@ -57,7 +57,7 @@ def train_centroids(index: DataFrame, clustering: Clustering = Clustering()) ->
 def _cluster_centres(distinct_vectors: DataFrame, cells: int, clustering: Clustering) -> list[list[float]]:
     if distinct_vectors.count() <= cells:
         return [row.embedding for row in distinct_vectors.collect()]
-    kmeans = KMeans(k=cells, initMode="random", maxIter=clustering.passes, seed=clustering.seed)
+    kmeans = KMeans(k=cells, initMode="random", solver="block", maxIter=clustering.passes, seed=clustering.seed)
     model = kmeans.fit(distinct_vectors.select(array_to_vector(F.col("embedding")).alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
