@@ -30,6 +30,17 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, how):
         assert largest_partition_share(plain) > 0.33 and largest_partition_share(joined) < 0.12
 
 
+def test_a_rare_key_with_many_matches_is_spread_although_its_rows_lie_together(spark):
+    # Key 0 has 600 rows, all in the first partition. Each of 250 other keys has more rows, but a single match.
+    rows = spark.range(0, 400_000, 1, 32).withColumn("key", F.expr("IF(id < 600, 0, 1 + id % 250)"))
+    table = spark.range(-2_000, 251).select(F.greatest("id", F.lit(0)).alias("key"), F.col("id").alias("value"))
+    with session_settings(spark, NO_BROADCAST | FIXED_PARTITIONS):
+        joined, plain = join_lookups(rows, [Lookup(table, ["key"], spread_by=["id"])]), rows.join(table, "key")
+        digest = F.count("*"), F.bit_xor(F.xxhash64("id", "key", "value"))
+        assert joined.agg(*digest).first() == plain.agg(*digest).first()
+        assert largest_partition_share(plain) > 0.7 and largest_partition_share(joined) < 0.12
+
+
 @pytest.mark.parametrize("partitions", ["1", "8", "300"])
 def test_surrogate_keys_are_the_global_ranks_of_the_fingerprints(spark, partitions):
     in_hash_order = sorted(range(3_000), key=lambda number: hashlib.sha256(str(number).encode()).hexdigest())

@@ -1,26 +1,30 @@
 """Combine tables: stack them, or join many rows to lookup tables where one key may hold a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import compress
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
 
-HOT_KEY_SHARE = 0.005
+SALTED_KEYS = 200
 
 _PROBE_FRACTION = 0.02
 _SALT = "_salt"
 
 
 class Lookup(NamedTuple):
-    """A table to join, and the columns that it shares by name and type with the rows."""
+    """A table to join, and the columns that it shares by name and type with the rows.
+
+    If a key can match many of its rows, ``spread_by`` names columns of the other side that differ within a key.
+    """
 
     table: DataFrame
     keys: Sequence[str]
+    spread_by: Sequence[str] = ()
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,18 +49,33 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: Literal["left"
 
 
 def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """Per lookup, at most ``1 / HOT_KEY_SHARE`` key hashes that include the frequent ones, from one narrow scan.
+    """Per lookup, the hashes of at most ``SALTED_KEYS`` keys that give the most joined rows, from narrow samples.
 
     They only decide where rows are joined, so a wrong guess costs time and never changes the result.
     """
     if not lookups:
         return []
-    hashes = rows.select([F.xxhash64(*lookup.keys).alias(f"key_{index}") for index, lookup in enumerate(lookups)])
-    return list(hashes.sample(_PROBE_FRACTION, seed=0).freqItems(hashes.columns, HOT_KEY_SHARE).first())
+    hashes = [F.xxhash64(*lookup.keys) for lookup in lookups]
+    sides = [_probe(rows, dict(enumerate(hashes)), is_row=True)]
+    sides += [_probe(lookup.table, {number: hashes[number]}, is_row=False) for number, lookup in enumerate(lookups)]
+    counts = F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("matches")
+    repeated = stack(sides).groupBy("lookup", "key").agg(*counts).where("rows > 1")
+    # One sampled match may be the key's only one. Each further one stands for many.
+    joined_rows = F.col("rows") * (1 + F.greatest(F.col("matches") - 1, F.lit(0)) / _PROBE_FRACTION)
+    place = F.row_number().over(Window.partitionBy("lookup").orderBy(joined_rows.desc(), "key"))
+    hottest = repeated.withColumn("place", place).where(F.col("place") <= SALTED_KEYS).collect()
+    return [[hot.key for hot in hottest if hot.lookup == number] for number in range(len(lookups))]
+
+
+def _probe(side: DataFrame, hashes: Mapping[int, Column], is_row: bool) -> DataFrame:
+    """A sample of one side's key hashes as ``(lookup, key, is_row)``."""
+    entries = F.array(*(F.struct(F.lit(number).alias("lookup"), key.alias("key")) for number, key in hashes.items()))
+    sample = side.select(entries.alias("entries")).sample(_PROBE_FRACTION, seed=0)
+    return sample.select(F.inline("entries"), F.lit(is_row).alias("is_row"))
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], how: str) -> DataFrame:
-    """Salt hot rows by the partition that they come from, which also parts rows that are exact copies.
+    """Salt hot rows by the partition that they come from, which also parts exact copies, and by ``spread_by``.
 
     The salt is mixed into the key's hash, which leads the join keys: sorting by it is far cheaper than by long ids
     that all begin alike.
@@ -64,7 +83,8 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], how: st
     salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*lookup.keys)
     is_hot = key_hash.isin(hot_hashes)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    within_key = F.pmod(F.xxhash64(F.lit(0), *lookup.spread_by), F.lit(salts))
+    own_salt = F.when(is_hot, (F.spark_partition_id() + within_key) % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn(_SALT, key_hash.bitwiseXOR(own_salt))
     copies = lookup.table.withColumn(_SALT, every_salt).withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT)))

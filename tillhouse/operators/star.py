@@ -132,7 +132,7 @@ def lookup_dimension_keys(
         keys = _matchable(dimensions[dimension], dimension).select(*dimension.natural_key, dimension.key)
         if one_per_line:
             keys = keys.groupBy(*dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
-        lookups.append(Lookup(keys, dimension.natural_key))
+        lookups.append(Lookup(keys, dimension.natural_key, spread_by=FACT_FINGERPRINT))
     return join_lookups(_matchable(silver, *dimensions), lookups)
 
 
