@@ -9,12 +9,12 @@ import heapq
 import math
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +60,10 @@ _UNSEEN_LETTER = 1 / 64
 _BEAM_WIDTH, _BEAM_PATHS = 15.0, 32
 _BREAK = " "
 _MOST_REMEMBERED = 500_000
+_TOKENS_COUNTED_AT_ONCE = 20_000
 
-# Three or more single characters with space between them are one token. So is any other run without space.
-_SINGLE = r"[\w@$!|+€*]"
-_TOKEN = re.compile(rf"{_SINGLE}(?:[ \t]+{_SINGLE}(?=[.,;:!?)\"']*(?!\S))){{2,}}\S*|\S+")
+_SINGLE = r"^[\pL\pN_@$!|+€*][.,;:!?)\"']*$"
+_FEWEST_SPACED = 3
 _PLAIN_WORD = re.compile(r"[\"'\[]*([^\W\d_]++)[.,;:?)\]\"']*+(?:(\W)\2\2+)?")
 _HAS_LETTER = re.compile(r"[^\W\d_]")
 _DOUBLED_OR_ACCENTED = re.compile(r"(.)\1|[À-ɏ]")
@@ -93,9 +93,33 @@ def _unaccented(letter: str) -> str:
     return unicodedata.normalize("NFD", letter)[0] if letter <= "ɏ" else letter
 
 
-def _lowered(text: str) -> str:
-    """Lower case without the commonest punctuation, which leaves far fewer distinct tokens to look at."""
-    return text.lower().replace(", ", " ").replace(". ", " ").replace(".\n", "\n")
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All runs without space, and the position of the text that each is from.
+
+    Capitals and closing commas and full stops go, which leaves far fewer distinct tokens to look at.
+    """
+    split = pc.utf8_split_whitespace(pc.ascii_lower(texts))
+    tokens = pc.ascii_rtrim(split.flatten(), ".,")
+    filled = pc.not_equal(tokens, "")
+    return tokens.filter(filled), pc.list_parent_indices(split).filter(filled).to_numpy()
+
+
+def _join_spaced_letters(tokens: pa.Array, owners: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Make one token of three or more single characters in a row, of which the last may carry punctuation.
+
+    Gives the spellings that occur, and for each token that is left its spelling's position and its owner.
+    """
+    coded = tokens.dictionary_encode()
+    spellings, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy().copy()
+    single = pc.match_substring_regex(coded.dictionary, _SINGLE).to_numpy(zero_copy_only=False)
+    bare = single & (pc.utf8_length(coded.dictionary).to_numpy() == 1)
+    continues = bare[codes[:-1]] & single[codes[1:]] & (owners[:-1] == owners[1:])
+    runs = np.flatnonzero(np.diff(continues, prepend=False, append=False)).reshape(-1, 2) + [0, 1]
+    joined, left = spellings.tolist(), np.ones(len(codes), dtype=bool)
+    for start, stop in runs[runs[:, 1] - runs[:, 0] >= _FEWEST_SPACED].tolist():
+        joined.append(_BREAK.join(spellings[codes[start:stop]]))
+        codes[start], left[start + 1 : stop] = len(joined) - 1, False
+    return joined, codes[left], owners[left]
 
 
 def count_character_ngrams(documents: DataFrame) -> np.ndarray:
@@ -105,14 +129,11 @@ def count_character_ngrams(documents: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, table = Counter(), np.zeros(1 << _BUCKET_BITS)
+        table = np.zeros(1 << _BUCKET_BITS)
         for batch in text_slices(batches):
-            for text in batch["text"].to_pylist():
-                tokens.update(_lowered(text).split())
-            if len(tokens) > _MOST_REMEMBERED:
-                _add_runs(table, tokens)
-                tokens.clear()
-        _add_runs(table, tokens)
+            counted = _tokens(batch["text"])[0].value_counts()
+            for start in range(0, len(counted), _TOKENS_COUNTED_AT_ONCE):
+                _add_runs(table, *counted.slice(start, _TOKENS_COUNTED_AT_ONCE).flatten())
         buckets = np.flatnonzero(table)
         yield pa.record_batch({"bucket": buckets.astype(np.int32), "count": table[buckets]})
 
@@ -123,11 +144,11 @@ def count_character_ngrams(documents: DataFrame) -> np.ndarray:
     return model
 
 
-def _add_runs(table: np.ndarray, tokens: Counter) -> None:
+def _add_runs(table: np.ndarray, tokens: pa.Array, uses: pa.Array) -> None:
     """Count the runs in the tokens that show no sign of disguise. A break may only begin or end a run."""
     forms, words, counts = _Memo(_usual_form), [], []
-    for token, count in tokens.items():
-        plain = _PLAIN_WORD.fullmatch(token if token.isascii() else token.translate(forms))
+    for token, count in zip(tokens.to_numpy(zero_copy_only=False), uses.to_numpy().tolist()):
+        plain = _PLAIN_WORD.fullmatch(token if token.isascii() else token.lower().translate(forms))
         if plain and not _TRIPLED.search(plain[1]):
             words.append(plain[1] + _BREAK)
             counts.append(count)
@@ -153,7 +174,15 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The likeliest lower-case words behind a whole text, separated by spaces."""
-        return _BREAK.join(filter(None, map(self._readings.__getitem__, _TOKEN.findall(_lowered(text)))))
+        return self.restore_all(pa.array([text], pa.string()))[0].as_py()
+
+    def restore_all(self, texts: pa.Array) -> pa.Array:
+        """:meth:`restore` for each of many texts. A token is decoded once however often it occurs."""
+        spellings, codes, owners = _join_spaced_letters(*_tokens(texts))
+        readings = pa.array(list(map(self._readings.__getitem__, spellings)), pa.string())
+        worded = (pc.binary_length(readings).to_numpy() > 0)[codes]
+        starts = np.searchsorted(owners[worded], np.arange(len(texts) + 1)).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(starts, readings.take(codes[worded])), _BREAK)
 
     def _count(self, run: str) -> float:
         hashed = 0
@@ -181,7 +210,7 @@ class Restorer:
 
     def _decode(self, token: str) -> str:
         """The cheapest path through a token's lattice. A state is the last characters of the word being spelled."""
-        token = token if token.isascii() else token.translate(self._forms)
+        token = token if token.isascii() else token.lower().translate(self._forms)
         plain = _PLAIN_WORD.fullmatch(token)
         if plain and not _TRIPLED.search(plain[1]) and self._is_usual(plain[1]):
             return plain[1]

@@ -5,7 +5,6 @@ the restored text makes it toxic with a chance of its own, and a small leak cove
 enough, and no amount of harmless text around it dilutes it.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -85,16 +84,27 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 def _verdict(model: ToxicityModel) -> Column:
     @F.arrow_udf("score double, terms array<string>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer, known = Restorer(model.ngram_counts), frozenset(model.terms)
-        for texts in batches:
-            found = [sorted(known.intersection(restorer.restore(text.as_py()).split())) for text in texts]
-            scores = [1 - (1 - model.leak) * math.prod(1 - model.terms[term] for term in terms) for terms in found]
-            columns = [pa.array(scores, pa.float64()), pa.array(found, pa.list_(pa.string()))]
-            yield pa.StructArray.from_arrays(columns, ["score", "terms"])
+        restorer = Restorer(model.ngram_counts)
+        for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
+            yield _score_restored(restorer.restore_all(batch["text"]), model)
 
     return judge(text_or_empty())
 
 
+def _score_restored(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
+    """Each text's distinct ``terms`` in alphabetical order, and the ``score`` that is their noisy OR."""
+    known = sorted(model.terms)
+    vocabulary, harmless = pa.array(known, pa.string()), np.log1p([-model.terms[term] for term in known])
+    words = pc.ascii_split_whitespace(texts)
+    numbers = pc.index_in(words.flatten(), vocabulary)
+    hits = [pc.list_parent_indices(words).filter(numbers.is_valid()).to_numpy(), numbers.drop_null().to_numpy()]
+    owners, terms = np.unique(hits, axis=1)
+    scores = 1 - (1 - model.leak) * np.exp(np.bincount(owners, harmless[terms], len(texts)))
+    starts = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+    found = pa.ListArray.from_arrays(starts, vocabulary.take(terms))
+    return pa.StructArray.from_arrays([scores, found], ["score", "terms"])
+
+
 def _restored_examples(labelled: DataFrame, ngram_counts: np.ndarray) -> DataFrame:
     """Each labelled text's distinct restored ``words`` and its MinHash ``signature``, under a number ``example``."""
     multipliers = minhash.permutations(_BANDS * _BAND_VALUES, seed=0)
@@ -102,7 +112,7 @@ def _restored_examples(labelled: DataFrame, ngram_counts: np.ndarray) -> DataFra
     def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(ngram_counts)
         for batch in text_slices(batches):
-            texts = [restorer.restore(text) for text in batch["text"].to_pylist()]
+            texts = restorer.restore_all(batch["text"]).to_pylist()
             words = [" ".join(set(text.split())) for text in texts]
             signatures = [minhash.signature(minhash.shingle_set(text, _SHINGLE_WORDS), multipliers) for text in texts]
             yield pa.record_batch({"toxic": batch["toxic"], "words": words, "signature": signatures})
