@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 
 from tests.llm.support import EMBEDDINGS, ODD_VECTORS, components, table
-from tillhouse.llm.embedding_dedup import close_intervals, embedding_duplicates
+from tillhouse.llm.embedding_dedup import block_size, close_intervals, embedding_duplicates
 from tillhouse.sources.tables import small_table
 
 
@@ -38,6 +38,22 @@ def test_links_and_components_are_exact_across_many_blocks(spark):
         assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_cosines_closer_to_the_threshold_than_single_precision_can_tell_are_decided_exactly(spark):
+    rows = []
+    for label in range(40):
+        one, across = np.linalg.qr(np.random.default_rng(label).normal(size=(64, 2))).Q.T
+        cosine = 0.98 + (1e-12 if label % 2 else -1e-12)
+        other = cosine * one + np.sqrt(1 - cosine**2) * across
+        rows += [(2 * label, one.tolist(), label), (2 * label + 1, other.tolist(), label)]
+    found = embedding_duplicates(table(spark, rows, EMBEDDINGS), block_rows=1).collect()
+    assert {row.vec_id: row.n_links for row in found} == {vec_id: label % 2 for vec_id, _, label in rows}
+
+
+def test_blocks_grow_with_the_label_until_memory_bounds_them():
+    assert [block_size(rows, 64) for rows in (1, 100_000, 10**9)] == [2048, 12_500, 32_768]
+    assert block_size(10**9, 1024) == 4096
+
+
 def test_distant_intervals_are_never_paired(spark):
     line = [("all", n, [float(n)], [n + 0.9]) for n in range(20)]
     boxes = small_table(spark, line, "group string, interval long, low array<double>, high array<double>")

@@ -4,11 +4,15 @@ Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)
 projections on orthonormal axes. Vectors are sorted by their cells in a grid of that width over the leading principal
 axes. Intervals of this sequence are then joined recursively, first by Spark down to blocks and then inside tasks down
 to short runs, and two intervals whose bounding boxes are more than epsilon apart are skipped. The join is exact.
+
+A block is shuffled once for each block that it meets. Blocks therefore grow with the largest label, as far as a task's
+memory allows.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +22,27 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Columns, map_groups
 from tillhouse.llm.columns import fingerprint
 from tillhouse.llm.frames import totals_before
-from tillhouse.llm.links import TALLY_SCHEMA, summarize_links, tally_links
+from tillhouse.llm.links import TALLY_SCHEMA, Links, summarize_links, tally_links
 from tillhouse.llm.vectors import as_matrix, has_direction, principal_axes, unit_rows, usual_width
 from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.sources.scratch import Store, intermediates, materialize
 
 _PARTS_PER_INTERVAL = 8
-_RUN_ROWS = 128
+_RUN_ROWS = 256
+_BLOCKS_PER_LABEL = 8
+_LEAST_BLOCK_ROWS, _MOST_BLOCK_ROWS, _MOST_BLOCK_VALUES = 2048, 1 << 15, 1 << 22
 # Widens epsilon by far more than rounding can shift a projection.
 _SLACK = 1e-7
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, threshold: float = 0.98, grid_axes: int = 12, block_rows: int = 2048
+    embeddings: DataFrame, threshold: float = 0.98, grid_axes: int = 12, block_rows: int | None = None
 ) -> DataFrame:
     """Link the rows ``(vec_id, embedding, label)`` that have equal labels and a cosine of ``threshold`` or more.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
-    id reachable by links) and ``kept`` (whether that is the row's own id). A task holds two blocks of ``block_rows``.
+    id reachable by links) and ``kept`` (whether that is the row's own id). A task holds two blocks of ``block_rows``,
+    by default 2,048 to 32,768 as the data call for; the result does not depend on it.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite
     value. Vectors of different lengths never link. A repeated row is a copy like any other, so rows that share the
@@ -62,17 +69,27 @@ def embedding_duplicates(
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _grid_order_join(nodes: DataFrame, threshold: float, grid_axes: int, block_rows: int, keep: Store) -> DataFrame:
+def block_size(label_rows: int, width: int) -> int:
+    """The rows of a block if the largest label has ``label_rows`` vectors and none has over ``width`` values."""
+    fitting = min(_MOST_BLOCK_ROWS, _MOST_BLOCK_VALUES // width)
+    return max(_LEAST_BLOCK_ROWS, min(math.ceil(label_rows / _BLOCKS_PER_LABEL), fitting))
+
+
+def _grid_order_join(
+    nodes: DataFrame, threshold: float, grid_axes: int, block_rows: int | None, keep: Store
+) -> DataFrame:
     """The tallies of all links between distinct vectors."""
     epsilon = math.sqrt(2 - 2 * threshold) + _SLACK
+    groups = nodes.groupBy("group").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width"))
+    label_rows, width = (value or 1 for value in groups.agg(F.max("rows"), F.max("width")).first())
+    block_rows = block_rows or block_size(label_rows, width)
     axes = principal_axes(nodes, usual_width(nodes), grid_axes)
     placed = keep(_place_in_grid(nodes.select("group", "node", "copies", "embedding"), axes, epsilon))
     ordered = totals_before(placed, {"position": F.lit(1)}, ["cell", "node"], keep, within=["group"])
     sequence = keep(ordered.withColumn("interval", F.floor(F.col("position") / block_rows)).drop("cell"))
     points = sequence.select("group", "interval", F.col("point").alias("low"), F.col("point").alias("high"))
     blocks = keep(_bounding_boxes(points, axes.shape[1]))
-    most_blocks = 1 + (blocks.agg(F.max("interval")).first()[0] or 0)
-    pairs = close_intervals(blocks, most_blocks, axes.shape[1], epsilon)
+    pairs = close_intervals(blocks, math.ceil(label_rows / block_rows), axes.shape[1], epsilon)
     needed = pairs.withColumn("interval", F.explode(F.array_distinct(F.array("left", "right"))))
     join = partial(_join_blocks, threshold=threshold, epsilon=epsilon)
     return map_groups(sequence.join(needed, ["group", "interval"]), pairs.columns, ["position"], join, TALLY_SCHEMA)
@@ -126,29 +143,36 @@ def _squared_gap(low: str, high: str) -> Column:
 
 
 def _join_blocks(rows: pa.RecordBatch, threshold: float, epsilon: float) -> Columns | None:
-    """Join a block with itself, or two blocks with each other, by halving them until they are distant or short."""
+    """Join a block with itself, or two blocks with each other, by halving them until they are distant or short.
+
+    Single precision rules out most pairs of short runs, with a margin for its error. Double precision decides the rest.
+    """
     units, points = unit_rows(as_matrix(rows["embedding"])), as_matrix(rows["point"])
-    linked = np.zeros((len(rows), len(rows)), dtype=bool)
+    rough = units.astype(np.float32)
+    rough_threshold = threshold - (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
-    def join(first: slice, second: slice) -> None:
-        if first.start >= second.stop:
-            return
-        one, other = points[first], points[second]
-        gaps = np.maximum(one.min(axis=0) - other.max(axis=0), other.min(axis=0) - one.max(axis=0)).clip(min=0)
-        if gaps @ gaps > epsilon**2:
-            return
-        if max(len(one), len(other)) <= _RUN_ROWS:
-            linked[first, second] = units[first] @ units[second].T >= threshold
+    @cache
+    def box(start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        return points[start:stop].min(axis=0), points[start:stop].max(axis=0)
+
+    def join(first: slice, second: slice) -> Iterator[Links]:
+        (low, high), (other_low, other_high) = box(first.start, first.stop), box(second.start, second.stop)
+        gaps = np.maximum(np.maximum(low - other_high, other_low - high), 0)
+        if first.start >= second.stop or gaps @ gaps > epsilon**2:
             return
-        for part in _halves(first):
-            for other_part in _halves(second):
-                join(part, other_part)
+        parts = list(product(_halves(first), _halves(second)))
+        if len(parts) > 1:
+            for part in parts:
+                yield from join(*part)
+        elif (rough[first] @ rough[second].T).max() >= rough_threshold:
+            left, right = np.nonzero(units[first] @ units[second].T >= threshold)
+            left, right = left + first.start, right + second.start
+            yield left[left < right], right[left < right]
 
     intervals = rows["interval"].to_numpy()
     split = int((intervals == intervals[0]).sum())
-    join(slice(0, split), slice(split % len(rows), len(rows)))
-    left, right = np.divmod(np.flatnonzero(linked), len(rows))
-    return tally_links(rows["node"].to_numpy(), rows["copies"].to_numpy(), left[left < right], right[left < right])
+    links = join(slice(0, split), slice(split % len(rows), len(rows)))
+    return tally_links(rows["node"].to_numpy(), rows["copies"].to_numpy(), links)
 
 
 def _halves(run: slice) -> list[slice]:

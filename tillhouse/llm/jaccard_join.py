@@ -193,4 +193,4 @@ def _verify_tile(tile: pa.RecordBatch, join: JaccardJoin) -> Columns | None:
         shared = np.array([np.count_nonzero(present[numbered[partner]]) for partner in partners.tolist()])
         present[numbered[own]] = False
         linked[own, partners] = shared / (sizes[own] + sizes[partners] - shared) >= join.threshold
-    return tally_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), *np.nonzero(linked))
+    return tally_links(tile["node"].to_numpy(), tile["copies"].to_numpy(), [np.nonzero(linked)])

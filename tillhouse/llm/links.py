@@ -4,6 +4,8 @@ Links never leave the task that finds them. It reports a *tally*: for each linke
 to, and the smallest node that it reaches there. A crowd of near copies thus yields rows per node, not per pair.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +15,22 @@ from tillhouse.sources.scratch import Store
 
 TALLY_SCHEMA = "node long, degree long, reaches long"
 
+# The positions of the two ends of some links.
+Links = tuple[np.ndarray, np.ndarray]
+
 
-def tally_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> Columns | None:
-    """The tally of the links between positions ``left`` and ``right``, where a node stands for ``copies`` items."""
-    if not len(left):
+def tally_links(nodes: np.ndarray, copies: np.ndarray, links: Iterable[Links]) -> Columns | None:
+    """The tally of links that come in lots, of which one is held at a time. A node stands for ``copies`` items."""
+    degrees, roots = np.zeros(len(nodes)), np.arange(len(nodes))
+    for left, right in links:
+        degrees += np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+    if not degrees.any():
         return None
-    degrees = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots = np.arange(len(nodes))
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
     smallest = nodes.copy()
     np.minimum.at(smallest, roots, nodes)
     linked = degrees > 0
