@@ -16,11 +16,11 @@ _ROWS_HELD = 20_000
 Columns = dict[str, Sequence | np.ndarray | pa.Array]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut between documents into batches with a few megabytes of ``text`` each."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = _TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut between documents into batches with about ``size`` bytes of ``text`` each."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // _TEXT_BYTES_AT_ONCE)) + 1
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
         yield from (batch[start:stop] for start, stop in pairwise([0, *cuts, len(batch)]) if stop > start)
 
 

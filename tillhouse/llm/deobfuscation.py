@@ -42,6 +42,9 @@ LOOK_ALIKES = {
     "€": "e",
 }
 
+# Tokens and their readings take many times the memory of their text, so little is restored at once.
+SLICE_BYTES = 2 << 20
+
 # The channel's costs, as negative log-probabilities.
 _SUBSTITUTION = 1.5
 _MASKED_LETTER = 4.0
@@ -130,7 +133,7 @@ def count_character_ngrams(documents: DataFrame) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << _BUCKET_BITS)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             counted = _tokens(batch["text"])[0].value_counts()
             for start in range(0, len(counted), _TOKENS_COUNTED_AT_ONCE):
                 _add_runs(table, *counted.slice(start, _TOKENS_COUNTED_AT_ONCE).flatten())

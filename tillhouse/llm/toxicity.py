@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import minhash
 from tillhouse.llm.batches import text_slices
 from tillhouse.llm.columns import text_or_empty
-from tillhouse.llm.deobfuscation import Restorer, count_character_ngrams
+from tillhouse.llm.deobfuscation import SLICE_BYTES, Restorer, count_character_ngrams
 from tillhouse.llm.frames import bounded_sample
 from tillhouse.operators.sizing import spread
 from tillhouse.sources.scratch import Store, intermediates
@@ -85,7 +85,7 @@ def _verdict(model: ToxicityModel) -> Column:
     @F.arrow_udf("score double, terms array<string>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(model.ngram_counts)
-        for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
+        for batch in text_slices((pa.record_batch({"text": texts}) for texts in batches), SLICE_BYTES):
             yield _score_restored(restorer.restore_all(batch["text"]), model)
 
     return judge(text_or_empty())
@@ -111,7 +111,7 @@ def _restored_examples(labelled: DataFrame, ngram_counts: np.ndarray) -> DataFra
 
     def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(ngram_counts)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             texts = restorer.restore_all(batch["text"]).to_pylist()
             words = [" ".join(set(text.split())) for text in texts]
             signatures = [minhash.signature(minhash.shingle_set(text, _SHINGLE_WORDS), multipliers) for text in texts]
