@@ -52,6 +52,14 @@ def test_with_few_usable_vectors_all_are_returned(spark, search):
     assert found == {query: brute_force(vectors, query) for query in range(5)}
 
 
+def test_neighbours_that_no_probe_can_reach_are_found_by_comparing_with_all(spark):
+    outlier, crowd = np.random.default_rng(3).normal(size=(2, 384))
+    rows = table(spark, [(n, (crowd if n else outlier).tolist(), 0) for n in range(15)], EMBEDDINGS)
+    hits = by_query(nearest_neighbours(rows, rows.where("vec_id = 0"), 10))[0]
+    assert [hit.vec_id for hit in hits] == list(range(1, 11))
+    assert [hit.score for hit in hits] == pytest.approx([np.linalg.norm(outlier - crowd)] * 10)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert nearest_neighbours(table(spark, [], EMBEDDINGS), table(spark, [], EMBEDDINGS), 10).collect() == []
 

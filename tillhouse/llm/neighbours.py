@@ -36,10 +36,11 @@ class HashSearch:
 
     Cells hold about ``cell_rows`` vectors, and a task compares at most about ``slice_rows`` queries with as many
     vectors at once. Probes, and if need be more tables, are added until a sample of at most ``tuning_queries``
-    queries reaches ``target_recall``.
+    queries reaches ``target_recall``. If ``most_tables`` cannot reach it, the queries are compared with all vectors.
     """
 
     tables: int = 8
+    most_tables: int = 64
     cell_rows: int = 128
     target_recall: float = 0.97
     tuning_queries: int = 200
@@ -52,7 +53,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: H
 
     Both tables are ``(vec_id, embedding)``, and a vector with the query's own id is never returned. The result is
     ``(query_id, rank, vec_id, score)``: nearest first from rank 1, ties to the smaller id, with the exact distance in
-    double precision. A query whose cells hold fewer than ``k`` vectors is compared with all.
+    double precision. A query whose cells hold fewer than ``k`` vectors is compared with all, and so is every query if
+    hashing cannot reach the target recall.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or non-finite value.
     Only vectors of the same length are compared. Rows that share an id count as one, at the smallest distance. Other
@@ -61,13 +63,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: H
     vectors, queries = _usable(vectors), _usable(queries)
     with intermediates(vectors.sparkSession) as keep:
         queries = keep(queries)
-        hashes, probes = _tune(vectors, queries, k, _fit_hashes(vectors, search), search, keep)
+        tuned = _tune(vectors, queries, k, _fit_hashes(vectors, search), search, keep)
+        if tuned is None:
+            return materialize(_search_all(vectors, queries, k, search.slice_rows, keep))
+        hashes, probes = tuned
         indexed, probing = _in_cells(keep(_hash(vectors, hashes, 1))), _in_cells(keep(_hash(queries, hashes, probes)))
         found = keep(_search_tables(indexed, probing, k, search.slice_rows, keep))
         served = found.where(F.col("rank") == k).select("query_id")
         starved = keep(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if not starved.isEmpty():
-            rest = _search(_in_one_cell(vectors), _in_one_cell(starved), k, search.slice_rows, keep)
+            rest = _search_all(vectors, starved, k, search.slice_rows, keep)
             found = found.join(served, "query_id", "left_semi").union(rest)
         return materialize(found)
 
@@ -75,7 +80,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: H
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, slice_rows: int = 1024) -> DataFrame:
     """What :func:`nearest_neighbours` approximates, by comparing the queries with all vectors block by block."""
     with intermediates(vectors.sparkSession) as keep:
-        return materialize(_search(_in_one_cell(_usable(vectors)), _in_one_cell(_usable(queries)), k, slice_rows, keep))
+        return materialize(_search_all(_usable(vectors), _usable(queries), k, slice_rows, keep))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -95,10 +100,13 @@ def _fit_hashes(vectors: DataFrame, search: HashSearch) -> CrossPolytopeHash:
 
 def _tune(
     vectors: DataFrame, queries: DataFrame, k: int, hashes: CrossPolytopeHash, search: HashSearch, keep: Store
-) -> tuple[CrossPolytopeHash, int]:
-    """The tables, and the fewest probes in each, that reach the target share of the sampled queries' true neighbours."""
+) -> tuple[CrossPolytopeHash, int] | None:
+    """The tables, and the fewest probes in each, that reach the target share of the sampled queries' true neighbours.
+
+    There may be none: a neighbour that lies opposite its query, seen from the mean, is in the last cell to be probed.
+    """
     sample = keep(bounded_sample(queries, search.tuning_queries))
-    truth = keep(_search(_in_one_cell(vectors), _in_one_cell(sample), k, search.slice_rows, keep))
+    truth = keep(_search_all(vectors, sample, k, search.slice_rows, keep))
     asked = truth.join(sample.selectExpr("vec_id AS query_id", "embedding AS query"), "query_id")
     # At most k rows for each sampled query.
     pairs = vectors.join(F.broadcast(asked), "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
@@ -113,8 +121,10 @@ def _tune(
             return hashes, 1 + int(np.argmax(recall >= target))
         if tried < _MOST_PROBES:
             tried *= 2
+        elif hashes.tables < search.most_tables:
+            hashes = replace(hashes, tables=min(2 * hashes.tables, search.most_tables))
         else:
-            hashes = replace(hashes, tables=2 * hashes.tables)
+            return None
 
 
 def _hash(rows: DataFrame, hashes: CrossPolytopeHash, probes: int) -> DataFrame:
@@ -138,8 +148,10 @@ def _in_cells(hashed: DataFrame) -> DataFrame:
     return by_table.withColumn("cell", F.explode("cell"))
 
 
-def _in_one_cell(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"table": F.lit(0), "cell": F.lit(0)})
+def _search_all(vectors: DataFrame, queries: DataFrame, k: int, slice_rows: int, keep: Store) -> DataFrame:
+    """Each query's exact ``k`` nearest. All rows share one cell, which is cut into tiles like any crowded one."""
+    one_cell = {"table": F.lit(0), "cell": F.lit(0)}
+    return _search(vectors.withColumns(one_cell), queries.withColumns(one_cell), k, slice_rows, keep)
 
 
 def _search_tables(indexed: DataFrame, probing: DataFrame, k: int, slice_rows: int, keep: Store) -> DataFrame:
