@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns
+from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.sources.scratch import Store
 
 TALLY_SCHEMA = "node long, degree long, reaches long"
@@ -47,9 +48,9 @@ def summarize_links(nodes: DataFrame, tallies: DataFrame, keep: Store) -> DataFr
     roots = connected_components(tallies.select("node", F.col("reaches").alias("root")), keep)
     degrees = tallies.groupBy("node").agg(F.sum("degree").alias("degree"))
     linked = degrees.join(nodes.select("node", "first"), "node").join(roots, "node", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "node"))
-    leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
-    led = keep(linked.join(keep(leaders), "root").select("node", "degree", "leader"))
+    linked = keep(linked.withColumn("root", F.coalesce("root", "node")))
+    leaders = keep(linked.groupBy("root").agg(F.min("first").alias("leader")))
+    led = join_lookups(linked, [Lookup(leaders, ["root"])], "inner").select("node", "degree", "leader")
     return nodes.join(led, "node", "left").select(
         "fingerprint",
         (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"),
@@ -61,12 +62,14 @@ def connected_components(edges: DataFrame, keep: Store) -> DataFrame:
     """For edges ``(node, root)`` with ``root <= node``, each node that is not its component's smallest, with that one.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which shorten even a long chain in few
-    passes. Both take a minimum per node, so a hub's edges are reduced before the shuffle and never gathered.
+    passes. Both take a minimum per node, which is reduced before the shuffle. All edges of a large component come to
+    point at one root, so the join on roots is salted.
     """
     edges = edges.where(F.col("node") != F.col("root"))
     while not _all_stars(edges):
-        lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-        edges = keep(edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")))
+        lowest = keep(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
+        looked_up = join_lookups(edges, [Lookup(lowest, ["root"])])
+        edges = keep(looked_up.select("node", F.coalesce("lowest", "root").alias("root")))
         lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
         edges = keep(edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
