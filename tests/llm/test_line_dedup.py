@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, prose, table
+from tests.support import NO_BROADCAST
 from tillhouse.llm import line_dedup
 from tillhouse.llm.edit_distance import banded_distance, bigram_parity, may_be_within
 from tillhouse.llm.line_dedup import LineJoin, dedup_lines, drop_repeated_lines
+from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
 
 
@@ -94,7 +96,8 @@ def test_a_crowd_of_lines_from_one_template_is_split_and_few_of_its_pairs_are_ve
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(line_dedup, "_verify", counting)
-    kept = drop_repeated_lines(documents, LineJoin(slice_lines=100)).collect()
+    with session_settings(spark, NO_BROADCAST):
+        kept = drop_repeated_lines(documents, LineJoin(slice_lines=100)).collect()
     visits = pa.table({"id": range(len(numbers)), "number": [str(number) for number in numbers]})
     firsts = "FROM v AS a ANTI JOIN v AS b ON b.id < a.id AND levenshtein(a.number, b.number) <= 2 SELECT id"
     assert sorted(row[:1] for row in kept) == sorted(duckdb.from_arrow(visits).query("v", firsts).fetchall())

@@ -20,7 +20,7 @@ from tillhouse.functions.arrays import bind
 from tillhouse.llm.columns import document_key, fingerprint
 from tillhouse.llm.edit_distance import banded_distance, bigram_parity, characters, may_be_within, shared_start
 from tillhouse.llm.frames import beside_decisions, deal_to_tiles, unwrap
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import Lookup, join_lookups, stack
 from tillhouse.operators.sizing import spread
 from tillhouse.sources.scratch import Store, intermediates, materialize
 
@@ -188,22 +188,26 @@ def _split_crowded_buckets(entries: DataFrame, suspects: DataFrame, join: LineJo
     settled = [entries.where(~crowded)]
     pending = keep(entries.where(crowded).join(suspects.select("line", "text"), "line"))
     while not pending.isEmpty():
-        split = keep(_index_again(_without_shared_ends(pending), join.max_edits))
+        split = keep(_index_again(_without_shared_ends(pending, keep), join.max_edits))
         counted = keep(_in_shared_buckets(split, _BUCKET, keep))
         settled.append(counted.where(~crowded).drop("text"))
         pending = counted.where(crowded)
     return stack(settled)
 
 
-def _without_shared_ends(entries: DataFrame) -> DataFrame:
-    """Take from ``text`` the start and the end that its whole bucket shares, which changes no distance in it."""
+def _without_shared_ends(entries: DataFrame, keep: Store) -> DataFrame:
+    """Take from ``text`` the start and the end that its whole bucket shares, which changes no distance in it.
+
+    These buckets are the crowded ones, so what they share is joined back with salt.
+    """
 
     def shared(text: Column) -> Column:
         return shared_start(characters(F.min(text)), characters(F.max(text)))
 
     start = shared(F.col("text"))
     both = F.least(start + shared(F.reverse("text")), F.min(F.length("text")))
-    measured = entries.join(entries.groupBy(*_BUCKET).agg(start.alias("start"), both.alias("both")), _BUCKET)
+    ends = keep(entries.groupBy(*_BUCKET).agg(start.alias("start"), both.alias("both")))
+    measured = join_lookups(entries, [Lookup(ends, _BUCKET)], "inner")
     middle = F.substring("text", F.col("start") + 1, F.length("text") - F.col("both"))
     return measured.withColumns({"text": middle, "length": F.col("length") - F.col("both")})
 
