@@ -62,7 +62,8 @@ _UNSEEN_LETTER = 1 / 64
 # Paths are dropped if they cost this much more than the best, or if this many are cheaper.
 _BEAM_WIDTH, _BEAM_PATHS = 15.0, 32
 _BREAK = " "
-_MOST_REMEMBERED = 500_000
+# Longer tokens, such as addresses or sentences of a script without spaces, seldom come again and would fill memory.
+_MOST_REMEMBERED, _LONGEST_REMEMBERED = 500_000, 64
 _TOKENS_COUNTED_AT_ONCE = 20_000
 
 _SINGLE = r"^[\pL\pN_@$!|+€*][.,;:!?)\"']*$"
@@ -74,12 +75,14 @@ _TRIPLED = re.compile(r"(.)\1\1")
 
 
 class _Memo(dict):
-    """Remembers a function's results, and forgets them all when they become too many."""
+    """Remembers a function's results, except for long strings, and forgets them all when they become too many."""
 
     def __init__(self, compute: Callable) -> None:
         self._compute = compute
 
     def __missing__(self, key: object) -> object:
+        if isinstance(key, str) and len(key) > _LONGEST_REMEMBERED:
+            return self._compute(key)
         if len(self) >= _MOST_REMEMBERED:
             self.clear()
         value = self[key] = self._compute(key)
