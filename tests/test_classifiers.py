@@ -16,7 +16,7 @@ from tillhouse.ml.profit_classifier import ProfitModel, boosted_trees, fit_profi
 from tillhouse.ml.profit_odds import PENALTY, profit_odds
 from tillhouse.ml.splits import random_split
 from tillhouse.ml.training import Boosting
-from tillhouse.plans.classification import evaluate_classifier, fit_on_training_split
+from tillhouse.plans.classification import evaluate_classifier, fit_on_training_split, weigh_features
 from tillhouse.queries import classifiers
 from tillhouse.queries.inputs import silver_lines
 from tillhouse.session import session_settings
@@ -104,6 +104,14 @@ def test_a_model_that_saw_one_label_predicts_it_and_credits_no_feature(spark):
     assert [row.importance for row in model.feature_importance().collect()] == [0.0] * 8
 
 
+def test_the_feature_that_explains_the_losses_gets_the_gain_and_without_lines_none_does(spark):
+    lines = silver_frame(spark, *({"row_id": n, "discount": n / 40, "profit": 20.0 - n} for n in range(40)))
+    split = random_split(lines, ["row_id"])
+    shares = dict(weigh_features(split, boosted_trees(FEW_TREES)).collect())
+    assert len(shares) == 8 and shares["discount"] == pytest.approx(1)
+    assert dict(weigh_features(split.limit(0), boosted_trees(FEW_TREES)).collect()) == dict.fromkeys(shares, 0.0)
+
+
 def test_no_lines_give_no_scores_and_no_model(spark, warehouse):
     nothing = random_split(silver_frame(spark), ["row_id"])
     assert evaluate_classifier(warehouse, "empty", nothing, logistic_regression()).isEmpty()

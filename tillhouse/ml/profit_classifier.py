@@ -16,6 +16,7 @@ from tillhouse.ml.training import Boosting, training_set
 from tillhouse.sources.tables import small_table
 
 CLASSIFIER_BOOSTING = Boosting(depth=6)
+IMPORTANCE_SCHEMA = "feature string, importance double"
 
 Learner = Sequence[Estimator | Transformer]
 
@@ -73,7 +74,7 @@ class ProfitModel:
     def feature_importance(self) -> DataFrame:
         """Each feature's share of the gain from the splits of a tree model."""
         shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
-        return small_table(self.codes.sparkSession, list(zip(FEATURES, shares)), "feature string, importance double")
+        return small_table(self.codes.sparkSession, list(zip(FEATURES, shares)), IMPORTANCE_SCHEMA)
 
     def save(self, folder: str) -> None:
         """Write the model and its codes into a new folder."""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.ml.features import FEATURES, category_codes, profit_label
 from tillhouse.ml.metrics import classification_report
-from tillhouse.ml.profit_classifier import Learner, ProfitModel, fit_profit_model
+from tillhouse.ml.profit_classifier import IMPORTANCE_SCHEMA, Learner, ProfitModel, fit_profit_model
 from tillhouse.ml.splits import is_test
 from tillhouse.operators.sizing import spread
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import small_table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,14 @@ def fit_on_training_split(split_lines: DataFrame, learner: Learner) -> ProfitMod
     return fit_profit_model(split_lines.filter(~is_test()), category_codes(split_lines), learner)
 
 
+def weigh_features(split_lines: DataFrame, learner: Learner) -> DataFrame:
+    """Each feature's share of the gain of trees fitted on the training rows. Without such rows, all shares are 0."""
+    lines = materialize(split_lines.select("split", "profit", *FEATURES))
+    if lines.filter(~is_test()).isEmpty():
+        return small_table(lines.sparkSession, [(feature, 0.0) for feature in FEATURES], IMPORTANCE_SCHEMA)
+    return fit_on_training_split(lines, learner).feature_importance()
+
+
 def _fit_and_score(split_lines: DataFrame, learner: Learner, model_folder: str | None) -> DataFrame:
     """The lines are read once, into a narrow stored table from which they are encoded, fitted on and scored."""
     lines = materialize(spread(split_lines.select("row_id", "split", "profit", *FEATURES)))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.ml import features, metrics, splits
 from tillhouse.ml.profit_classifier import boosted_trees, logistic_regression, random_forest
 from tillhouse.ml.profit_odds import profit_odds
-from tillhouse.plans.classification import evaluate_classifier, fit_on_training_split
+from tillhouse.plans.classification import evaluate_classifier, weigh_features
 from tillhouse.plans.extract import export_clean_extract, training_lines
 from tillhouse.plans.release import release_models
 from tillhouse.queries.inputs import output_warehouse, silver_lines, unpacked
 from tillhouse.schemas import EXTRACT_SCHEMA
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import scratch_folder
 
 SAFE_DISCOUNT = 0.2
 
@@ -57,7 +57,7 @@ def profit_classifier_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the boosted classifier."""
-    return fit_on_training_split(materialize(_split_extract(spark, data_dir)), boosted_trees()).feature_importance()
+    return weigh_features(_split_extract(spark, data_dir), boosted_trees())
 
 
 def profit_classifier_forest(spark: SparkSession, data_dir: str) -> DataFrame:
