@@ -58,7 +58,7 @@ def test_joins_agree_with_their_sql(results, data_dir, job, query):
 def test_secret_digests_are_those_of_the_patterns(results, texts):
     expected = []
     for doc_id, text in texts.items():
-        spans = by_pattern(text)
+        spans = by_pattern(text, with_names=True)
         kinds = Counter(kind for kind, _, _ in spans)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest))

@@ -26,9 +26,10 @@ TEXTS = [
 ]
 
 
-def by_pattern(text):
+def by_pattern(text, with_names=False):
     assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *found.span(2)) for found in re.finditer(assigned, text, re.I | re.A) if len(found[2]) >= 6]
+    assignments = [found for found in re.finditer(assigned, text, re.I | re.A) if len(found[2]) >= 6]
+    spans = [("assign", *found.span(0 if with_names else 2)) for found in assignments]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -52,6 +53,11 @@ def test_pattern_spans_stay_and_the_model_adds_only_the_bare_key(spark, model):
             assert added == [(6, 6 + len(KEY))]
 
 
+def test_a_span_with_its_name_is_the_whole_match_and_still_needs_a_long_value(spark, model):
+    for row in find_secrets(table(spark, enumerate(TEXTS)), model, with_names=True).collect():
+        assert [tuple(span) for span in row.secrets if span.kind != "random"] == by_pattern(row.text or "", True)
+
+
 def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
     chance = random.Random(3)
     keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 40))) for _ in range(200)]

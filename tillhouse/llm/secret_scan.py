@@ -95,13 +95,14 @@ def labelled_samples(documents: DataFrame, max_documents: int = 500, max_words:
 
 
 def find_secrets(
-    documents: DataFrame, model: RandomnessModel, min_length: int = 16, min_score: float = 1.0
+    documents: DataFrame, model: RandomnessModel, min_length: int = 16, min_score: float = 1.0, with_names: bool = False
 ) -> DataFrame:
     """Add to each row ``secrets``, the spans ``(kind, start, end)`` in its whole ``text``, by start and then kind.
 
     Positions are code points from 0, with the end excluded. The matches of one pattern do not overlap, and those of
-    different patterns may; an assignment's span is its value. A token of ``min_length`` or more whose score reaches
-    ``min_score`` is added as kind ``random`` unless a pattern's span ends where it does.
+    different patterns may; an assignment's span is its value, or ``with_names`` the whole match from the name on. A
+    token of ``min_length`` or more whose score reaches ``min_score`` is added as kind ``random`` unless a pattern's
+    span ends where it does.
 
     A null or empty text has no spans. Every row is scanned on its own, so repeated rows and null ids need no rule.
     A column named ``secrets`` is replaced, the others are passed on, and an empty table stays empty.
@@ -109,7 +110,7 @@ def find_secrets(
     text = text_or_empty()
     kinds = F.lit([*PATTERNS, MODEL_KIND])
     by_pattern = [
-        F.filter(_matches(text, pattern, rank), _at_least(shortest))
+        F.filter(_matches(text, pattern, rank, with_names), _at_least(shortest))
         for rank, (pattern, shortest) in enumerate(PATTERNS.values())
     ]
     long_token = f"(?<!{_TOKEN_CHARACTER})({_TOKEN_CHARACTER}{{{min_length},}})"
@@ -132,20 +133,23 @@ def _is_new(span: Column, before: Column) -> Column:
 
 
 def _at_least(characters: int) -> Callable[[Column], Column]:
-    return lambda span: span["end"] - span["start"] >= characters
+    return lambda span: F.length(span["value"]) >= characters
 
 
-def _matches(text: Column, pattern: str, rank: int) -> Column:
-    """The spans ``(start, rank, end, value)`` of a pattern's group, placed by the lengths of the matches and gaps."""
+def _matches(text: Column, pattern: str, rank: int, whole: bool = False) -> Column:
+    """The spans ``(start, rank, end, value)`` of a pattern's group, placed by the lengths of the matches and gaps.
+
+    With ``whole``, a span starts where its match does. Its value is still the group.
+    """
 
     def place(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        values = F.transform(found, lambda match: F.regexp_extract(match, pattern, 1))
-        return F.when(F.size(found) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
+        return F.when(F.size(found) > 0, F.zip_with(found, ends, span)).otherwise(F.array())
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
+    def span(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern, 1)
+        start = end - F.length(match if whole else value)
         return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value"))
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), place)
