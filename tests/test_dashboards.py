@@ -68,6 +68,13 @@ def test_an_id_under_two_keys_is_one_top_customer(spark):
     assert_same_rows(reports.top_customers_by_profit(star, "West"), [(1, "a", "Abe", 0.3), (2, "b", None, 0.3)])
 
 
+def test_two_categories_are_compared_in_known_and_unknown_regions(spark):
+    sales = [(1, 1, 0.3), (2, 1, 0.1), (1, 9, 2.0), (9, 2, 5.0)]
+    star = small_star(spark, *((1, product, place, None, amount, None) for product, place, amount in sales))
+    compared = reports.compare_categories(star, "Tools", "Toys")
+    assert_same_rows(compared, [("West", 0.3, 0.1, 0.2), (None, 2.0, None, None)])
+
+
 def test_reports_on_an_empty_fact(spark):
     star = small_star(spark)
     assert reports.region_year_totals(star, "West", 2017).collect() == [("West", 2017, 0, None, None)]
