@@ -75,6 +75,11 @@ def test_two_categories_are_compared_in_known_and_unknown_regions(spark):
     assert_same_rows(compared, [("West", 0.3, 0.1, 0.2), (None, 2.0, None, None)])
 
 
+def test_growth_leaves_out_customers_without_a_segment(spark):
+    star = small_star(spark, *((customer, 1, 1, date(2017, 1, 1), 1.0, None) for customer in (1, 4, 9, None)))
+    assert_same_rows(reports.segment_yoy_growth(star), [("Home", 2017, 1.0, None, None, None)])
+
+
 def test_reports_on_an_empty_fact(spark):
     star = small_star(spark)
     assert reports.region_year_totals(star, "West", 2017).collect() == [("West", 2017, 0, None, None)]
