@@ -80,6 +80,11 @@ def test_growth_leaves_out_customers_without_a_segment(spark):
     assert_same_rows(reports.segment_yoy_growth(star), [("Home", 2017, 1.0, None, None, None)])
 
 
+def test_unknown_customers_are_not_ranked(spark):
+    star = small_star(spark, *((customer, 1, 1, None, None, 1.0) for customer in (1, 9, None)))
+    assert_same_rows(reports.top_customers_by_profit(star, "West"), [(1, "a", "Zed", 1.0)])
+
+
 def test_reports_on_an_empty_fact(spark):
     star = small_star(spark)
     assert reports.region_year_totals(star, "West", 2017).collect() == [("West", 2017, 0, None, None)]
