@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, assert_same_rows, final_plan, largest_partition_share
 from tillhouse.functions.text import row_fingerprint
+from tillhouse.ml.training import training_set
 from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.operators.numbering import number_in_order, surrogate_keys
 from tillhouse.operators.sizing import spread
@@ -91,3 +92,9 @@ def test_filters_and_columns_reach_the_scans(spark, data_dir):
 def test_pairings_need_no_cross_join(spark, data_dir, job):
     plan = final_plan(job(spark, data_dir))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_more_examples_bring_a_fit_no_more_tasks_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(25 * cores)}):
+        assert training_set(spark.range(60_000 * cores)).rdd.getNumPartitions() == cores

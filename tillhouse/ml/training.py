@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.ml.splits import SEED
-from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import materialize, shared_root
 
 _ROWS_PER_TASK = 15_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ def training_set(examples: DataFrame) -> DataFrame | None:
     """Prepare examples for a fit that passes over them hundreds of times; None if there are none.
 
     They are stored, so that a lost executor rereads them rather than the lines behind them, and put in no more
-    partitions than they fill, since every pass pays for every task.
+    partitions than they fill, since every pass pays for every task and for the metrics that it sends back. There is at
+    most one for each core, unless that would make them too large.
     """
     spark = examples.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
@@ -46,5 +47,6 @@ def training_set(examples: DataFrame) -> DataFrame | None:
     rows = stored.count()
     if not rows:
         return None
-    most_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    cores = spark.sparkContext.defaultParallelism
+    most_tasks = cores * math.ceil(rows / (cores * _MOST_ROWS_PER_TASK))
     return stored.repartition(min(math.ceil(rows / _ROWS_PER_TASK), most_tasks))
