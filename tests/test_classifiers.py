@@ -97,6 +97,23 @@ def test_losses_in_only_the_largest_sales_are_found(spark):
     assert outcomes[0, 0] >= 50 and outcomes.get((1, 0), 0) <= 10
 
 
+def test_many_lines_are_boosted_as_weighted_bins_with_the_same_scores(spark, tmp_path):
+    rows = [{"discount": n % 8 / 10, "region": "AB"[n % 3 % 2], "profit": n % 11 - n % 8 - n % 3} for n in range(900)]
+    lines = silver_frame(spark, *rows)
+    codes = category_codes(lines)
+    binned, plain = (fit_profit_model(lines, codes, boosted_trees(Boosting(2, 3, bins=bins))) for bins in (8, 256))
+    assert binned.pipeline.stages[-1].getWeightCol() == "count"
+    binned.save(str(tmp_path / "model"))
+    assert_same_rows(ProfitModel.load(spark, str(tmp_path / "model")).score(lines), plain.score(lines))
+    assert_same_rows(binned.feature_importance(), plain.feature_importance())
+
+
+def test_a_feature_with_more_values_than_bins_is_cut_at_its_quantiles(spark):
+    lines = silver_frame(spark, *({"sales": 1.003**n, "profit": 1874.5 - n} for n in range(2_000)))
+    model = fit_profit_model(lines, category_codes(lines), boosted_trees(Boosting(2, 3, bins=16)))
+    assert model.score(lines).filter("label != prediction").count() <= 10
+
+
 def test_a_model_that_saw_one_label_predicts_it_and_credits_no_feature(spark):
     lines = silver_frame(spark, {"sales": 1.0}, {"sales": 2.0})
     model = fit_profit_model(lines, category_codes(lines), boosted_trees(FEW_TREES))

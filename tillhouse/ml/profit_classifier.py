@@ -1,4 +1,4 @@
-"""Classifiers that tell profitable lines from the others, fitted with Spark ML on one example per line."""
+"""Classifiers that tell profitable lines from the others, fitted with Spark ML on every line."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,9 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.ml.binning import fit_on_bins
 from tillhouse.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, add_profit_features, code_column
 from tillhouse.ml.splits import SEED
-from tillhouse.ml.training import Boosting, training_set
+from tillhouse.ml.training import Boosting, partitioned_for_fit
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import small_table
 
 CLASSIFIER_BOOSTING = Boosting(depth=6)
@@ -88,8 +90,16 @@ class ProfitModel:
 
 
 def fit_profit_model(lines: DataFrame, codes: DataFrame, learner: Learner) -> ProfitModel:
-    """Fit a classifier on all of ``lines``. Raises ``ValueError`` if there are none."""
-    examples = training_set(add_profit_features(lines, codes).select(*_RAW_FEATURES, "label"))
+    """Fit a classifier on all of ``lines``. Raises ``ValueError`` if there are none.
+
+    Up to the square of ``maxBins`` examples, Spark ML finds the bins of boosted trees from all of them. More are binned
+    beforehand, so that the many passes go over weighted combinations of bins.
+    """
+    stored = materialize(add_profit_features(lines, codes).select(*_RAW_FEATURES, "label"))
+    match learner:
+        case [VectorAssembler() as assembler, GBTClassifier() as trees] if stored.count() > trees.getMaxBins() ** 2:
+            return ProfitModel(codes, fit_on_bins(stored, assembler, trees))
+    examples = partitioned_for_fit(stored)
     if examples is None:
         raise ValueError("There are no lines to train on.")
     return ProfitModel(codes, Pipeline(stages=list(learner)).fit(examples.withMetadata("label", _TWO_CLASSES)))

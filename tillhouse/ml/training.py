@@ -36,14 +36,20 @@ class Boosting:
 def training_set(examples: DataFrame) -> DataFrame | None:
     """Prepare examples for a fit that passes over them hundreds of times; None if there are none.
 
-    They are stored, so that a lost executor rereads them rather than the lines behind them, and put in no more
-    partitions than they fill, since every pass pays for every task and for the metrics that it sends back. There is at
-    most one for each core, unless that would make them too large.
+    They are stored, so that a lost executor rereads them rather than the lines behind them.
     """
-    spark = examples.sparkSession
+    return partitioned_for_fit(materialize(examples))
+
+
+def partitioned_for_fit(stored: DataFrame) -> DataFrame | None:
+    """Stored examples in no more partitions than they fill; None if there are none.
+
+    Every pass pays for every task and for the metrics that it sends back. There is at most one partition for each core,
+    unless that would make them too large.
+    """
+    spark = stored.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    stored = materialize(examples)
     rows = stored.count()
     if not rows:
         return None
