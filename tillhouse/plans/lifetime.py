@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.marts import refresh_customer_lifetime
+from tillhouse.operators.merge import split_by_keys
 from tillhouse.plans.gold import LIFETIME_MART, GoldBuild, gold
 from tillhouse.plans.silver import STAGED_TABLE, silver_state, upsert_silver
 from tillhouse.schemas import SILVER_SCHEMA, SILVER_TABLE
@@ -19,6 +20,7 @@ def merge_and_refresh_lifetime(warehouse: Warehouse) -> DataFrame:
 
     after = upsert_silver(warehouse)
     incoming = warehouse.read(STAGED_TABLE)
-    changed_lines = incoming.unionByName(before.join(incoming, "row_id", "left_semi"))
+    contested, _ = split_by_keys(before, incoming, ["row_id"])
+    changed_lines = incoming.unionByName(contested.join(incoming, "row_id", "left_semi"))
     refreshed = refresh_customer_lifetime(mart, after, changed_lines)
     return warehouse.replace(gold(LIFETIME_MART), refreshed, silver_state(warehouse))
