@@ -14,6 +14,7 @@ from tillhouse.operators.joins import Lookup, join_lookups
 from tillhouse.operators.numbering import number_in_order, surrogate_keys
 from tillhouse.operators.sizing import spread
 from tillhouse.queries import assistant, dashboards, quality, silver
+from tillhouse.retrieval.cell_index import cluster_by_cell
 from tillhouse.session import session_settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
@@ -98,3 +99,10 @@ def test_more_examples_bring_a_fit_no_more_tasks_than_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(25 * cores)}):
         assert training_set(spark.range(60_000 * cores)).rdd.getNumPartitions() == cores
+
+
+def test_chunks_are_put_in_order_of_their_cells_without_a_stored_copy(spark):
+    centroids = spark.range(40).selectExpr("int(id) AS cell", "array(double(id)) AS centroid")
+    clustered = cluster_by_cell(spark.range(400).selectExpr("id", "array(double(id % 40)) AS embedding"), centroids)
+    assert not clustered.inputFiles()
+    assert [(row.cell, row.id % 40) for row in clustered.collect()] == [(n // 10, n // 10) for n in range(400)]

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.ml.splits import SEED
 from tillhouse.ml.training import training_set
 from tillhouse.retrieval.search import TOP_K, search_cells
-from tillhouse.retrieval.vectors import as_matrix
-from tillhouse.sources.scratch import materialize
+from tillhouse.retrieval.vectors import VECTORS_PER_TASK, as_matrix
 from tillhouse.sources.tables import small_table
 
 MIN_PROBES = 32
@@ -87,10 +86,16 @@ def _best_cells(centroids: DataFrame, count: int, by_distance: bool) -> Column:
 
 
 def cluster_by_cell(index: DataFrame, centroids: DataFrame) -> DataFrame:
-    """The embedded chunks in order of their ``cell``, so that a scan skips the files and pages that nobody probes."""
+    """The embedded chunks in order of their ``cell``, so that a scan skips the files and pages that nobody probes.
+
+    Each task gets an equal run of cell numbers. Finding ranges by sampling would place every chunk twice, or need a
+    stored copy of all vectors.
+    """
     nearest = F.get(_best_cells(centroids, 1, by_distance=True), 0)
     placed = index.dropna(subset=["embedding"]).withColumn("cell", nearest)
-    return materialize(placed).repartitionByRange("cell").sortWithinPartitions("cell")
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, math.ceil(index.count() / VECTORS_PER_TASK))
+    task = F.floor(F.col("cell") * (tasks / max(centroids.count(), 1))).cast("int")
+    return placed.repartitionById(tasks, task).sortWithinPartitions("cell")
 
 
 @dataclass(frozen=True)
