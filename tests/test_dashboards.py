@@ -8,6 +8,8 @@ import pytest
 from tests.support import NO_BROADCAST, assert_same_rows, run_sql, silver_frame
 from tillhouse.operators import reports, sketches
 from tillhouse.operators.star import CUSTOMER, PRODUCT, REGION, Star
+from tillhouse.plans.gold import GoldBuild
+from tillhouse.plans.reporting import REPORT_LABELS, StandardQuestions, publish_reports
 from tillhouse.queries import dashboards
 from tillhouse.session import session_settings
 from tillhouse.sources.tables import small_table
@@ -85,6 +87,14 @@ def test_unknown_customers_are_not_ranked(spark):
     assert_same_rows(reports.top_customers_by_profit(star, "West"), [(1, "a", "Zed", 1.0)])
 
 
+def test_every_report_is_published_from_a_single_line(spark, warehouse):
+    line = {"row_id": 1, "order_date": date(2017, 1, 1), "product_id": "p", "category": "Furniture", "sales": 2.0}
+    GoldBuild(warehouse, silver_frame(spark, line)).everything()
+    published = publish_reports(warehouse, StandardQuestions(2017))
+    assert published.keys() == REPORT_LABELS.keys()
+    assert_same_rows(published["compare_categories"], [(None, 2.0, None, None)])
+
+
 def test_reports_on_an_empty_fact(spark):
     star = small_star(spark)
     assert reports.region_year_totals(star, "West", 2017).collect() == [("West", 2017, 0, None, None)]
