@@ -9,32 +9,36 @@ import math
 import sys
 from itertools import pairwise
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arrays import constant_array
-from tillhouse.ml.training import training_set
+from tillhouse.ml.histogram_boosting import boost_on_histograms
+from tillhouse.sources.scratch import materialize
 
 _RANK_STEPS_PER_BIN = 20
+_KNOWN_SETTINGS = {"labelCol", "maxBins", "maxDepth", "maxIter", "seed", "stepSize"}
+
+
+def can_fit_on_bins(trees: GBTClassifier) -> bool:
+    """Whether :func:`fit_on_bins` knows all of the trees' settings. Others, such as sampling, need single examples."""
+    return all(param.name in _KNOWN_SETTINGS for param in trees.params if trees.isSet(param))
 
 
 def fit_on_bins(examples: DataFrame, assembler: VectorAssembler, trees: GBTClassifier) -> PipelineModel:
     """Fit the trees on the assembler's columns of one or more stored examples. The model bins what it scores."""
     features, label, bins = assembler.getInputCols(), trees.getLabelCol(), trees.getMaxBins()
     binned = [f"{name}_bin" for name in features]
-    # Bin 0 stays empty and comes on top of the others: Spark ML does not count zeros but infers them from the weight
-    # that a sample lacks, and could so lose the split above them.
-    splits = [[-math.inf, -sys.float_info.max, *_bin_edges(examples, name, bins), math.inf] for name in features]
+    # A bucketizer needs an edge even in a feature that has only one value.
+    splits = [[-math.inf, *(_bin_edges(examples, name, bins) or [0.0]), math.inf] for name in features]
     binning = Bucketizer(splitsArray=splits, inputCols=features, outputCols=binned)
-    # The cast drops the mark by which the trees would take bins as unordered categories.
     numbered = binning.transform(examples).select(*(F.col(name).cast("int").alias(name) for name in binned), label)
-    weighted = training_set(numbered.groupBy(*binned, label).count())
-    stages = [assembler.copy().setInputCols(binned), trees.copy().setWeightCol("count").setMaxBins(bins + 1)]
-    # Sorted examples take the same paths as their neighbours, which a processor follows much faster.
-    return PipelineModel([binning, *Pipeline(stages=stages).fit(weighted.sortWithinPartitions(binned[::-1])).stages])
+    counted = materialize(numbered.groupBy(*binned, label).count())
+    widths = {name: len(own) - 1 for name, own in zip(binned, splits)}
+    return PipelineModel([binning, boost_on_histograms(counted, widths, trees.copy().setWeightCol("count"))])
 
 
 def _bin_edges(examples: DataFrame, feature: str, bins: int) -> list[float]:
@@ -46,4 +50,4 @@ def _bin_edges(examples: DataFrame, feature: str, bins: int) -> list[float]:
     else:
         shares = constant_array((step / bins for step in range(1, bins)), "double")
         edges = values.agg(F.percentile_approx("value", shares, _RANK_STEPS_PER_BIN * bins)).first()[0]
-    return sorted({edge for edge in edges if -sys.float_info.max < edge < math.inf})
+    return sorted({max(edge, -sys.float_info.max) for edge in edges if edge < math.inf})

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ml.binning import fit_on_bins
+from tillhouse.ml.binning import can_fit_on_bins, fit_on_bins
 from tillhouse.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, add_profit_features, code_column
 from tillhouse.ml.splits import SEED
 from tillhouse.ml.training import Boosting, partitioned_for_fit
@@ -97,8 +97,9 @@ def fit_profit_model(lines: DataFrame, codes: DataFrame, learner: Learner) -> Pr
     """
     stored = materialize(add_profit_features(lines, codes).select(*_RAW_FEATURES, "label"))
     match learner:
-        case [VectorAssembler() as assembler, GBTClassifier() as trees] if stored.count() > trees.getMaxBins() ** 2:
-            return ProfitModel(codes, fit_on_bins(stored, assembler, trees))
+        case [VectorAssembler() as assembler, GBTClassifier() as trees] if can_fit_on_bins(trees):
+            if stored.count() > trees.getMaxBins() ** 2:
+                return ProfitModel(codes, fit_on_bins(stored, assembler, trees))
     examples = partitioned_for_fit(stored)
     if examples is None:
         raise ValueError("There are no lines to train on.")

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ml.splits import SEED
 from tillhouse.sources.scratch import materialize, shared_root
@@ -42,17 +42,24 @@ def training_set(examples: DataFrame) -> DataFrame | None:
 
 
 def partitioned_for_fit(stored: DataFrame) -> DataFrame | None:
-    """Stored examples in no more partitions than they fill; None if there are none.
+    """Stored examples in no more partitions than they fill; None if there are none."""
+    enable_checkpoints(stored.sparkSession)
+    rows = stored.count()
+    return stored.repartition(fit_tasks(stored.sparkSession, rows)) if rows else None
 
-    Every pass pays for every task and for the metrics that it sends back. There is at most one partition for each core,
-    unless that would make them too large.
-    """
-    spark = stored.sparkSession
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let a fit cut its growing lineage short in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    rows = stored.count()
-    if not rows:
-        return None
+
+
+def fit_tasks(spark: SparkSession, rows: int) -> int:
+    """How many tasks share a pass over so many examples.
+
+    Every pass pays for every task and for the metrics that it sends back. There is at most one task for each core,
+    unless that would make them too large.
+    """
     cores = spark.sparkContext.defaultParallelism
     most_tasks = cores * math.ceil(rows / (cores * _MOST_ROWS_PER_TASK))
-    return stored.repartition(min(math.ceil(rows / _ROWS_PER_TASK), most_tasks))
+    return min(math.ceil(rows / _ROWS_PER_TASK), most_tasks)
