@@ -1,9 +1,11 @@
 """Boosting on histograms gives Spark ML's scores, at a fraction of its work per example."""
 
+import pickle
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import RDD
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -54,3 +56,19 @@ def test_one_label_gives_no_splits_and_the_fit_leaves_no_checkpoints(spark):
 
 def test_sampling_trees_are_left_to_spark_ml(spark):
     assert can_fit_on_bins(learner(2, 2)[1]) and not can_fit_on_bins(GBTClassifier(subsamplingRate=0.5))
+
+
+@pytest.mark.parametrize("most_results", [16, 3], ids=["directly", "in tiers"])
+def test_more_tasks_give_the_same_trees_and_send_back_little_more(spark, monkeypatch, most_results):
+    examples, collect = noisy_examples(spark, 20_000), RDD.collect
+    monkeypatch.setattr("tillhouse.ml.histogram_boosting._MOST_RESULTS_PER_PASS", most_results)
+
+    def fit_in(tasks):
+        results = []
+        monkeypatch.setattr("tillhouse.ml.histogram_boosting.fit_tasks", lambda *_: tasks)
+        monkeypatch.setattr(RDD, "collect", lambda parts: results.append(collect(parts)) or list(results[-1]))
+        model = fit_on_bins(examples, *learner(2, 2)).stages[-1]
+        return model.getOrDefault("trees"), len(pickle.dumps(results)), max(map(len, results))
+
+    (alone, bytes_alone, _), (shared, bytes_shared, per_pass) = fit_in(1), fit_in(8)
+    assert shared == alone and bytes_shared < 3 * bytes_alone and per_pass <= most_results

@@ -5,7 +5,9 @@ columns, and each level is one aggregation of counts and gradients per bin. Only
 totalled, since the other side is what that leaves of their parent.
 """
 
+import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -26,6 +28,7 @@ from tillhouse.ml.training import enable_checkpoints, fit_tasks
 from tillhouse.sources.filesystem import locate
 
 _BATCHES_PER_BLOCK = 10
+_MOST_RESULTS_PER_PASS = 16
 
 # The examples' bins with a row per feature, their counts (negative for label 0), and their margins so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -69,8 +72,9 @@ def boost_on_histograms(counted: DataFrame, widths: dict[str, int], settings: GB
     unit = 2.0 ** (examples.bit_length() - 50)
     starts = np.cumsum([0, *widths.values()])
     signed = counted.select(*widths, F.col(weight) * (2 * F.col(settings.getLabelCol()) - 1))
-    packed = signed.repartition(fit_tasks(spark, rows)).mapInArrow(_as_blocks, "block binary")
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+    # A task with a narrow range of the widest feature leaves most of its bins empty, and so has little to send.
+    ranged = signed.repartitionByRange(fit_tasks(spark, rows), *sorted(widths, key=widths.get, reverse=True))
+    blocks = ranged.mapInArrow(_as_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
     enable_checkpoints(spark)
     trees, cached, checkpoints = [], [], []
     try:
@@ -141,7 +145,19 @@ def _histograms(paths: Sequence[Path], starts: np.ndarray, unit: float, blocks:
 
 
 def _total_histograms(blocks: RDD, starts: np.ndarray, unit: float, paths: Sequence[Path]) -> np.ndarray:
-    return blocks.mapPartitions(lambda own: [_histograms(paths, starts, unit, own)]).reduce(np.add)
+    """The histograms of all blocks. They travel compressed, and those of many tasks are added up on the executors."""
+    tiers = max(math.ceil(math.log(blocks.getNumPartitions(), _MOST_RESULTS_PER_PASS)), 1)
+    parts = blocks.mapPartitions(lambda own: [_packed(_histograms(paths, starts, unit, own))])
+    total = parts.treeReduce(lambda one, other: _packed(_unpacked(one) + _unpacked(other)), tiers)
+    return _unpacked(total).reshape(len(paths), 2, -1).astype(float)
+
+
+def _packed(totals: np.ndarray) -> bytes:
+    return zlib.compress(totals.astype("<i8"), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), "<i8")
 
 
 def _best_split(histogram: np.ndarray, starts: np.ndarray) -> tuple[int, int, float, np.ndarray]:
